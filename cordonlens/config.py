@@ -1,8 +1,9 @@
 """The dates, thresholds and model settings of a toll study."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 
 @dataclass(frozen=True)
@@ -136,3 +137,19 @@ class Study:
     tolled_share: float = 0.8
     boundary_share: float = 0.05
     loss_rates: LossRates = LossRates()
+
+
+def with_overrides(default: Any, given: Any) -> Any:
+    """A copy of some settings with values from plain data such as JSON, where dates are ISO text.
+
+    Nested settings are nested mappings, and need name only what changes: `{"forecast_model": {"trees": 200}}`.
+    """
+    names = [field.name for field in fields(default)] if is_dataclass(default) else getattr(default, "_fields", None)
+    if names:
+        if not isinstance(given, Mapping) or not set(given) <= set(names):
+            raise ValueError(f"{type(default).__name__} takes the settings {', '.join(names)}; got {given!r}")
+        current = {name: getattr(default, name) for name in names}
+        return type(default)(**current | {name: with_overrides(current[name], value) for name, value in given.items()})
+    if isinstance(default, date):
+        return date.fromisoformat(given)
+    return tuple(given) if isinstance(default, tuple) else given

@@ -43,4 +43,5 @@ def run(
         reports.DID_BASE_FARE: on_kpis.where("outcome = 'avg_base_fare'"),
     }
     write_reports(spark, tables, results_dir)
-    return {report.name: report.read(spark, results_dir) for report in tables}
+    written = {report.name: report.read(spark, results_dir) for report in tables}
+    return written | {"did_spec_comparison": causal.compare_specs(written[reports.DID_KPIS.name])}

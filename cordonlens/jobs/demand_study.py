@@ -19,7 +19,7 @@ def run(
     study: Study = Study(),
     grouping: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the features' importance. The fit and the hour curve come from the same model and the same pass.
+    """Write one model's fit, feature importance and hour curve, and return them unrounded.
 
     Zones are grouped as in the `zone_segments` table of `zones_dir`, unless another `grouping` is given.
     """
@@ -29,10 +29,10 @@ def run(
     features = demand.zone_hour_features(summary, directory, zones.segments if grouping is None else grouping, study)
     explained = materialize(demand.DemandModel(features, study).explanations())
 
-    importance = demand.feature_importance(explained)
-    reports.DEMAND_IMPORTANCE.write(importance, results_dir)
-    return {
-        "demand_fit": demand.fit_report(explained),
-        "demand_importance": importance,
-        "demand_hour_curve": demand.hour_curve(explained),
+    tables = {
+        reports.DEMAND_FIT: demand.fit_report(explained),
+        reports.DEMAND_IMPORTANCE: demand.feature_importance(explained),
+        reports.DEMAND_HOUR_CURVE: demand.hour_curve(explained),
     }
+    write_reports(spark, tables, results_dir)
+    return {report.name: table for report, table in tables.items()}

@@ -15,14 +15,17 @@ from cordonlens.sources.zone_tables import ZoneTables
 def run(
     spark: SparkSession, summary_dir: str, zones_dir: str, results_dir: str, study: Study = Study()
 ) -> dict[str, DataFrame]:
-    """Write the placebo and effect tables, and the daily forecast so that the export need not fit it again."""
+    """Write the study's tables and return them unrounded. The export reuses the daily forecast among them."""
     zones = ZoneTables(spark, zones_dir)
     summary = with_control_flag(SummaryStore(spark, summary_dir).read(), zone_directory(zones.lookup, zones.sets, study))
     predictions = materialize(forecast.predict_with_placebo(forecast.daily_features(summary, study), study))
 
     daily = forecast.daily_forecast(predictions, study)
-    placebo = forecast.placebo_report(predictions, study)
-    effects = forecast.yearly_effects(daily, study)
-    tables = {reports.DAILY_FORECAST: daily, reports.FORECAST_PLACEBO: placebo, reports.FORECAST_EFFECTS: effects}
+    tables = {
+        reports.DAILY_FORECAST: daily,
+        reports.WEEKLY_FORECAST: forecast.weekly_totals(daily),
+        reports.FORECAST_PLACEBO: forecast.placebo_report(predictions, study),
+        reports.FORECAST_EFFECTS: forecast.yearly_effects(daily, study),
+    }
     write_reports(spark, tables, results_dir)
-    return {"forecast_placebo": placebo, "forecast_effects": effects, "weekly_forecast": forecast.weekly_totals(daily)}
+    return {report.name: table for report, table in tables.items()}

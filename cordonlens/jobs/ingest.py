@@ -25,6 +25,10 @@ FAILED = "failed"
 _log = logging.getLogger(__name__)
 
 
+class IncompleteSummaryError(RuntimeError):
+    """Some published files could not be summarised."""
+
+
 @dataclass
 class Ingest:
     """Moves raw files into a summary store, each exactly once, so that a run can be repeated or restarted at will.
@@ -119,7 +123,7 @@ class Ingest:
 def require_complete(statuses: dict[Unit, str]) -> None:
     """Raise if a unit failed, since a study on a summary with holes would be silently wrong."""
     if failed := sorted(str(unit) for unit, status in statuses.items() if status == FAILED):
-        raise RuntimeError(f"could not summarise {', '.join(failed)}")
+        raise IncompleteSummaryError(f"could not summarise {', '.join(failed)}")
 
 
 def build_summary(

@@ -46,6 +46,9 @@ DAILY_FORECAST = CsvReport(
     "trip_date date, grp string, trips bigint, is_training boolean, predicted double",
     order=("trip_date", "grp"),
 )
+WEEKLY_FORECAST = CsvReport(
+    "weekly_forecast", "week_ending date, actual bigint, predicted double", order=("week_ending",)
+)
 FORECAST_PLACEBO = CsvReport(
     "forecast_placebo",
     "grp string, days bigint, actual bigint, predicted double, placebo_effect_pct double, mape_daily_pct double",
@@ -68,12 +71,20 @@ ZONE_CLUSTERS = CsvReport(
     order=("locationid",),
     decimals=3,
 )
+DEMAND_FIT = CsvReport(
+    "demand_fit", "subset string, zone_hours bigint, sse double, sst double, r_squared double", order=("subset",)
+)
 DEMAND_IMPORTANCE = CsvReport(
     "demand_importance",
     "feature string, rows_explained bigint, mean_abs_shap double, rank_no int",
     order=("rank_no",),
     decimals=3,
 )
+DEMAND_HOUR_CURVE = CsvReport(
+    "demand_hour_curve",
+    "toll_zone int, hour_of_day int, zone_hours bigint, mean_y double, mean_shap double",
+    order=("toll_zone", "hour_of_day"),
+)
 POSITIONING_OPPORTUNITY = CsvReport(
     "positioning_opportunity",
     f"rank_no int, {_SEGMENT_CELL}, trips_2025_k double, {_ECONOMICS}, at_risk_k_low double, margin_m_low double, "

@@ -64,6 +64,7 @@ class Ingest:
 
     def refresh(self, months: DateRange | None = None) -> dict[Unit, str]:
         """Build the published units that the store lacks, within `months` if given, and return each unit's status."""
+        self.store.open_for_writing()
         published, done = self.raw.published(months), self.store.built_units()
         wanted = {Unit(dataset, month) for dataset in DATASETS for month in months.months} if months else published
         statuses = {unit: ALREADY_DONE if unit in done else NOT_PUBLISHED for unit in wanted}
@@ -73,6 +74,7 @@ class Ingest:
 
     def merge_late_trips(self) -> set[Unit]:
         """Add the valid trips that came in a later month's file to their own months. Returns the files newly merged."""
+        self.store.open_for_writing()
         pending = self.raw.published() - self.store.merged_units()
         for units in self._batches(pending):
             trips = late_trips(self._conformed(units), self.zone_sets, self.study.limits, self.study.history.first)

@@ -9,7 +9,7 @@ from cordonlens.jobs import reports
 from cordonlens.operators import audits, toll_area
 from cordonlens.runtime import literal_frame, materialize
 from cordonlens.sources import schemas
-from cordonlens.sources.csv_files import read_csv
+from cordonlens.sources.csv_files import read_leading_columns
 from cordonlens.sources.raw_trips import open_raw_trips
 
 
@@ -27,7 +27,7 @@ def run(
     """
     raw = open_raw_trips(spark, raw_dir)
     trips = raw.read(schemas.RIDESHARE)
-    lookup = read_csv(spark, lookup_csv, schemas.ZONE_LOOKUP)
+    lookup = read_leading_columns(spark, lookup_csv, schemas.ZONE_LOOKUP)
     shares = materialize(toll_area.zone_toll_shares(toll_area.same_zone_charges(trips, study), lookup, study))
 
     given = [(zone, name) for name, zones in (other_sets or {}).items() for zone in zones]

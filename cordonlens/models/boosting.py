@@ -142,18 +142,25 @@ def _boost(
 
 
 def _join_bands(parts: Mapping[int, Trees], feature: int, cuts: Sequence[float]) -> Trees:
-    """Hang the bands' trees under the shared cuts. A band without training rows borrows its nearest neighbour's."""
-    count, depth = len(cuts) + 1, len(cuts).bit_length()
-    nearest = [parts[min(parts, key=lambda other: (abs(other - band), other))] for band in range(count)]
-    top = Trees.blank(len(nearest[0].value), depth)
+    """Hang the bands' trees under the shared cuts. A cut with no training rows on one side sends all to the other."""
+    some = next(iter(parts.values()))
+    count, bands, depth = len(some.value), len(cuts) + 1, len(cuts).bit_length()
+    top = Trees.blank(count, depth)
     top.feature[:] = feature
-    top.threshold[:] = [cut for d in range(depth) for cut in cuts[(count >> (d + 1)) - 1 :: count >> d]]
-    levels = [slice(2**d - 1, 2 ** (d + 1) - 1) for d in range(nearest[0].depth)]
+    spans = ((first, bands >> level) for level in range(depth) for first in range(0, bands, bands >> level))
+    for node, (first, width) in enumerate(spans):
+        middle = first + width // 2
+        left, right = (not parts.keys().isdisjoint(range(start, start + width // 2)) for start in (first, middle))
+        if right:
+            top.threshold[:, node] = cuts[middle - 1] if left else -np.inf
+
+    below = [parts.get(band, Trees.blank(count, some.depth)) for band in range(bands)]
+    levels = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(some.depth)]
     return Trees(
-        np.hstack([top.feature, *(part.feature[:, level] for level in levels for part in nearest)]),
-        np.hstack([top.threshold, *(part.threshold[:, level] for level in levels for part in nearest)]),
-        np.hstack([part.value for part in nearest]),
-        np.hstack([part.cover / sum(other is part for other in nearest) for part in nearest]),
+        np.hstack([top.feature, *(part.feature[:, level] for level in levels for part in below)]),
+        np.hstack([top.threshold, *(part.threshold[:, level] for level in levels for part in below)]),
+        np.hstack([part.value for part in below]),
+        np.hstack([part.cover for part in below]),
     )
 
 

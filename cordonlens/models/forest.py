@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 
 def feature_values(features: Sequence[str]) -> list[Column]:
-    """Features as the trees see them: in single precision, with a null lower than any number.
+    """Features as the trees see them: in single precision, with a missing value lower than any number.
 
     Single precision drops the last bits of a sum, which depend on the order of its rows, so fits are repeatable.
     """
-    return [F.expr(f"coalesce(float({name}), float(-3e38)) AS {name}") for name in features]
+    return [F.expr(f"coalesce(nanvl(float({name}), NULL), float(-3e38)) AS {name}") for name in features]
 
 
 class Trees(NamedTuple):

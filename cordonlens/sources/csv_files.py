@@ -20,6 +20,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", nullValue="\0", **_DIALECT)
 
 
+def read_leading_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like `read_csv`, for a file from elsewhere that may have more columns after the declared ones."""
+    width = len(spark.read.csv(path, multiLine=True, **_DIALECT).columns)
+    extra = [f"extra_{position}" for position in range(len(schema.split(",")), width)]
+    return read_csv(spark, path, ", ".join([schema, *(f"{name} string" for name in extra)])).drop(*extra)
+
+
 def sort_keys(*names: str) -> list[Column]:
     """Sort order by column names, descending for those that start with a minus sign. Nulls come last."""
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]

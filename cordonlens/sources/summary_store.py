@@ -29,7 +29,7 @@ class SummaryStore:
 
     def read(self, *ranges: DateRange) -> DataFrame:
         """The whole summary, or only the units of the months that the ranges touch."""
-        if not self.table.manifest().sources:
+        if not self.table.manifest().number:
             raise MissingInputError(f"there is no summary in {self.table.folder}; build it first")
         units = [Unit(dataset, month) for span in ranges for month in span.months for dataset in DATASETS]
         return self.table.read(units or None).drop("late_trips")
@@ -52,9 +52,13 @@ class SummaryStore:
         values = ([part.partition("=")[2] for part in name.split("/")] for name in self.table.manifest().partitions)
         return self.built_units() | {Unit(dataset, date.fromisoformat(month)) for dataset, month in values}
 
+    def open_for_writing(self, streamed: bool = False) -> None:
+        """Create the store if it is new, and make sure otherwise that it has been fed in the same way so far."""
+        if any((source == _STREAM) != streamed for source in self.table.open_for_writing().sources):
+            raise ValueError(f"{self.table.folder} cannot be fed by both monthly files and a stream")
+
     def add_units(self, rows: DataFrame, units: Collection[Unit]) -> None:
         """Store the on-time trips of the given files."""
-        self._require_feed(streamed=False)
         self.table.add(rows.withColumn("late_trips", F.lit(0)), _file_sources(_ON_TIME, units), partitions=units)
 
     def add_late_trips(self, rows: DataFrame, units: Collection[Unit]) -> None:
@@ -63,18 +67,12 @@ class SummaryStore:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of a stream. A batch that comes again changes nothing."""
-        self._require_feed(streamed=True)
         self.table.add(rows.withColumn("late_trips", F.lit(0)), {_STREAM: batch_id})
 
     def _files(self, kind: str) -> set[Unit]:
         entries = (name.split()[1:] for name in self.table.manifest().sources if name.startswith(kind))
         return {Unit(dataset, date.fromisoformat(month)) for dataset, month in entries}
 
-    def _require_feed(self, streamed: bool) -> None:
-        other = _ON_TIME if streamed else _STREAM
-        if any(name.startswith(other) for name in self.table.manifest().sources):
-            raise ValueError(f"{self.table.folder} cannot be fed by both monthly files and a stream")
-
 
 def _file_sources(kind: str, units: Collection[Unit]) -> dict[str, int]:
     return {f"{kind} {unit.dataset} {unit.month}": 0 for unit in units}

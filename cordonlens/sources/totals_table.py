@@ -18,6 +18,7 @@ class Manifest(NamedTuple):
     """The table at one moment: which write holds each partition, and how far each source has been added."""
 
     number: int
+    keys: list[str]
     partitions: dict[str, str]
     sources: dict[str, int]
 
@@ -47,11 +48,21 @@ class TotalsTable:
         self._own_writes: list[NewFolder] = []
 
     def manifest(self) -> Manifest:
+        """The newest manifest; its number is 0 if the table has not been created."""
         names = self._manifests.glob("*.json")
         if not names:
-            return Manifest(0, {}, {})
+            return Manifest(0, list(self.keys), {}, {})
         return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
 
+    def open_for_writing(self) -> Manifest:
+        """Create the table if it is new, and make sure otherwise that it has the keys given here."""
+        manifest = self.manifest()
+        if manifest.keys != list(self.keys):
+            raise ValueError(f"{self.folder} is keyed by {', '.join(manifest.keys)}")
+        if not manifest.number:
+            self._commit(manifest := manifest._replace(number=1))
+        return manifest
+
     def read(self, partitions: Collection[Sequence] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later changes do not alter the frame."""
         return self._read(self._paths(self.manifest(), partitions))
@@ -62,7 +73,7 @@ class TotalsTable:
         A delivery whose positions are recorded already is ignored. `partitions` names those that the rows can fall
         in, and saves a pass over them.
         """
-        before = self.manifest()
+        before = self.open_for_writing()
         repeated = [name for name, position in sources.items() if before.sources.get(name, -1) >= position]
         if len(repeated) == len(sources):
             return
@@ -75,8 +86,8 @@ class TotalsTable:
             partitions = rows.select(*self.partition_by).distinct().collect()
         if stored := self._paths(before, partitions):
             rows = rows.unionByName(self._read(stored))
-        written = self._write(self._totals(rows))
-        self._commit(Manifest(before.number + 1, before.partitions | written, {**before.sources, **sources}))
+        placed = before.partitions | self._write(self._totals(rows))
+        self._commit(Manifest(before.number + 1, before.keys, placed, {**before.sources, **sources}))
 
     def discard_superseded(self, spare: int) -> None:
         """Remove this object's own writes that no partition uses any more, sparing the latest for slow readers."""

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cordonlens.sources import schemas
-from cordonlens.sources.csv_files import read_csv
+from cordonlens.sources.csv_files import read_leading_columns
 from cordonlens.sources.paths import Location, MissingInputError
 
 
@@ -46,5 +46,5 @@ class ZoneTables:
         if f"{name}.parquet" in present:
             return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
         if f"{name}.csv" in present:
-            return read_csv(self._spark, f"{self._folder}/{name}.csv", schema)
+            return read_leading_columns(self._spark, f"{self._folder}/{name}.csv", schema)
         raise MissingInputError(f"{self._folder} holds neither {name}.parquet nor {name}.csv")

@@ -107,6 +107,7 @@ class HourlySummary(Monitor):
         return self._valid_trips(raw)
 
     def add_batch(self, increments: DataFrame, batch_id: int) -> None:
+        self.store.open_for_writing(streamed=True)
         self.store.add_batch(increments, batch_id)
 
     def result(self) -> DataFrame:

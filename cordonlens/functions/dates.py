@@ -42,10 +42,6 @@ def seconds_between_sql(start: str, end: str) -> str:
     return f"(CAST({end} - {origin} AS BIGINT) - CAST({start} - {origin} AS BIGINT))"
 
 
-def month_start(column: str) -> Column:
-    return F.trunc(column, "month")
-
-
 def month_label(column: str) -> Column:
     """A date's month as YYYY-MM."""
     return F.date_format(column, "yyyy-MM")

@@ -1,6 +1,6 @@
-"""Observed US federal holidays, worked out from each date's own year so that no calendar table is joined."""
+"""Observed US federal holidays, worked out from each date itself so that no calendar table is joined."""
 
-from calendar import MONDAY, SATURDAY, SUNDAY, THURSDAY
+from calendar import FRIDAY, MONDAY, THURSDAY
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,34 +27,35 @@ FLOATING_HOLIDAYS = {
 NEAR_DAYS = 2
 
 
-def _fixed_sql(year: str, month: int, day: int, first_year: int) -> str:
-    nominal = f"make_date({year}, {month}, {day})"
-    shift = f"CASE weekday({nominal}) WHEN {SATURDAY:d} THEN -1 WHEN {SUNDAY:d} THEN 1 ELSE 0 END"
-    return f"if({year} >= {first_year}, date_add({nominal}, {shift}), NULL)"
+def _is_holiday_sql(day: str) -> str:
+    """A fixed holiday that falls on a Saturday is observed the day before, and one on a Sunday the day after."""
 
+    def is_fixed(nominal: str) -> str:
+        first_years = " ".join(f"WHEN {100 * m + d} THEN {year}" for m, d, year in FIXED_HOLIDAYS.values())
+        return f"CASE 100 * month({nominal}) + day({nominal}) {first_years} END <= year({nominal})"
 
-def _floating_sql(year: str, month: int, day: int, weekday: int) -> str:
-    earliest = f"make_date({year}, {month}, {day})"
-    return f"date_add({earliest}, pmod({weekday:d} - weekday({earliest}), 7))"
+    cases = [
+        f"weekday({day}) <= {FRIDAY:d} AND {is_fixed(day)}",
+        f"weekday({day}) = {FRIDAY:d} AND {is_fixed(f'{day} + 1')}",
+        f"weekday({day}) = {MONDAY:d} AND {is_fixed(f'{day} - 1')}",
+        *(
+            f"weekday({day}) = {weekday:d} AND month({day}) = {month} AND day({day}) BETWEEN {first} AND {first + 6}"
+            for month, first, weekday in FLOATING_HOLIDAYS.values()
+        ),
+    ]
+    return f"({' OR '.join(cases)}) IS TRUE"
 
 
-def days_to_holiday(column: str) -> Column:
-    """Days between a date and the nearest observed holiday, be it earlier or later."""
-    year = f"year({column})"
-    observed = [
-        *(_fixed_sql(year, *rule) for rule in FIXED_HOLIDAYS.values()),
-        *(_floating_sql(year, *rule) for rule in FLOATING_HOLIDAYS.values()),
-        _fixed_sql(f"{year} + 1", *FIXED_HOLIDAYS["New Year's Day"]),
-    ]
-    distances = ", ".join(f"abs(datediff({column}, {holiday}))" for holiday in observed)
-    return F.expr(f"least({distances})")
+def is_holiday(column: str) -> Column:
+    """Whether a holiday is observed on a date."""
+    return F.expr(_is_holiday_sql(column))
 
 
 def holiday_flags(column: str) -> dict[str, Column]:
     """0/1 flags for an observed holiday, the days around one, and December 20 through January 3."""
-    distance = days_to_holiday(column)
+    nearby = f"exists(sequence(-{NEAR_DAYS}, {NEAR_DAYS}), shift -> {_is_holiday_sql(f'date_add({column}, shift)')})"
     return {
-        "is_holiday": (distance == 0).cast("int"),
-        "near_holiday": (distance <= NEAR_DAYS).cast("int"),
-        "holiday_season": F.expr(f"int(month({column}) * 100 + day({column}) NOT BETWEEN 104 AND 1219)"),
+        "is_holiday": is_holiday(column).cast("int"),
+        "near_holiday": F.expr(f"int({nearby})"),
+        "holiday_season": F.expr(f"int(100 * month({column}) + day({column}) NOT BETWEEN 104 AND 1219)"),
     }

@@ -21,7 +21,8 @@ def run(
     The summary is scanned once, into daily totals from which every table follows.
     """
     zones = ZoneTables(spark, zones_dir)
-    summary = with_control_flag(SummaryStore(spark, summary_dir).read(), zone_directory(zones.lookup, zones.sets, study))
+    directory = zone_directory(zones.lookup, zones.sets, study)
+    summary = with_control_flag(SummaryStore(spark, summary_dir).read(), directory)
     daily = materialize(daily_totals(summary))
 
     on_trips, on_kpis, by_month = concurrently(

@@ -69,7 +69,8 @@ def run(
     write_reports(spark, extracts, dashboard_dir)
 
     written = [(report.name, "csv", report.read(spark, dashboard_dir)) for report in extracts]
-    written.append((MAP_NAME, "geojson", geojson.read_features(spark, f"{dashboard_dir}/{MAP_FILE}", "locationid long")))
+    features = geojson.read_features(spark, f"{dashboard_dir}/{MAP_FILE}", "locationid bigint")
+    written.append((MAP_NAME, "geojson", features))
     counts = union_all(
         rows.selectExpr(f"'{name}' AS extract_name", f"'{kind}' AS format", "count(*) AS row_count")
         for name, kind, rows in written

@@ -17,7 +17,8 @@ def run(
 ) -> dict[str, DataFrame]:
     """Write the study's tables and return them unrounded. The export reuses the daily forecast among them."""
     zones = ZoneTables(spark, zones_dir)
-    summary = with_control_flag(SummaryStore(spark, summary_dir).read(), zone_directory(zones.lookup, zones.sets, study))
+    directory = zone_directory(zones.lookup, zones.sets, study)
+    summary = with_control_flag(SummaryStore(spark, summary_dir).read(), directory)
     predictions = materialize(forecast.predict_with_placebo(forecast.daily_features(summary, study), study))
 
     daily = forecast.daily_forecast(predictions, study)

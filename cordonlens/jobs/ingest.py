@@ -62,11 +62,11 @@ class Ingest:
         store = SummaryStore(spark, summary_dir, ROUTE_KEYS if by_route else HOURLY_KEYS)
         return cls(open_raw_trips(spark, raw_dir), ZoneTables(spark, zones_dir).sets, store, study)
 
-    def refresh(self, months: DateRange | None = None) -> dict[Unit, str]:
+    def refresh(self, months: DateRange | None = None, datasets: Collection[str] = DATASETS) -> dict[Unit, str]:
         """Build the published units that the store lacks, within `months` if given, and return each unit's status."""
         self.store.open_for_writing()
-        published, done = self.raw.published(months), self.store.built_units()
-        wanted = {Unit(dataset, month) for dataset in DATASETS for month in months.months} if months else published
+        published, done = self.raw.published(months, datasets), self.store.built_units()
+        wanted = {Unit(dataset, month) for dataset in datasets for month in months.months} if months else published
         statuses = {unit: ALREADY_DONE if unit in done else NOT_PUBLISHED for unit in wanted}
         for units in self._batches(published - done):
             statuses |= self._build(units)
@@ -102,7 +102,8 @@ class Ingest:
 
     def _conformed(self, units: Sequence[Unit]) -> DataFrame:
         months = {dataset: {unit.month for unit in units if unit.dataset == dataset} for dataset in DATASETS}
-        return conform({name: self.raw.read(name, months[name]) for name in DATASETS if months[name]}, self.study.limits)
+        raw = {dataset: self.raw.read(dataset, wanted) for dataset, wanted in months.items() if wanted}
+        return conform(raw, self.study.limits)
 
     def _build(self, units: Sequence[Unit], attempt: int = 1) -> dict[Unit, str]:
         """Build units together. If that fails, halve them until the one at fault stands alone, and retry that one."""
@@ -135,9 +136,10 @@ def build_summary(
     summary_dir: str,
     study: Study = Study(),
     months: DateRange | None = None,
+    datasets: Collection[str] = DATASETS,
     by_route: bool = False,
 ) -> SummaryStore:
     """Bring the store up to date with the raw files. If a unit fails, the others are built before this raises."""
     ingest = Ingest.at(spark, raw_dir, zones_dir, summary_dir, study, by_route)
-    require_complete(ingest.refresh(months))
+    require_complete(ingest.refresh(months, datasets))
     return ingest.store

@@ -13,19 +13,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import Boosting
 from cordonlens.models.forest import Forest, Trees, feature_values
+from cordonlens.models.tree_growing import MAX_BINS, boost
 from cordonlens.runtime import scratch_folder
 
 TASK_ROWS = 500_000
 
-_MAX_BINS = 256
-_LEAF_PENALTY = 1.0
-_MIN_GAIN = 1e-6
-
 
 class Bands(NamedTuple):
     """Cuts on one feature, 1, 3, 7 ... of them in rising order, that form the top levels of every tree.
@@ -50,97 +47,58 @@ def fit_forests(
 
     `training` is read more than once, so materialize it if it is costly.
     """
-    bands = bands or Bands(features[0])
-    shared_levels = len(bands.cuts).bit_length()
-    if len(bands.cuts) != 2**shared_levels - 1 or shared_levels >= settings.depth:
+    feature, cuts = bands or Bands(features[0])
+    shared_levels = len(cuts).bit_length()
+    if len(cuts) != 2**shared_levels - 1 or shared_levels >= settings.depth:
         raise ValueError("the cuts must fill whole levels of a tree and leave at least one level free")
-    band = " + ".join(["0", *(f"int({bands.feature} > {cut})" for cut in bands.cuts)])
     rows = training.select(
         F.expr(f"{by or 'int(NULL)'} AS model"), *feature_values(features), F.expr(f"double({label}) AS label")
-    ).withColumn("band", F.expr(band))
-
-    pieces = rows.groupBy("model", "band").count().collect()
-    large = {model for model, _, count in pieces if count > task_rows}
-    fitted = {model: _fit_with_mllib(rows.where(F.col("model").eqNullSafe(model)), features, settings) for model in large}
-    for model in large:
-        rows = rows.where(~F.col("model").eqNullSafe(model))
-    if tasks := sum(model not in large for model, _, _ in pieces):
-        grown = _fit_in_tasks(rows, features, settings, settings.depth - shared_levels, tasks)
-        fitted |= {model: _join_bands(parts, features.index(bands.feature), bands.cuts) for model, parts in grown.items()}
+    ).withColumn("band", F.expr(" + ".join(["0", *(f"int({feature} > {cut})" for cut in cuts)])))
+
+    sizes = rows.groupBy("model", "band").count().collect()
+    large = {model for model, _, count in sizes if count > task_rows}
+    pieces = [(model, band) for model, band, _ in sizes if model not in large]
+    fitted = {model: _fit_with_mllib(rows.where(_is_model(model)), features, settings) for model in large}
+    for model, parts in _fit_in_tasks(rows, pieces, features, settings, settings.depth - shared_levels).items():
+        fitted[model] = _join_bands(parts, features.index(feature), cuts)
     return {model: Forest(features, trees) for model, trees in fitted.items()}
 
 
-def _fit_in_tasks(rows: DataFrame, features: Sequence[str], settings: Boosting, depth: int, tasks: int) -> dict:
-    """The trees of every model and band. Labels are summed as decimals, which no order of rows can change."""
-    cells = rows.groupBy("model", "band", *features).agg(
-        F.expr("count(*) AS weight"), F.expr("double(sum(CAST(label AS decimal(28, 12)))) / count(*) AS label")
-    )
+def _is_model(model: object) -> Column:
+    return F.col("model").eqNullSafe(model)
+
+
+def _fit_in_tasks(
+    rows: DataFrame, pieces: Sequence[tuple], features: Sequence[str], settings: Boosting, depth: int
+) -> dict[object, dict[int, Trees]]:
+    """The trees of each model and band in `pieces`. Labels are summed as decimals, whatever order they come in."""
+    if not pieces:
+        return {}
 
-    def boost(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values(list(features))
-        random = np.random.default_rng([settings.seed, key[1]])
-        x = piece[list(features)].to_numpy(np.float64)
-        trees = _boost(x, piece["label"].to_numpy(), piece["weight"].to_numpy(), settings, depth, random)
-        return piece[["model", "band"]].head(1).assign(**{name: [a.ravel()] for name, a in trees._asdict().items()})
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(list(features))
+        random = np.random.default_rng([settings.seed, cells["band"].iloc[0]])
+        x = cells[list(features)].to_numpy(np.float64)
+        trees = boost(x, cells["label"].to_numpy(), cells["weight"].to_numpy(), settings, depth, random)
+        return pd.DataFrame([(cells["piece"].iloc[0], *(array.ravel() for array in trees))])
 
+    numbers = (F.when(_is_model(model) & (F.col("band") == band), n) for n, (model, band) in enumerate(pieces))
     arrays = "feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
-    schema = f"model {dict(rows.dtypes)['model']}, band int, {arrays}"
-    pieces = cells.repartitionByRange(tasks, "model", "band").groupBy("model", "band").applyInPandas(boost, schema)
+    fits = (
+        rows.groupBy(F.coalesce(*numbers).alias("piece"), "band", *features)
+        .agg(F.expr("count(*) AS weight"), F.expr("double(sum(CAST(label AS decimal(28, 12)))) / count(*) AS label"))
+        .where("piece IS NOT NULL")
+        .repartitionById(len(pieces), "piece")
+        .groupBy("piece")
+        .applyInPandas(fit, f"piece int, {arrays}")
+    )
     grown = {}
-    for model, band, *flat in pieces.collect():
+    for number, *flat in fits.collect():
+        model, band = pieces[number]
         grown.setdefault(model, {})[band] = Trees(*(np.reshape(array, (settings.trees, -1)) for array in flat))
     return grown
 
 
-def _split_points(values: np.ndarray) -> np.ndarray:
-    """Thresholds midway between neighbouring values, thinned evenly to `_MAX_BINS`, the last being infinite."""
-    distinct = np.unique(values)
-    points = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
-    return points[np.unique(np.linspace(0, len(points) - 1, _MAX_BINS).round().astype(int))]
-
-
-def _boost(
-    x: np.ndarray, label: np.ndarray, weight: np.ndarray, settings: Boosting, depth: int, random: np.random.Generator
-) -> Trees:
-    """Grow trees level by level from histograms of the residuals. All features' bins are numbered in one sequence."""
-    points = [_split_points(column) for column in x.T]
-    sizes = np.array([len(p) for p in points])
-    starts, thresholds = sizes.cumsum() - sizes, np.concatenate(points)
-    owner = np.repeat(np.arange(len(points)), sizes)
-    bins = np.stack([start + np.searchsorted(p, column) for start, p, column in zip(starts, points, x.T)])
-
-    def sides(slots: np.ndarray, amounts: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per node and threshold, the sums that would go left and right."""
-        histogram = np.bincount(slots, amounts, nodes * len(owner)).reshape(nodes, -1)
-        running = histogram.cumsum(axis=1)
-        left = running - (running - histogram)[:, starts[owner]]
-        return left, left[:, (starts + sizes - 1)[owner]] - left
-
-    trees = Trees.blank(settings.trees, depth)
-    mean = np.average(label, weights=weight)
-    residual, row = label - mean, np.arange(len(x))
-    for feature, threshold, value, cover in zip(*trees):
-        offered = bins[random.permutation(len(points))[: max(1, round(settings.column_share * len(points)))]]
-        count = random.binomial(weight, settings.row_share).astype(float)
-        error = count * residual
-        counts, errors = np.tile(count, len(offered)), np.tile(error, len(offered))
-        node = np.zeros(len(x), np.int64)
-        for nodes in 2 ** np.arange(depth):
-            slots = (offered + node * len(owner)).ravel()
-            (left_n, right_n), (left, right) = sides(slots, counts, nodes), sides(slots, errors, nodes)
-            gain = left**2 / (left_n + _LEAF_PENALTY) + right**2 / (right_n + _LEAF_PENALTY)
-            gain = (gain - (left + right) ** 2 / (left_n + right_n + _LEAF_PENALTY)) * (left_n * right_n > 0)
-            best = np.where(gain.max(axis=1) > _MIN_GAIN, gain.argmax(axis=1), len(owner) - 1)
-            level = slice(nodes - 1, 2 * nodes - 1)
-            feature[level], threshold[level] = owner[best], thresholds[best]
-            node = 2 * node + (bins[owner[best][node], row] > best[node])
-        leaf_error, leaf_count, cover[:] = (np.bincount(node, amounts, len(value)) for amounts in (error, count, weight))
-        value[:] = settings.rate * leaf_error / (leaf_count + _LEAF_PENALTY)
-        residual -= value[node]
-    trees.value[0] += mean
-    return trees
-
-
 def _join_bands(parts: Mapping[int, Trees], feature: int, cuts: Sequence[float]) -> Trees:
     """Hang the bands' trees under the shared cuts. A cut with no training rows on one side sends all to the other."""
     some = next(iter(parts.values()))
@@ -165,7 +123,7 @@ def _join_bands(parts: Mapping[int, Trees], feature: int, cuts: Sequence[float])
 
 
 def _fit_with_mllib(rows: DataFrame, features: Sequence[str], settings: Boosting) -> Trees:
-    """Fit with MLlib, whose trees are read back from its saved model. It fits twice the residual, hence half the rate."""
+    """Fit with MLlib and read the trees from its saved model. It fits twice the residual, hence half the rate."""
     saved = scratch_folder(rows.sparkSession, "boosted-trees")
     model = GBTRegressor(
         maxIter=settings.trees,
@@ -173,7 +131,7 @@ def _fit_with_mllib(rows: DataFrame, features: Sequence[str], settings: Boosting
         stepSize=settings.rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
-        maxBins=_MAX_BINS,
+        maxBins=MAX_BINS,
         seed=settings.seed,
     ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
     model.write().save(saved)

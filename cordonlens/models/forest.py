@@ -8,6 +8,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# About as many rows as can be explained within the processor's cache.
+_CACHED_ROWS = 3000
+
+# By depth of tree, Gauss-Legendre points and weights that are exact for a polynomial of lower degree.
+_QUADRATURE = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in range(1, 9)}
+
 
 def feature_values(features: Sequence[str]) -> list[Column]:
     """Features as the trees see them: in single precision, with a missing value lower than any number.
@@ -72,7 +78,8 @@ class Forest(NamedTuple):
             tables = [_shapley_table(feature, value, cover, width) for feature, _, value, cover in zip(*trees)]
             for rows in batches:
                 distinct, position = np.unique(rows.to_numpy(np.float64), axis=0, return_inverse=True)
-                yield pd.Series(list(_look_up(trees, tables, distinct)[position.ravel()]))
+                chunks = np.array_split(distinct, 1 + len(distinct) // _CACHED_ROWS)
+                yield pd.Series(list(np.vstack([_look_up(trees, tables, x) for x in chunks])[position.ravel()]))
 
         return explain(F.struct(*feature_values(self.features)))
 
@@ -110,7 +117,7 @@ def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, wi
     fits = ((leaves[:, None] ^ leaves) & (same @ bit).T[:, :, None]) == 0
 
     gap, others = fits - share, np.zeros(fits.shape)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((depth + 1) // 2)):
+    for point, weight in zip(*_QUADRATURE[depth]):
         factors = share + gap * (point + 1) / 2
         others += weight / 2 * factors.prod(axis=0) / np.where(factors > 0, factors, 1)
     by_feature = (value[:, None] * gap * others).transpose(1, 2, 0) @ np.eye(width)[path]
@@ -118,11 +125,13 @@ def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, wi
 
 
 def _look_up(trees: Trees, tables: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Sum, over all trees and pairs of leaves, the table entries that each row's turns select."""
     columns, total = np.ascontiguousarray(x.T), np.zeros(x.shape)
     for feature, threshold, table in zip(trees.feature, trees.threshold, tables):
-        turns = np.empty((len(feature), len(x)), np.uint8)
-        for node in range(len(feature)):
-            turns[node] = (columns[feature[node]] > threshold[node]) + (2 * turns[(node - 1) // 2] if node else 0)
-        for entries, pattern in zip(table, turns[-len(table) :]):
+        goes_right = (columns[feature] > threshold[:, None]).view(np.uint8)
+        turns = goes_right[:1]
+        for level in range(1, trees.depth):
+            turns = (2 * turns).repeat(2, axis=0) + goes_right[2**level - 1 : 2 ** (level + 1) - 1]
+        for entries, pattern in zip(table, turns):
             total += entries.take(pattern, axis=0)
     return total

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cordonlens.config import Clustering
 from cordonlens.functions.labels import position_in
-from cordonlens.runtime import union_all
+from cordonlens.runtime import spread, union_all
 
 TASK_POINTS = 50_000
 
@@ -38,12 +38,13 @@ def kmeans(
         labels, inertia = _lloyd(rows[list(features)].to_numpy(), k, np.random.default_rng([settings.seed, k, start]))
         return pd.DataFrame([(k, start, inertia, rows[key].to_numpy(), labels)])
 
-    tasks = min(len(settings.counts) * settings.starts, points.sparkSession.sparkContext.defaultParallelism)
-    best = (
+    copies = (
         points.select(key, *features)
         .withColumn("k", F.explode(F.lit(sorted(set(settings.counts)))))
         .withColumn("start", F.expr(f"explode(sequence(1, {settings.starts}))"))
-        .repartition(tasks, "k", "start")
+    )
+    best = (
+        spread(copies, "k", "start")
         .groupBy("k", "start")
         .applyInPandas(fit, "k int, start int, inertia double, keys array<bigint>, labels array<int>")
         .groupBy("k")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cordonlens.runtime import broadcast_if_small, literal_frame, materialize
+from cordonlens.runtime import broadcast_if_small, literal_frame, spread
 
 # With regressors scaled to length 1, anything below these sizes is rounding noise and counts as zero.
 _NOISE_EIGENVALUE = 1e-11
@@ -49,8 +49,7 @@ class Design:
         effects: The regressors whose coefficients are reported.
         controls: The other regressors.
         absorb: The key of the fixed effect that is swept out. It also stands in for the intercept.
-        cluster: The key within which errors may be correlated; each absorbed level must lie inside one cluster.
-            Without it, no errors are estimated.
+        cluster: The key within which errors may be correlated. Without it, no errors are estimated.
         small_sample: Whether the variance is scaled by (N - 1) / (N - K) as well as by G / (G - 1), for N
             observations, G clusters and a design of rank K.
         weight: The number of observations that a row stands for, its outcome being their mean.
@@ -90,10 +89,13 @@ def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] |
 
     Returns the `by` columns, `term` (the position among the effects), `cells` (observations in the fit), `coef`, `se`
     and a two-sided normal `p_value`. Every combination and term has a row; what the data cannot tell is null.
+
+    `cells` is read twice, and a level's rows meet in one task. So merge equal rows into weighted ones, which bounds
+    a level by its regressors however many observations it has, and materialize the result.
     """
     spark, by = cells.sparkSession, by or {}
     fits = list(product(*by.values()))
-    rows = materialize(_sparse_rows(cells, design, by))
+    rows = spread(_sparse_rows(cells, design, by), "level")
     solutions = dict(_solve_all(rows, design))
     scores = _squared_scores(rows, design, solutions) if design.cluster and solutions else {}
     estimates = [
@@ -152,28 +154,28 @@ def _level_products(rows: DataFrame, design: Design) -> DataFrame:
         .where("x != 0")
         .groupBy("fit", "level", "i")
         .agg(F.expr("sum(weight * x) AS s"))
-        .groupBy("fit", "level")
-        .agg(F.expr("collect_list(struct(i, s)) AS sums"), F.expr(f"sum(s) FILTER (WHERE i = {ones}) AS n"))
-        .withColumn("sums", F.expr(f"array_append(sums, struct({ones + 1} AS i, sqrt(n) AS s))"))
     )
     if design.blocks is None:
         return (
-            sums.selectExpr("fit", "n", "sums", "inline(sums) AS (i, a)")
+            sums.groupBy("fit", "level")
+            .agg(F.expr("collect_list(struct(i, s)) AS sums"), F.expr(f"sum(s) FILTER (WHERE i = {ones}) AS n"))
+            .selectExpr("fit", "n", f"concat(sums, array(struct({ones + 1} AS i, sqrt(n) AS s))) AS sums")
+            .selectExpr("fit", "n", "sums", "inline(sums) AS (i, a)")
             .selectExpr("fit", "n", "i", "a", "inline(sums) AS (j, b)")
             .where("i <= j")
             .selectExpr("fit", "i", "j", "a * b / n AS product")
         )
 
-    def block_products(key: tuple, levels: pd.DataFrame) -> pd.DataFrame:
-        level = np.repeat(np.arange(len(levels)), levels["i"].map(len))
-        dense = np.zeros((len(levels), ones + 2))
-        dense[level, np.concatenate(levels["i"].to_numpy())] = np.concatenate(levels["s"].to_numpy())
-        dense /= np.sqrt(levels[["n"]].to_numpy())
+    def block_products(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        level, levels = pd.factorize(block["level"])
+        dense = np.zeros((len(levels), ones + 1))
+        dense[level, block["i"]] = block["s"]
+        dense = np.column_stack([dense / np.sqrt(dense[:, [ones]]), np.ones(len(levels))])
         products = np.triu(dense.T @ dense)
         i, j = np.nonzero(products)
         return pd.DataFrame({"fit": key[0], "i": i, "j": j, "product": products[i, j]})
 
-    blocks = sums.selectExpr("fit", f"pmod(xxhash64(level), {design.blocks}) AS block", "sums.i", "sums.s", "n")
+    blocks = sums.selectExpr("fit", f"pmod(xxhash64(level), {design.blocks}) AS block", "string(level)", "i", "s")
     return blocks.groupBy("fit", "block").applyInPandas(block_products, _PRODUCTS)
 
 
@@ -204,34 +206,30 @@ def _solve(raw: np.ndarray, swept: np.ndarray) -> _Solution:
 def _squared_scores(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[tuple, tuple]:
     """Per fit and effect: the sandwich variance before scaling, and the number of clusters.
 
-    A cluster's score for an effect is the sum of residual times leverage, where the leverage is a row's regressors
-    weighted by the effect's row of the inverse. Their covariance within a level takes the level's means out of both.
+    A cluster's score for an effect is its sum of residual times leverage, both taken about their level's mean. The
+    leverage weighs a row's regressors by the effect's row of the inverse.
     """
-    weights = [
-        (fit, term, [*(-solution.coefs), 1.0], solution.inverse[term].tolist())
+    terms, families = range(design.effects.count), range(len(design.families))
+    vectors = [
+        (fit, [[*-solution.coefs, 1.0], *([*solution.inverse[term], 0.0] for term in terms)])
         for fit, solution in solutions.items()
-        for term in range(design.effects.count)
     ]
-    vectors = literal_frame(rows.sparkSession, weights, "fit int, term int, residual array<double>, lever array<double>")
-    residual, leverage = (
-        " + ".join(f"{vector}[i{k}] * x{k}" for k in range(families))
-        for vector, families in (("residual", len(design.families)), ("lever", len(design.families) - 1))
-    )
+    names = ["residual", *(f"leverage{term}" for term in terms)]
+    dot_products = (" + ".join(f"vectors[{n}][i{k}] * x{k}" for k in families) for n in range(len(names)))
+    values = (f"{dot_product} AS {name}" for dot_product, name in zip(dot_products, names))
+    level = "OVER (PARTITION BY level, fit)"
+    centred = (f"{name} - sum(weight * {name}) {level} / sum(weight) {level} AS {name}" for name in names)
+    fitted = literal_frame(rows.sparkSession, vectors, "fit int, vectors array<array<double>>")
     scores = (
-        rows.join(broadcast_if_small(vectors), "fit")
-        .groupBy("fit", "term", "cluster", "level")
-        .agg(
-            F.expr(
-                f"""sum(weight * ({residual}) * ({leverage}))
-                    - sum(weight * ({residual})) * sum(weight * ({leverage})) / sum(weight) AS score"""
-            )
-        )
-        .groupBy("fit", "term", "cluster")
-        .agg(F.expr("sum(score) AS score"))
-        .groupBy("fit", "term")
-        .agg(F.expr("sum(score * score)"), F.count("*"))
+        rows.join(broadcast_if_small(fitted), "fit")
+        .selectExpr("fit", "level", "cluster", "weight", *values)
+        .selectExpr("fit", "cluster", "weight", *centred)
+        .groupBy("fit", "cluster")
+        .agg(*(F.expr(f"sum(weight * residual * leverage{term}) AS score{term}") for term in terms))
+        .groupBy("fit")
+        .agg(F.count("*"), *(F.expr(f"sum(score{term} * score{term})") for term in terms))
     )
-    return {(fit, term): (variance, clusters) for fit, term, variance, clusters in scores.collect()}
+    return {(fit, term): (squares[term], clusters) for fit, clusters, *squares in scores.collect() for term in terms}
 
 
 def _estimate(solution: _Solution | None, term: int, score: tuple | None, small_sample: bool) -> tuple:

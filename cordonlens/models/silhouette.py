@@ -41,13 +41,14 @@ def silhouette(
                 sums.append(near[ids].assign(other=other, total=total, members=len(members)))
         return pd.concat(sums) if sums else pd.DataFrame()
 
-    schema = ", ".join([*(f"{name} {kinds[name]}" for name in ids), f"other {kinds[cluster]}, total double, members long"])
+    id_columns = ", ".join(f"{name} {kinds[name]}" for name in ids)
+    score = "try_divide(other_distance - own_distance, greatest(own_distance, other_distance))"
     return (
         points.selectExpr(*ids, *features, f"pmod(xxhash64({key}), {blocks}) AS block")
         .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy(*by, "low", "high")
-        .applyInPandas(distance_sums, schema)
+        .applyInPandas(distance_sums, f"{id_columns}, other {kinds[cluster]}, total double, members long")
         .repartition(key)
         .groupBy(*ids, "other")
         .agg(F.expr(f"try_divide(sum(total), sum(members) - int(other = {cluster})) AS distance"))
@@ -56,6 +57,5 @@ def silhouette(
             F.expr(f"max(distance) FILTER (WHERE other = {cluster}) AS own_distance"),
             F.expr(f"min(distance) FILTER (WHERE other != {cluster}) AS other_distance"),
         )
-        .withColumn("score", F.expr("try_divide(other_distance - own_distance, greatest(own_distance, other_distance))"))
-        .selectExpr("* EXCEPT (score)", "nvl2(other_distance, coalesce(score, 0), NULL) AS silhouette")
+        .selectExpr("*", f"nvl2(other_distance, coalesce({score}, 0), NULL) AS silhouette")
     )

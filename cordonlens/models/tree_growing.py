@@ -1,0 +1,94 @@
+"""The arithmetic that one task does to boost its piece of a training table."""
+
+import numpy as np
+import pandas as pd
+
+from cordonlens.config import Boosting
+from cordonlens.models.forest import Trees
+
+MAX_BINS = 256
+
+_LEAF_PENALTY = 1.0
+_MIN_GAIN = 1e-6
+
+
+class _Splits:
+    """Every candidate split of a table, numbered in one sequence, and the sums on either side of each.
+
+    Neighbouring features that occur in few combinations, like the attributes of a zone, are bundled into one code.
+    A histogram then costs one pass over the rows per bundle, and not one per feature.
+    """
+
+    def __init__(self, x: np.ndarray):
+        points = [self._thresholds(column) for column in x.T]
+        self.threshold = np.concatenate(points)
+        self.feature = np.repeat(np.arange(len(points)), [len(each) for each in points])
+
+        codes, orders, ends, self._width = [], [], [], 0
+        for bundle in self._bundles(x):
+            combinations, code = np.unique(x[:, bundle], axis=0, return_inverse=True)
+            for feature, values in zip(bundle, combinations.T):
+                ends.append(sum(map(len, orders)) + np.searchsorted(np.sort(values), points[feature], "right") - 1)
+                orders.append(self._width + np.argsort(values, kind="stable"))
+            codes.append(self._width + code.ravel())
+            self._width += len(combinations)
+        self._codes, self._order, self._ends = np.stack(codes), np.concatenate(orders), np.concatenate(ends)
+
+    def sums(self, node: np.ndarray, nodes: int, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of `amounts`: the sums left of every split in every node, and the nodes' totals."""
+        slots = (self._codes + node * self._width).ravel()
+        histograms = [np.bincount(slots, amount, nodes * self._width) for amount in np.tile(amounts, len(self._codes))]
+        histograms = np.reshape(histograms, (len(amounts), nodes, -1))
+        totals = histograms.sum(axis=2, keepdims=True) / len(self._codes)
+        # One running sum goes through all features in turn, so each feature before a split adds the total once.
+        running = histograms.take(self._order, axis=2).cumsum(axis=2).take(self._ends, axis=2)
+        return running - self.feature * totals, totals
+
+    @staticmethod
+    def _thresholds(values: np.ndarray) -> np.ndarray:
+        """Points midway between neighbouring values, thinned evenly to `MAX_BINS`, the last being infinite."""
+        distinct = np.unique(values)
+        points = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
+        return points[np.unique(np.linspace(0, len(points) - 1, MAX_BINS).round().astype(int))]
+
+    @staticmethod
+    def _bundles(x: np.ndarray) -> list[list[int]]:
+        bundles = [[0]]
+        for feature in range(1, x.shape[1]):
+            if len(pd.DataFrame(x[:, [*bundles[-1], feature]]).drop_duplicates()) > min(len(x) // 16, 3 * MAX_BINS):
+                bundles.append([])
+            bundles[-1].append(feature)
+        return bundles
+
+
+def boost(
+    x: np.ndarray, label: np.ndarray, weight: np.ndarray, settings: Boosting, depth: int, random: np.random.Generator
+) -> Trees:
+    """Grow trees level by level on cells, each of which stands for `weight` rows with the mean `label`."""
+    splits, trees = _Splits(x), Trees.blank(settings.trees, depth)
+    cells, width = x.shape
+    values, cell_start, cell_of_row = x.ravel(), np.arange(cells) * width, np.repeat(np.arange(cells), weight)
+    mean = np.average(label, weights=weight)
+    residual = label - mean
+    for feature, threshold, value, cover in zip(*trees):
+        offered = (random.permutation(width) < max(1, round(settings.column_share * width)))[splits.feature]
+        drawn = np.bincount(cell_of_row, random.random(len(cell_of_row)) < settings.row_share)
+        amounts, node = np.stack([drawn, drawn * residual]), np.zeros(cells, np.int64)
+        for nodes in 2 ** np.arange(depth):
+            left, total = splits.sums(node, nodes, amounts)
+            right = total - left
+            gain = (_merit(*left) + _merit(*right) - _merit(*total)) * (offered & (left[0] * right[0] > 0))
+            best, level = gain.argmax(axis=1), slice(nodes - 1, 2 * nodes - 1)
+            feature[level] = splits.feature[best]
+            threshold[level] = np.where(gain.max(axis=1) > _MIN_GAIN, splits.threshold[best], np.inf)
+            node = 2 * node + (values[cell_start + feature[level][node]] > threshold[level][node])
+        rows, error, cover[:] = (np.bincount(node, amount, len(value)) for amount in (*amounts, weight))
+        value[:] = settings.rate * error / (rows + _LEAF_PENALTY)
+        residual -= value[node]
+    trees.value[0] += mean
+    return trees
+
+
+def _merit(rows: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """How far the penalised squared loss falls when these rows get a leaf of their own."""
+    return np.square(error) / (rows + _LEAF_PENALTY)

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import DateRange, Study
-from cordonlens.functions.labels import NAMED_COMPANIES, TIME_BLOCK_TITLES, TREATED_GROUPS, position_in, relabel, time_block
+from cordonlens.functions.labels import (
+    NAMED_COMPANIES,
+    TIME_BLOCK_TITLES,
+    TREATED_GROUPS,
+    position_in,
+    relabel,
+    time_block,
+)
 from cordonlens.functions.numeric import log_points_to_percent
 from cordonlens.models.least_squares import Design, Terms, least_squares
 from cordonlens.operators.panels import Control, daily_panel
@@ -69,6 +76,8 @@ def group_effects(
     Each treated group keeps its own weekday pattern, and under `WITH_TRENDS` its own linear trend. Errors are clustered
     by week. `treated_when` is SQL for the dates that count as after the change, by default those since the toll began.
     """
+    by = by or {}
+    panel = materialize(panel.selectExpr(*by, "trip_date", "grp", *outcomes))
     cells = _stack_outcomes(panel, outcomes).withColumns(
         {"spec": F.explode(F.lit(list(specs))), "grp_code": position_in("grp", TREATED_GROUPS)}
     )
@@ -81,7 +90,7 @@ def group_effects(
         absorb="trip_date",
         cluster="trunc(trip_date, 'week')",
     )
-    estimates = least_squares(cells, design, {**(by or {}), "outcome": outcomes, "spec": specs})
+    estimates = least_squares(cells, design, {**by, "outcome": outcomes, "spec": specs})
     return _name_groups(_as_effects(estimates, study))
 
 
@@ -178,14 +187,28 @@ def event_study(summary: DataFrame, study: Study) -> DataFrame:
 
 
 def zone_panel_effects(summary: DataFrame, zone_sets: DataFrame, study: Study) -> DataFrame:
-    """Effects on tolled pickup zones against all others but boundary zones, with errors clustered by zone."""
-    zone_days = kpis(_focal(summary, study, study.effect_window), "pu_zone", "trip_date")
-    panel = join_zones(zone_days, zone_flags(zone_sets), how="left").where("is_boundary IS NOT TRUE")
+    """Effects on tolled pickup zones against all others but boundary zones, with errors clustered by zone.
+
+    Of zones and dates, the factor with more levels is absorbed, which leaves the smaller system to solve.
+    """
+    window = study.effect_window
+    zone_days = kpis(_focal(summary, study, window), "pu_zone", "trip_date")
+    panel = materialize(
+        join_zones(zone_days, zone_flags(zone_sets), how="left")
+        .where("is_boundary IS NOT TRUE")
+        .selectExpr("pu_zone", "trip_date", f"is_tolled IS TRUE AND {_after_toll(study)} AS treated", *KPI_OUTCOMES)
+    )
+    zones = [str(zone) for (zone,) in panel.select("pu_zone").distinct().take(window.days)]
+    if 0 < len(zones) < window.days:
+        panel = panel.withColumn("zone_code", F.expr(f"array_position(array({', '.join(zones)}), pu_zone) - 1"))
+        absorbed, other_effects = "trip_date", Terms(len(zones), "zone_code")
+    else:
+        absorbed, other_effects = "pu_zone", _day_effects(window)
     design = Design(
         outcome="y",
-        effects=Terms(1, "0", f"is_tolled IS TRUE AND {_after_toll(study)}"),
-        controls=[_day_effects(study.effect_window)],
-        absorb="pu_zone",
+        effects=Terms(1, "0", "treated"),
+        controls=[other_effects],
+        absorb=absorbed,
         cluster="pu_zone",
         small_sample=False,
         blocks=2,

@@ -88,7 +88,9 @@ def effects_panel(kpi_effects: DataFrame, adjusted: DataFrame, study: Study, gro
     return union_all([regressions, rounded(forecast, 2)])
 
 
-def kpi_tiles(monthly: DataFrame, effects: DataFrame, grid: DataFrame, notes: Mapping[int, str] | None = None) -> DataFrame:
+def kpi_tiles(
+    monthly: DataFrame, effects: DataFrame, grid: DataFrame, notes: Mapping[int, str] | None = None
+) -> DataFrame:
     """The five headline numbers, from `monthly_toll_revenue`, `effects_panel` and the opportunity grid.
 
     `notes` replaces captions by tile order. A total without values is 0, while a missing effect stays null.

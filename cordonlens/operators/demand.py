@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from cordonlens.config import Sampling, Study
 from cordonlens.functions.dates import is_weekend
-from cordonlens.functions.holidays import holiday_flags
+from cordonlens.functions.holidays import is_holiday
 from cordonlens.functions.labels import AREAS, indicator
 from cordonlens.functions.windows import log_relative_to_mean, report_rank
 from cordonlens.models.boosting import Bands, fit_forests
 from cordonlens.models.sampling import RandomOrder
 from cordonlens.operators.summary import of_companies, paired_kpis
 from cordonlens.operators.zones import join_zones
-from cordonlens.runtime import materialize
+from cordonlens.runtime import materialize, spread
 
 ZONE_HOUR = ("locationid", "trip_date", "hour_of_day")
 FEATURES = (
@@ -49,7 +49,7 @@ def zone_hour_features(summary: DataFrame, directory: DataFrame, grouping: DataF
         F.expr("if(is_after, trip_date, NULL) AS trip_date"),
         F.expr("if(is_after, hour, NULL) AS hour_of_day"),
     )
-    panel = hours.select(
+    panel = spread(hours, "locationid").select(
         *ZONE_HOUR,
         F.col("trips_after").alias("trips"),
         log_relative_to_mean("trips_after", "locationid").alias("y"),
@@ -62,7 +62,7 @@ def zone_hour_features(summary: DataFrame, directory: DataFrame, grouping: DataF
         F.weekday("trip_date").alias("weekday"),
         indicator(is_weekend("trip_date")).alias("is_weekend"),
         F.month("trip_date").alias("month"),
-        holiday_flags("trip_date")["is_holiday"].alias("is_holiday"),
+        indicator(is_holiday("trip_date")).alias("is_holiday"),
         indicator(F.col("is_tolled")).alias("toll_zone"),
         indicator(F.col("is_airport")).alias("airport"),
         F.expr(f"coalesce(area_code, {len(AREAS)}) AS borough"),
@@ -90,9 +90,8 @@ class DemandModel:
     """Boosted trees fitted on a seeded share of all zone-hours. The other rows are held out as the "test" `subset`."""
 
     def __init__(self, features: DataFrame, study: Study):
-        # Scoring is heavy work on few bytes, which Spark would otherwise pack into very few tasks.
-        tasks = features.sparkSession.sparkContext.defaultParallelism
-        rows = materialize(features.repartition(tasks, *FEATURES))
+        # Rows with equal features are put next to each other, so that a batch explains them only once.
+        rows = materialize(spread(features, *FEATURES).sortWithinPartitions(F.hash(*FEATURES)))
         order = RandomOrder(rows, ZONE_HOUR, study.sampling.seed)
         is_training = order.among_first(round(study.sampling.train_share * len(order)))
         self._rows = rows.withColumn("subset", F.when(is_training, "train").otherwise("test"))

@@ -84,7 +84,7 @@ def daily_forecast(predictions: DataFrame, study: Study) -> DataFrame:
 
 
 def placebo_report(predictions: DataFrame, study: Study) -> DataFrame:
-    """Per group, how the placebo model fares on the toll-free days that it has not seen. The effect should be near 0."""
+    """Per group, how the placebo model fares on toll-free days that it has not seen. The effect should be near 0."""
     placebo = study.forecast_placebo
     return (
         predictions.where((F.col("cutoff") == placebo.first) & within("trip_date", placebo))
@@ -100,7 +100,7 @@ def placebo_report(predictions: DataFrame, study: Study) -> DataFrame:
 
 
 def yearly_effects(forecast: DataFrame, study: Study) -> DataFrame:
-    """From `daily_forecast`, per year and group since the toll began: actual trips against those expected without it."""
+    """From `daily_forecast`, per year and group since the toll began: actual trips against the expected ones."""
     return (
         forecast.where(F.col("trip_date") >= study.toll_start)
         .groupBy(F.year("trip_date").alias("year"), "grp")
@@ -145,7 +145,7 @@ def weekly_totals(forecast: DataFrame) -> DataFrame:
 
 
 def backtest(features: DataFrame, study: Study) -> DataFrame:
-    """A placebo for each quarter of the baseline year, beside a baseline that keeps the earlier ratio to the control."""
+    """A placebo for each quarter of the baseline year, beside simply keeping the earlier ratio to the control."""
     tested, earlier = "FILTER (WHERE NOT is_training)", "FILTER (WHERE is_training)"
     return (
         predict_trips(features, study, study.baseline_year.months[::3])

@@ -49,7 +49,8 @@ def rank_opportunities(economics: DataFrame, study: Study) -> DataFrame:
         amounts.append((trips * F.col("margin_per_trip") / 1e6).alias(f"margin_m_{scenario}"))
     cells = economics.where("wait_change_min > 0").select("*", *amounts)
     cells = cells.withColumn("trips_2025", F.col("trips_2025") / 1e3).withColumnRenamed("trips_2025", "trips_2025_k")
-    return cells.select(report_rank(F.desc_nulls_last("margin_m_mid"), "segment_id", "time_block").alias("rank_no"), "*")
+    rank = report_rank(F.desc_nulls_last("margin_m_mid"), "segment_id", "time_block")
+    return cells.select(rank.alias("rank_no"), "*")
 
 
 def best_opportunities(ranked: DataFrame, count: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from cordonlens.functions.windows import report_rank
 from cordonlens.models.kmeans import kmeans, with_centre_distance
 from cordonlens.models.scaling import winsorized_z_scores
 from cordonlens.models.silhouette import silhouette
-from cordonlens.operators.summary import CHANGE_COLUMNS, kpi_changes, of_companies
+from cordonlens.operators.summary import CHANGE_COLUMNS, in_matched_periods, kpi_changes, kpis, of_companies
 from cordonlens.operators.zones import join_zones
 from cordonlens.runtime import broadcast_if_small, materialize, union_all
 
@@ -30,6 +30,12 @@ class ZoneClusters(NamedTuple):
     scores: DataFrame
 
 
+def zone_period_kpis(summary: DataFrame, study: Study) -> DataFrame:
+    """The focal company's KPI levels per pickup zone and `period`: the numbers behind `zone_changes`, for all zones."""
+    rows = in_matched_periods(of_companies(summary, study.focal_company), study.zone_periods)
+    return kpis(rows, F.expr("pu_zone AS locationid"), F.expr("if(is_before, 'before', 'after') AS period"))
+
+
 def zone_changes(summary: DataFrame, directory: DataFrame, study: Study) -> DataFrame:
     """The focal company's five KPI changes per pickup zone, for zones busy enough to give stable percentages.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import TripLimits
-from cordonlens.functions.dates import month_start, seconds_between_sql
+from cordonlens.functions.dates import seconds_between_sql
 from cordonlens.functions.labels import OTHER_COMPANY, PLATFORMS, TAXI_COMPANY
 from cordonlens.operators.zones import with_trip_group
 from cordonlens.runtime import union_all
@@ -33,7 +33,15 @@ CLEAN_COLUMNS = (
 _FEE = f"coalesce({FEE_COLUMN}, 0)"
 
 
-def _rideshare_columns(limits: TripLimits) -> tuple[str, ...]:
+def _computed_once(expression: str) -> str:
+    """The same value as a one-row generator, which the optimizer does not copy into every filter that tests it.
+
+    Timestamp arithmetic is the dearest part of a scan. This way it runs once per row, and after the cheap filters.
+    """
+    return f"explode(array({expression}))"
+
+
+def _rideshare_columns() -> tuple[str, ...]:
     platforms = " ".join(f"WHEN '{licence}' THEN '{name}'" for licence, name in PLATFORMS.items())
     wait = seconds_between_sql("request_datetime", "pickup_datetime")
     charges = "base_passenger_fare + tolls + bcf + sales_tax + congestion_surcharge"
@@ -51,11 +59,12 @@ def _rideshare_columns(limits: TripLimits) -> tuple[str, ...]:
         "driver_pay",
         "tips",
         f"{_FEE} AS cbd_fee",
-        f"if({wait} < {limits.wait_seconds} AND request_datetime <= pickup_datetime, {wait}, NULL) AS wait_seconds",
+        f"if(request_datetime <= pickup_datetime, {wait}, NULL) AS wait_seconds",
     )
 
 
 def _taxi_columns() -> tuple[str, ...]:
+    duration = seconds_between_sql("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return (
         f"'{TAXI}' AS dataset",
         "file_month",
@@ -64,7 +73,7 @@ def _taxi_columns() -> tuple[str, ...]:
         "pulocationid AS pu_zone",
         "dolocationid AS do_zone",
         "trip_distance AS miles",
-        f"{seconds_between_sql('tpep_pickup_datetime', 'tpep_dropoff_datetime')} AS trip_seconds",
+        f"{_computed_once(duration)} AS trip_seconds",
         "total_amount - tip_amount AS rider_cost",
         "fare_amount AS base_fare",
         "double(NULL) AS driver_pay",
@@ -81,15 +90,20 @@ def conform(raw: Mapping[str, DataFrame], limits: TripLimits, keep_raw: bool = F
     where that is negative or implausibly long. Taxis report neither waits nor pay. With `keep_raw`, the original
     row comes along as the struct `raw`.
     """
-    columns = {RIDESHARE: _rideshare_columns(limits), TAXI: _taxi_columns()}
+    columns = {RIDESHARE: _rideshare_columns(), TAXI: _taxi_columns()}
     original = ["struct(*) AS raw"] if keep_raw else []
-    return union_all(rows.selectExpr(*columns[dataset], *original) for dataset, rows in raw.items())
+    trips = union_all(rows.selectExpr(*columns[dataset], *original) for dataset, rows in raw.items())
+    return trips.selectExpr(
+        "* EXCEPT (wait_seconds)",
+        f"if(wait_seconds < {limits.wait_seconds}, wait_seconds, NULL) AS wait_seconds",
+        f"{_computed_once('to_date(pickup)')} AS trip_date",
+    )
 
 
 def validity_rules(limits: TripLimits) -> dict[str, str]:
     """What a conformed trip must satisfy, as named SQL conditions. A null value breaks its rule."""
     return {
-        "month": "to_date(pickup) BETWEEN trunc(file_month, 'month') AND last_day(file_month)",
+        "month": "trunc(trip_date, 'month') = trunc(file_month, 'month')",
         "distance": f"miles > 0 AND miles < {limits.miles}",
         "duration": f"trip_seconds > 0 AND trip_seconds < {limits.seconds}",
         "fare": "base_fare > 0",
@@ -103,18 +117,18 @@ def keeps_all(rules: Mapping[str, str]) -> Column:
 
 
 def _classified(trips: DataFrame, rules: Mapping[str, str], zone_sets: DataFrame) -> DataFrame:
-    dated = trips.where(keeps_all(rules)).selectExpr("*", "to_date(pickup) AS trip_date", "hour(pickup) AS hour")
-    return with_trip_group(dated.withColumn("month", month_start("trip_date")), zone_sets)
+    valid = trips.where(keeps_all(rules)).selectExpr("*", "trunc(trip_date, 'month') AS month", "hour(pickup) AS hour")
+    return with_trip_group(valid, zone_sets)
 
 
 def clean_trips(trips: DataFrame, zone_sets: DataFrame, limits: TripLimits) -> DataFrame:
-    """The conformed trips that keep every rule, with their month, date, hour and trip group. Repeats stay."""
+    """The conformed trips that keep every rule, with their month, hour and trip group. Repeats stay."""
     return _classified(trips, validity_rules(limits), zone_sets)
 
 
 def late_trips(trips: DataFrame, zone_sets: DataFrame, limits: TripLimits, since: date) -> DataFrame:
     """Like `clean_trips`, for trips from `since` on whose only fault is to have come in a later month's file."""
-    is_late = f"to_date(pickup) >= DATE '{since}' AND to_date(pickup) < trunc(file_month, 'month')"
+    is_late = f"trip_date >= DATE '{since}' AND trip_date < trunc(file_month, 'month')"
     return _classified(trips, validity_rules(limits) | {"month": is_late}, zone_sets).drop("file_month")
 
 

@@ -36,7 +36,7 @@ def zone_directory(lookup: DataFrame, zone_sets: DataFrame, study: Study) -> Dat
         entries.groupBy("locationid")
         .agg(*described, *_set_flags())
         .withColumn("is_control", in_control_borough & F.expr("NOT (is_tolled OR is_boundary OR is_island)"))
-        .selectExpr("*", "CASE WHEN is_tolled THEN 'Toll zone' WHEN is_boundary THEN 'Boundary' ELSE borough END AS area")
+        .selectExpr("*", "if(is_tolled, 'Toll zone', if(is_boundary, 'Boundary', borough)) AS area")
         .selectExpr("*", f"CASE area {codes} ELSE {len(AREAS)} END AS area_code")
     )
 

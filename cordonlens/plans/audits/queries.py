@@ -53,5 +53,5 @@ def audit_summary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_one_month(spark: SparkSession, data_dir: str, month: str = "2025-01") -> DataFrame:
     """One stored month's trips, toll, cost and speed for every company and trip group."""
-    summary_dir = Inputs(spark, data_dir).store_summary(month_range(month))
+    summary_dir = Inputs(spark, data_dir).store_summary(months=month_range(month))
     return summary_audit.run_month(spark, summary_dir, month)["month_audit"]

@@ -52,7 +52,8 @@ def effects_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline numbers: toll paid, speed, driver pay, trips and the repositioning upside."""
     daily = materialize(daily_totals(Inputs(spark, data_dir).summary_with_control()))
-    return dashboard.kpi_tiles(dashboard.monthly_toll_revenue(daily), _evidence(daily), opportunity_grid(spark, data_dir))
+    monthly = dashboard.monthly_toll_revenue(daily)
+    return dashboard.kpi_tiles(monthly, _evidence(daily), opportunity_grid(spark, data_dir))
 
 
 def zone_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,5 +48,5 @@ def demand_shap_hour_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the demand study, and rank the features by importance."""
-    summary_dir = Inputs(spark, data_dir).store_summary()
+    summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
     return demand_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["demand_importance"]

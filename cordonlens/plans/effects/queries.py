@@ -1,7 +1,9 @@
 """Difference-in-differences estimates and their robustness checks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cordonlens.functions.dates import month_label
 from cordonlens.jobs import causal_study
 from cordonlens.operators import causal
 from cordonlens.plans.inputs import STUDY, Inputs
@@ -71,11 +73,16 @@ def run_causal_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the causal study, and list the estimates of its four main files in one table."""
     summary_dir = Inputs(spark, data_dir).store_summary()
     written = causal_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)
-    layouts = {
-        "did_trips": ("'trips'", "'plain'", "replace(term, '_post')", "effect_pct", "ci_low_pct", "ci_high_pct", "p_value"),
-        "event_study": ("'trips'", "'plain'", "date_format(month, 'yyyy-MM')", "effect_pct", "low", "high", "NULL"),
-        "did_robustness": ("'trips'", "spec", "grp", *causal.EFFECT_COLUMNS),
-        "did_kpis": ("outcome", "spec", "grp", *causal.EFFECT_COLUMNS),
+    terms = {
+        "did_trips": F.substring_index("term", "_", 1),
+        "event_study": month_label("month"),
+        "did_robustness": F.col("grp"),
+        "did_kpis": F.col("grp"),
     }
-    names = ("report", "outcome", "spec", "term", *causal.EFFECT_COLUMNS)
-    return union_all(written[name].selectExpr(f"'{name}'", *layout).toDF(*names) for name, layout in layouts.items())
+    interval = {"ci_low_pct": "ci_low", "ci_high_pct": "ci_high", "low": "ci_low", "high": "ci_high"}
+    estimates = union_all(
+        written[name].withColumnsRenamed(interval).withColumns({"report": F.lit(name), "term": term})
+        for name, term in terms.items()
+    )
+    labelled = estimates.fillna({"outcome": "trips", "spec": causal.PLAIN})
+    return labelled.select("report", "outcome", "spec", "term", *causal.EFFECT_COLUMNS)

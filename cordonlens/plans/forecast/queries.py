@@ -43,5 +43,5 @@ def counterfactual_adjusted_effects(spark: SparkSession, data_dir: str) -> DataF
 
 def run_counterfactual_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast study, and give the trips lost per year and treated group."""
-    summary_dir = Inputs(spark, data_dir).store_summary()
+    summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
     return forecast_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["forecast_effects"]

@@ -49,8 +49,8 @@ class Inputs:
     def zone_changes(self) -> DataFrame:
         return zone_changes(self.summary(RIDESHARE), self.directory, STUDY)
 
-    def store_summary(self, months: DateRange | None = None) -> str:
+    def store_summary(self, *datasets: str, months: DateRange | None = None) -> str:
         """Build the hourly summary, or some months of it, in scratch space and return its folder."""
         summary_dir = scratch_folder(self._spark, "summary")
-        build_summary(self._spark, self._data_dir, self._data_dir, summary_dir, STUDY, months)
+        build_summary(self._spark, self._data_dir, self._data_dir, summary_dir, STUDY, months, datasets or DATASETS)
         return summary_dir

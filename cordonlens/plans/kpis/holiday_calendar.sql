@@ -6,11 +6,13 @@ WITH counts AS (
 ), holidays AS (
     SELECT d + CASE dayname(d) WHEN 'Saturday' THEN -1 WHEN 'Sunday' THEN 1 ELSE 0 END AS observed
     FROM days
-    WHERE strftime(d, '%m-%d') IN ('01-01', '07-04', '11-11', '12-25') OR (strftime(d, '%m-%d') = '06-19' AND year(d) > 2020)
+    WHERE strftime(d, '%m-%d') IN ('01-01', '07-04', '11-11', '12-25')
+       OR (strftime(d, '%m-%d') = '06-19' AND year(d) > 2020)
     UNION ALL
     SELECT d
     FROM days
-    WHERE strftime(d, '%b %a ') || (day(d) + 6) // 7 IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
+    WHERE strftime(d, '%b %a ') || (day(d) + 6) // 7
+          IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
        OR (strftime(d, '%b %a') = 'May Mon' AND month(d + 7) = 6)
 )
 SELECT d AS trip_date, coalesce(trips, 0) AS trips, (isodow(d) - 1)::INTEGER AS dow, month(d)::INTEGER AS month,

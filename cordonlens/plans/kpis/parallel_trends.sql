@@ -13,7 +13,8 @@ WITH counts AS (
 ), ratios AS (
     SELECT own.*, 100 * own.trips_index / outside.trips_index AS ratio_to_outside
     FROM indexed own
-    LEFT JOIN indexed outside ON outside.week = own.week AND outside.trip_group = 'outside' AND own.trip_group <> 'outside'
+    LEFT JOIN indexed outside
+        ON outside.week = own.week AND outside.trip_group = 'outside' AND own.trip_group <> 'outside'
 )
 SELECT *, (lag(ratio_to_outside, 2) OVER weeks + lag(ratio_to_outside) OVER weeks + ratio_to_outside
            + lead(ratio_to_outside) OVER weeks) / 4 AS smoothed_ratio

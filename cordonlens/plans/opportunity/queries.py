@@ -37,6 +37,6 @@ def opportunity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_positioning_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dollar model, and rank the cells whose waits rose."""
     data = Inputs(spark, data_dir)
-    folders = data.store_summary(), scratch_folder(spark, "results")
+    folders = data.store_summary(RIDESHARE), scratch_folder(spark, "results")
     tables = positioning.run(spark, *folders, data.zones.segments, data.zones.segment_names, STUDY)
     return tables["positioning_opportunity"]

@@ -8,7 +8,8 @@ WITH levels AS (
     GROUP BY segment_id, block, year
 )
 SELECT segment_id, segment_name,
-       ['1 Night (0-5)', '2 Morning (6-9)', '3 Midday (10-15)', '4 Evening (16-19)', '5 Late (20-23)'][block] AS time_block,
+       ['1 Night (0-5)', '2 Morning (6-9)', '3 Midday (10-15)', '4 Evening (16-19)', '5 Late (20-23)'][block]
+           AS time_block,
        new.trips AS trips_2025, 100 * new.trips / old.trips - 100 AS trips_change_pct, new.wait AS wait_2025_min,
        new.wait - old.wait AS wait_change_min, new.margin AS margin_per_trip, new.pay AS driver_pay_per_hr
 FROM (FROM levels WHERE year = 2024) old

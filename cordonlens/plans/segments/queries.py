@@ -6,6 +6,12 @@ from cordonlens.jobs import zone_clustering
 from cordonlens.operators import segments
 from cordonlens.plans.inputs import STUDY, Inputs
 from cordonlens.runtime import materialize, scratch_folder
+from cordonlens.sources.schemas import RIDESHARE
+
+
+def zone_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's volume, prices, trip length, speed, pay and waits in the periods before and after the toll."""
+    return segments.zone_period_kpis(Inputs(spark, data_dir).summary(RIDESHARE), STUDY)
 
 
 def zone_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def learned_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the zone study, and give each zone's changes with its cluster."""
-    summary_dir = Inputs(spark, data_dir).store_summary()
+    summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
     return zone_clustering.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["zone_clusters"]
 
 

@@ -43,6 +43,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, by hash of the keys.
+
+    This is for heavy work on an aggregate, which adaptive execution would pack into one task for having few bytes.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of the frame's size, which rests on the sizes of the files behind it."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

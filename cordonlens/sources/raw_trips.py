@@ -42,7 +42,7 @@ class RawTrips(ABC):
         """A dataset's rows, or only those delivered in the given months."""
 
     @abstractmethod
-    def published(self, span: DateRange | None = None) -> set[Unit]:
+    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
         """The dataset-months that have been delivered, or those of them that `span` touches."""
 
     @abstractmethod
@@ -77,9 +77,9 @@ class TripTables(RawTrips):
             f"trunc(file_month, 'month') IN ({listed})"
         )
 
-    def published(self, span: DateRange | None = None) -> set[Unit]:
+    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
         months = span.months if span else None
-        files = union_all(self.read(name, months).selectExpr(f"'{name}' AS dataset", "file_month") for name in DATASETS)
+        files = union_all(self.read(name, months).selectExpr(f"'{name}' AS dataset", "file_month") for name in datasets)
         return {Unit(dataset, day.replace(day=1)) for dataset, day in files.distinct().collect()}
 
     def size_in_bytes(self) -> int:
@@ -123,8 +123,9 @@ class MonthlyFiles(RawTrips):
             return self._no_rows(dataset).selectExpr("*", "false AS has_fee_column")
         return union_all(self._conformed(dataset, schema, prefix, paths) for (schema, prefix), paths in alike.items())
 
-    def published(self, span: DateRange | None = None) -> set[Unit]:
-        return {file.unit for file in self.files if span is None or file.unit.month in span.months}
+    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
+        units = {file.unit for file in self.files if file.unit.dataset in datasets}
+        return {unit for unit in units if span is None or unit.month in span.months}
 
     def size_in_bytes(self) -> int:
         return sum(Location(self.spark, file.path).size_in_bytes() for file in self.files)

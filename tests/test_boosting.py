@@ -120,7 +120,8 @@ def test_without_sampling_the_trees_are_those_of_an_exhaustive_search(spark):
 
 def test_the_model_depends_on_the_seed_but_not_on_the_order_of_rows(spark):
     rows = made_up_rows(2000, seed=7)
-    first, shuffled = (fit(spark, each, **WAYS["four bands"]).trees for each in (rows, rows.sample(frac=1, random_state=1)))
+    first = fit(spark, rows, **WAYS["four bands"]).trees
+    shuffled = fit(spark, rows.sample(frac=1, random_state=1), **WAYS["four bands"]).trees
     reseeded = fit(spark, rows, replace(SETTINGS, seed=1), **WAYS["four bands"]).trees
     assert all(np.array_equal(a, b) for a, b in zip(first, shuffled))
     assert not np.array_equal(first.value, reseeded.value)
@@ -136,8 +137,9 @@ def test_bands_without_training_rows_give_the_band_feature_no_weight(spark):
 
 
 def test_each_model_sees_only_its_own_rows_and_goes_its_own_way(spark):
-    rows = pd.concat([made_up_rows(1, seed=1).assign(part="small", y=2.0), made_up_rows(50, seed=2).assign(part="large", y=5.0)])
-    forests = fit_forests(spark.createDataFrame(rows), FEATURES, "y", replace(SETTINGS, trees=2), by="part", task_rows=10)
+    rows = made_up_rows(51, seed=1).assign(part=["small"] + ["large"] * 50, y=[2.0] + [5.0] * 50)
+    settings = replace(SETTINGS, trees=2)
+    forests = fit_forests(spark.createDataFrame(rows), FEATURES, "y", settings, by="part", task_rows=10)
     predictions = {part: set(score(spark, forest, rows)["prediction"]) for part, forest in forests.items()}
     assert predictions == {"small": {2.0}, "large": {5.0}}
 

@@ -59,7 +59,7 @@ def test_planted_clusters_are_found_and_numbered_in_order(spark, task_points):
 def test_the_best_start_reaches_the_lowest_possible_sum_of_squares(spark):
     x = np.random.default_rng(1).normal(size=(8, 5))
     groupings = map(np.array, product(range(3), repeat=len(x)))
-    lowest = min(sum(x[labels == c].var(axis=0).sum() * (labels == c).sum() for c in set(labels)) for labels in groupings)
+    lowest = min(sum(x[g == c].var(axis=0).sum() * (g == c).sum() for c in set(g)) for g in groupings)
     clustered = kmeans(spark.createDataFrame(as_points(x)), "locationid", FEATURES, Clustering(counts=(3,)))
     assert np.square(values(with_centre_distance(clustered, FEATURES), "distance")).sum() == pytest.approx(lowest)
 
@@ -121,7 +121,9 @@ def test_the_scores_describe_the_chosen_grouping_whatever_the_partitioning(spark
     assert sorted(scores["k"]) == [3, 4, 5, 6, 7] and (scores["zones"] == len(scaled)).all()
     assert chosen.silhouette == scores["silhouette"].max() and set(labels) == set(range(chosen.k))
     assert chosen.silhouette == pytest.approx(silhouette_by_definition(scaled.to_numpy(), labels.to_numpy()).mean())
-    assert chosen.inertia == pytest.approx(np.square(scaled - scaled.groupby(labels).transform("mean")).to_numpy().sum())
+    offsets = scaled - scaled.groupby(labels).transform("mean")
+    assert chosen.inertia == pytest.approx(np.square(offsets).to_numpy().sum())
 
     profile = queries.learned_cluster_profile(spark, small_dir).collect()
-    assert {row.segment_name: row.zones for row in profile} == ("Cluster " + labels.astype(str)).value_counts().to_dict()
+    sizes = {f"Cluster {label}": size for label, size in labels.value_counts().items()}
+    assert {row.segment_name: row.zones for row in profile} == sizes

@@ -61,8 +61,10 @@ def test_a_sample_larger_than_the_table_takes_it_all(spark, small_dir, features)
 
 def test_explanations_add_up_and_depend_on_the_features_alone(explained, features):
     assert len(explained) == features.count()
-    assert np.allclose(explained["base_value"] + explained[SHAP_COLUMNS].sum(axis=1), explained["prediction"], atol=1e-10)
-    assert explained["base_value"].unique() == pytest.approx([explained.query("subset == 'train'")["prediction"].mean()])
+    total = explained["base_value"] + explained[SHAP_COLUMNS].sum(axis=1)
+    assert np.allclose(total, explained["prediction"], atol=1e-10)
+    training = explained.query("subset == 'train'")
+    assert explained["base_value"].unique() == pytest.approx([training["prediction"].mean()])
     assert explained.groupby(list(demand.FEATURES))[["prediction", *SHAP_COLUMNS]].nunique().max(axis=None) == 1
 
 
@@ -110,4 +112,5 @@ def test_a_planted_daily_rhythm_is_found_on_held_out_rows(features):
 
 def test_no_zone_hours_give_empty_reports(features):
     explanations = demand.DemandModel(features.limit(0), Study()).explanations()
-    assert all(report(explanations).isEmpty() for report in (demand.fit_report, demand.feature_importance, demand.hour_curve))
+    for report in (demand.fit_report, demand.feature_importance, demand.hour_curve):
+        assert report(explanations).isEmpty()

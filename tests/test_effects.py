@@ -24,16 +24,18 @@ def data_dir(request):
 def trips(data_dir):
     rows = by_sql(data_dir, "clean_trips")
     controls = by_sql(data_dir, "zone_dimension").query("is_control")["locationid"]
+    uptown = rows["trip_group"].eq("outside") & rows["pu_zone"].isin(controls)
     return rows.assign(
         year=pd.to_datetime(rows["trip_date"]).dt.year,
         grp=rows["trip_group"],
-        in_uptown_panel=rows["trip_group"].isin(GROUPS) | (rows["trip_group"].eq("outside") & rows["pu_zone"].isin(controls)),
+        in_uptown_panel=rows["trip_group"].isin(GROUPS) | uptown,
     )
 
 
 def panel_of(trips: pd.DataFrame, unit: str = "grp") -> pd.DataFrame:
     cells = trips.groupby(["trip_date", unit])
-    sums, count = cells[["rider_cost", "base_fare", "miles", "driver_pay", "trip_seconds"]].sum(min_count=1), cells.size()
+    count = cells.size()
+    sums = cells[["rider_cost", "base_fare", "miles", "driver_pay", "trip_seconds"]].sum(min_count=1)
     hours = sums["trip_seconds"] / 3600
     outcomes = {
         "trips": count,
@@ -80,7 +82,7 @@ def test_kpi_effects_and_their_comparison(spark, data_dir, trips):
     )
     assert_estimates(queries.did_kpis(spark, data_dir), expected)
 
-    plain, trended = (rows.rename(columns={"effect_pct": "effect", "p_value": "p"}) for _, rows in expected.groupby("spec"))
+    (_, plain), (_, trended) = expected.rename(columns={"effect_pct": "effect", "p_value": "p"}).groupby("spec")
     side_by_side = plain.merge(trended, on=["outcome", "grp"], suffixes=("_plain", "_trends"))
     assert_estimates(queries.did_spec_comparison(spark, data_dir), side_by_side)
 
@@ -123,12 +125,14 @@ def test_event_study(spark, data_dir, trips):
     month = panel["trip_date"].map(lambda day: day.replace(day=1))
     months = sorted(set(month) - {date(2024, 11, 1)})
     fit = daily_fit(panel, "trips", [panel["grp"].isin(GROUPS) & (month == each) for each in months])
-    assert_estimates(queries.event_study(spark, data_dir), fit.assign(month=months, low=fit["ci_low"], high=fit["ci_high"]))
+    expected = fit.assign(month=months, low=fit["ci_low"], high=fit["ci_high"])
+    assert_estimates(queries.event_study(spark, data_dir), expected)
 
 
 def test_zone_panel(spark, data_dir, trips):
     tolled, boundary = (by_sql(data_dir, f"{name}_zones")["locationid"] for name in ("tolled", "boundary"))
-    panel = panel_of(trips[~trips["pu_zone"].isin(boundary)].query("company == 'Uber' and 2024 <= year <= 2025"), "pu_zone")
+    focal = trips.query("company == 'Uber' and 2024 <= year <= 2025")
+    panel = panel_of(focal[~focal["pu_zone"].isin(boundary)], "pu_zone")
     fits = []
     for outcome in ("trips", "avg_cost", "mph", "pay_hr"):
         cells = panel[panel[outcome] > 0]
@@ -141,7 +145,8 @@ def test_zone_panel(spark, data_dir, trips):
 
 def test_trip_speed_under_route_effects(spark, data_dir, trips):
     rows = trips.query("grp != 'boundary' and 2024 <= year <= 2025")
-    treated = pd.DataFrame({group: (rows["grp"] == group) & (rows["trip_date"] >= date(2025, 1, 5)) for group in GROUPS})
+    after = rows["trip_date"] >= date(2025, 1, 5)
+    treated = pd.DataFrame({group: (rows["grp"] == group) & after for group in GROUPS})
     log_speed = np.log(rows["miles"] / rows["trip_seconds"])
     columns = pd.concat([log_speed, treated, pd.get_dummies(rows["trip_date"]), pd.get_dummies(rows["hour"])], axis=1)
     columns = columns.set_axis(range(columns.shape[1]), axis=1).astype(float)

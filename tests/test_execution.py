@@ -32,8 +32,8 @@ def test_a_relational_query_scans_trips_once_and_stays_in_the_jvm(spark, small_d
 
 def test_dates_and_validity_rules_reach_the_scan(spark, small_dir, capsys):
     plan = plan_of(before_after_kpis(spark, small_dir), capsys, "formatted")
-    for pushed in ("GreaterThanOrEqual(file_month,2024-02-01)", "LessThan(trip_miles,100.0)", "LessThan(pulocationid,264)"):
-        assert pushed in plan
+    assert "GreaterThanOrEqual(file_month,2024-02-01)" in plan
+    assert "LessThan(trip_miles,100.0)" in plan and "LessThan(pulocationid,264)" in plan
 
 
 def test_unused_columns_and_joins_are_dropped(spark, small_dir, capsys):

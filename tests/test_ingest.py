@@ -164,10 +164,8 @@ def test_late_trips_are_merged_once_even_if_the_merge_is_stopped_or_repeated(wor
     assert work.ingest().merge_late_trips() == set()
     assert work.trips() == [(1, 1), (1, 2), (3, 1)]
     merged = work.ingest().store.rows_with_late_trips().orderBy("pu_zone")
-    assert [tuple(row) for row in merged.select("late_trips", "sum_driver_pay", "sum_tips", "merge_action").collect()] == [
-        (1, 15.0, None, "updated"),
-        (1, 15.0, 4.0, "inserted"),
-    ]
+    rows = merged.select("late_trips", "sum_driver_pay", "sum_tips", "merge_action").collect()
+    assert [tuple(row) for row in rows] == [(1, 15.0, None, "updated"), (1, 15.0, 4.0, "inserted")]
 
 
 def test_a_month_is_still_built_when_its_late_trips_came_first(work):

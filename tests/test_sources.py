@@ -81,7 +81,9 @@ def test_the_map_is_a_valid_feature_collection(spark, tmp_path, count):
     geojson.write_features(literal_frame(spark, rows, "n int, name string, geometry string"), str(tmp_path), "map.json")
 
     expected = [(n, name, None if n in (1, 2) else outline) for n, name, _ in rows]
-    features = [{"type": "Feature", "properties": {"n": n, "name": name}, "geometry": shape} for n, name, shape in expected]
+    features = [
+        {"type": "Feature", "properties": {"n": n, "name": name}, "geometry": shape} for n, name, shape in expected
+    ]
     assert json.loads((tmp_path / "map.json").read_bytes()) == {"type": "FeatureCollection", "features": features}
     back = geojson.read_features(spark, str(tmp_path / "map.json"), "n int, name string").collect()
     assert [(n, name, text and json.loads(text)) for n, name, text in back] == expected

@@ -44,7 +44,8 @@ class Stream:
 
 
 def test_the_streamed_summary_equals_the_built_one(spark, tmp_path):
-    rides = [ride(LATE), ride(EARLY, driver_pay=None), ride(EARLY), ride(EARLY, file_month=date(2025, 2, 1)), ride(LATE)]
+    misfiled = ride(EARLY, file_month=date(2025, 2, 1))
+    rides = [ride(LATE), ride(EARLY, driver_pay=None), ride(EARLY), misfiled, ride(LATE)]
     cabs = [cab(LATE), cab(LATE, tip_amount=None)]
     stream = Stream(spark, tmp_path, monitors.HourlySummary)
     stream.deliver(RIDESHARE, *rides[:2])

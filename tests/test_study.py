@@ -111,7 +111,7 @@ def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(spark,
 def test_the_map_has_every_outline_under_its_cluster_name(small_dir, output):
     features = json.loads((output / "dashboard" / "zones_map.geojson").read_bytes())["features"]
     shapes = pd.read_parquet(Path(small_dir) / "zone_shapes.parquet")
-    expected = [(row.locationid, row.zone_name, row.geometry and json.loads(row.geometry)) for row in shapes.itertuples()]
+    expected = zip(shapes["locationid"], shapes["zone_name"], [json.loads(text or "null") for text in shapes.geometry])
     found = [(each["properties"]["locationid"], each["properties"]["zone_name"], each["geometry"]) for each in features]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert {"Losing, fast", "Cluster 1", "Too few trips"} <= {each["properties"]["segment_name"] for each in features}
@@ -125,7 +125,7 @@ def test_a_second_run_keeps_the_summary_and_gives_the_same_files(small_dir, sett
     printed = run("study", "--raw", small_dir, "--zones", small_dir, "--output", again, *labels, *settings)
 
     assert sorted((again / "summary").rglob("*")) == summary_files
-    assert all(title in printed for title in ("cluster_profile", "demand_fit", "opportunity_totals", "dashboard_outputs"))
+    assert {"cluster_profile", "demand_fit", "opportunity_totals", "dashboard_outputs"} <= set(printed.splitlines())
     for path in output.rglob("*.csv"):
         assert_same_rows(pd.read_csv(again / path.relative_to(output)), pd.read_csv(path))
 
@@ -151,12 +151,15 @@ def test_the_export_writes_nothing_if_an_earlier_stage_is_missing(small_dir, out
 def test_inferred_zone_lists_feed_the_ingest_and_its_audit(spark, small_dir, settings, tmp_path):
     lookup, summary = tmp_path / "zone_lookup.csv", tmp_path / "summary"
     pd.read_parquet(Path(small_dir) / "zone_lookup.parquet").to_csv(lookup, index=False)
-    printed = run("infer-zones", "--raw", small_dir, "--lookup", lookup, "--output", tmp_path, "--airports", 5, *settings)
-    expected = pd.concat([by_sql(small_dir, "inferred_zone_sets"), pd.DataFrame({"locationid": [5], "set_name": "airport"})])
+    folders = "--raw", small_dir, "--lookup", lookup, "--output", tmp_path
+    printed = run("infer-zones", *folders, "--airports", 5, *settings)
+    airport = pd.DataFrame({"locationid": [5], "set_name": "airport"})
+    expected = pd.concat([by_sql(small_dir, "inferred_zone_sets"), airport])
     assert_same_rows(pd.read_csv(tmp_path / "zone_sets.csv"), expected)
     assert "timestamp_ntz" in printed
 
-    assert "built" in run("build-summary", "--raw", small_dir, "--zones", tmp_path, "--summary", summary, "--month", "2025-01")
+    folders = "--raw", small_dir, "--zones", tmp_path, "--summary", summary
+    assert "built" in run("build-summary", *folders, "--month", "2025-01")
     assert "entering" in run("audit-month", "--summary", summary)
 
 

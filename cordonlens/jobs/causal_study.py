@@ -13,6 +13,19 @@ from cordonlens.sources.summary_store import SummaryStore
 from cordonlens.sources.zone_tables import ZoneTables
 
 
+def _summary_with_control(spark: SparkSession, summary_dir: str, zones_dir: str, study: Study) -> DataFrame:
+    zones = ZoneTables(spark, zones_dir)
+    return with_control_flag(SummaryStore(spark, summary_dir).read(), zone_directory(zones.lookup, zones.sets, study))
+
+
+def write_kpi_effects(
+    spark: SparkSession, summary_dir: str, zones_dir: str, results_dir: str, study: Study = Study()
+) -> None:
+    """Write only the one table of this study that the dashboard export reads."""
+    summary = _summary_with_control(spark, summary_dir, zones_dir, study)
+    reports.DID_KPIS.write(causal.kpi_effects(summary, study), results_dir)
+
+
 def run(
     spark: SparkSession, summary_dir: str, zones_dir: str, results_dir: str, study: Study = Study()
 ) -> dict[str, DataFrame]:
@@ -20,10 +33,7 @@ def run(
 
     The summary is scanned once, into daily totals from which every table follows.
     """
-    zones = ZoneTables(spark, zones_dir)
-    directory = zone_directory(zones.lookup, zones.sets, study)
-    summary = with_control_flag(SummaryStore(spark, summary_dir).read(), directory)
-    daily = materialize(daily_totals(summary))
+    daily = materialize(daily_totals(_summary_with_control(spark, summary_dir, zones_dir, study)))
 
     on_trips, on_kpis, by_month = concurrently(
         spark,

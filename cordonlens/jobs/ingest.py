@@ -12,7 +12,7 @@ from cordonlens.config import DateRange, Study
 from cordonlens.operators.summary import as_summary
 from cordonlens.operators.trips import clean_trips, conform, late_trips
 from cordonlens.runtime import literal_frame
-from cordonlens.sources.raw_trips import RawTrips, Unit, open_raw_trips
+from cordonlens.sources.raw_trips import MonthsByDataset, RawTrips, Unit, open_raw_trips
 from cordonlens.sources.schemas import DATASETS, HOURLY_KEYS, ROUTE_KEYS
 from cordonlens.sources.summary_store import SummaryStore
 from cordonlens.sources.zone_tables import ZoneTables
@@ -22,6 +22,9 @@ ALREADY_DONE = "already done"
 NOT_PUBLISHED = "not published"
 FAILED = "failed"
 
+# What Spark says when the run was stopped on purpose, which no retry should undo.
+_SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "SparkContext was shut down", "stopped SparkContext")
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,17 +68,26 @@ class Ingest:
     def refresh(self, months: DateRange | None = None, datasets: Collection[str] = DATASETS) -> dict[Unit, str]:
         """Build the published units that the store lacks, within `months` if given, and return each unit's status."""
         self.store.open_for_writing()
-        published, done = self.raw.published(months, datasets), self.store.built_units()
-        wanted = {Unit(dataset, month) for dataset in datasets for month in months.months} if months else published
+        done = self.store.built_units()
+        if months:
+            wanted = {Unit(dataset, month) for dataset in datasets for month in months.months}
+            pending = self.raw.published(_by_dataset(wanted - done))
+        else:
+            wanted = self.raw.published(dict.fromkeys(datasets))
+            pending = wanted - done
+
+        failed = [unit for units in self._batches(pending) for unit in self._build(units)]
+        for retry in range(1, self.attempts):
+            if failed:
+                time.sleep(self.pause_seconds * retry)
+                failed = [unit for unit in failed if self._build([unit])]
         statuses = {unit: ALREADY_DONE if unit in done else NOT_PUBLISHED for unit in wanted}
-        for units in self._batches(published - done):
-            statuses |= self._build(units)
-        return statuses
+        return statuses | dict.fromkeys(pending, BUILT) | dict.fromkeys(failed, FAILED)
 
     def merge_late_trips(self) -> set[Unit]:
         """Add the valid trips that came in a later month's file to their own months. Returns the files newly merged."""
         self.store.open_for_writing()
-        pending = self.raw.published() - self.store.merged_units()
+        pending = self.raw.published(dict.fromkeys(DATASETS)) - self.store.merged_units()
         for units in self._batches(pending):
             trips = late_trips(self._conformed(units), self.zone_sets, self.study.limits, self.study.history.first)
             self.store.add_late_trips(as_summary(trips), units)
@@ -101,26 +113,26 @@ class Ingest:
         return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
     def _conformed(self, units: Sequence[Unit]) -> DataFrame:
-        months = {dataset: {unit.month for unit in units if unit.dataset == dataset} for dataset in DATASETS}
-        raw = {dataset: self.raw.read(dataset, wanted) for dataset, wanted in months.items() if wanted}
+        raw = {dataset: self.raw.read(dataset, months) for dataset, months in _by_dataset(units).items() if months}
         return conform(raw, self.study.limits)
 
-    def _build(self, units: Sequence[Unit], attempt: int = 1) -> dict[Unit, str]:
-        """Build units together. If that fails, halve them until the one at fault stands alone, and retry that one."""
+    def _build(self, units: Sequence[Unit]) -> list[Unit]:
+        """Build units in one job, and return those that failed. A failed job is halved until they stand alone."""
         try:
             trips = clean_trips(self._conformed(units), self.zone_sets, self.study.limits)
             self.store.add_units(as_summary(trips), units)
         except Exception as error:
-            _log.warning("attempt %d at %s failed: %s", attempt, ", ".join(map(str, units)), str(error)[:500])
-        else:
-            _log.info("built %d units, up to %s", len(units), units[-1])
-            return dict.fromkeys(units, BUILT)
-        if half := len(units) // 2:
-            return self._build(units[:half]) | self._build(units[half:])
-        if attempt >= self.attempts:
-            return {units[0]: FAILED}
-        time.sleep(self.pause_seconds * attempt)
-        return self._build(units, attempt + 1)
+            if any(sign in str(error) for sign in _SIGNS_OF_A_STOP):
+                raise
+            _log.warning("building %s failed: %s", ", ".join(map(str, units)), str(error)[:500])
+            half = len(units) // 2
+            return self._build(units[:half]) + self._build(units[half:]) if half else list(units)
+        _log.info("built %d units, up to %s", len(units), units[-1])
+        return []
+
+
+def _by_dataset(units: Collection[Unit]) -> MonthsByDataset:
+    return {dataset: {unit.month for unit in units if unit.dataset == dataset} for dataset in DATASETS}
 
 
 def require_complete(statuses: dict[Unit, str]) -> None:

@@ -1,5 +1,7 @@
 """The dashboard's tables one by one, and the export of them all."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cordonlens.jobs import causal_study, dashboard_export, forecast_study, whole_study
@@ -70,9 +72,8 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stages that the export reads and then the export, and give each output's row count."""
     data = Inputs(spark, data_dir)
     folders = data.store_summary(), data_dir, scratch_folder(spark, "results")
-    concurrently(
-        spark, [lambda: causal_study.run(spark, *folders, STUDY), lambda: forecast_study.run(spark, *folders, STUDY)]
-    )
+    stages = causal_study.write_kpi_effects, forecast_study.run
+    concurrently(spark, [partial(stage, spark, *folders, STUDY) for stage in stages])
     dashboard_dir = scratch_folder(spark, "dashboard")
     tables = dashboard_export.run(spark, *folders, dashboard_dir, data.zones.segments, data.zones.segment_names, STUDY)
     return tables["dashboard_outputs"]

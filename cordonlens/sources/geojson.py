@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordonlens.runtime import literal_frame
+from cordonlens.runtime import literal_frame, union_all
 from cordonlens.sources.paths import Location
 
 _COLLECTION_START = '{"type":"FeatureCollection","features":['
@@ -15,16 +15,17 @@ def write_features(layer: DataFrame, folder: str, file_name: str) -> None:
     """Write one feature per row, as a single file; a map has as many rows as the city has outlines.
 
     `geometry` holds GeoJSON text, and anything but a JSON object there becomes a null geometry. All other columns
-    become properties, null ones included.
+    become properties, null ones included. Features are ordered by the first column.
     """
     properties = F.to_json(F.struct(*layer.drop("geometry").columns), {"ignoreNullFields": "false"})
     geometry = F.when(F.json_object_keys("geometry").isNotNull(), F.translate("geometry", "\r\n", "  "))
     feature = F.format_string(_FEATURE_START + '"properties":%s,"geometry":%s}', properties, geometry.otherwise("null"))
-    frame = literal_frame(layer.sparkSession, [(0, _COLLECTION_START), (2, _COLLECTION_END)], "part int, line string")
+    features = layer.select(F.lit(1).alias("part"), F.col(layer.columns[0]).alias("id"), feature.alias("line"))
+    ends = literal_frame(layer.sparkSession, [(0, _COLLECTION_START), (2, _COLLECTION_END)], "part int, line string")
     lines = (
-        frame.union(layer.select(F.lit(1), feature))
+        union_all([features, ends])
         .repartition(1)
-        .sortWithinPartitions("part", "line")
+        .sortWithinPartitions("part", "id", "line")
         .withColumn("line_no", F.monotonically_increasing_id())
         .selectExpr("concat(if(part = 1 AND line_no > 1, ',', ''), line)")
     )

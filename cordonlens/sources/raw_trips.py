@@ -3,7 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cordonlens.config import DateRange
 from cordonlens.functions.dates import parse_month, whole_months, within
 from cordonlens.runtime import concurrently, estimated_bytes, literal_frame, union_all
 from cordonlens.sources.paths import Location, MissingInputError
@@ -19,6 +18,9 @@ from cordonlens.sources.schemas import DATASETS, FEE_COLUMN, RIDESHARE, TAXI, TR
 
 TRIP_TABLES = {RIDESHARE: "rideshare_trips.parquet", TAXI: "taxi_trips.parquet"}
 
+# Some months of each of some datasets. None stands for all months.
+MonthsByDataset = Mapping[str, Collection[date] | None]
+
 
 class Unit(NamedTuple):
     """One dataset's month: the grain at which trips are published and summarised."""
@@ -42,8 +44,8 @@ class RawTrips(ABC):
         """A dataset's rows, or only those delivered in the given months."""
 
     @abstractmethod
-    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
-        """The dataset-months that have been delivered, or those of them that `span` touches."""
+    def published(self, wanted: MonthsByDataset) -> set[Unit]:
+        """Those of the wanted dataset-months that have been delivered."""
 
     @abstractmethod
     def size_in_bytes(self) -> int:
@@ -77,9 +79,11 @@ class TripTables(RawTrips):
             f"trunc(file_month, 'month') IN ({listed})"
         )
 
-    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
-        months = span.months if span else None
-        files = union_all(self.read(name, months).selectExpr(f"'{name}' AS dataset", "file_month") for name in datasets)
+    def published(self, wanted: MonthsByDataset) -> set[Unit]:
+        files = union_all(
+            self.read(dataset, months).selectExpr(f"'{dataset}' AS dataset", "file_month")
+            for dataset, months in wanted.items()
+        )
         return {Unit(dataset, day.replace(day=1)) for dataset, day in files.distinct().collect()}
 
     def size_in_bytes(self) -> int:
@@ -123,9 +127,8 @@ class MonthlyFiles(RawTrips):
             return self._no_rows(dataset).selectExpr("*", "false AS has_fee_column")
         return union_all(self._conformed(dataset, schema, prefix, paths) for (schema, prefix), paths in alike.items())
 
-    def published(self, span: DateRange | None = None, datasets: Collection[str] = DATASETS) -> set[Unit]:
-        units = {file.unit for file in self.files if file.unit.dataset in datasets}
-        return {unit for unit in units if span is None or unit.month in span.months}
+    def published(self, wanted: MonthsByDataset) -> set[Unit]:
+        return {file.unit for dataset, months in wanted.items() for file in self._files_of(dataset, months)}
 
     def size_in_bytes(self) -> int:
         return sum(Location(self.spark, file.path).size_in_bytes() for file in self.files)
@@ -134,9 +137,13 @@ class MonthlyFiles(RawTrips):
         fields = (field for schema in self._schemas(dataset).values() for field in schema)
         return list(dict.fromkeys((field.name, field.dataType.simpleString()) for field in fields))
 
+    def _files_of(self, dataset: str, months: Collection[date] | None) -> list[_MonthlyFile]:
+        own = [file for file in self.files if file.unit.dataset == dataset]
+        return own if months is None else [file for file in own if file.unit.month in months]
+
     def _schemas(self, dataset: str, months: Collection[date] | None = None) -> dict[_MonthlyFile, StructType]:
         """Each month's own schema, at the cost of one Parquet footer per month."""
-        wanted = [f for f in self.files if f.unit.dataset == dataset and (months is None or f.unit.month in months)]
+        wanted = self._files_of(dataset, months)
         frames = concurrently(self.spark, [partial(self.spark.read.parquet, file.path) for file in wanted])
         return {file: frame.schema for file, frame in zip(wanted, frames, strict=True)}
 

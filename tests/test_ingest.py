@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cordonlens.functions.dates import month_range
 from cordonlens.jobs import quarantine, summary_audit
 from cordonlens.jobs.ingest import IncompleteSummaryError, Ingest, require_complete
-from cordonlens.runtime import literal_frame
+from cordonlens.runtime import concurrently, literal_frame
 from cordonlens.sources.paths import MissingInputError
 from cordonlens.sources.raw_trips import MonthlyFiles
 from cordonlens.sources.schemas import RIDESHARE
@@ -131,7 +131,7 @@ def test_a_broken_file_is_tried_three_times_and_holds_nothing_else_up(work, capl
     with caplog.at_level(logging.WARNING, "cordonlens"):
         statuses = work.ingest().refresh()
     assert rideshare_statuses(statuses) == ["built", "failed", "built"]
-    assert sum("at fhvhv 2025-02 failed" in message for message in caplog.messages) == 3
+    assert sum("building fhvhv 2025-02 failed" in message for message in caplog.messages) == 3
     with pytest.raises(IncompleteSummaryError, match="fhvhv 2025-02"):
         require_complete(statuses)
 
@@ -152,6 +152,17 @@ def test_a_write_that_fails_twice_is_discarded_and_then_succeeds(work, monkeypat
     assert work.trips() == [(1, 1)] and ingest.store.table.unused_folders() == []
 
 
+def test_a_cancelled_build_is_not_retried(spark, work):
+    def cancelled_refresh():
+        spark.sparkContext.setJobGroup("doomed", "cancelled before it starts")
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("doomed")
+        work.ingest().refresh()
+
+    work.publish(JANUARY, ride(JANUARY))
+    with pytest.raises(Exception, match="SPARK_JOB_CANCELLED"):
+        concurrently(spark, [cancelled_refresh])
+
+
 def test_late_trips_are_merged_once_even_if_the_merge_is_stopped_or_repeated(work, monkeypatch):
     work.publish(JANUARY, ride(JANUARY, driver_pay=None, tips=None))
     work.publish(MARCH, ride(MARCH), ride(JANUARY, tips=None), ride(JANUARY, pulocationid=8))

@@ -22,6 +22,7 @@ from tests.made_up import raw_frame, ride
 
 # Made-up names that are hard on a file format.
 NAMES = ["Upper, Lower", 'The "Old" Town', " padded ", "back\\slash\\", "Peñón 東市場", "two\nlines", "#1", "", None]
+NAMES += ["dos\r\nlines", "mac\rlines", "\ttabbed\t", " ", '"', '""', "NULL"]
 REPORT = CsvReport("names", "n int, name string, value double", order=("-n",), decimals=2)
 
 
@@ -114,7 +115,7 @@ def test_monthly_files_whose_schemas_drift_are_read_as_one_table(spark, tmp_path
     assert values(rows, FEE_COLUMN) == [None, 1.5, 1.5, 1.5]
     assert values(rows, "has_fee_column") == [False, True, True, True]
     assert set(values(rows, "pickup_datetime")) == {datetime(2025, 1, 15, 12)}
-    assert raw.published(month_range("2025-02", "2025-09")) == {Unit(RIDESHARE, date(2025, 2, 1))}
+    assert raw.published({RIDESHARE: month_range("2025-02", "2025-09").months}) == {Unit(RIDESHARE, date(2025, 2, 1))}
     assert len(raw.read(RIDESHARE, [date(2025, 1, 1)]).inputFiles()) == 1
     assert {("pulocationid", "int"), ("PULOCATIONID", "bigint")} <= set(raw.stored_columns(RIDESHARE))
     assert raw.read(TAXI).isEmpty()

@@ -4,7 +4,7 @@ import calendar
 import re
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import DateRange
@@ -73,3 +73,14 @@ def calendar_parts(column: str) -> dict[str, Column]:
         "doy": F.dayofyear(column),
         "week": F.weekofyear(column),
     }
+
+
+def date_spine(rows: DataFrame, column: str, step_days: int = 1, trim: int = 0) -> DataFrame:
+    """Every `step_days`-th date from a column's first date to its last, less `trim` of them at either end."""
+    margin = trim * step_days
+    return (
+        rows.selectExpr(f"unix_date(min({column})) + {margin} AS first", f"unix_date(max({column})) - {margin} AS last")
+        .where("first <= last")
+        .selectExpr(f"explode(sequence(first, last, {step_days})) AS day")
+        .selectExpr(f"date_from_unix_date(day) AS {column}")
+    )

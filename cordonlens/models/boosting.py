@@ -61,7 +61,7 @@ def fit_forests(
     fitted = {model: _fit_with_mllib(rows.where(_is_model(model)), features, settings) for model in large}
     for model, parts in _fit_in_tasks(rows, pieces, features, settings, settings.depth - shared_levels).items():
         fitted[model] = _join_bands(parts, features.index(feature), cuts)
-    return {model: Forest(features, trees) for model, trees in fitted.items()}
+    return {model: Forest(training.sparkSession, features, trees) for model, trees in fitted.items()}
 
 
 def _is_model(model: object) -> Column:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # About as many rows as can be explained within the processor's cache.
@@ -45,11 +45,16 @@ class Trees(NamedTuple):
         return self.feature.shape[1].bit_length()
 
 
-class Forest(NamedTuple):
-    """Trees with the names of their features. The size is set by the model's settings, not by the training data."""
+class Forest:
+    """Trees with the names of their features.
 
-    features: Sequence[str]
-    trees: Trees
+    They are broadcast. Their size is about 32 bytes a leaf, and so follows the model's settings and not its data.
+    """
+
+    def __init__(self, spark: SparkSession, features: Sequence[str], trees: Trees):
+        self.features = features
+        self.trees = trees
+        self._arrays = spark.sparkContext.broadcast(tuple(trees))
 
     @property
     def base_value(self) -> float:
@@ -58,11 +63,11 @@ class Forest(NamedTuple):
 
     def prediction(self) -> Column:
         """The model's output for each row."""
-        trees = self.trees
+        arrays = self._arrays
 
         @F.pandas_udf("double")
         def predict(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(_predict(trees, rows.to_numpy(np.float64)))
+            return pd.Series(_predict(Trees(*arrays.value), rows.to_numpy(np.float64)))
 
         return predict(F.struct(*feature_values(self.features)))
 
@@ -71,10 +76,11 @@ class Forest(NamedTuple):
 
         An absent feature is averaged over a split's branches by their training rows (Lundberg et al. 2020).
         """
-        trees, width = self.trees, len(self.features)
+        arrays, width = self._arrays, len(self.features)
 
         @F.pandas_udf("array<double>")
         def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            trees = Trees(*arrays.value)
             tables = [_shapley_table(feature, value, cover, width) for feature, _, value, cover in zip(*trees)]
             for rows in batches:
                 distinct, position = np.unique(rows.to_numpy(np.float64), axis=0, return_inverse=True)

@@ -22,10 +22,9 @@ from cordonlens.runtime import broadcast_if_small, literal_frame, spread
 
 # With regressors scaled to length 1, anything below these sizes is rounding noise and counts as zero.
 _NOISE_EIGENVALUE = 1e-11
-_NOISE_LOADING = 1e-10
+_NOISE_LOADING = 1e-13
 _NOISE_ERROR = 1e-9
 
-_PRODUCTS = "fit int, i int, j int, product double"
 _ESTIMATES = "term int, cells bigint, coef double, se double, p_value double"
 
 
@@ -77,6 +76,8 @@ class Design:
 
 
 class _Solution(NamedTuple):
+    """One fit after the first pass. `rank` leaves out the absorbed levels."""
+
     coefs: np.ndarray
     identified: np.ndarray
     inverse: np.ndarray
@@ -84,6 +85,14 @@ class _Solution(NamedTuple):
     rank: int
 
 
+class _Sandwich(NamedTuple):
+    """One fit after the second pass, with each effect's variance before any scaling."""
+
+    clusters: int
+    levels: int
+    variances: Sequence[float]
+
+
 def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Fit the design separately for each combination of the values that `by` lists per column.
 
@@ -96,10 +105,10 @@ def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] |
     spark, by = cells.sparkSession, by or {}
     fits = list(product(*by.values()))
     rows = spread(_sparse_rows(cells, design, by), "level")
-    solutions = dict(_solve_all(rows, design))
-    scores = _squared_scores(rows, design, solutions) if design.cluster and solutions else {}
+    solutions = {fit: _solve(raw, swept) for fit, raw, swept in _cross_products(rows, design)}
+    sandwiches = _sandwiches(rows, design, solutions) if design.cluster and solutions else {}
     estimates = [
-        (*keys, term, *_estimate(solutions.get(fit), term, scores.get((fit, term)), design.small_sample))
+        (*keys, term, *_estimate(term, solutions.get(fit), sandwiches.get(fit), design.small_sample))
         for fit, keys in enumerate(fits)
         for term in range(design.effects.count)
     ]
@@ -142,108 +151,125 @@ def _raw_products(rows: DataFrame, design: Design) -> DataFrame:
     return rows.selectExpr("fit", f"inline(array({entries}))")
 
 
-def _level_products(rows: DataFrame, design: Design) -> DataFrame:
-    """The part of those products that the levels' means explain: s s' / n for a level with column sums s.
-
-    Two more columns ride along, built so that their diagonal entries count the observations and the levels.
-    """
-    ones = design.width
-    entries = [f"struct(i{k} AS i, x{k} AS x)" for k in range(len(design.families))] + [f"struct({ones} AS i, 1D AS x)"]
-    sums = (
+def _level_sums(rows: DataFrame, design: Design) -> DataFrame:
+    """Per level, the non-zero sums `s` of the columns `i` of [X y 1]. The last of them counts its observations."""
+    entries = [f"struct(i{k} AS i, x{k} AS x)" for k in range(len(design.families))]
+    entries.append(f"struct({design.width} AS i, 1D AS x)")
+    return (
         rows.selectExpr("fit", "level", "weight", f"inline(array({', '.join(entries)}))")
         .where("x != 0")
         .groupBy("fit", "level", "i")
         .agg(F.expr("sum(weight * x) AS s"))
     )
-    if design.blocks is None:
-        return (
-            sums.groupBy("fit", "level")
-            .agg(F.expr("collect_list(struct(i, s)) AS sums"), F.expr(f"sum(s) FILTER (WHERE i = {ones}) AS n"))
-            .selectExpr("fit", "n", f"concat(sums, array(struct({ones + 1} AS i, sqrt(n) AS s))) AS sums")
-            .selectExpr("fit", "n", "sums", "inline(sums) AS (i, a)")
-            .selectExpr("fit", "n", "i", "a", "inline(sums) AS (j, b)")
-            .where("i <= j")
-            .selectExpr("fit", "i", "j", "a * b / n AS product")
-        )
 
-    def block_products(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+
+def _swept_by_entry(sums: DataFrame, design: Design) -> DataFrame:
+    """The part of the products that the levels' means explain: s s' / n for a level with n observations."""
+    return (
+        sums.groupBy("fit", "level")
+        .agg(F.expr("collect_list(struct(i, s)) AS sums"), F.expr(f"sum(s) FILTER (WHERE i = {design.width}) AS n"))
+        .selectExpr("fit", "n", "sums", "inline(sums) AS (i, a)")
+        .selectExpr("fit", "n", "i", "a", "inline(sums) AS (j, b)")
+        .where("i <= j")
+        .selectExpr("fit", "i", "j", "a * b / n AS product")
+    )
+
+
+def _swept_by_block(sums: DataFrame, design: Design) -> DataFrame:
+    """The same as `_swept_by_entry`, from one matrix product per block of levels."""
+    columns = design.width + 1
+
+    def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         level, levels = pd.factorize(block["level"])
-        dense = np.zeros((len(levels), ones + 1))
+        dense = np.zeros((len(levels), columns))
         dense[level, block["i"]] = block["s"]
-        dense = np.column_stack([dense / np.sqrt(dense[:, [ones]]), np.ones(len(levels))])
+        dense /= np.sqrt(dense[:, -1:])
         products = np.triu(dense.T @ dense)
         i, j = np.nonzero(products)
         return pd.DataFrame({"fit": key[0], "i": i, "j": j, "product": products[i, j]})
 
     blocks = sums.selectExpr("fit", f"pmod(xxhash64(level), {design.blocks}) AS block", "string(level)", "i", "s")
-    return blocks.groupBy("fit", "block").applyInPandas(block_products, _PRODUCTS)
+    return blocks.groupBy("fit", "block").applyInPandas(multiply, "fit int, i int, j int, product double")
 
 
-def _solve_all(rows: DataFrame, design: Design) -> Iterator[tuple[int, _Solution]]:
+def _cross_products(rows: DataFrame, design: Design) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The first pass: each fit's raw and swept products as symmetric matrices over [X y 1]."""
+    sweep = _swept_by_entry if design.blocks is None else _swept_by_block
     raw = _raw_products(rows, design).selectExpr("fit", "i", "j", "product AS raw", "0D AS swept")
-    swept = _level_products(rows, design).selectExpr("fit", "i", "j", "0D AS raw", "product AS swept")
+    swept = sweep(_level_sums(rows, design), design).selectExpr("fit", "i", "j", "0D AS raw", "product AS swept")
     totals = raw.union(swept).groupBy("fit", "i", "j").agg(F.expr("sum(raw) AS raw"), F.expr("sum(swept) AS swept"))
+
+    def symmetric(entries: pd.DataFrame, column: str) -> np.ndarray:
+        matrix = np.zeros((design.width + 1, design.width + 1))
+        matrix[entries["i"], entries["j"]] = matrix[entries["j"], entries["i"]] = entries[column]
+        return matrix
+
     for fit, entries in totals.toArrow().to_pandas().groupby("fit"):
-        matrices = np.zeros((2, design.width + 2, design.width + 2))
-        matrices[:, entries["i"], entries["j"]] = matrices[:, entries["j"], entries["i"]] = entries[["raw", "swept"]].T
-        yield int(fit), _solve(*matrices)
+        yield int(fit), symmetric(entries, "raw"), symmetric(entries, "swept")
 
 
 def _solve(raw: np.ndarray, swept: np.ndarray) -> _Solution:
     """Solve one fit's normal equations by pseudo-inverse. A coefficient that the null space touches is unidentified."""
-    observations, levels = (round(count) for count in swept.diagonal()[-2:])
-    within = (raw - swept)[:-2, :-2]
-    lengths = np.sqrt(raw.diagonal()[:-3])
+    within = raw - swept
+    xx, xy, observations = within[:-2, :-2], within[:-2, -2], round(swept[-1, -1])
+    lengths = np.sqrt(raw.diagonal()[:-2])
     scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    values, vectors = np.linalg.eigh(within[:-1, :-1] * np.outer(scale, scale))
+    values, vectors = np.linalg.eigh(xx * np.outer(scale, scale))
     kept = values > _NOISE_EIGENVALUE
     basis = vectors[:, kept] * scale[:, None]
     inverse = (basis / values[kept]) @ basis.T
     identified = np.square(vectors[:, ~kept]).sum(axis=1) < _NOISE_LOADING
-    return _Solution(inverse @ within[:-1, -1], identified, inverse, observations, levels + int(kept.sum()))
+    return _Solution(inverse @ xy, identified, inverse, observations, int(kept.sum()))
 
 
-def _squared_scores(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[tuple, tuple]:
-    """Per fit and effect: the sandwich variance before scaling, and the number of clusters.
+def _sandwiches(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[int, _Sandwich]:
+    """The second pass: each effect's variance, as the sum of its clusters' squared scores.
 
-    A cluster's score for an effect is its sum of residual times leverage, both taken about their level's mean. The
-    leverage weighs a row's regressors by the effect's row of the inverse.
+    A cluster's score is its sum of residual times leverage, both taken about their level's mean. Each of the two is a
+    row of [X y] times a vector: [-coefs 1] for the residual, and the effect's row of the inverse for the leverage.
     """
     terms, families = range(design.effects.count), range(len(design.families))
     vectors = [
         (fit, [[*-solution.coefs, 1.0], *([*solution.inverse[term], 0.0] for term in terms)])
         for fit, solution in solutions.items()
     ]
+    fitted = literal_frame(rows.sparkSession, vectors, "fit int, vectors array<array<double>>")
+
     names = ["residual", *(f"leverage{term}" for term in terms)]
     dot_products = (" + ".join(f"vectors[{n}][i{k}] * x{k}" for k in families) for n in range(len(names)))
     values = (f"{dot_product} AS {name}" for dot_product, name in zip(dot_products, names))
     level = "OVER (PARTITION BY level, fit)"
     centred = (f"{name} - sum(weight * {name}) {level} / sum(weight) {level} AS {name}" for name in names)
-    fitted = literal_frame(rows.sparkSession, vectors, "fit int, vectors array<array<double>>")
-    scores = (
+    scores = (F.expr(f"sum(weight * residual * leverage{term}) AS score{term}") for term in terms)
+    variances = F.array(*(F.expr(f"sum(score{term} * score{term})") for term in terms))
+    totals = (
         rows.join(broadcast_if_small(fitted), "fit")
         .selectExpr("fit", "level", "cluster", "weight", *values)
-        .selectExpr("fit", "cluster", "weight", *centred)
+        .selectExpr("fit", "cluster", "weight", f"weight / sum(weight) {level} AS share_of_level", *centred)
         .groupBy("fit", "cluster")
-        .agg(*(F.expr(f"sum(weight * residual * leverage{term}) AS score{term}") for term in terms))
+        .agg(F.expr("sum(share_of_level) AS levels"), *scores)
         .groupBy("fit")
-        .agg(F.count("*"), *(F.expr(f"sum(score{term} * score{term})") for term in terms))
+        .agg(F.count("*"), F.expr("bigint(rint(sum(levels)))"), variances)
     )
-    return {(fit, term): (squares[term], clusters) for fit, clusters, *squares in scores.collect() for term in terms}
+    return {fit: _Sandwich(*sandwich) for fit, *sandwich in totals.collect()}
 
 
-def _estimate(solution: _Solution | None, term: int, score: tuple | None, small_sample: bool) -> tuple:
+def _estimate(term: int, solution: _Solution | None, sandwich: _Sandwich | None, small_sample: bool) -> tuple:
     """One effect's observations, coefficient, standard error and p-value."""
-    if solution is None:
-        return 0, None, None, None
-    observations, spare = solution.observations, solution.observations - solution.rank
-    if not solution.identified[term]:
+    observations = solution.observations if solution else 0
+    if not solution or not solution.identified[term]:
         return observations, None, None, None
     coef = float(solution.coefs[term])
-    variance, clusters = score or (0.0, 0)
-    if clusters < 2 or (small_sample and spare <= 0):
+    if not sandwich or sandwich.clusters < 2:
         return observations, coef, None, None
-    error = math.sqrt(variance * clusters / (clusters - 1) * ((observations - 1) / spare if small_sample else 1))
+
+    variance = sandwich.variances[term] * sandwich.clusters / (sandwich.clusters - 1)
+    if small_sample:
+        degrees_of_freedom = observations - solution.rank - sandwich.levels
+        if degrees_of_freedom <= 0:
+            return observations, coef, None, None
+        variance *= (observations - 1) / degrees_of_freedom
+    error = math.sqrt(variance)
     if error < _NOISE_ERROR:
         return observations, coef, 0.0, None
     return observations, coef, error, math.erfc(abs(coef) / error / math.sqrt(2))

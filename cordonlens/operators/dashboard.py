@@ -50,11 +50,15 @@ def weekly_trips_by_group(summary: DataFrame, study: Study) -> DataFrame:
     return weekly.select("week", relabel("trip_group", GROUP_TITLES).alias("trip_group"), "trips")
 
 
-def actual_vs_forecast(forecast: DataFrame, study: Study) -> DataFrame:
-    """Weekly treated trips in long form: the actual ones throughout, and the no-toll forecast from the toll's start."""
-    since_toll = forecast.withColumn("predicted", F.when(F.col("trip_date") >= study.toll_start, F.col("predicted")))
+def actual_vs_forecast(forecast: DataFrame, study: Study, whole_weeks: bool = False) -> DataFrame:
+    """Weekly treated trips in long form: the actual ones throughout, and the no-toll forecast from the toll's start.
+
+    If the toll starts in mid-week, that week's forecast covers only its last days. `whole_weeks` leaves it out.
+    """
+    day = week_start("trip_date") if whole_weeks else F.col("trip_date")
+    since_toll = forecast.withColumn("predicted", F.when(day >= study.toll_start, F.col("predicted")))
     series = [F.col("actual").alias("Actual"), F.col("predicted").alias("Forecast without toll")]
-    return weekly_totals(since_toll).unpivot("week_ending", series, "series", "weekly_trips").dropna()
+    return weekly_totals(since_toll).unpivot("week_ending", series, "series", "weekly_trips").where("weekly_trips > 0")
 
 
 def hourly_demand_profile(summary: DataFrame, zone_sets: DataFrame, study: Study) -> DataFrame:

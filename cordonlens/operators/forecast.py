@@ -7,11 +7,11 @@ drift on days without a toll, and should always be read beside the effect.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import Study
-from cordonlens.functions.dates import calendar_parts, days_since, week_end, within
+from cordonlens.functions.dates import calendar_parts, date_spine, days_since, week_end, within
 from cordonlens.functions.holidays import holiday_flags
 from cordonlens.functions.labels import TREATED_GROUPS, position_in
 from cordonlens.functions.numeric import percent_change, round_even
@@ -133,14 +133,16 @@ def adjusted_effects(features: DataFrame, study: Study) -> DataFrame:
 
 
 def weekly_totals(forecast: DataFrame) -> DataFrame:
-    """Actual and predicted trips of all groups per week, without the first and last week, which may be partial."""
-    weeks, all_weeks = F.col("week_ending"), Window.partitionBy()
+    """Actual and predicted trips of all groups in every week but the first and last, which may be partial.
+
+    A week without any row has 0 of both.
+    """
+    days = forecast.withColumn("week_ending", week_end("trip_date"))
+    totals = days.groupBy("week_ending").agg(F.sum("trips").alias("actual"), F.sum("predicted").alias("predicted"))
     return (
-        forecast.groupBy(week_end("trip_date").alias("week_ending"))
-        .agg(F.sum("trips").alias("actual"), F.sum("predicted").alias("predicted"))
-        .withColumn("is_inner", (weeks > F.min(weeks).over(all_weeks)) & (weeks < F.max(weeks).over(all_weeks)))
-        .where("is_inner")
-        .drop("is_inner")
+        date_spine(days, "week_ending", step_days=7, trim=1)
+        .join(totals, "week_ending", "left")
+        .selectExpr("week_ending", "coalesce(actual, 0) AS actual", "if(actual IS NULL, 0, predicted) AS predicted")
     )
 
 

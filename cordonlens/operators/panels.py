@@ -2,14 +2,15 @@
 
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cordonlens.functions.dates import calendar_parts
+from cordonlens.functions.dates import calendar_parts, date_spine
 from cordonlens.functions.holidays import holiday_flags
 from cordonlens.functions.labels import CONTROL_GROUP, TREATED_GROUPS
 from cordonlens.functions.windows import value_of_peer
 from cordonlens.operators.summary import kpis
+from cordonlens.runtime import materialize
 
 PANEL_KPIS = ("trips", "avg_cost", "avg_base_fare", "mph", "pay_hr")
 
@@ -68,12 +69,6 @@ def daily_trips_wide(summary: DataFrame) -> DataFrame:
 
 def daily_calendar(summary: DataFrame) -> DataFrame:
     """Every day from the first trip to the last, with its trips, date parts and holiday flags."""
-    next_day_with_trips = F.lead("seen").over(Window.orderBy("seen"))
-    return (
-        summary.groupBy(F.col("trip_date").alias("seen"))
-        .agg(F.sum("trips").alias("trips"))
-        .withColumn("until", F.coalesce(F.date_sub(next_day_with_trips, 1), "seen"))
-        .selectExpr("explode(sequence(unix_date(seen), unix_date(until))) AS day", "seen", "trips")
-        .selectExpr("date_from_unix_date(day) AS trip_date", "if(day = unix_date(seen), trips, 0) AS trips")
-        .withColumns(calendar_parts("trip_date") | holiday_flags("trip_date"))
-    )
+    counts = materialize(kpis(summary, "trip_date").select("trip_date", "trips"))
+    days = date_spine(counts, "trip_date").join(counts, "trip_date", "left").fillna(0)
+    return days.withColumns(calendar_parts("trip_date") | holiday_flags("trip_date"))

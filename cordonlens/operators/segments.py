@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cordonlens.config import Study
 from cordonlens.functions.numeric import percent_of
-from cordonlens.functions.windows import report_rank
 from cordonlens.models.kmeans import kmeans, with_centre_distance
 from cordonlens.models.scaling import winsorized_z_scores
 from cordonlens.models.silhouette import silhouette
@@ -99,15 +98,16 @@ def cluster_zones(changes: DataFrame, study: Study, k: int | None = None) -> Zon
 
     spread = " + ".join(f"var_pop({name})" for name in SCALED_COLUMNS)
     squares = clustered.groupBy("k", "cluster").agg(F.expr("count(*) AS zones"), F.expr(f"count(*) * ({spread}) AS ss"))
-    best = report_rank(F.desc_nulls_last("silhouette"), "k") == 1
     scores = materialize(
         union_all([squares, silhouette(clustered, "locationid", SCALED_COLUMNS, "cluster", by=["k"])])
         .groupBy("k")
         .agg(F.expr("sum(zones) AS zones"), F.expr("sum(ss) AS inertia"), F.expr("avg(silhouette) AS silhouette"))
-        .withColumn("chosen", best if k is None else F.col("k") == k)
     )
-    labels = clustered.join(scores.where("chosen"), "k", "left_semi").select("locationid", "cluster")
-    return ZoneClusters(changes.join(labels, "locationid", "left"), scores)
+    if k is None and counts:
+        k = scores.orderBy(F.desc("silhouette"), "k").first().k
+    is_chosen = F.col("k").eqNullSafe(k)
+    labels = clustered.where(is_chosen).select("locationid", "cluster")
+    return ZoneClusters(changes.join(labels, "locationid", "left"), scores.withColumn("chosen", is_chosen))
 
 
 def as_grouping(clustered_zones: DataFrame) -> DataFrame:
@@ -138,15 +138,11 @@ def segment_profile(changes: DataFrame, grouping: DataFrame, names: DataFrame) -
 def area_counts(changes: DataFrame, grouping: DataFrame) -> DataFrame:
     """The number of zones for every segment and every area that occurs, zeros included."""
     members = join_zones(changes, grouping, "locationid").where("area IS NOT NULL")
-    return (
-        members.groupBy("segment_id", "area")
-        .count()
-        .groupBy("segment_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(area, count))) AS counts"))
-        .selectExpr("*", "array_distinct(flatten(collect_list(map_keys(counts)) OVER ())) AS areas")
-        .selectExpr("segment_id", "counts", "explode(areas) AS area")
-        .selectExpr("segment_id", "area", "coalesce(counts[area], 0) AS zones")
-    )
+    counts = materialize(members.groupBy("segment_id", "area").agg(F.count("*").alias("zones")))
+    areas = counts.agg(F.collect_set("area")).scalar()
+    zeros = counts.select("segment_id").distinct().withColumn("areas", areas)
+    zeros = zeros.selectExpr("segment_id", "explode(areas) AS area", "0L AS zones")
+    return counts.union(zeros).groupBy("segment_id", "area").agg(F.sum("zones").alias("zones"))
 
 
 def busiest_zones(changes: DataFrame, grouping: DataFrame, count: int = 5) -> DataFrame:

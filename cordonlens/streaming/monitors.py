@@ -34,6 +34,20 @@ def _measures(*names: str) -> dict[str, str]:
     return {name: MEASURES[name] for name in names}
 
 
+def trip_stream(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
+    """A dataset's raw trips as a file stream. A file without `file_month` needs the month in its name, as YYYY-MM."""
+    named_month = F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}")).try_cast("date")
+    no_month = F.raise_error(F.format_string("cannot tell the month of %s", "_metadata.file_name"))
+    return (
+        spark.readStream.schema(raw_trip_schema(dataset))
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default, a file a week older than the newest one would be passed over.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+        .withColumn("file_month", F.coalesce("file_month", named_month, no_month))
+    )
+
+
 class Monitor(ABC):
     """A stream of raw trips and the table in `folder` that it feeds. The stream's checkpoint is kept there too."""
 
@@ -59,22 +73,16 @@ class Monitor(ABC):
         """The report over all trips that have arrived so far."""
 
     def start(self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files, with a `file_month` column, that land in `<landing_dir>/<dataset>`.
+        """Follow the Parquet files that land in `<landing_dir>/<dataset>`.
 
         With an `interval` such as "10 minutes" the stream runs until stopped; without, until it has caught up.
         """
-        raw = {
-            dataset: self.spark.readStream.schema(raw_trip_schema(dataset))
-            .option("maxFilesPerTrigger", files_per_batch)
-            # By default, a file a week older than the newest one would be passed over.
-            .option("maxFileAge", "36500d")
-            .parquet(f"{landing_dir}/{dataset}")
-            for dataset in self.datasets
-        }
+        raw = {name: trip_stream(self.spark, f"{landing_dir}/{name}", name, files_per_batch) for name in self.datasets}
+        increments = self.increments(raw)
+        stored = [name for name in increments.columns if name in self.table.keys or name in self.table.measures]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.increments(raw)
-            .selectExpr(*self.table.keys, *(name for name in self.table.measures if name in MEASURES))
+            increments.selectExpr(*stored)
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)

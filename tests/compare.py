@@ -1,15 +1,29 @@
-"""Comparing results whatever the order of their rows."""
+"""Getting results from Spark and DuckDB, and comparing them whatever the order of their rows."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cordonlens.plans.plain_sql import plain_sql
 
 
+@contextmanager
+def run_ahead(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> Iterator[Callable]:
+    """Run queries side by side, as one alone leaves most cores idle. Yields a function that waits for one's rows."""
+    pool = ThreadPoolExecutor(4)
+    futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    try:
+        yield lambda query: futures[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ import pytest
 from cordonlens import Study
 from cordonlens.operators import causal
 from cordonlens.plans.effects import queries
-from tests.compare import as_pandas, assert_same_rows, by_sql
+from tests.compare import as_pandas, assert_same_rows, by_sql, run_ahead
 from tests.dense_regression import GROUPS, daily_fit, dense_fit, group_effects
 
 SPECS = {"plain": False, "with trends": True}
@@ -20,6 +20,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    estimators = [query for name, query in vars(queries).items() if name.startswith(("did_", "event_"))]
+    with run_ahead(spark, data_dir, estimators) as results:
+        yield results
+
+
 @pytest.fixture(scope="module")
 def trips(data_dir):
     rows = by_sql(data_dir, "clean_trips")
@@ -60,48 +67,48 @@ def assert_estimates(actual, *expected: pd.DataFrame) -> None:
     assert_same_rows(actual, pd.concat(expected)[list(actual)], tolerance=1e-6, check_types=False)
 
 
-def test_trip_effects(spark, data_dir, trips):
+def test_trip_effects(result_of, trips):
     fit = group_effects(outside_panel(trips))
     expected = fit.assign(term=fit["grp"] + "_post", ci_low_pct=fit["ci_low"], ci_high_pct=fit["ci_high"])
-    assert_estimates(queries.did_trips(spark, data_dir), expected)
+    assert_estimates(result_of(queries.did_trips), expected)
 
 
-def test_robustness_to_trends(spark, data_dir, trips):
+def test_robustness_to_trends(result_of, trips):
     assert_estimates(
-        queries.did_robustness(spark, data_dir),
+        result_of(queries.did_robustness),
         group_effects(outside_panel(trips)).assign(spec="plain DiD"),
         group_effects(outside_panel(trips), trends=True).assign(spec="with group trends"),
     )
 
 
-def test_kpi_effects_and_their_comparison(spark, data_dir, trips):
+def test_kpi_effects_and_their_comparison(result_of, trips):
     expected = pd.concat(
         group_effects(uptown_panel(trips), outcome, trends).assign(outcome=outcome, spec=spec)
         for outcome in ("trips", "avg_cost", "mph", "pay_hr")
         for spec, trends in SPECS.items()
     )
-    assert_estimates(queries.did_kpis(spark, data_dir), expected)
+    assert_estimates(result_of(queries.did_kpis), expected)
 
     (_, plain), (_, trended) = expected.rename(columns={"effect_pct": "effect", "p_value": "p"}).groupby("spec")
     side_by_side = plain.merge(trended, on=["outcome", "grp"], suffixes=("_plain", "_trends"))
-    assert_estimates(queries.did_spec_comparison(spark, data_dir), side_by_side)
+    assert_estimates(result_of(queries.did_spec_comparison), side_by_side)
 
 
-def test_base_fare_effects(spark, data_dir, trips):
+def test_base_fare_effects(result_of, trips):
     fits = (group_effects(uptown_panel(trips), "avg_base_fare", SPECS[spec]).assign(spec=spec) for spec in SPECS)
-    assert_estimates(queries.did_base_fare(spark, data_dir), *fits)
+    assert_estimates(result_of(queries.did_base_fare), *fits)
 
 
-def test_effects_by_company(spark, data_dir, trips):
+def test_effects_by_company(result_of, trips):
     fits = (
         group_effects(uptown_panel(trips, company), outcome).assign(company=company, outcome=outcome)
         for company in ("Uber", "Lyft", "Yellow")
         for outcome in ("trips", "avg_cost", "mph")
     )
-    assert_estimates(queries.did_by_company(spark, data_dir), *fits)
+    assert_estimates(result_of(queries.did_by_company), *fits)
 
 
-def test_effects_by_time_block(spark, data_dir, trips):
+def test_effects_by_time_block(result_of, trips):
     blocks = {"1 Night": (0, 5), "2 Morning": (6, 9), "3 Midday": (10, 15), "4 Evening": (16, 19), "5 Late": (20, 23)}
     fits = (
         group_effects(uptown_panel(trips[trips["hour"].between(first, last)]), outcome).assign(
@@ -110,26 +117,26 @@ def test_effects_by_time_block(spark, data_dir, trips):
         for name, (first, last) in blocks.items()
         for outcome in ("trips", "mph")
     )
-    assert_estimates(queries.did_by_time_block(spark, data_dir), *fits)
+    assert_estimates(result_of(queries.did_by_time_block), *fits)
 
 
-def test_false_start_dates(spark, data_dir, trips):
+def test_false_start_dates(result_of, trips):
     panel = outside_panel(trips, 2023, 2024)
     starts = pd.date_range("2023-07-01", "2024-07-01", freq="MS")
     fits = (group_effects(panel, start=start).assign(false_start=start.date()) for start in starts)
-    assert_estimates(queries.did_placebo_dates(spark, data_dir), *fits)
+    assert_estimates(result_of(queries.did_placebo_dates), *fits)
 
 
-def test_event_study(spark, data_dir, trips):
+def test_event_study(result_of, trips):
     panel = outside_panel(trips, 2023, 2025)
     month = panel["trip_date"].map(lambda day: day.replace(day=1))
     months = sorted(set(month) - {date(2024, 11, 1)})
     fit = daily_fit(panel, "trips", [panel["grp"].isin(GROUPS) & (month == each) for each in months])
     expected = fit.assign(month=months, low=fit["ci_low"], high=fit["ci_high"])
-    assert_estimates(queries.event_study(spark, data_dir), expected)
+    assert_estimates(result_of(queries.event_study), expected)
 
 
-def test_zone_panel(spark, data_dir, trips):
+def test_zone_panel(result_of, data_dir, trips):
     tolled, boundary = (by_sql(data_dir, f"{name}_zones")["locationid"] for name in ("tolled", "boundary"))
     focal = trips.query("company == 'Uber' and 2024 <= year <= 2025")
     panel = panel_of(focal[~focal["pu_zone"].isin(boundary)], "pu_zone")
@@ -140,10 +147,10 @@ def test_zone_panel(spark, data_dir, trips):
         treated = zones.isin(tolled) & (days >= date(2025, 1, 5))
         fit = dense_fit(np.log(cells[outcome]), [treated], [zones, days], zones, small_sample=False)
         fits.append(fit.assign(outcome=outcome))
-    assert_estimates(queries.did_zone_panel(spark, data_dir), *fits)
+    assert_estimates(result_of(queries.did_zone_panel), *fits)
 
 
-def test_trip_speed_under_route_effects(spark, data_dir, trips):
+def test_trip_speed_under_route_effects(result_of, trips):
     rows = trips.query("grp != 'boundary' and 2024 <= year <= 2025")
     after = rows["trip_date"] >= date(2025, 1, 5)
     treated = pd.DataFrame({group: (rows["grp"] == group) & after for group in GROUPS})
@@ -153,7 +160,7 @@ def test_trip_speed_under_route_effects(spark, data_dir, trips):
     # There are too many routes for dummies, so each route's mean is subtracted.
     y, *x = (columns - columns.groupby([rows["pu_zone"], rows["do_zone"]]).transform("mean")).to_numpy().T
     expected = dense_fit(y, x[:3], [], others=x[3:]).assign(grp=GROUPS, treated_trips=treated.sum().to_numpy())
-    assert_estimates(queries.did_trip_speed(spark, data_dir), expected)
+    assert_estimates(result_of(queries.did_trip_speed), expected)
 
 
 def made_up_panel(first: str, last: str, noise: float, groups=(*GROUPS, "control")) -> pd.DataFrame:

@@ -85,6 +85,16 @@ def test_the_weekly_series_drop_the_outer_weeks_and_forecast_only_from_the_toll(
     assert_same_rows(weekly_actual_vs_forecast(spark, medium_dir), expected)
 
 
+def test_an_empty_week_and_the_week_in_which_the_toll_starts(spark):
+    days = pd.date_range("2024-12-23", "2025-01-26").difference(pd.date_range("2025-01-06", "2025-01-12"))
+    daily = spark.createDataFrame(pd.DataFrame({"trip_date": days.date, "trips": 2, "predicted": 3.0}))
+    assert values(forecast.weekly_totals(daily).orderBy("week_ending"), "predicted") == [21, 0, 21]
+    for whole_weeks, expected in ((False, [14, 14, 3, 21]), (True, [14, 14, 21])):
+        series = dashboard.actual_vs_forecast(daily, STUDY, whole_weeks)
+        assert values(series.orderBy("series", "week_ending"), "weekly_trips") == expected
+    assert forecast.weekly_totals(daily.where("trip_date < '2025-01-06'")).isEmpty()
+
+
 def test_the_backtest_uses_only_days_before_each_quarter(features):
     rows = as_pandas(features).dropna()
     results = as_pandas(forecast.backtest(features, STUDY))

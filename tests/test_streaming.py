@@ -4,13 +4,14 @@ import os
 from datetime import date, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from cordonlens.jobs.ingest import Ingest, build_summary
-from cordonlens.sources.schemas import DATASETS, RIDESHARE, TAXI
+from cordonlens.sources.schemas import DATASETS, FEE_COLUMN, RIDESHARE, TAXI
 from cordonlens.streaming import monitors
 from tests.compare import assert_same_rows, values
-from tests.made_up import cab, ride, write_rows, write_tables
+from tests.made_up import cab, raw_frame, ride, write_rows, write_tables
 
 EARLY, LATE = datetime(2025, 1, 10, 8), datetime(2025, 2, 20, 8)
 
@@ -74,6 +75,17 @@ def test_a_late_trip_corrects_the_running_revenue_even_from_an_old_file(spark, t
     assert values(stream.catch_up().orderBy("trip_date"), "revenue_to_date") == [3.0, 4.5]
 
 
+def test_a_published_file_takes_its_month_from_its_name_and_may_lack_the_fee(spark, tmp_path):
+    stream = Stream(spark, tmp_path, monitors.TollRevenue)
+    published = raw_frame(spark, TAXI, [cab(EARLY), cab(LATE)]).drop("file_month", FEE_COLUMN).toArrow()
+    pq.write_table(published, tmp_path / "landing" / TAXI / "yellow_tripdata_2025-02.parquet")
+    assert [tuple(row) for row in stream.catch_up().collect()] == [(LATE.date(), "Yellow", 1, 0, 0.0, 0.0)]
+
+    pq.write_table(published, tmp_path / "landing" / TAXI / "undated.parquet")
+    with pytest.raises(Exception, match="cannot tell the month of undated.parquet"):
+        stream.catch_up()
+
+
 def test_a_zone_is_flagged_once_its_charges_leave_its_list(spark, tmp_path):
     stream = Stream(spark, tmp_path, monitors.ZoneTollShare)
     stream.deliver(RIDESHARE, ride(LATE, pulocationid=1), ride(LATE), ride(datetime(2025, 1, 4), pulocationid=1))

@@ -13,7 +13,18 @@ from cordonlens.cli import main
 from cordonlens.jobs import reports
 from cordonlens.plans.dashboard import queries as dashboard
 from cordonlens.plans.effects import queries as effects
-from tests.compare import as_pandas, assert_same_rows, by_sql
+from tests.compare import as_pandas, assert_same_rows, by_sql, run_ahead
+
+# Files with estimates: each one's folder, and the query that gives its rows straight from raw trips.
+ESTIMATES = [
+    (reports.DID_TRIPS, "results", effects.did_trips),
+    (reports.DID_ROBUSTNESS, "results", effects.did_robustness),
+    (reports.DID_KPIS, "results", effects.did_kpis),
+    (reports.DID_BASE_FARE, "results", effects.did_base_fare),
+    (reports.EVENT_STUDY, "results", effects.event_study),
+    (reports.ACTUAL_VS_FORECAST, "dashboard", dashboard.weekly_actual_vs_forecast),
+    (reports.EFFECTS_PANEL, "dashboard", dashboard.effects_panel),
+]
 
 
 def run(*arguments, expect: int = 0) -> str:
@@ -37,6 +48,13 @@ def output(spark, small_dir, settings, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, small_dir):
+    jobs = [dashboard.export_dashboard, effects.run_causal_study, dashboard.kpi_tiles]
+    with run_ahead(spark, small_dir, jobs + [query for _, _, query in ESTIMATES]) as results:
+        yield results
+
+
 def written(spark, report, folder: Path) -> pd.DataFrame:
     return as_pandas(report.read(spark, str(folder)))
 
@@ -58,31 +76,46 @@ def test_files_from_the_stored_summary_match_sql_on_raw_trips(spark, small_dir,
     assert_same_rows(written(spark, report, output / folder), expected)
 
 
-@pytest.mark.parametrize(
-    "report, folder, query",
-    [
-        (reports.DID_TRIPS, "results", effects.did_trips),
-        (reports.DID_ROBUSTNESS, "results", effects.did_robustness),
-        (reports.DID_KPIS, "results", effects.did_kpis),
-        (reports.DID_BASE_FARE, "results", effects.did_base_fare),
-        (reports.EVENT_STUDY, "results", effects.event_study),
-        (reports.ACTUAL_VS_FORECAST, "dashboard", dashboard.weekly_actual_vs_forecast),
-        (reports.EFFECTS_PANEL, "dashboard", dashboard.effects_panel),
-    ],
-    ids=lambda value: getattr(value, "name", ""),
-)
-def test_estimates_from_the_stored_summary_match_those_from_raw_trips(spark, small_dir, output, report, folder, query):
-    expected = as_pandas(query(spark, small_dir)).round(report.decimals or 12)
+@pytest.mark.parametrize("report, folder, query", ESTIMATES, ids=[report.name for report, _, _ in ESTIMATES])
+def test_estimates_from_the_stored_summary_match_those_from_raw_trips(spark, result_of, output, report, folder, query):
+    expected = as_pandas(result_of(query)).round(report.decimals or 12)
     assert_same_rows(written(spark, report, output / folder), expected)
 
 
+def test_the_causal_query_lists_the_rows_of_four_files(result_of, output):
+    listed = as_pandas(result_of(effects.run_causal_study)).set_index(["report", "outcome", "spec", "term"])
+    files = {name: pd.read_csv(output / "results" / f"{name}.csv") for name in listed.index.unique("report")}
+    assert listed.index.is_unique and len(listed) == sum(map(len, files.values())) == 3 + 35 + 6 + 24
+
+    trips = files["did_trips"].set_index("term")[["effect_pct", "ci_low_pct", "ci_high_pct", "p_value"]]
+    assert listed.loc["did_trips", "trips", "plain", "inside"].tolist() == trips.loc["inside_post"].tolist()
+    january = listed.loc["event_study", "trips", "plain", "2025-01"].dropna()
+    assert january.tolist() == pytest.approx(files["event_study"].set_index("month").loc["2025-01-01"].tolist())
+
+
+def test_the_export_counts_the_rows_that_it_wrote(small_dir, result_of):
+    expected = {
+        "monthly_toll_revenue": len(by_sql(small_dir, "monthly_toll_revenue")),
+        "weekly_trips_by_group": len(by_sql(small_dir, "weekly_trips_by_group")),
+        "weekly_actual_vs_forecast": len(result_of(dashboard.weekly_actual_vs_forecast)),
+        "effects_entering_trips": 9,
+        "hourly_demand_profile": len(by_sql(small_dir, "hourly_demand_profile")),
+        "cluster_time_opportunity": len(by_sql(small_dir, "opportunity_grid")),
+        "kpi_tiles": 5,
+        "zones_map": len(by_sql(small_dir, "zone_map_layer")),
+    }
+    outputs = as_pandas(result_of(dashboard.export_dashboard)).set_index("extract_name")
+    assert outputs["row_count"].to_dict() == expected
+    assert list(outputs.query("format != 'csv'").index) == ["zones_map"]
+
+
 def test_the_zone_table_holds_every_stable_zone_with_a_cluster(spark, small_dir, output):
     zones = written(spark, reports.ZONE_CLUSTERS, output / "results")
     assert_same_rows(zones.drop(columns="cluster"), by_sql(small_dir, "zone_kpi_changes"), tolerance=0.00051)
     assert 3 <= zones["cluster"].nunique() == zones["cluster"].max() + 1 <= 7
 
 
-def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(spark, small_dir, output, tmp_path):
+def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(result_of, small_dir, output, tmp_path):
     results = output / "results"
     for name in ("rideshare_trips", "taxi_trips", "zone_lookup", "zone_sets", "segment_names"):
         copy(Path(small_dir) / f"{name}.parquet", tmp_path)
@@ -103,7 +136,7 @@ def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(spark,
     assert tiles["value"].tolist() == pytest.approx(expected)
     assert tiles["format"].tolist() == ["usd", "pct", "pct", "pct", "usd"] and tiles["note"][0] == "Since January"
 
-    planned = as_pandas(dashboard.kpi_tiles(spark, small_dir).orderBy("tile_order"))["value"].tolist()
+    planned = as_pandas(result_of(dashboard.kpi_tiles)).sort_values("tile_order")["value"].tolist()
     upside = round(by_sql(small_dir, "opportunity_grid")["opportunity_usd_mid"].sum(), 2)
     assert planned == pytest.approx([*expected[:4], upside])
 

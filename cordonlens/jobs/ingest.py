@@ -68,6 +68,8 @@ class Ingest:
     def refresh(self, months: DateRange | None = None, datasets: Collection[str] = DATASETS) -> dict[Unit, str]:
         """Build the published units that the store lacks, within `months` if given, and return each unit's status."""
         self.store.open_for_writing()
+        if leftovers := self.store.table.unused_folders():
+            _log.info("leaving out %d half-written or superseded writes, such as %s", len(leftovers), leftovers[0])
         done = self.store.built_units()
         if months:
             wanted = {Unit(dataset, month) for dataset in datasets for month in months.months}

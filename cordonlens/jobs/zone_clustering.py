@@ -28,17 +28,16 @@ def run(
     summary = SummaryStore(spark, summary_dir).read(*study.zone_periods)
     changes = materialize(segments.zone_changes(summary, zone_directory(zones.lookup, zones.sets, study), study))
     clusters = segments.cluster_zones(changes, study, k)
-    clustered = materialize(clusters.zones)
-    reports.ZONE_CLUSTERS.write(clustered, results_dir)
+    reports.ZONE_CLUSTERS.write(clusters.zones, results_dir)
 
-    grouping = segments.as_grouping(clustered)
+    grouping = segments.as_grouping(clusters.zones)
     return {
         "citywide_medians": segments.citywide_medians(changes),
         "cluster_scores": clusters.scores,
         "cluster_profile": segments.segment_profile(changes, grouping, cluster_names(grouping)),
         "cluster_areas": segments.area_counts(changes, grouping),
         "busiest_zones": segments.busiest_zones(changes, grouping),
-        "zone_clusters": clustered,
+        "zone_clusters": clusters.zones,
     }
 
 

@@ -4,6 +4,7 @@ A zone grouping is a frame of `locationid` and `segment_id`. It may be kept by h
 reports here and the demand and dollar models take either.
 """
 
+import logging
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from cordonlens.runtime import broadcast_if_small, materialize, union_all
 
 SCALED_COLUMNS = tuple(f"z_{name}" for name in CHANGE_COLUMNS)
 
+_log = logging.getLogger(__name__)
+
 
 class ZoneClusters(NamedTuple):
     """The zones' changes with their `cluster`, and the scores of each number of clusters that was tried."""
@@ -71,6 +74,7 @@ def _distinct_points(scaled: DataFrame) -> int:
 def _clustered(scaled: DataFrame, counts: list[int], study: Study) -> DataFrame:
     """The scaled zones once per number of clusters `k`, with their `cluster`."""
     if not counts:
+        _log.warning("too few zones with at least %d trips to form clusters", study.min_zone_trips)
         return scaled.selectExpr("*", "0 AS k", "0 AS cluster").where("false")
     return materialize(kmeans(scaled, "locationid", SCALED_COLUMNS, replace(study.clustering, counts=tuple(counts))))
 

@@ -1,6 +1,8 @@
 """Repeatable random samples and splits of an exact size, without sorting or shuffling the rows."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,8 @@ class RandomOrder:
         """A condition that holds for exactly the first `count` rows, or for all if there are no more."""
         if not 0 < count < len(self):
             return F.lit(count > 0)
-        for bucket, size in self._histogram:
-            if count <= size:
-                break
-            count -= size
-        places = self._rows.where(self._bucket == bucket).select(self._place.alias("place"))
-        last = places.orderBy("place").limit(count).agg(F.max("place")).first()[0]
+        buckets, sizes = zip(*self._histogram)
+        position = bisect_left(list(accumulate(sizes)), count)
+        places = self._rows.where(self._bucket == buckets[position]).select(self._place.alias("place"))
+        last = places.orderBy("place").limit(count - sum(sizes[:position])).agg(F.max("place")).first()[0]
         return self._place <= F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))

@@ -32,8 +32,9 @@ def silhouette(
     ids, features, kinds = [*by, key, cluster], list(features), dict(points.dtypes)
 
     def distance_sums(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        *_, low, high = group
         sums = []
-        for here, there in sorted({group[-2:], group[:-3:-1]}):
+        for here, there in {(low, high), (high, low)}:
             near, far = rows[rows["block"] == here], rows[rows["block"] == there]
             for other, members in far.groupby(cluster):
                 gaps = (np.subtract.outer(near[name].to_numpy(), members[name].to_numpy()) for name in features)

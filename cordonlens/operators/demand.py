@@ -87,11 +87,15 @@ def sample_and_split(features: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 class DemandModel:
-    """Boosted trees fitted on a seeded share of all zone-hours. The other rows are held out as the "test" `subset`."""
+    """Boosted trees fitted on a seeded share of all zone-hours. The other rows are held out as the "test" `subset`.
+
+    To work on a sample instead, pass the rows of `sample_and_split`, whose split is then kept.
+    """
 
     def __init__(self, features: DataFrame, study: Study):
-        # Rows with equal features are put next to each other, so that a batch explains them only once.
-        rows = materialize(spread(features, *FEATURES).sortWithinPartitions(F.hash(*FEATURES)))
+        # Rows with equal features are put next to each other, so that a batch explains them only once. The shuffle
+        # goes by exact keys: a task that is run again may get a mean trip length that differs in its last digit.
+        rows = materialize(spread(features, "locationid", "hour_of_day").sortWithinPartitions(F.hash(*FEATURES)))
         order = RandomOrder(rows, ZONE_HOUR, study.sampling.seed)
         is_training = order.among_first(round(study.sampling.train_share * len(order)))
         self._rows = rows.withColumn("subset", F.when(is_training, "train").otherwise("test"))
@@ -142,3 +146,13 @@ def hour_curve(explanations: DataFrame) -> DataFrame:
     return explanations.groupBy("toll_zone", "hour_of_day").agg(
         F.expr("count(*) AS zone_hours"), F.expr("avg(y) AS mean_y"), F.expr("avg(shap_hour_of_day) AS mean_shap")
     )
+
+
+def feature_dependence(explanations: DataFrame) -> DataFrame:
+    """For every value of every feature: which way it moves demand, and how much that varies with the other features."""
+    pairs = ", ".join(f"'{name}', double(float({name})), shap_{name}" for name in FEATURES)
+    return (
+        explanations.selectExpr(f"stack({len(FEATURES)}, {pairs}) AS (feature, value, shap)")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("zone_hours"), *(F.expr(f"{f}(shap) AS {f}_shap") for f in ("mean", "min", "max")))
+    )

@@ -46,6 +46,11 @@ def demand_shap_hour_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hour_curve(_model(spark, data_dir).explanations())
 
 
+def demand_shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of each feature raise demand and which lower it."""
+    return demand.feature_dependence(_model(spark, data_dir).explanations())
+
+
 def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the demand study, and rank the features by importance."""
     summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)

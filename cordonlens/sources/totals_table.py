@@ -65,9 +65,9 @@ class TotalsTable:
 
     def read(self, partitions: Collection[Sequence] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later changes do not alter the frame."""
-        return self._read(self._paths(self.manifest(), partitions))
+        return self._read(self._stored(self.manifest(), partitions))
 
-    def add(self, rows: DataFrame, sources: Mapping[str, int], partitions: Collection[Sequence] | None = None) -> None:
+    def add(self, rows: DataFrame, sources: dict[str, int], partitions: Collection[Sequence] | None = None) -> None:
         """Add rows to the totals of their keys, and record with them the position that each source has reached.
 
         A delivery whose positions are recorded already is ignored. `partitions` names those that the rows can fall
@@ -84,10 +84,11 @@ class TotalsTable:
         if partitions is None and self.partition_by and before.partitions:
             rows = materialize(self._totals(rows))
             partitions = rows.select(*self.partition_by).distinct().collect()
-        if stored := self._paths(before, partitions):
-            rows = rows.unionByName(self._read(stored))
-        placed = before.partitions | self._write(self._totals(rows))
-        self._commit(Manifest(before.number + 1, before.keys, placed, {**before.sources, **sources}))
+        stored = self._stored(before, partitions)
+        written = self._write(self._totals(rows.unionByName(self._read(stored)) if stored else rows))
+        if unmerged := written.keys() & before.partitions.keys() - stored.keys():
+            raise ValueError(f"rows fell outside the partitions named for them: {', '.join(sorted(unmerged))}")
+        self._commit(Manifest(before.number + 1, before.keys, before.partitions | written, before.sources | sources))
 
     def discard_superseded(self, spare: int) -> None:
         """Remove this object's own writes that no partition uses any more, sparing the latest for slow readers."""
@@ -102,19 +103,19 @@ class TotalsTable:
         used = set(self.manifest().partitions.values())
         return [f"{self.folder}/{name}" for name in self.folder.glob(f"{_WRITE_PREFIX}*") if name not in used]
 
-    def _paths(self, manifest: Manifest, partitions: Collection[Sequence] | None) -> list[str]:
-        names = set(manifest.partitions)
-        if partitions is not None:
-            names &= {self._partition_name(values) for values in partitions}
-        return [f"{self.folder}/{manifest.partitions[name]}/{name}" for name in sorted(names)]
+    def _stored(self, manifest: Manifest, partitions: Collection[Sequence] | None) -> dict[str, str]:
+        """Those of the partitions that exist, each with the write that holds it."""
+        names = manifest.partitions if partitions is None else map(self._partition_name, partitions)
+        return {name: manifest.partitions[name] for name in names if name in manifest.partitions}
 
     def _partition_name(self, values: Sequence) -> str:
         return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
+    def _read(self, stored: Mapping[str, str]) -> DataFrame:
         columns = {**self.keys, **self.measures}
-        if not paths:
+        if not stored:
             return literal_frame(self.spark, [], ddl(columns))
+        paths = [f"{self.folder}/{write}/{partition}" for partition, write in stored.items()]
         reader = self.spark.read.schema(ddl(columns)).option("basePath", str(self.folder))
         return reader.parquet(*paths).selectExpr(*columns)
 
@@ -124,9 +125,11 @@ class TotalsTable:
 
     def _write(self, totals: DataFrame) -> dict[str, str]:
         """Write to a new folder. Rebalancing gives a small partition one file and splits a large one."""
+        if self.partition_by:
+            totals = totals.hint("rebalance", *self.partition_by)
         target = NewFolder(self.folder, _WRITE_PREFIX)
         try:
-            totals.hint("rebalance", *self.partition_by).write.parquet(str(target), partitionBy=list(self.partition_by))
+            totals.write.parquet(str(target), partitionBy=list(self.partition_by))
         except BaseException:
             target.discard()
             raise

@@ -100,6 +100,20 @@ def test_importance_and_hour_curve_summarise_the_explanations(spark, small_dir,
     assert_same_rows(queries.demand_shap_hour_curve(spark, small_dir), curve)
 
 
+def test_dependence_covers_every_value_of_every_feature(explanations, explained):
+    statistics = {"zone_hours": "size", "mean_shap": "mean", "min_shap": "min", "max_shap": "max"}
+    values = explained[list(demand.FEATURES)].astype("float32").astype(float)
+    expected = {name: explained[f"shap_{name}"].groupby(values[name]).agg(**statistics) for name in demand.FEATURES}
+    expected = pd.concat(expected, names=["feature", "value"]).reset_index()
+    assert_same_rows(demand.feature_dependence(explanations), expected)
+
+
+def test_a_model_on_a_sample_keeps_its_split(features):
+    sample = demand.sample_and_split(features, Sampling(sample_rows=500, explain_rows=40))
+    picked = as_pandas(demand.DemandModel(sample, Study()).scores().where("to_explain"))
+    assert picked["subset"].tolist() == ["test"] * 40
+
+
 def test_a_planted_daily_rhythm_is_found_on_held_out_rows(features):
     noise = "pmod(xxhash64(locationid, trip_date, hour_of_day), 1000) / 2000"
     planted = features.withColumn("y", F.expr(f"sin(hour_of_day / 4 + toll_zone) + 0.3 * is_weekend + {noise}"))

@@ -236,6 +236,13 @@ def test_a_repeated_delivery_is_ignored_and_a_partly_repeated_one_refused(spark,
     assert values(table.read(), "n") == [1]
 
 
+def test_rows_outside_their_named_partitions_cannot_displace_stored_ones(spark, table):
+    table.add(counts(spark, 1, 1), {"feed": 0})
+    with pytest.raises(ValueError, match="day=2025-01-01"):
+        table.add(counts(spark, 1, 2), {"feed": 1}, partitions=[(date(2025, 1, 2),)])
+    assert values(table.read(), "n") == [2]
+
+
 def test_a_run_discards_only_superseded_writes_of_its_own(spark, table):
     TotalsTable(spark, str(table.folder), table.keys, table.measures, ["day"]).add(counts(spark, 1), {"feed": 0})
     table.add(counts(spark, 1, 2), {"feed": 1})

@@ -62,9 +62,10 @@ class Location:
         with NewFolder(self, "_staging-") as staging:
             writer.option("maxRecordsPerFile", 0).save(str(staging))
             (part,) = staging.glob("part-*")
-            (staging / part)._move_over(self / name)
+            (staging / part).move_to(self / name)
 
-    def _move_over(self, target: "Location") -> None:
+    def move_to(self, target: "Location") -> None:
+        """Rename in one step. A file at the target gets the new content."""
         if self._is_local:
             if not self._files.rename(self._path, target._path):
                 raise OSError(f"could not write {target}")

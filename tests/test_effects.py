@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cordonlens import Study
+from cordonlens import DateRange, Study
 from cordonlens.operators import causal
 from cordonlens.plans.effects import queries
+from cordonlens.plans.inputs import Inputs
 from tests.compare import as_pandas, assert_same_rows, by_sql, run_ahead
 from tests.dense_regression import GROUPS, daily_fit, dense_fit, group_effects
 
@@ -136,18 +137,27 @@ def test_event_study(result_of, trips):
     assert_estimates(result_of(queries.event_study), expected)
 
 
-def test_zone_panel(result_of, data_dir, trips):
+def zone_panel_fits(data_dir: str, trips: pd.DataFrame, window: DateRange):
     tolled, boundary = (by_sql(data_dir, f"{name}_zones")["locationid"] for name in ("tolled", "boundary"))
-    focal = trips.query("company == 'Uber' and 2024 <= year <= 2025")
+    focal = trips[trips["company"].eq("Uber") & trips["trip_date"].between(window.first, window.last)]
     panel = panel_of(focal[~focal["pu_zone"].isin(boundary)], "pu_zone")
-    fits = []
     for outcome in ("trips", "avg_cost", "mph", "pay_hr"):
         cells = panel[panel[outcome] > 0]
         zones, days = cells["pu_zone"], cells["trip_date"]
         treated = zones.isin(tolled) & (days >= date(2025, 1, 5))
         fit = dense_fit(np.log(cells[outcome]), [treated], [zones, days], zones, small_sample=False)
-        fits.append(fit.assign(outcome=outcome))
-    assert_estimates(result_of(queries.did_zone_panel), *fits)
+        yield fit.assign(outcome=outcome)
+
+
+def test_zone_panel(result_of, data_dir, trips):
+    two_years = DateRange(date(2024, 1, 1), date(2025, 12, 31))
+    assert_estimates(result_of(queries.did_zone_panel), *zone_panel_fits(data_dir, trips, two_years))
+
+
+def test_zone_panel_with_more_zones_than_days(spark, data_dir, trips):
+    data, four_weeks = Inputs(spark, data_dir), DateRange(date(2024, 12, 22), date(2025, 1, 18))
+    effects = causal.zone_panel_effects(data.summary(), data.zones.sets, Study(effect_window=four_weeks))
+    assert_estimates(effects, *zone_panel_fits(data_dir, trips, four_weeks))
 
 
 def test_trip_speed_under_route_effects(result_of, trips):
@@ -219,3 +229,23 @@ def test_cells_that_are_not_positive_are_left_out(spark):
     effects = effects_on(spark, panel)
     assert (effects["cells"] == len(panel) - 2).all()
     assert effects["se"].tolist() == pytest.approx(group_effects(panel)["se"].tolist())
+
+
+def test_many_random_sparse_panels_fitted_at_once(spark):
+    """Few cells with small counts reach every degenerate case: lost ranks, saturated designs and perfect fits."""
+    random = np.random.default_rng(11)
+    full = made_up_panel("2024-12-09", "2025-02-02", noise=0)
+    panels = {}
+    for number in range(150):
+        cells = full.sample(frac=random.uniform(0.1, 0.6), random_state=number)
+        panels[number] = cells.assign(panel=number, trips=1 + random.poisson(random.choice([0.03, 1]), len(cells)))
+
+    rows = spark.createDataFrame(pd.concat(panels.values()))
+    effects = causal.group_effects(rows, Study(), specs=list(SPECS), by={"panel": list(panels)})
+    expected = pd.concat(
+        group_effects(panel, trends=trends).assign(panel=number, spec=spec)
+        for number, panel in panels.items()
+        for spec, trends in SPECS.items()
+    )
+    assert expected["coef"].isna().any() and (expected["se"] < 1e-10).any() and expected["p_value"].notna().any()
+    assert_estimates(effects.select("panel", "spec", "grp", "cells", "coef", "se", "p_value"), expected)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cordonlens.functions.dates import month_range
+from cordonlens.jobs.ingest import build_summary
 from cordonlens.runtime import literal_frame
 from cordonlens.sources import geojson
 from cordonlens.sources.csv_files import CsvReport
@@ -18,7 +19,7 @@ from cordonlens.sources.raw_trips import Unit, open_raw_trips
 from cordonlens.sources.schemas import FEE_COLUMN, RIDESHARE, TAXI
 from cordonlens.sources.zone_tables import ZoneTables
 from tests.compare import values
-from tests.made_up import raw_frame, ride
+from tests.made_up import raw_frame, ride, write_tables
 
 # Made-up names that are hard on a file format.
 NAMES = ["Upper, Lower", 'The "Old" Town', " padded ", "back\\slash\\", "Peñón 東市場", "two\nlines", "#1", "", None]
@@ -66,6 +67,17 @@ def test_a_file_can_be_created_only_once(spark, tmp_path):
     assert (folder / "claim").read_text() == "first"
 
 
+def test_the_store_and_reports_work_on_another_file_system(spark, tmp_path):
+    """Hadoop's view file system stands in for a cluster's: it has its own scheme, but needs no server."""
+    write_tables(spark, tmp_path / "data", [ride(), ride()], [])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    shared = "viewfs://cluster/shared"
+    assert values(build_summary(spark, f"{shared}/data", f"{shared}/data", f"{shared}/summary").read(), "trips") == [2]
+    for names in (["old"], ["new"]):
+        REPORT.write(report_rows(spark, names), f"{shared}/results")
+    assert values(REPORT.read(spark, f"{shared}/results"), "name") == ["new"]
+
+
 def test_zone_tables_may_be_csv_files_under_any_header(spark, tmp_path):
     (tmp_path / "zone_lookup.csv").write_text('"Id","Borough","Zone","Extra"\n1,"Queens","Upper, Lower","x"\n2,,,\n')
     zones = ZoneTables(spark, str(tmp_path))

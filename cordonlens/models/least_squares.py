@@ -7,7 +7,7 @@ Rows stay sparse throughout: a factor adds one entry to a row, however many leve
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, combinations_with_replacement, product
 from typing import NamedTuple
@@ -25,6 +25,7 @@ _NOISE_EIGENVALUE = 1e-11
 _NOISE_LOADING = 1e-13
 _NOISE_ERROR = 1e-9
 
+_SOLUTION = "coefs array<double>, identified array<boolean>, inverse array<array<double>>, n bigint, rank int"
 _ESTIMATES = "term int, cells bigint, coef double, se double, p_value double"
 
 
@@ -53,7 +54,7 @@ class Design:
             observations, G clusters and a design of rank K.
         weight: The number of observations that a row stands for, its outcome being their mean.
         blocks: Set this if one level meets hundreds of regressors. The levels are then swept by matrix products in
-            this many blocks per fit, and not entry by entry.
+            this many blocks per fit, not entry by entry, and the equations are solved in a task, not collected.
     """
 
     outcome: str
@@ -76,11 +77,11 @@ class Design:
 
 
 class _Solution(NamedTuple):
-    """One fit after the first pass. `rank` leaves out the absorbed levels."""
+    """One fit after the first pass. `inverse` has only the effects' rows, and `rank` leaves out the absorbed levels."""
 
-    coefs: np.ndarray
-    identified: np.ndarray
-    inverse: np.ndarray
+    coefs: list[float]
+    identified: list[bool]
+    inverse: list[list[float]]
     observations: int
     rank: int
 
@@ -105,7 +106,7 @@ def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] |
     spark, by = cells.sparkSession, by or {}
     fits = list(product(*by.values()))
     rows = spread(_sparse_rows(cells, design, by), "level")
-    solutions = {fit: _solve(raw, swept) for fit, raw, swept in _cross_products(rows, design)}
+    solutions = _solutions(rows, design)
     sandwiches = _sandwiches(rows, design, solutions) if design.cluster and solutions else {}
     estimates = [
         (*keys, term, *_estimate(term, solutions.get(fit), sandwiches.get(fit), design.small_sample))
@@ -192,26 +193,31 @@ def _swept_by_block(sums: DataFrame, design: Design) -> DataFrame:
     return blocks.groupBy("fit", "block").applyInPandas(multiply, "fit int, i int, j int, product double")
 
 
-def _cross_products(rows: DataFrame, design: Design) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The first pass: each fit's raw and swept products as symmetric matrices over [X y 1]."""
+def _solutions(rows: DataFrame, design: Design) -> dict[int, _Solution]:
+    """The first pass: sum up each fit's normal equations and solve them."""
     sweep = _swept_by_entry if design.blocks is None else _swept_by_block
     raw = _raw_products(rows, design).selectExpr("fit", "i", "j", "product AS raw", "0D AS swept")
     swept = sweep(_level_sums(rows, design), design).selectExpr("fit", "i", "j", "0D AS raw", "product AS swept")
     totals = raw.union(swept).groupBy("fit", "i", "j").agg(F.expr("sum(raw) AS raw"), F.expr("sum(swept) AS swept"))
+    if design.blocks is None:
+        return {int(fit): _solve(entries, design) for fit, entries in totals.toArrow().to_pandas().groupby("fit")}
 
-    def symmetric(entries: pd.DataFrame, column: str) -> np.ndarray:
-        matrix = np.zeros((design.width + 1, design.width + 1))
-        matrix[entries["i"], entries["j"]] = matrix[entries["j"], entries["i"]] = entries[column]
-        return matrix
+    def solve(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *_solve(entries, design))])
 
-    for fit, entries in totals.toArrow().to_pandas().groupby("fit"):
-        yield int(fit), symmetric(entries, "raw"), symmetric(entries, "swept")
+    solved = totals.groupBy("fit").applyInPandas(solve, f"fit int, {_SOLUTION}")
+    return {fit: _Solution(*solution) for fit, *solution in solved.collect()}
 
 
-def _solve(raw: np.ndarray, swept: np.ndarray) -> _Solution:
+def _solve(entries: pd.DataFrame, design: Design) -> _Solution:
     """Solve one fit's normal equations by pseudo-inverse. A coefficient that the null space touches is unidentified."""
-    within = raw - swept
-    xx, xy, observations = within[:-2, :-2], within[:-2, -2], round(swept[-1, -1])
+    raw, swept = np.zeros((2, design.width + 1, design.width + 1))
+    i, j = entries["i"], entries["j"]
+    raw[i, j] = raw[j, i] = entries["raw"]
+    swept[i, j] = swept[j, i] = entries["swept"]
+    # Both matrices run over [X y 1].
+    xx, xy, observations = (raw - swept)[:-2, :-2], (raw - swept)[:-2, -2], round(swept[-1, -1])
+
     lengths = np.sqrt(raw.diagonal()[:-2])
     scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
     values, vectors = np.linalg.eigh(xx * np.outer(scale, scale))
@@ -219,7 +225,8 @@ def _solve(raw: np.ndarray, swept: np.ndarray) -> _Solution:
     basis = vectors[:, kept] * scale[:, None]
     inverse = (basis / values[kept]) @ basis.T
     identified = np.square(vectors[:, ~kept]).sum(axis=1) < _NOISE_LOADING
-    return _Solution(inverse @ xy, identified, inverse, observations, int(kept.sum()))
+    coefs, effects = inverse @ xy, slice(design.effects.count)
+    return _Solution(coefs.tolist(), identified.tolist(), inverse[effects].tolist(), observations, int(kept.sum()))
 
 
 def _sandwiches(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[int, _Sandwich]:
@@ -230,7 +237,7 @@ def _sandwiches(rows: DataFrame, design: Design, solutions: Mapping[int, _Soluti
     """
     terms, families = range(design.effects.count), range(len(design.families))
     vectors = [
-        (fit, [[*-solution.coefs, 1.0], *([*solution.inverse[term], 0.0] for term in terms)])
+        (fit, [[*np.negative(solution.coefs), 1.0], *([*row, 0.0] for row in solution.inverse)])
         for fit, solution in solutions.items()
     ]
     fitted = literal_frame(rows.sparkSession, vectors, "fit int, vectors array<array<double>>")

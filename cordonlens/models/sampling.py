@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 12
+_BUCKET_BITS = 8
 
 
 class RandomOrder:

@@ -87,11 +87,11 @@ class _Solution(NamedTuple):
 
 
 class _Sandwich(NamedTuple):
-    """One fit after the second pass, with each effect's variance before any scaling."""
+    """One effect after the second pass, with its variance before any scaling."""
 
     clusters: int
     levels: int
-    variances: Sequence[float]
+    variance: float
 
 
 def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] |
     solutions = _solutions(rows, design)
     sandwiches = _sandwiches(rows, design, solutions) if design.cluster and solutions else {}
     estimates = [
-        (*keys, term, *_estimate(term, solutions.get(fit), sandwiches.get(fit), design.small_sample))
+        (*keys, term, *_estimate(term, solutions.get(fit), sandwiches.get((fit, term)), design.small_sample))
         for fit, keys in enumerate(fits)
         for term in range(design.effects.count)
     ]
@@ -229,36 +229,42 @@ def _solve(entries: pd.DataFrame, design: Design) -> _Solution:
     return _Solution(coefs.tolist(), identified.tolist(), inverse[effects].tolist(), observations, int(kept.sum()))
 
 
-def _sandwiches(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[int, _Sandwich]:
+def _sandwiches(rows: DataFrame, design: Design, solutions: Mapping[int, _Solution]) -> dict[tuple, _Sandwich]:
     """The second pass: each effect's variance, as the sum of its clusters' squared scores.
 
     A cluster's score is its sum of residual times leverage, both taken about their level's mean. Each of the two is a
     row of [X y] times a vector: [-coefs 1] for the residual, and the effect's row of the inverse for the leverage.
     """
-    terms, families = range(design.effects.count), range(len(design.families))
     vectors = [
-        (fit, [[*np.negative(solution.coefs), 1.0], *([*row, 0.0] for row in solution.inverse)])
+        (fit, term, [*np.negative(solution.coefs), 1.0], [*inverse_row, 0.0])
         for fit, solution in solutions.items()
+        for term, inverse_row in enumerate(solution.inverse)
     ]
-    fitted = literal_frame(rows.sparkSession, vectors, "fit int, vectors array<array<double>>")
-
-    names = ["residual", *(f"leverage{term}" for term in terms)]
-    dot_products = (" + ".join(f"vectors[{n}][i{k}] * x{k}" for k in families) for n in range(len(names)))
-    values = (f"{dot_product} AS {name}" for dot_product, name in zip(dot_products, names))
-    level = "OVER (PARTITION BY level, fit)"
-    centred = (f"{name} - sum(weight * {name}) {level} / sum(weight) {level} AS {name}" for name in names)
-    scores = (F.expr(f"sum(weight * residual * leverage{term}) AS score{term}") for term in terms)
-    variances = F.array(*(F.expr(f"sum(score{term} * score{term})") for term in terms))
+    fitted = literal_frame(rows.sparkSession, vectors, "fit int, term int, r array<double>, l array<double>")
+    level = "OVER (PARTITION BY level, fit, term)"
+
+    def row_times(vector: str) -> str:
+        return " + ".join(f"x{k} * {vector}[i{k}]" for k in range(len(design.families)))
+
+    def centred(name: str) -> str:
+        return f"({name} - sum(weight * {name}) {level} / sum(weight) {level})"
+
     totals = (
         rows.join(broadcast_if_small(fitted), "fit")
-        .selectExpr("fit", "level", "cluster", "weight", *values)
-        .selectExpr("fit", "cluster", "weight", f"weight / sum(weight) {level} AS share_of_level", *centred)
-        .groupBy("fit", "cluster")
-        .agg(F.expr("sum(share_of_level) AS levels"), *scores)
-        .groupBy("fit")
-        .agg(F.count("*"), F.expr("bigint(rint(sum(levels)))"), variances)
+        .selectExpr("*", f"{row_times('r')} AS residual", f"{row_times('l')} AS leverage")
+        .selectExpr(
+            "fit",
+            "term",
+            "cluster",
+            f"weight * {centred('residual')} * {centred('leverage')} AS score",
+            f"weight / sum(weight) {level} AS share_of_level",
+        )
+        .groupBy("fit", "term", "cluster")
+        .agg(F.expr("sum(score) AS score"), F.expr("sum(share_of_level) AS levels"))
+        .groupBy("fit", "term")
+        .agg(F.count("*"), F.expr("bigint(rint(sum(levels)))"), F.expr("sum(score * score)"))
     )
-    return {fit: _Sandwich(*sandwich) for fit, *sandwich in totals.collect()}
+    return {(fit, term): _Sandwich(*sandwich) for fit, term, *sandwich in totals.collect()}
 
 
 def _estimate(term: int, solution: _Solution | None, sandwich: _Sandwich | None, small_sample: bool) -> tuple:
@@ -270,7 +276,7 @@ def _estimate(term: int, solution: _Solution | None, sandwich: _Sandwich | None,
     if not sandwich or sandwich.clusters < 2:
         return observations, coef, None, None
 
-    variance = sandwich.variances[term] * sandwich.clusters / (sandwich.clusters - 1)
+    variance = sandwich.variance * sandwich.clusters / (sandwich.clusters - 1)
     if small_sample:
         degrees_of_freedom = observations - solution.rank - sandwich.levels
         if degrees_of_freedom <= 0:

@@ -23,6 +23,10 @@ class Manifest(NamedTuple):
     sources: dict[str, int]
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class TotalsTable:
     """One row per key, with measures that only ever get added to.
 
@@ -45,14 +49,19 @@ class TotalsTable:
         self.measures = measures
         self.partition_by = partition_by
         self._manifests = self.folder / "_manifests"
+        self._newest = 0
         self._own_writes: list[NewFolder] = []
 
     def manifest(self) -> Manifest:
         """The newest manifest; its number is 0 if the table has not been created."""
-        names = self._manifests.glob("*.json")
-        if not names:
+        # A stream leaves very many manifests, so they are listed once and after that only probed for a successor.
+        if not self._newest:
+            self._newest = max((int(name.removesuffix(".json")) for name in self._manifests.glob("*.json")), default=0)
+        while (self._manifests / _manifest_name(self._newest + 1)).exists():
+            self._newest += 1
+        if not self._newest:
             return Manifest(0, list(self.keys), {}, {})
-        return Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        return Manifest(**json.loads((self._manifests / _manifest_name(self._newest)).read_text()))
 
     def open_for_writing(self) -> Manifest:
         """Create the table if it is new, and make sure otherwise that it has the keys given here."""
@@ -138,4 +147,4 @@ class TotalsTable:
         return dict.fromkeys(target.glob(pattern) if pattern else [""], target.name)
 
     def _commit(self, manifest: Manifest) -> None:
-        self._manifests.create_file(f"{manifest.number:010d}.json", json.dumps(manifest._asdict(), indent=1))
+        self._manifests.create_file(_manifest_name(manifest.number), json.dumps(manifest._asdict(), indent=1))

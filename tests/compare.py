@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cordonlens.plans.plain_sql import plain_sql
 
 
+@cache
+def _rows_of(query: Callable, spark: SparkSession, data_dir: str) -> pa.Table:
+    return query(spark, data_dir).toArrow()
+
+
 @contextmanager
 def run_ahead(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> Iterator[Callable]:
     """Run queries side by side, as one alone leaves most cores idle. Yields a function that waits for one's rows."""
     pool = ThreadPoolExecutor(4)
-    futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    futures = {query: pool.submit(_rows_of, query, spark, data_dir) for query in queries}
     try:
         yield lambda query: futures[query].result()
     finally:

@@ -13,9 +13,9 @@ from cordonlens.plans.kpis.queries import before_after_kpis, daily_kpi_panel
 from cordonlens.runtime import concurrently, shared_folder
 from tests.test_plain_sql import QUERIES
 
-# These store their result, so what they return is a plan over their own files.
-STORING = re.compile("build_|run_|merge_|quarantine_|audit_summary|audit_one|zone_to_zone|zone_map")
-RELATIONAL = [name for name in QUERIES if not STORING.match(name) and name != "segment_silhouette"]
+# These store a result or fit a model first, so the plan that they return does not show their work.
+STAGED = re.compile("build_|run_|merge_|quarantine_|audit_summary|audit_one|zone_to_zone|zone_map|did_|event_")
+RELATIONAL = [name for name in QUERIES if not STAGED.match(name) and name != "segment_silhouette"]
 
 
 def plan_of(frame, capsys, mode: str = "simple") -> str:

@@ -8,9 +8,6 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# About as many rows as can be explained within the processor's cache.
-_CACHED_ROWS = 3000
-
 # By depth of tree, Gauss-Legendre points and weights that are exact for a polynomial of lower degree.
 _QUADRATURE = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in range(1, 9)}
 
@@ -84,8 +81,7 @@ class Forest:
             tables = [_shapley_table(feature, value, cover, width) for feature, _, value, cover in zip(*trees)]
             for rows in batches:
                 distinct, position = np.unique(rows.to_numpy(np.float64), axis=0, return_inverse=True)
-                chunks = np.array_split(distinct, 1 + len(distinct) // _CACHED_ROWS)
-                yield pd.Series(list(np.vstack([_look_up(trees, tables, x) for x in chunks])[position.ravel()]))
+                yield pd.Series(list(_look_up(trees, tables, distinct)[position.ravel()]))
 
         return explain(F.struct(*feature_values(self.features)))
 
@@ -102,7 +98,7 @@ def _predict(trees: Trees, x: np.ndarray) -> np.ndarray:
 
 
 def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, width: int) -> np.ndarray:
-    """One tree's attributions, by pair of sibling leaves and by the turns a row takes at the nodes above that pair.
+    """One tree's attributions by pair of sibling leaves, by feature, and by a row's turns at the nodes above the pair.
 
     A leaf's game is a product with one factor per feature on its path: whether the row `fits` the path if the feature
     is known, and the path's `share` of training rows if not. The Shapley value of such a product is the integral of a
@@ -110,6 +106,8 @@ def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, wi
     """
     depth = len(feature).bit_length()
     leaves, steps = np.arange(2**depth), np.arange(depth)
+
+    # By leaf and step. The bits of a leaf's number spell its turns from the root, with 1 for right.
     path = feature[2**steps - 1 + (leaves[:, None] >> (depth - steps))]
     bit = 1 << (depth - 1 - steps)
     under = np.stack([cover.reshape(2**d, -1).sum(axis=1).repeat(2 ** (depth - d)) for d in range(depth + 1)], axis=1)
@@ -122,22 +120,25 @@ def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, wi
     share = np.where(same, step_share[:, None, :], 1).prod(axis=2).T[:, :, None]
     fits = ((leaves[:, None] ^ leaves) & (same @ bit).T[:, :, None]) == 0
 
+    # By step, leaf and the row's turns.
     gap, others = fits - share, np.zeros(fits.shape)
     for point, weight in zip(*_QUADRATURE[depth]):
         factors = share + gap * (point + 1) / 2
         others += weight / 2 * factors.prod(axis=0) / np.where(factors > 0, factors, 1)
-    by_feature = (value[:, None] * gap * others).transpose(1, 2, 0) @ np.eye(width)[path]
+    by_feature = np.eye(width)[path].transpose(0, 2, 1) @ (value[:, None] * gap * others).transpose(1, 0, 2)
     return by_feature[0::2] + by_feature[1::2]
 
 
 def _look_up(trees: Trees, tables: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
     """Sum, over all trees and pairs of leaves, the table entries that each row's turns select."""
-    columns, total = np.ascontiguousarray(x.T), np.zeros(x.shape)
+    columns = np.ascontiguousarray(x.T)
+    total = np.zeros(columns.shape)
     for feature, threshold, table in zip(trees.feature, trees.threshold, tables):
-        goes_right = (columns[feature] > threshold[:, None]).view(np.uint8)
-        turns = goes_right[:1]
-        for level in range(1, trees.depth):
-            turns = (2 * turns).repeat(2, axis=0) + goes_right[2**level - 1 : 2 ** (level + 1) - 1]
-        for entries, pattern in zip(table, turns):
-            total += entries.take(pattern, axis=0)
-    return total
+        turns = []
+        for node in range(len(feature)):
+            goes_right = (columns[feature[node]] > threshold[node]).view(np.uint8)
+            turns.append(2 * turns[(node - 1) // 2] + goes_right if node else goes_right)
+        above_pairs = turns[-len(table) :]
+        for pair, column in zip(*np.nonzero(table.any(axis=2))):
+            total[column] += table[pair, column].take(above_pairs[pair], mode="wrap")
+    return total.T

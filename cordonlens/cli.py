@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cordonlens.config import LossRates, Study, with_overrides
 from cordonlens.functions.dates import month_range, parse_month
@@ -172,7 +173,8 @@ def _merge_late(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Add the valid trips that came in a later month's file to the summary."""
     job = ingest.Ingest.at(spark, args.raw, args.zones, args.summary, args.study, args.by_route)
     job.merge_late_trips()
-    return {"late_trips": job.store.rows_with_late_trips().groupBy("dataset", "merge_action").sum("late_trips")}
+    merged = job.store.rows_with_late_trips().groupBy("dataset", "merge_action")
+    return {"late_trips": merged.agg(F.count("*").alias("rows"), F.sum("late_trips").alias("late_trips"))}
 
 
 @_command("quarantine", "--raw", "--output")

@@ -88,11 +88,11 @@ def test_fit_report(spark, small_dir, explained):
         assert report.loc[subset].tolist() == pytest.approx([len(rows), sse, sst, 1 - sse / sst])
 
 
-def test_importance_and_hour_curve_summarise_the_explanations(spark, small_dir, explanations, explained):
+def test_importance_and_hour_curve_summarise_the_explanations(spark, small_dir, explained):
     means = explained[SHAP_COLUMNS].abs().mean().to_numpy()
     ranked = pd.DataFrame({"feature": demand.FEATURES, "rows_explained": len(explained), "mean_abs_shap": means})
     ranked = ranked.sort_values(["mean_abs_shap", "feature"], ascending=[False, True]).assign(rank_no=range(1, 11))
-    assert_same_rows(demand.feature_importance(explanations), ranked, check_types=False)
+    assert_same_rows(queries.run_demand_study(spark, small_dir), ranked, check_types=False)
 
     curve = explained.groupby(["toll_zone", "hour_of_day"], as_index=False).agg(
         zone_hours=("y", "size"), mean_y=("y", "mean"), mean_shap=("shap_hour_of_day", "mean")

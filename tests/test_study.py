@@ -13,6 +13,8 @@ from cordonlens.cli import main
 from cordonlens.jobs import reports
 from cordonlens.plans.dashboard import queries as dashboard
 from cordonlens.plans.effects import queries as effects
+from cordonlens.plans.forecast import queries as forecasts
+from cordonlens.plans.segments import queries as segments
 from tests.compare import as_pandas, assert_same_rows, by_sql, run_ahead
 
 # Files with estimates: each one's folder, and the query that gives its rows straight from raw trips.
@@ -22,6 +24,10 @@ ESTIMATES = [
     (reports.DID_KPIS, "results", effects.did_kpis),
     (reports.DID_BASE_FARE, "results", effects.did_base_fare),
     (reports.EVENT_STUDY, "results", effects.event_study),
+    (reports.FORECAST_EFFECTS, "results", forecasts.run_counterfactual_study),
+    (reports.FORECAST_PLACEBO, "results", forecasts.counterfactual_placebo),
+    (reports.WEEKLY_FORECAST, "results", forecasts.counterfactual_weekly_totals),
+    (reports.ZONE_CLUSTERS, "results", segments.run_zone_clustering),
     (reports.ACTUAL_VS_FORECAST, "dashboard", dashboard.weekly_actual_vs_forecast),
     (reports.EFFECTS_PANEL, "dashboard", dashboard.effects_panel),
 ]
@@ -50,7 +56,7 @@ def output(spark, small_dir, settings, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def result_of(spark, small_dir):
-    jobs = [dashboard.export_dashboard, effects.run_causal_study, dashboard.kpi_tiles]
+    jobs = [dashboard.run_whole_study, dashboard.export_dashboard, effects.run_causal_study, dashboard.kpi_tiles]
     with run_ahead(spark, small_dir, jobs + [query for _, _, query in ESTIMATES]) as results:
         yield results
 
@@ -135,6 +141,7 @@ def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(result
     tiles = pd.read_csv(output / "dashboard" / "kpi_tiles.csv")
     assert tiles["value"].tolist() == pytest.approx(expected)
     assert tiles["format"].tolist() == ["usd", "pct", "pct", "pct", "usd"] and tiles["note"][0] == "Since January"
+    assert result_of(dashboard.run_whole_study)["value"].to_pylist() == pytest.approx(expected)
 
     planned = as_pandas(result_of(dashboard.kpi_tiles)).sort_values("tile_order")["value"].tolist()
     upside = round(by_sql(small_dir, "opportunity_grid")["opportunity_usd_mid"].sum(), 2)

@@ -201,6 +201,7 @@ def test_inferred_zone_lists_feed_the_ingest_and_its_audit(spark, small_dir, set
     folders = "--raw", small_dir, "--zones", tmp_path, "--summary", summary
     assert "built" in run("build-summary", *folders, "--month", "2025-01")
     assert "entering" in run("audit-month", "--summary", summary)
+    assert "inserted" in run("merge-late", *folders)
 
 
 def test_a_malformed_month_is_refused_before_anything_runs(capsys):

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from cordonlens.llm.batches import portions, ranges, scramble
+from cordonlens.llm.batches import portions, ranges, run_heads, scramble
 
 _CHARACTERS_AT_ONCE = 1 << 13
 _FEATURE_BITS = 44
@@ -17,8 +17,8 @@ class SubsequenceKernel:
     """Two words are alike by the subsequences of `length` characters that they share, their two ends included.
 
     A subsequence may skip up to `max_gap` characters, and each skipped one multiplies its weight by `decay`. So a word
-    with an inserted character keeps all its subsequences, some of them weakened. The kernel is normalised and raised to
-    the power `degree`.
+    with an inserted character keeps all its subsequences, some of them weakened. A run of one character counts once. The
+    kernel is normalised and raised to the power `degree`.
     """
 
     length: int = 3
@@ -30,6 +30,8 @@ class SubsequenceKernel:
         """Sparse unit vectors, as the numbers of words, the hashes of their subsequences, and the weights."""
         codes = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), np.uint32)
         owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+        distinct = run_heads(codes) | run_heads(owner)
+        codes, owner = codes[distinct], owner[distinct]
         by_place = [scramble(codes + (place << 24)) for place in range(self.length)]
         keys, weights = [], []
         for later in combinations(range(1, self.length + self.max_gap), self.length - 1):
@@ -37,9 +39,9 @@ class SubsequenceKernel:
             hashes = sum(by_place[place][first + shift] for place, shift in enumerate((0, *later)))
             keys.append(owner[first] << _FEATURE_BITS | (hashes >> 64 - _FEATURE_BITS).view(np.int64))
             weights.append(np.full(len(first), self.decay ** (later[-1] + 1 - self.length)))
-        distinct, repeats = np.unique(np.concatenate(keys), return_inverse=True)
-        rows, values = distinct >> _FEATURE_BITS, np.bincount(repeats, np.concatenate(weights))
-        return rows, distinct & ((1 << _FEATURE_BITS) - 1), values / np.sqrt(np.bincount(rows, values**2))[rows]
+        entries, repeats = np.unique(np.concatenate(keys), return_inverse=True)
+        rows, values = entries >> _FEATURE_BITS, np.bincount(repeats, np.concatenate(weights))
+        return rows, entries & ((1 << _FEATURE_BITS) - 1), values / np.sqrt(np.bincount(rows, values**2))[rows]
 
 
 class Landmarks:

@@ -30,6 +30,9 @@ THRESHOLD = 0.3
 _BATCH_BYTES = 4 << 20
 # The margin of a sentence without words, and the least that any counts for.
 _HARMLESS = -1.0
+_FAR_COMMONER = 30
+_RECURRING = 3
+_LONGEST_VARIED = 24
 # The curve that is kept where the labels say nothing against it; its terms are those of `_evidence`.
 _PRIOR_CURVE = np.array([-1.0, 2.0, 1.0, 2.0, 0.0])
 
@@ -42,7 +45,7 @@ class ToxicityTraining:
     max_bytes: int = 6 << 20
     landmarks: int = 512
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 1.0
+    cost: float = 3.0
     passes: int = 3
     witnesses_per_pass: int = 2500
     seed: int = 0
@@ -134,10 +137,8 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, settin
             words, counts = sample.witnesses(margins, label)
             top = np.argsort(-margins[words], kind="stable")[: settings.witnesses_per_pass]
             costs[int(label), words[top]] = counts[top]
-        labels, words = np.nonzero(costs)
         landmarks = Landmarks(settings.kernel, sample.vocabulary[_landmark_words(costs, margins, settings)])
-        signs = 2.0 * labels - 1
-        machine = KernelMachine.fit(landmarks, sample.vocabulary[words], signs, settings.cost * costs[labels, words])
+        machine = KernelMachine.fit(landmarks, *_examples(sample.vocabulary, costs, settings))
         margins = _margins(machine, sample.vocabulary)
     return ToxicityModel(machine, _fit_curve(sample.evidence(margins), toxic, weights / weights.mean()))
 
@@ -155,7 +156,10 @@ class _Sentences:
         self._toxic = toxic
 
     def first_suspicions(self) -> np.ndarray:
-        """Margins below 0 to start from: how much likelier a word's worst five characters are in toxic texts."""
+        """Margins to start from, by the evidence that five of a word's characters are far commoner in toxic texts.
+
+        They are positive where that evidence is more than chance would give for any of so many candidates.
+        """
         size = len(self.vocabulary)
         pairs = np.unique(np.repeat(np.arange(len(self._toxic)), np.diff(self._offsets)) * size + self._words)
         text, word = np.divmod(pairs, max(1, size))
@@ -169,9 +173,11 @@ class _Sentences:
             np.bincount(grams, np.bincount(word[self._toxic[text] == label], minlength=size)[rows])
             for label in (False, True)
         )
-        odds = np.zeros(size)
-        np.maximum.at(odds, rows, (toxic / ((clean + 1) * (toxic.sum() + 1) / (clean.sum() + 1) + 1))[grams])
-        return -1 / (1 + odds)
+        toxic_share = toxic.sum() / max(1, toxic.sum() + clean.sum())
+        log_ratio = toxic * np.log(_FAR_COMMONER) - (toxic + clean) * np.log1p((_FAR_COMMONER - 1) * toxic_share)
+        evidence = np.zeros(size)
+        np.maximum.at(evidence, rows, log_ratio[grams])
+        return evidence / np.log(2 + len(log_ratio)) - 1
 
     def witnesses(self, margins: np.ndarray, label: bool) -> tuple[np.ndarray, np.ndarray]:
         """The words that stand for the sentences of one label, and in how many texts each does.
@@ -251,6 +257,22 @@ def _landmark_words(costs: np.ndarray, margins: np.ndarray, settings: ToxicityTr
     return np.union1d(*chosen)
 
 
+def _examples(vocabulary: np.ndarray, costs: np.ndarray, settings: ToxicityTraining) -> tuple:
+    """The witnesses with their signs and costs, and recurring toxic ones once more with a letter put in at each place.
+
+    Those virtual examples (Schölkopf et al., 1996) keep the boundary from hugging the exact spellings.
+    """
+    random = np.random.default_rng(settings.seed)
+    examples = [(vocabulary[word], 2.0 * label - 1, costs[label, word]) for label, word in np.argwhere(costs)]
+    for word, count in zip(vocabulary, costs[1], strict=True):
+        if count >= _RECURRING and len(word) <= _LONGEST_VARIED:
+            for place in list(range(1, len(word))) * 2:
+                letter = random.choice(list(string.ascii_lowercase))
+                examples.append((word[:place] + letter + word[place:], 1.0, count / len(word) / 2))
+    words, signs, counts = zip(*examples, strict=True)
+    return words, np.array(signs), settings.cost * np.array(counts)
+
+
 def _evidence(margins: np.ndarray, text: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Per text: 1, its two highest sentence margins, the log of its amount of toxic sentences, and their density."""
     order = np.lexsort((-margins, text))

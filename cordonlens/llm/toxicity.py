@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cordonlens.llm.batches import Memo, byte_strings, byte_view, owners, portions, run_heads, text_portions
 from cordonlens.llm.frames import Shared, corpus_sized, text_bytes
 from cordonlens.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel
+from cordonlens.llm.words import Words
 from cordonlens.runtime import literal_frame, materialize
 
 THRESHOLD = 0.3
@@ -122,7 +123,9 @@ def score_toxicity(
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, settings: ToxicityTraining) -> ToxicityModel:
     """Fit a model to texts in memory, each of which stands for its weight in labelled texts."""
-    sample = _Sentences(texts, toxic)
+    fresh = _mostly_new(texts, toxic)
+    toxic, weights = toxic[fresh], weights[fresh]
+    sample = _Sentences(texts.filter(fresh), toxic)
     margins = sample.first_suspicions()
     if not all(sample.witnesses(margins, label)[0].size for label in (True, False)):
         share = np.clip(weights @ toxic / max(1, weights.sum()), 1e-9, 1 - 1e-9)
@@ -209,6 +212,14 @@ def _draw_sample(distinct: DataFrame, settings: ToxicityTraining) -> DataFrame:
     return literal_frame(distinct.sparkSession, rows, "draw long, label int, weight double")
 
 
+def _mostly_new(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """False for near copies of earlier texts with the same label, which would make their ordinary words look telling."""
+    shingles, offsets = Words.of(texts).shingles(5)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    _, first = np.unique(shingles + toxic[text], return_index=True)
+    return 2 * np.bincount(text[first], minlength=len(texts)) >= np.diff(offsets)
+
+
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each word with the signs and space after it, and the offsets between texts. S p a c e d letters are one word."""
     data, offsets = byte_view(texts)

@@ -56,7 +56,12 @@ class TripLimits:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a gradient-boosted tree model."""
+    """Settings of a gradient-boosted tree model.
+
+    Attributes:
+        bins: A feature with more distinct values than this is split only at as many quantiles.
+        partitions: The tasks that share the training rows. Like the seed, this decides which rows each tree draws.
+    """
 
     trees: int
     depth: int
@@ -64,21 +69,26 @@ class Boosting:
     row_share: float = 0.8
     column_share: float = 0.8
     seed: int = 42
+    bins: int = 256
+    partitions: int = 2
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.depth <= 8:
             raise ValueError("a model needs at least one tree and a depth from 1 to 8")
         if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.column_share)):
             raise ValueError("the rate and both sampling shares must be above 0 and at most 1")
+        if self.bins < 2 or self.partitions < 1:
+            raise ValueError("a model needs at least two bins and one partition")
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The cluster counts to compare, and the number of seeded k-means starts for each."""
+    """The cluster counts to compare, the seeded k-means starts for each, and the passes after which to give up."""
 
     counts: tuple[int, ...] = (3, 4, 5, 6, 7)
     starts: int = 20
     seed: int = 42
+    max_passes: int = 1000
 
     def __post_init__(self) -> None:
         if not self.counts or min(self.counts) < 1 or self.starts < 1:
@@ -128,7 +138,7 @@ class Study:
     forecast_cutoff: date = date(2025, 1, 1)
     forecast_placebo: DateRange = DateRange(date(2024, 7, 1), date(2024, 12, 31))
     forecast_model: Boosting = Boosting(trees=600, depth=4, rate=0.03)
-    demand_model: Boosting = Boosting(trees=400, depth=6, rate=0.08)
+    demand_model: Boosting = Boosting(trees=400, depth=6, rate=0.08, partitions=4)
     sampling: Sampling = Sampling()
     clustering: Clustering = Clustering()
 

@@ -1,154 +1,87 @@
-"""Gradient-boosted regression trees with squared loss (Friedman 2001).
+"""Gradient-boosted regression trees with squared loss (Friedman 2001), fitted across the cluster by MLlib.
 
-Boosting is sequential, and MLlib runs a Spark job for every level of every tree: thousands of jobs per model, however
-small the table. The study's training tables are aggregates, so Spark instead merges rows with equal features and cuts
-the work into pieces that need not talk to each other, each of which one task boosts from start to finish. The pieces
-are counted first, and a model with one above `TASK_ROWS` goes to MLlib after all.
+MLlib runs a Spark job for every level of every tree, so a model of several hundred trees takes minutes however few its
+rows are. Fit independent models side by side, and each of them once.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+import hashlib
+from collections.abc import Sequence
+from contextlib import suppress
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordonlens.config import Boosting
 from cordonlens.models.forest import Forest, Trees, feature_values
-from cordonlens.models.tree_growing import MAX_BINS, boost
-from cordonlens.runtime import scratch_folder
+from cordonlens.runtime import materialize, shared_folder
+from cordonlens.sources.paths import Location, NewFolder
 
-TASK_ROWS = 500_000
 
+def fit_forest(training: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Forest | None:
+    """Fit a model to all rows; None if there are none.
 
-class Bands(NamedTuple):
-    """Cuts on one feature, 1, 3, 7 ... of them in rising order, that form the top levels of every tree.
-
-    When all trees start alike, no leaf spans two bands. Each band can then be boosted on its own, in parallel.
-    """
-
-    feature: str
-    cuts: Sequence[float] = ()
-
-
-def fit_forests(
-    training: DataFrame,
-    features: Sequence[str],
-    label: str,
-    settings: Boosting,
-    by: str | None = None,
-    bands: Bands | None = None,
-    task_rows: int = TASK_ROWS,
-) -> dict[object, Forest]:
-    """Fit a model for each value of the column `by` that has rows; without `by`, a single one under the key None.
-
-    `training` is read more than once, so materialize it if it is costly.
+    MLlib draws its samples by partition and position. The rows are therefore dealt and sorted by their own values, so
+    that the trees do not depend on how they arrive. MLlib fits twice the residual, hence half the rate.
     """
-    feature, cuts = bands or Bands(features[0])
-    shared_levels = len(cuts).bit_length()
-    if len(cuts) != 2**shared_levels - 1 or shared_levels >= settings.depth:
-        raise ValueError("the cuts must fill whole levels of a tree and leave at least one level free")
-    rows = training.select(
-        F.expr(f"{by or 'int(NULL)'} AS model"), *feature_values(features), F.expr(f"double({label}) AS label")
-    ).withColumn("band", F.expr(" + ".join(["0", *(f"int({feature} > {cut})" for cut in cuts)])))
-
-    sizes = rows.groupBy("model", "band").count().collect()
-    large = {model for model, _, count in sizes if count > task_rows}
-    pieces = [(model, band) for model, band, _ in sizes if model not in large]
-    fitted = {model: _fit_with_mllib(rows.where(_is_model(model)), features, settings) for model in large}
-    for model, parts in _fit_in_tasks(rows, pieces, features, settings, settings.depth - shared_levels).items():
-        fitted[model] = _join_bands(parts, features.index(feature), cuts)
-    return {model: Forest(training.sparkSession, features, trees) for model, trees in fitted.items()}
-
-
-def _is_model(model: object) -> Column:
-    return F.col("model").eqNullSafe(model)
-
-
-def _fit_in_tasks(
-    rows: DataFrame, pieces: Sequence[tuple], features: Sequence[str], settings: Boosting, depth: int
-) -> dict[object, dict[int, Trees]]:
-    """The trees of each model and band in `pieces`. Labels are summed as decimals, whatever order they come in."""
-    if not pieces:
-        return {}
-
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(list(features))
-        random = np.random.default_rng([settings.seed, cells["band"].iloc[0]])
-        x = cells[list(features)].to_numpy(np.float64)
-        trees = boost(x, cells["label"].to_numpy(), cells["weight"].to_numpy(), settings, depth, random)
-        return pd.DataFrame([(cells["piece"].iloc[0], *(array.ravel() for array in trees))])
-
-    numbers = (F.when(_is_model(model) & (F.col("band") == band), n) for n, (model, band) in enumerate(pieces))
-    arrays = "feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
-    fits = (
-        rows.groupBy(F.coalesce(*numbers).alias("piece"), "band", *features)
-        .agg(F.expr("count(*) AS weight"), F.expr("double(sum(CAST(label AS decimal(28, 12)))) / count(*) AS label"))
-        .where("piece IS NOT NULL")
-        .repartitionById(len(pieces), "piece")
-        .groupBy("piece")
-        .applyInPandas(fit, f"piece int, {arrays}")
-    )
-    grown = {}
-    for number, *flat in fits.collect():
-        model, band = pieces[number]
-        grown.setdefault(model, {})[band] = Trees(*(np.reshape(array, (settings.trees, -1)) for array in flat))
-    return grown
-
-
-def _join_bands(parts: Mapping[int, Trees], feature: int, cuts: Sequence[float]) -> Trees:
-    """Hang the bands' trees under the shared cuts. A cut with no training rows on one side sends all to the other."""
-    some = next(iter(parts.values()))
-    count, bands, depth = len(some.value), len(cuts) + 1, len(cuts).bit_length()
-    top = Trees.blank(count, depth)
-    top.feature[:] = feature
-    spans = ((first, bands >> level) for level in range(depth) for first in range(0, bands, bands >> level))
-    for node, (first, width) in enumerate(spans):
-        middle = first + width // 2
-        left, right = (not parts.keys().isdisjoint(range(start, start + width // 2)) for start in (first, middle))
-        if right:
-            top.threshold[:, node] = cuts[middle - 1] if left else -np.inf
-
-    below = [parts.get(band, Trees.blank(count, some.depth)) for band in range(bands)]
-    levels = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(some.depth)]
-    return Trees(
-        np.hstack([top.feature, *(part.feature[:, level] for level in levels for part in below)]),
-        np.hstack([top.threshold, *(part.threshold[:, level] for level in levels for part in below)]),
-        np.hstack([part.value for part in below]),
-        np.hstack([part.cover for part in below]),
-    )
-
-
-def _fit_with_mllib(rows: DataFrame, features: Sequence[str], settings: Boosting) -> Trees:
-    """Fit with MLlib and read the trees from its saved model. It fits twice the residual, hence half the rate."""
-    saved = scratch_folder(rows.sparkSession, "boosted-trees")
+    spark = training.sparkSession
+    dealt = _training_rows(training, features, label).repartition(settings.partitions, *features, "label")
+    rows = materialize(dealt.sortWithinPartitions(*features, "label"))
+    if rows.isEmpty():
+        return None
     model = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
-        maxBins=MAX_BINS,
+        maxBins=settings.bins,
         seed=settings.seed,
     ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-    model.write().save(saved)
-    stored = rows.sparkSession.read.parquet(f"{saved}/data").select("treeID", "nodeData")
-    nodes = {(tree, node.id): node for tree, node in stored.collect()}
+    return Forest(spark, features, _read_trees(spark, model, settings)).covering(rows)
+
+
+def fit_forest_once(training: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Forest | None:
+    """`fit_forest`, unless the shared folder still holds the model of exactly these rows and settings.
+
+    That spares a restarted study, and each further report on one model, a fit that would give the same trees.
+    `training` is read twice.
+    """
+    spark = training.sparkSession
+    checksum = F.sum(F.xxhash64("*").cast("decimal(38, 0)"))
+    contents = tuple(_training_rows(training, features, label).agg(F.count("*"), checksum).first())
+    name = hashlib.sha256(repr((contents, tuple(features), settings, spark.version)).encode()).hexdigest() + ".json"
+    models = Location(spark, shared_folder(spark)) / "forests"
+    if (models / name).exists():
+        return Forest.from_json(spark, (models / name).read_text())
+    if forest := fit_forest(training, features, label, settings):
+        with suppress(FileExistsError):
+            models.create_file(name, forest.to_json())
+    return forest
+
+
+def _training_rows(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    return training.select(*feature_values(features), F.col(label).cast("float").alias("label"))
+
+
+def _read_trees(spark: SparkSession, model: GBTRegressionModel, settings: Boosting) -> Trees:
+    """The model's splits and leaf values, which MLlib gives out only in its saved form."""
+    with NewFolder(Location(spark, shared_folder(spark)), "boosted-trees-") as saved:
+        model.write().save(str(saved))
+        stored = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*").toArrow()
+    nodes = {(node["treeID"], node["id"]): node for node in stored.to_pylist()}
 
     trees = Trees.blank(settings.trees, settings.depth)
     for tree, weight in enumerate(model.treeWeights):
         pending = [(nodes[tree, 0], 0, 0)]
         while pending:
             node, level, place = pending.pop()
-            if node.leftChild < 0:
-                leaf = place << (settings.depth - level)
-                trees.value[tree, leaf], trees.cover[tree, leaf] = weight * node.prediction, node.rawCount
+            if node["leftChild"] < 0:
+                trees.value[tree, place << (settings.depth - level)] = weight * node["prediction"]
                 continue
-            trees.feature[tree, 2**level - 1 + place] = node.split.featureIndex
-            trees.threshold[tree, 2**level - 1 + place] = node.split.leftCategoriesOrThreshold[0]
-            for turn, child in enumerate((node.leftChild, node.rightChild)):
+            trees.feature[tree, 2**level - 1 + place] = node["split"]["featureIndex"]
+            trees.threshold[tree, 2**level - 1 + place] = node["split"]["leftCategoriesOrThreshold"][0]
+            for turn, child in enumerate((node["leftChild"], node["rightChild"])):
                 pending.append((nodes[tree, child], level + 1, 2 * place + turn))
     return trees

@@ -1,11 +1,12 @@
 """A fitted sum of regression trees, applied to DataFrame columns in Arrow batches."""
 
+import json
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # By depth of tree, Gauss-Legendre points and weights that are exact for a polynomial of lower degree.
@@ -53,6 +54,33 @@ class Forest:
         self.trees = trees
         self._arrays = spark.sparkContext.broadcast(tuple(trees))
 
+    @classmethod
+    def from_json(cls, spark: SparkSession, text: str) -> "Forest":
+        saved = json.loads(text)
+        return cls(spark, saved["features"], Trees(*(np.array(saved[name]) for name in Trees._fields)))
+
+    def to_json(self) -> str:
+        arrays = {name: array.tolist() for name, array in self.trees._asdict().items()}
+        return json.dumps({"features": list(self.features), **arrays})
+
+    def covering(self, training: DataFrame) -> "Forest":
+        """The same trees with each leaf's `cover` counted on all these rows, and not on its tree's own sample."""
+        arrays = self._arrays
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            trees = Trees(*arrays.value)
+            counts = np.zeros(trees.cover.shape, np.int64)
+            for rows in batches:
+                for tree, leaves in enumerate(_leaves(trees, rows.to_numpy(np.float64))):
+                    counts[tree] += np.bincount(leaves, minlength=counts.shape[1])
+            yield pd.DataFrame({"leaf": np.flatnonzero(counts), "rows": counts[counts > 0]})
+
+        counted = training.select(*feature_values(self.features)).mapInPandas(count, "leaf long, rows long")
+        leaves, totals = counted.groupBy("leaf").sum("rows").toArrow().columns
+        cover = np.zeros(self.trees.cover.shape)
+        cover.flat[leaves.to_numpy()] = totals.to_numpy()
+        return Forest(training.sparkSession, self.features, self.trees._replace(cover=cover))
+
     @property
     def base_value(self) -> float:
         """The expected output when no feature is known."""
@@ -86,15 +114,18 @@ class Forest:
         return explain(F.struct(*feature_values(self.features)))
 
 
-def _predict(trees: Trees, x: np.ndarray) -> np.ndarray:
+def _leaves(trees: Trees, x: np.ndarray) -> Iterator[np.ndarray]:
+    """Tree by tree, the leaf that each row ends in."""
     cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
-    total = np.zeros(len(x))
-    for feature, threshold, value, _ in zip(*trees):
+    for feature, threshold in zip(trees.feature, trees.threshold):
         node = np.zeros(len(x), np.int64)
         for _ in range(trees.depth):
             node = 2 * node + 1 + (cells[row_start + feature[node]] > threshold[node])
-        total += value[node - len(feature)]
-    return total
+        yield node - len(feature)
+
+
+def _predict(trees: Trees, x: np.ndarray) -> np.ndarray:
+    return sum(value[leaves] for value, leaves in zip(trees.value, _leaves(trees, x)))
 
 
 def _shapley_table(feature: np.ndarray, value: np.ndarray, cover: np.ndarray, width: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from cordonlens.functions.dates import is_weekend
 from cordonlens.functions.holidays import is_holiday
 from cordonlens.functions.labels import AREAS, indicator
 from cordonlens.functions.windows import log_relative_to_mean, report_rank
-from cordonlens.models.boosting import Bands, fit_forests
+from cordonlens.models.boosting import fit_forest_once
 from cordonlens.models.sampling import RandomOrder
 from cordonlens.operators.summary import of_companies, paired_kpis
 from cordonlens.operators.zones import join_zones
@@ -32,9 +32,6 @@ FEATURES = (
     "avg_trip_miles",
 )
 
-# The hour dominates demand, so every tree starts by splitting the day in four. The quarters are fitted in parallel.
-_QUARTERS_OF_THE_DAY = Bands("hour_of_day", (5.5, 11.5, 17.5))
-
 
 def zone_hour_features(summary: DataFrame, directory: DataFrame, grouping: DataFrame, study: Study) -> DataFrame:
     """The `FEATURES` and label `y` of every hour after the toll in which a grouped zone had a trip.
@@ -99,8 +96,7 @@ class DemandModel:
         order = RandomOrder(rows, ZONE_HOUR, study.sampling.seed)
         is_training = order.among_first(round(study.sampling.train_share * len(order)))
         self._rows = rows.withColumn("subset", F.when(is_training, "train").otherwise("test"))
-        bands = _QUARTERS_OF_THE_DAY if study.demand_model.depth >= 4 else None
-        self.forest = fit_forests(rows.where(is_training), FEATURES, "y", study.demand_model, bands=bands).get(None)
+        self.forest = fit_forest_once(rows.where(is_training), FEATURES, "y", study.demand_model)
 
     def scores(self) -> DataFrame:
         """Every zone-hour with its `subset` and `prediction`."""

@@ -6,8 +6,9 @@ drift on days without a toll, and should always be read beside the effect.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import Study
@@ -15,10 +16,11 @@ from cordonlens.functions.dates import calendar_parts, date_spine, days_since, w
 from cordonlens.functions.holidays import holiday_flags
 from cordonlens.functions.labels import TREATED_GROUPS, position_in
 from cordonlens.functions.numeric import percent_change, round_even
-from cordonlens.models.boosting import fit_forests
+from cordonlens.models.boosting import fit_forest_once
+from cordonlens.models.forest import Forest
 from cordonlens.operators.panels import Control, beside_control, daily_panel
 from cordonlens.operators.summary import of_companies
-from cordonlens.runtime import materialize, union_all
+from cordonlens.runtime import concurrently, materialize, union_all
 
 FEATURES = (
     "grp_code",
@@ -52,23 +54,32 @@ def daily_features(summary: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def fit_before(features: DataFrame, study: Study, cutoff: date) -> Forest | None:
+    """The model of the days before `cutoff`; None if there are none."""
+    return fit_forest_once(features.where(F.col("trip_date") < cutoff), FEATURES, "y", study.forecast_model)
+
+
+def predicted_trips(model: Forest | None) -> Column:
+    """The trips that a model expects on a row of `daily_features`; null without a model."""
+    return F.exp(model.prediction() if model else F.lit(None))
+
+
 def predict_trips(features: DataFrame, study: Study, cutoffs: Sequence[date]) -> DataFrame:
     """The feature rows once per `cutoff`, with the trips `predicted` by a model that saw only the days before it.
 
     The models are fitted side by side. A cutoff with no earlier days has no model, and null predictions.
     """
-    features = materialize(features)
-    training = features.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs))))).where("trip_date < cutoff")
-    models = fit_forests(training, FEATURES, "y", study.forecast_model, by="cutoff")
+    features, cutoffs = materialize(features), sorted(set(cutoffs))
+    models = concurrently(features.sparkSession, [partial(fit_before, features, study, cutoff) for cutoff in cutoffs])
     return union_all(
         features.withColumns(
             {
                 "cutoff": F.lit(cutoff),
                 "is_training": F.col("trip_date") < cutoff,
-                "predicted": F.exp(models[cutoff].prediction() if cutoff in models else F.lit(None)),
+                "predicted": predicted_trips(model),
             }
         )
-        for cutoff in sorted(set(cutoffs))
+        for cutoff, model in zip(cutoffs, models, strict=True)
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cordonlens.config import Study
 from cordonlens.jobs import demand_study
 from cordonlens.operators import demand
 from cordonlens.plans.inputs import STUDY, Inputs
@@ -9,14 +10,14 @@ from cordonlens.runtime import scratch_folder
 from cordonlens.sources.schemas import RIDESHARE
 
 
-def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_features(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The zone-hour table that the demand model learns from."""
     data = Inputs(spark, data_dir)
-    return demand.zone_hour_features(data.summary(RIDESHARE), data.directory, data.zones.segments, STUDY)
+    return demand.zone_hour_features(data.summary(RIDESHARE), data.directory, data.zones.segments, study)
 
 
-def _model(spark: SparkSession, data_dir: str) -> demand.DemandModel:
-    return demand.DemandModel(demand_features(spark, data_dir), STUDY)
+def _model(spark: SparkSession, data_dir: str, study: Study) -> demand.DemandModel:
+    return demand.DemandModel(demand_features(spark, data_dir, study), study)
 
 
 def sample_and_split_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,33 +26,34 @@ def sample_and_split_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame
     return demand.sample_and_split(features, STUDY.sampling)
 
 
-def demand_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_model_scores(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Every zone-hour's demand relative to its zone's average, observed and predicted."""
-    return _model(spark, data_dir).scores().select(*demand.ZONE_HOUR, "y", "subset", "prediction")
+    return _model(spark, data_dir, study).scores().select(*demand.ZONE_HOUR, "y", "subset", "prediction")
 
 
-def demand_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_model_fit(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """How much of the swing in demand the model explains, on training and on held-out rows."""
-    return demand.fit_report(_model(spark, data_dir).scores())
+    return demand.fit_report(_model(spark, data_dir, study).scores())
 
 
-def demand_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_shap_values(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Every zone-hour's prediction as the sum of what each feature contributes."""
     shares = (f"shap_{name}" for name in demand.FEATURES)
-    return _model(spark, data_dir).explanations().select(*demand.ZONE_HOUR, "y", "prediction", "base_value", *shares)
+    explanations = _model(spark, data_dir, study).explanations()
+    return explanations.select(*demand.ZONE_HOUR, "y", "prediction", "base_value", *shares)
 
 
-def demand_shap_hour_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_shap_hour_curve(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """How the hour of the day moves demand in the toll zone and in the rest of the city."""
-    return demand.hour_curve(_model(spark, data_dir).explanations())
+    return demand.hour_curve(_model(spark, data_dir, study).explanations())
 
 
-def demand_shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_shap_dependence(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Which values of each feature raise demand and which lower it."""
-    return demand.feature_dependence(_model(spark, data_dir).explanations())
+    return demand.feature_dependence(_model(spark, data_dir, study).explanations())
 
 
-def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_demand_study(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Run the demand study, and rank the features by importance."""
     summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
-    return demand_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["demand_importance"]
+    return demand_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), study)["demand_importance"]

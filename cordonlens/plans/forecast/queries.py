@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cordonlens.config import Study
 from cordonlens.jobs import forecast_study
 from cordonlens.operators import forecast
 from cordonlens.plans.inputs import STUDY, Inputs
@@ -9,39 +10,39 @@ from cordonlens.runtime import scratch_folder
 from cordonlens.sources.schemas import RIDESHARE
 
 
-def counterfactual_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_features(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The daily table that the forecast learns from: calendar, holidays, trend and same-day control trips."""
-    return forecast.daily_features(Inputs(spark, data_dir).summary_with_control(RIDESHARE), STUDY)
+    return forecast.daily_features(Inputs(spark, data_dir).summary_with_control(RIDESHARE), study)
 
 
-def counterfactual_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_daily_forecast(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Each treated group's daily trips, as they were and as they would have been without the toll."""
-    predictions = forecast.predict_trips(counterfactual_features(spark, data_dir), STUDY, [STUDY.forecast_cutoff])
-    return forecast.daily_forecast(predictions, STUDY)
+    features = counterfactual_features(spark, data_dir, study)
+    return forecast.daily_forecast(forecast.predict_trips(features, study, [study.forecast_cutoff]), study)
 
 
-def counterfactual_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_weekly_totals(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Weekly actual and predicted trips over the whole history, which show the fit as well as the gap."""
-    return forecast.weekly_totals(counterfactual_daily_forecast(spark, data_dir))
+    return forecast.weekly_totals(counterfactual_daily_forecast(spark, data_dir, study))
 
 
-def counterfactual_placebo(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_placebo(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The forecast's error on half a year before the toll, where it should find almost no effect."""
-    features = counterfactual_features(spark, data_dir)
-    return forecast.placebo_report(forecast.predict_trips(features, STUDY, [STUDY.forecast_placebo.first]), STUDY)
+    features = counterfactual_features(spark, data_dir, study)
+    return forecast.placebo_report(forecast.predict_trips(features, study, [study.forecast_placebo.first]), study)
 
 
-def counterfactual_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The placebo for each quarter of the baseline year, beside a plain ratio to the control."""
-    return forecast.backtest(counterfactual_features(spark, data_dir), STUDY)
+    return forecast.backtest(counterfactual_features(spark, data_dir, study), study)
 
 
-def counterfactual_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterfactual_adjusted_effects(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Every year's and group's forecast effect, net of the drift that the placebo shows."""
-    return forecast.adjusted_effects(counterfactual_features(spark, data_dir), STUDY)
+    return forecast.adjusted_effects(counterfactual_features(spark, data_dir, study), study)
 
 
-def run_counterfactual_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_counterfactual_study(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Run the forecast study, and give the trips lost per year and treated group."""
     summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
-    return forecast_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["forecast_effects"]
+    return forecast_study.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), study)["forecast_effects"]

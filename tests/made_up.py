@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cordonlens.config import with_overrides
+from cordonlens.plans.inputs import STUDY
 from cordonlens.runtime import literal_frame
 from cordonlens.sources.raw_trips import TRIP_TABLES
 from cordonlens.sources.schemas import RIDESHARE, TAXI, ZONE_SETS, raw_trip_schema
@@ -15,6 +17,10 @@ from cordonlens.sources.schemas import RIDESHARE, TAXI, ZONE_SETS, raw_trip_sche
 # Zones 1 and 2 are tolled, 3 is on the boundary, 4 is listed as both, and one entry is repeated.
 ZONE_SET_ROWS = [(1, "tolled"), (1, "tolled"), (2, "tolled"), (3, "boundary"), (4, "tolled"), (4, "boundary")]
 
+# Fewer and bolder trees than the default, whose fits take minutes.
+QUICK_MODELS = {"forecast_model": {"trees": 12, "rate": 0.6}, "demand_model": {"trees": 8, "rate": 0.6}}
+QUICK_STUDY = with_overrides(STUDY, QUICK_MODELS)
+
 NOON = datetime(2025, 1, 15, 12)
 
 

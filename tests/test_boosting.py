@@ -9,16 +9,13 @@ import pandas as pd
 import pytest
 
 from cordonlens import Boosting
-from cordonlens.models.boosting import Bands, fit_forests
+from cordonlens.models import boosting
+from cordonlens.models.boosting import fit_forest, fit_forest_once
+from cordonlens.models.forest import Forest
 from tests.compare import as_pandas
 
 FEATURES = ("hour", "size", "kind", "constant")
-SETTINGS = Boosting(trees=60, depth=4, rate=0.15)
-WAYS = {
-    "one task": {},
-    "four bands": {"bands": Bands("hour", (5.5, 11.5, 17.5))},
-    "mllib": {"task_rows": 0},
-}
+SETTINGS = Boosting(trees=12, depth=4, rate=0.5)
 
 
 def made_up_rows(count: int, seed: int) -> pd.DataFrame:
@@ -31,8 +28,8 @@ def made_up_rows(count: int, seed: int) -> pd.DataFrame:
     return rows.assign(y=signal + random.normal(0, 0.1, count))
 
 
-def fit(spark, rows: pd.DataFrame, settings=SETTINGS, **options):
-    return fit_forests(spark.createDataFrame(rows), FEATURES, "y", settings, **options)[None]
+def fit(spark, rows: pd.DataFrame, settings=SETTINGS):
+    return fit_forest(spark.createDataFrame(rows), FEATURES, "y", settings)
 
 
 def score(spark, forest, rows: pd.DataFrame) -> pd.DataFrame:
@@ -40,10 +37,13 @@ def score(spark, forest, rows: pd.DataFrame) -> pd.DataFrame:
     return as_pandas(spark.createDataFrame(rows).coalesce(2).withColumns(columns))
 
 
-@pytest.fixture(scope="module", params=WAYS)
-def forest(request, spark):
-    settings = replace(SETTINGS, trees=12, rate=0.5) if request.param == "mllib" else SETTINGS
-    return fit(spark, made_up_rows(3000, seed=1), settings, **WAYS[request.param])
+@pytest.fixture(scope="module")
+def forest(spark):
+    return fit(spark, made_up_rows(3000, seed=1))
+
+
+def same_trees(first: Forest, second: Forest) -> bool:
+    return all(np.array_equal(a, b) for a, b in zip(first.trees, second.trees))
 
 
 def expected_output(trees, x: np.ndarray, known: tuple) -> float:
@@ -102,53 +102,44 @@ def test_without_sampling_the_trees_are_those_of_an_exhaustive_search(spark):
 
     def best_tree(members: np.ndarray, residual: np.ndarray, depth: int) -> np.ndarray:
         def merit(side: np.ndarray) -> float:
-            return residual[side].sum() ** 2 / (side.sum() + 1)
+            return residual[side].sum() ** 2 / max(1, side.sum())
 
         splits = [(members & (column <= cut), members & (column > cut)) for column in x.T for cut in np.unique(column)]
         sides = max(splits, key=lambda pair: sum(map(merit, pair)))
         if depth and sum(map(merit, sides)) > merit(members) + 1e-6:
             return sum(best_tree(side, residual, depth - 1) for side in sides)
-        return members * residual[members].sum() / (members.sum() + 1)
+        return members * residual[members].mean()
 
-    expected = np.full(len(rows), rows["y"].mean())
-    for _ in range(4):
-        expected += 0.5 * best_tree(np.ones(len(rows), bool), rows["y"].to_numpy() - expected, depth=3)
+    expected = np.zeros(len(rows))
+    for rate in (1, 0.5, 0.5, 0.5):
+        expected += rate * best_tree(np.ones(len(rows), bool), rows["y"].to_numpy() - expected, depth=3)
     forest = fit(spark, rows, Boosting(trees=4, depth=3, rate=0.5, row_share=1, column_share=1))
     scored = score(spark, forest, rows.assign(expected=expected))
-    assert scored["prediction"].to_numpy() == pytest.approx(scored["expected"].to_numpy())
-
-
-def test_the_model_depends_on_the_seed_but_not_on_the_order_of_rows(spark):
-    rows = made_up_rows(2000, seed=7)
-    first = fit(spark, rows, **WAYS["four bands"]).trees
-    shuffled = fit(spark, rows.sample(frac=1, random_state=1), **WAYS["four bands"]).trees
-    reseeded = fit(spark, rows, replace(SETTINGS, seed=1), **WAYS["four bands"]).trees
-    assert all(np.array_equal(a, b) for a, b in zip(first, shuffled))
-    assert not np.array_equal(first.value, reseeded.value)
-    assert first.value.shape == (SETTINGS.trees, 2**SETTINGS.depth)
-
-
-def test_bands_without_training_rows_give_the_band_feature_no_weight(spark):
-    forest = fit(spark, made_up_rows(300, seed=8).assign(hour=13), **WAYS["four bands"])
-    scored = score(spark, forest, made_up_rows(50, seed=9))
-    shap = np.stack(scored["shap"])
-    assert (shap[:, FEATURES.index("hour")] == 0).all()
-    assert forest.base_value + shap.sum(axis=1) == pytest.approx(scored["prediction"].to_numpy())
-
-
-def test_each_model_sees_only_its_own_rows_and_goes_its_own_way(spark):
-    rows = made_up_rows(51, seed=1).assign(part=["small"] + ["large"] * 50, y=[2.0] + [5.0] * 50)
-    settings = replace(SETTINGS, trees=2)
-    forests = fit_forests(spark.createDataFrame(rows), FEATURES, "y", settings, by="part", task_rows=10)
-    predictions = {part: set(score(spark, forest, rows)["prediction"]) for part, forest in forests.items()}
-    assert predictions == {"small": {2.0}, "large": {5.0}}
-
-
-def test_no_rows_give_no_model(spark):
-    assert fit_forests(spark.createDataFrame(made_up_rows(5, seed=1)).limit(0), FEATURES, "y", SETTINGS) == {}
-
-
-@pytest.mark.parametrize("cuts", [(5, 10), tuple(range(15))])
-def test_cuts_that_do_not_fit_a_tree_are_refused(spark, cuts):
-    with pytest.raises(ValueError, match="whole levels"):
-        fit(spark, made_up_rows(5, seed=1), bands=Bands("hour", cuts))
+    assert scored["prediction"].to_numpy() == pytest.approx(scored["expected"].to_numpy(), abs=1e-6)
+
+
+def test_the_model_depends_on_the_seed_but_not_on_how_the_rows_arrive(spark):
+    rows, settings = made_up_rows(2000, seed=7), replace(SETTINGS, trees=4, partitions=3)
+    first = fit(spark, rows, settings)
+    shuffled = spark.createDataFrame(rows.sample(frac=1, random_state=1)).repartition(5)
+    assert same_trees(first, fit_forest(shuffled, FEATURES, "y", settings))
+    assert not same_trees(first, fit(spark, rows, replace(settings, seed=1)))
+    assert first.trees.value.shape == (4, 2**SETTINGS.depth) and (first.trees.cover.sum(axis=1) == len(rows)).all()
+
+
+def test_a_stored_model_serves_only_the_same_rows_and_settings(spark, forest, monkeypatch):
+    fits = []
+    monkeypatch.setattr(boosting, "fit_forest", lambda *arguments: fits.append(arguments) or forest)
+    rows = spark.createDataFrame(made_up_rows(50, seed=8))
+    for training in (rows, rows.repartition(3)):
+        assert same_trees(fit_forest_once(training, FEATURES, "y", SETTINGS), forest) and len(fits) == 1
+    fit_forest_once(rows, FEATURES, "y", replace(SETTINGS, seed=1))
+    fit_forest_once(rows.replace(13, 14, "hour"), FEATURES, "y", SETTINGS)
+    fit_forest_once(rows, FEATURES, "kind", SETTINGS)
+    assert len(fits) == 4
+
+
+def test_one_row_gives_a_constant_and_no_rows_give_no_model(spark):
+    rows = made_up_rows(5, seed=1).assign(y=2.0)
+    assert set(score(spark, fit(spark, rows[:1], replace(SETTINGS, trees=8, rate=1)), rows)["prediction"]) == {2.0}
+    assert fit_forest_once(spark.createDataFrame(rows).limit(0), FEATURES, "y", SETTINGS) is None

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cordonlens import Sampling, Study
+from cordonlens import Sampling
 from cordonlens.models.sampling import RandomOrder
 from cordonlens.operators import demand
 from cordonlens.plans.demand import queries
 from cordonlens.runtime import materialize
 from tests.compare import as_pandas, assert_same_rows
+from tests.made_up import QUICK_STUDY
 
 SHAP_COLUMNS = [f"shap_{name}" for name in demand.FEATURES]
 
@@ -22,7 +23,7 @@ def features(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def explanations(features):
-    return materialize(demand.DemandModel(features, Study()).explanations())
+    return materialize(demand.DemandModel(features, QUICK_STUDY).explanations())
 
 
 @pytest.fixture(scope="module")
@@ -70,18 +71,18 @@ def test_explanations_add_up_and_depend_on_the_features_alone(explained, feature
 
 @pytest.mark.parametrize("query", [queries.demand_model_scores, queries.demand_shap_values])
 def test_every_query_fits_the_same_model(spark, small_dir, explained, query):
-    result = query(spark, small_dir)
+    result = query(spark, small_dir, QUICK_STUDY)
     assert_same_rows(result, explained[result.columns])
 
 
 def test_held_out_rows_never_inform_the_fit(explanations, explained, features):
     spoiled = explanations.withColumn("y", F.expr("if(subset = 'test', 99, y)")).select(features.columns)
     columns = [*demand.ZONE_HOUR, "subset", "prediction"]
-    assert_same_rows(demand.DemandModel(spoiled, Study()).scores().select(columns), explained[columns])
+    assert_same_rows(demand.DemandModel(spoiled, QUICK_STUDY).scores().select(columns), explained[columns])
 
 
 def test_fit_report(spark, small_dir, explained):
-    report = as_pandas(queries.demand_model_fit(spark, small_dir)).set_index("subset")
+    report = as_pandas(queries.demand_model_fit(spark, small_dir, QUICK_STUDY)).set_index("subset")
     assert report.loc["train", "zone_hours"] == round(0.8 * len(explained)) and report.loc["train", "r_squared"] > 0
     for subset, rows in explained.groupby("subset"):
         sse, sst = np.square(rows["y"] - rows["prediction"]).sum(), np.square(rows["y"] - rows["y"].mean()).sum()
@@ -92,12 +93,12 @@ def test_importance_and_hour_curve_summarise_the_explanations(spark, small_dir,
     means = explained[SHAP_COLUMNS].abs().mean().to_numpy()
     ranked = pd.DataFrame({"feature": demand.FEATURES, "rows_explained": len(explained), "mean_abs_shap": means})
     ranked = ranked.sort_values(["mean_abs_shap", "feature"], ascending=[False, True]).assign(rank_no=range(1, 11))
-    assert_same_rows(queries.run_demand_study(spark, small_dir), ranked, check_types=False)
+    assert_same_rows(queries.run_demand_study(spark, small_dir, QUICK_STUDY), ranked, check_types=False)
 
     curve = explained.groupby(["toll_zone", "hour_of_day"], as_index=False).agg(
         zone_hours=("y", "size"), mean_y=("y", "mean"), mean_shap=("shap_hour_of_day", "mean")
     )
-    assert_same_rows(queries.demand_shap_hour_curve(spark, small_dir), curve)
+    assert_same_rows(queries.demand_shap_hour_curve(spark, small_dir, QUICK_STUDY), curve)
 
 
 def test_dependence_covers_every_value_of_every_feature(explanations, explained):
@@ -110,21 +111,34 @@ def test_dependence_covers_every_value_of_every_feature(explanations, explained)
 
 def test_a_model_on_a_sample_keeps_its_split(features):
     sample = demand.sample_and_split(features, Sampling(sample_rows=500, explain_rows=40))
-    picked = as_pandas(demand.DemandModel(sample, Study()).scores().where("to_explain"))
+    picked = as_pandas(demand.DemandModel(sample, QUICK_STUDY).scores().where("to_explain"))
     assert picked["subset"].tolist() == ["test"] * 40
 
 
 def test_a_planted_daily_rhythm_is_found_on_held_out_rows(features):
     noise = "pmod(xxhash64(locationid, trip_date, hour_of_day), 1000) / 2000"
     planted = features.withColumn("y", F.expr(f"sin(hour_of_day / 4 + toll_zone) + 0.3 * is_weekend + {noise}"))
-    explanations = materialize(demand.DemandModel(planted, Study()).explanations())
+    explanations = materialize(demand.DemandModel(planted, QUICK_STUDY).explanations())
     assert demand.fit_report(explanations).where("subset = 'test'").first().r_squared > 0.9
     assert demand.feature_importance(explanations).where("rank_no = 1").first().feature == "hour_of_day"
     for _, curve in as_pandas(demand.hour_curve(explanations)).groupby("toll_zone"):
         assert curve["mean_y"].corr(curve["mean_shap"]) > 0.9
 
 
+def test_a_label_that_ignores_the_hour_gives_the_hour_no_weight(features):
+    noise = "pmod(xxhash64(locationid, trip_date, hour_of_day), 1000) / 10000"
+    planted = features.withColumn("y", F.expr(f"sin(month) + 0.5 * toll_zone + 0.3 * is_weekend + {noise}"))
+    ranked = as_pandas(demand.feature_importance(demand.DemandModel(planted, QUICK_STUDY).explanations()))
+    importance = ranked.set_index("feature")["mean_abs_shap"]
+    assert importance.idxmax() == "month" and importance["hour_of_day"] < 0.01 * importance.max()
+
+
+def test_the_hour_curve_follows_the_observed_demand(spark, medium_dir):
+    curves = as_pandas(queries.demand_shap_hour_curve(spark, medium_dir, QUICK_STUDY)).groupby("toll_zone")
+    assert [curve["mean_y"].corr(curve["mean_shap"]) > 0.7 for _, curve in curves] == [True, True]
+
+
 def test_no_zone_hours_give_empty_reports(features):
-    explanations = demand.DemandModel(features.limit(0), Study()).explanations()
+    explanations = demand.DemandModel(features.limit(0), QUICK_STUDY).explanations()
     for report in (demand.fit_report, demand.feature_importance, demand.hour_curve):
         assert report(explanations).isEmpty()

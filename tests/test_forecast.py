@@ -7,14 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cordonlens import Study
 from cordonlens.operators import dashboard, forecast
 from cordonlens.plans.dashboard.queries import weekly_actual_vs_forecast
 from cordonlens.plans.forecast import queries
 from cordonlens.runtime import materialize
 from tests.compare import as_pandas, assert_same_rows, values
-
-STUDY = Study()
+from tests.made_up import QUICK_STUDY as STUDY
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +22,7 @@ def features(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def daily(spark, medium_dir):
-    return as_pandas(queries.counterfactual_daily_forecast(spark, medium_dir))
+    return as_pandas(queries.counterfactual_daily_forecast(spark, medium_dir, STUDY))
 
 
 def test_the_model_beats_group_means_without_bias(daily, features):
@@ -54,7 +52,7 @@ def test_a_planted_loss_is_recovered_and_the_placebo_finds_none(features):
 
 
 def test_the_placebo_is_small_on_held_out_days(spark, medium_dir):
-    placebo = as_pandas(queries.counterfactual_placebo(spark, medium_dir))
+    placebo = as_pandas(queries.counterfactual_placebo(spark, medium_dir, STUDY))
     assert sorted(placebo["grp"]) == ["entering", "exiting", "inside"] and (placebo["days"] == 184).all()
     assert placebo["placebo_effect_pct"].abs().max() < 25 and placebo["mape_daily_pct"].max() < 30
     assert np.allclose(placebo["placebo_effect_pct"], 100 * (placebo["actual"] / placebo["predicted"] - 1))
@@ -82,7 +80,7 @@ def test_the_weekly_series_drop_the_outer_weeks_and_forecast_only_from_the_toll(
         since_toll.assign(series="Forecast without toll", weekly_trips=since_toll["predicted"]),
     ]
     expected = pd.concat(series).groupby(["week_ending", "series"], as_index=False)["weekly_trips"].sum()
-    assert_same_rows(weekly_actual_vs_forecast(spark, medium_dir), expected)
+    assert_same_rows(weekly_actual_vs_forecast(spark, medium_dir, STUDY), expected)
 
 
 def test_an_empty_week_and_the_week_in_which_the_toll_starts(spark):
@@ -108,6 +106,10 @@ def test_the_backtest_uses_only_days_before_each_quarter(features):
         assert result.baseline == pytest.approx(tested["control_trips"].sum() * ratio)
         assert abs(result.model_effect_pct) < 25
 
+    spoiled = features.withColumn("y", F.expr("if(trip_date < '2024-04-01', y, 20)"))
+    both = results.merge(as_pandas(forecast.backtest(spoiled, STUDY)), on=["cutoff", "grp"])
+    assert (np.isclose(both["predicted_x"], both["predicted_y"]) == (both["cutoff"] <= date(2024, 4, 1))).all()
+
 
 def test_without_training_days_the_rows_stay_and_the_predictions_are_null(features):
     recent = features.where("trip_date >= '2025-01-01'")

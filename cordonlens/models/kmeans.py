@@ -1,56 +1,54 @@
 """k-means with many seeded starts, for several numbers of clusters at once.
 
-A sweep is a hundred independent fits. While the points number at most `TASK_POINTS`, Spark spreads the fits over
-tasks in a single job. Beyond that it spreads the points, and MLlib runs the fits one after another.
+The points stay where they are, and only centres travel. All starts advance together, by one Spark aggregate per pass:
+it sums each cluster's points, and draws one point per start with a chance that follows its squared distance. A start
+with an empty cluster puts that centre on the drawn point, which is both k-means++ seeding and the repair of a cluster
+that has lost its points. Any other start moves its centres to their means.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import Clustering
-from cordonlens.functions.labels import position_in
-from cordonlens.runtime import spread, union_all
+from cordonlens.runtime import union_all
 
-TASK_POINTS = 50_000
+# The centres of each number of clusters and start. One that is not placed yet is infinitely far away.
+_Starts = dict[tuple[int, int], np.ndarray]
 
-_MAX_ITERATIONS = 1000
 
+class NotConvergedError(RuntimeError):
+    """Points were still changing cluster after the last pass that the settings allow."""
 
-def kmeans(
-    points: DataFrame, key: str, features: Sequence[str], settings: Clustering, task_points: int = TASK_POINTS
-) -> DataFrame:
+
+def kmeans(points: DataFrame, key: str, features: Sequence[str], settings: Clustering) -> DataFrame:
     """The points once for each `k`, with their `cluster` in the start that has the least within-cluster sum of squares.
 
-    Clusters are numbered from 0 in the order of their centres' first feature. `key` must be a unique whole number, and
-    no `k` may exceed the number of distinct points. `points` is read more than once.
+    Every start runs until no point changes cluster. Clusters are numbered from 0 in the order of their centres' first
+    feature. `key` must be unique, and no `k` may exceed the number of distinct points. `points` is read in every pass.
     """
-    if points.count() > task_points:
-        return union_all(_fit_with_mllib(points, features, k, settings) for k in settings.counts)
-
-    def fit(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        (k, start), rows = group, rows.sort_values(key)
-        labels, inertia = _lloyd(rows[list(features)].to_numpy(), k, np.random.default_rng([settings.seed, k, start]))
-        return pd.DataFrame([(k, start, inertia, rows[key].to_numpy(), labels)])
-
-    copies = (
-        points.select(key, *features)
-        .withColumn("k", F.explode(F.lit(sorted(set(settings.counts)))))
-        .withColumn("start", F.expr(f"explode(sequence(1, {settings.starts}))"))
-    )
-    best = (
-        spread(copies, "k", "start")
-        .groupBy("k", "start")
-        .applyInPandas(fit, "k int, start int, inertia double, keys array<bigint>, labels array<int>")
-        .groupBy("k")
-        .agg(F.expr("min_by(arrays_zip(keys, labels), struct(inertia, start)) AS members"))
-    )
-    return points.join(best.selectExpr("k", f"inline(members) AS ({key}, cluster)"), key)
+    vectors = points.select(F.col(key).alias("key"), F.array(*features).cast("array<double>").alias("x"))
+    count, reach = vectors.agg(F.count("*"), F.max(F.array_max(F.transform("x", F.abs)))).first()
+    # Points are summed as whole multiples of this unit, so that no centre depends on the order of the rows.
+    unit = 2.0 ** (np.frexp(reach)[1] + count.bit_length() - 62)
+    counts = sorted(set(settings.counts))
+    moving = {(k, start): np.full((k, len(features)), np.inf) for k, start in product(counts, range(settings.starts))}
+    finished = []
+    for number in range(settings.max_passes):
+        for (k, start), clusters in _one_pass(vectors, moving, unit, settings, number).groupby(["k", "start"]):
+            centres = _moved(moving[k, start], clusters, unit)
+            if np.array_equal(centres, moving.pop((k, start))):
+                finished.append((k, np.float32(clusters["squares"].sum()), start, centres))
+            else:
+                moving[k, start] = centres
+        if not moving:
+            best = {k: min(fit for fit in finished if fit[0] == k)[-1] for k in counts}
+            return union_all(points.withColumns({"k": F.lit(k), "cluster": _nearest(features, best[k])}) for k in counts)
+    raise NotConvergedError(f"{len(moving)} k-means starts had not settled after {settings.max_passes} passes")
 
 
 def with_centre_distance(clustered: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -66,33 +64,57 @@ def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(x[:, None, :] - centres).sum(axis=2)
 
 
-def _lloyd(x: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, float]:
-    """One start, seeded by k-means++ and run until no point moves. Returns the labels and their sum of squares."""
-    centres = x[[random.integers(len(x))]]
-    while len(centres) < k:
-        gaps = _squared_distances(x, centres).min(axis=1)
-        centres = np.vstack([centres, x[random.choice(len(x), p=gaps / gaps.sum())]])
-
-    labels = np.full(len(x), -1)
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(x, centres)
-        nearest = distances.argmin(axis=1)
-        for empty in np.flatnonzero(np.bincount(nearest, minlength=k) == 0):
-            can_leave = np.bincount(nearest, minlength=k)[nearest] > 1
-            nearest[np.where(can_leave, distances.min(axis=1), -1).argmax()] = empty
-        if np.array_equal(nearest, labels):
-            break
-        labels = nearest
-        centres = np.stack([x[labels == cluster].mean(axis=0) for cluster in range(k)])
-    return np.argsort(np.lexsort(centres.T[::-1]))[labels], float(np.square(x - centres[labels]).sum())
-
-
-def _fit_with_mllib(points: DataFrame, features: Sequence[str], k: int, settings: Clustering) -> DataFrame:
-    if k == 1:
-        return points.selectExpr("*", "1 AS k", "0 AS cluster")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    seeds = range(settings.seed, settings.seed + settings.starts)
-    fits = (KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=0).fit(vectors) for seed in seeds)
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    cluster = position_in("prediction", np.lexsort(np.transpose(best.clusterCenters())[::-1]).tolist())
-    return best.transform(vectors).select(*points.columns, F.lit(k).alias("k"), cluster.alias("cluster"))
+def _one_pass(vectors: DataFrame, starts: _Starts, unit: float, settings: Clustering, number: int) -> pd.DataFrame:
+    """Per start and cluster with points: their count `n`, `sums` and `squares`, and the `drawn` one with its `wait`."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, lots, rows = np.stack(batch["x"]), np.stack(batch["lots"]), []
+            steps = np.rint(x / unit).astype(np.int64)
+            for (k, start), centres in starts.items():
+                distances = _squared_distances(x, centres)
+                nearest, gaps = distances.argmin(axis=1), np.nan_to_num(distances.min(axis=1), posinf=1)
+                waits = np.divide(lots[:, start], gaps, out=np.full(len(x), np.inf), where=gaps > 0)
+                for cluster in np.unique(nearest):
+                    own = np.flatnonzero(nearest == cluster)
+                    drawn = own[waits[own].argmin()]
+                    totals = len(own), steps[own].sum(axis=0), gaps[own].sum()
+                    rows.append((k, start, cluster, *totals, waits[drawn], x[drawn]))
+            yield pd.DataFrame(rows)
+
+    uniform = f"(shiftrightunsigned(xxhash64(key, start, {settings.seed}, {number}), 12) + 0.5) / pow(2, 52)"
+    lots = F.expr(f"transform(sequence(1, {settings.starts}), start -> -ln({uniform})) AS lots")
+    columns = "k int, start int, cluster int, n long, sums array<long>, squares double, wait double, drawn array<double>"
+    width = next(iter(starts.values())).shape[1]
+    totals = (
+        vectors.select("x", lots)
+        .mapInPandas(tally, columns)
+        .groupBy("k", "start", "cluster")
+        .agg(
+            F.sum("n").alias("n"),
+            F.array(*(F.sum(F.col("sums")[axis]) for axis in range(width))).alias("sums"),
+            F.sum("squares").alias("squares"),
+            F.min("wait").alias("wait"),
+            F.min_by("drawn", "wait").alias("drawn"),
+        )
+    )
+    return totals.toArrow().to_pandas()
+
+
+def _moved(centres: np.ndarray, clusters: pd.DataFrame, unit: float) -> np.ndarray:
+    centres = centres.copy()
+    has_points = np.isin(np.arange(len(centres)), clusters["cluster"]) & np.isfinite(centres[:, 0])
+    if has_points.all():
+        centres[clusters["cluster"]] = np.stack(clusters["sums"]) * unit / clusters["n"].to_numpy()[:, None]
+    elif np.isinf(clusters["wait"].min()):
+        raise ValueError(f"there are fewer than {len(centres)} distinct points")
+    else:
+        centres[has_points.argmin()] = clusters["drawn"][clusters["wait"].idxmin()]
+    return centres
+
+
+def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+    in_order = centres[np.lexsort(centres.T[::-1])].tolist()
+    gaps = (" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(features, centre)) for centre in in_order)
+    choices = ", ".join(f"struct({gap} AS gap, {number} AS cluster)" for number, gap in enumerate(gaps))
+    return F.expr(f"array_min(array({choices})).cluster")

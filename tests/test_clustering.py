@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from cordonlens import Clustering, Study
-from cordonlens.models.kmeans import kmeans, with_centre_distance
+from cordonlens.models.kmeans import NotConvergedError, kmeans, with_centre_distance
 from cordonlens.models.scaling import winsorized_z_scores
 from cordonlens.models.silhouette import silhouette
 from cordonlens.operators import segments
@@ -40,6 +40,19 @@ def silhouette_by_definition(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(scores)
 
 
+def lowest_sum_of_squares(x: np.ndarray, k: int) -> float:
+    """The best of very many plain Lloyd runs, which stands in for the optimum."""
+    random, found = np.random.default_rng(k), []
+    for _ in range(200):
+        centres = random.choice(x, k, replace=False)
+        for _ in range(20):
+            distances = np.square(x[:, None] - centres).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            centres = np.stack([x[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+        found.append(distances.min(axis=1).sum())
+    return min(found)
+
+
 def test_features_are_clipped_and_then_standardized(spark):
     rows = spark.createDataFrame(pd.DataFrame({"id": range(6), "a": [1.0, 2, 4, 8, 16, 32], "b": 0.1}))
     scaled = as_pandas(winsorized_z_scores(rows, "id", ["a", "b"]).orderBy("id"))
@@ -48,10 +61,9 @@ def test_features_are_clipped_and_then_standardized(spark):
     assert (scaled["z_b"] == 0).all()
 
 
-@pytest.mark.parametrize("task_points", [1000, 0], ids=["starts in tasks", "mllib"])
-def test_planted_clusters_are_found_and_numbered_in_order(spark, task_points):
+def test_planted_clusters_are_found_and_numbered_in_order(spark):
     settings = Clustering(counts=(1, 4), starts=3)
-    clustered = as_pandas(kmeans(spark.createDataFrame(blobs()), "locationid", FEATURES, settings, task_points))
+    clustered = as_pandas(kmeans(spark.createDataFrame(blobs()), "locationid", FEATURES, settings))
     assert len(clustered) == 2 * len(blobs())
     assert (clustered["cluster"] == clustered["blob"].where(clustered["k"] == 4, 0)).all()
 
@@ -64,6 +76,14 @@ def test_the_best_start_reaches_the_lowest_possible_sum_of_squares(spark):
     assert np.square(values(with_centre_distance(clustered, FEATURES), "distance")).sum() == pytest.approx(lowest)
 
 
+def test_starts_that_do_not_settle_and_impossible_counts_are_errors(spark):
+    points = spark.createDataFrame(blobs())
+    with pytest.raises(NotConvergedError):
+        kmeans(points, "locationid", FEATURES, Clustering(counts=(2,), max_passes=3))
+    with pytest.raises(ValueError, match="distinct points"):
+        kmeans(points.where("locationid < 2"), "locationid", FEATURES, Clustering(counts=(3,)))
+
+
 @pytest.mark.parametrize("block_points", [1000, 7, 2])
 def test_silhouettes_are_exact_however_the_points_are_blocked(spark, block_points):
     random = np.random.default_rng(2)
@@ -107,6 +127,7 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, small_dir):
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == zones["cluster"]).all()
     assert zones["distance"].to_numpy() == pytest.approx(distances.min(axis=1))
+    assert np.square(zones["distance"]).sum() < 1.15 * lowest_sum_of_squares(scaled.to_numpy(), 4)
     assert (zones["cluster_size"] == zones["cluster"].map(zones["cluster"].value_counts())).all()
 
 
@@ -121,6 +142,7 @@ def test_the_scores_describe_the_chosen_grouping_whatever_the_partitioning(spark
     assert sorted(scores["k"]) == [3, 4, 5, 6, 7] and (scores["zones"] == len(scaled)).all()
     assert chosen.silhouette == scores["silhouette"].max() and set(labels) == set(range(chosen.k))
     assert chosen.silhouette == pytest.approx(silhouette_by_definition(scaled.to_numpy(), labels.to_numpy()).mean())
+    assert all(row.inertia < 1.25 * lowest_sum_of_squares(scaled.to_numpy(), row.k) for row in scores.itertuples())
     offsets = scaled - scaled.groupby(labels).transform("mean")
     assert chosen.inertia == pytest.approx(np.square(offsets).to_numpy().sum())
 

@@ -53,8 +53,8 @@ class Design:
         small_sample: Whether the variance is scaled by (N - 1) / (N - K) as well as by G / (G - 1), for N
             observations, G clusters and a design of rank K.
         weight: The number of observations that a row stands for, its outcome being their mean.
-        blocks: Set this if one level meets hundreds of regressors. The levels are then swept by matrix products in
-            this many blocks per fit, not entry by entry, and the equations are solved in a task, not collected.
+        wide: Set this if one level meets hundreds of regressors. The levels are then swept by matrix products, in one
+            block per core and not entry by entry, and the equations are solved in a task, not collected.
     """
 
     outcome: str
@@ -64,7 +64,7 @@ class Design:
     cluster: str | None = None
     small_sample: bool = True
     weight: str = "1"
-    blocks: int | None = None
+    wide: bool = False
 
     @property
     def families(self) -> list[Terms]:
@@ -100,12 +100,14 @@ def least_squares(cells: DataFrame, design: Design, by: Mapping[str, Sequence] |
     Returns the `by` columns, `term` (the position among the effects), `cells` (observations in the fit), `coef`, `se`
     and a two-sided normal `p_value`. Every combination and term has a row; what the data cannot tell is null.
 
-    `cells` is read twice, and a level's rows meet in one task. So merge equal rows into weighted ones, which bounds
-    a level by its regressors however many observations it has, and materialize the result.
+    `cells` is read twice, and for the errors a level's rows meet in one task. So merge equal rows into weighted ones,
+    which bounds a level by its regressors however many observations it has, and materialize the result.
     """
     spark, by = cells.sparkSession, by or {}
     fits = list(product(*by.values()))
-    rows = spread(_sparse_rows(cells, design, by), "level")
+    rows = _sparse_rows(cells, design, by)
+    if design.cluster:
+        rows = spread(rows, "level")
     solutions = _solutions(rows, design)
     sandwiches = _sandwiches(rows, design, solutions) if design.cluster and solutions else {}
     estimates = [
@@ -177,8 +179,9 @@ def _swept_by_entry(sums: DataFrame, design: Design) -> DataFrame:
 
 
 def _swept_by_block(sums: DataFrame, design: Design) -> DataFrame:
-    """The same as `_swept_by_entry`, from one matrix product per block of levels."""
-    columns = design.width + 1
+    """The same as `_swept_by_entry`, from one matrix product per block of levels, added up in bands of rows."""
+    columns, cores = design.width + 1, sums.sparkSession.sparkContext.defaultParallelism
+    height = math.ceil(columns / cores)
 
     def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         level, levels = pd.factorize(block["level"])
@@ -186,20 +189,25 @@ def _swept_by_block(sums: DataFrame, design: Design) -> DataFrame:
         dense[level, block["i"]] = block["s"]
         dense /= np.sqrt(dense[:, -1:])
         products = np.triu(dense.T @ dense)
+        return pd.DataFrame([(key[0], top, products[top : top + height].ravel()) for top in range(0, columns, height)])
+
+    def add_up(key: tuple, bands: pd.DataFrame) -> pd.DataFrame:
+        products = sum(bands["products"]).reshape(-1, columns)
         i, j = np.nonzero(products)
-        return pd.DataFrame({"fit": key[0], "i": i, "j": j, "product": products[i, j]})
+        return pd.DataFrame({"fit": key[0], "i": key[1] + i, "j": j, "product": products[i, j]})
 
-    blocks = sums.selectExpr("fit", f"pmod(xxhash64(level), {design.blocks}) AS block", "string(level)", "i", "s")
-    return blocks.groupBy("fit", "block").applyInPandas(multiply, "fit int, i int, j int, product double")
+    blocks = sums.selectExpr("fit", f"pmod(xxhash64(level), {cores}) AS block", "string(level)", "i", "s")
+    bands = blocks.groupBy("fit", "block").applyInPandas(multiply, "fit int, top int, products array<double>")
+    return bands.groupBy("fit", "top").applyInPandas(add_up, "fit int, i int, j int, product double")
 
 
 def _solutions(rows: DataFrame, design: Design) -> dict[int, _Solution]:
     """The first pass: sum up each fit's normal equations and solve them."""
-    sweep = _swept_by_entry if design.blocks is None else _swept_by_block
+    sweep = _swept_by_block if design.wide else _swept_by_entry
     raw = _raw_products(rows, design).selectExpr("fit", "i", "j", "product AS raw", "0D AS swept")
     swept = sweep(_level_sums(rows, design), design).selectExpr("fit", "i", "j", "0D AS raw", "product AS swept")
     totals = raw.union(swept).groupBy("fit", "i", "j").agg(F.expr("sum(raw) AS raw"), F.expr("sum(swept) AS swept"))
-    if design.blocks is None:
+    if not design.wide:
         return {int(fit): _solve(entries, design) for fit, entries in totals.toArrow().to_pandas().groupby("fit")}
 
     def solve(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:

@@ -189,7 +189,7 @@ def event_study(summary: DataFrame, study: Study) -> DataFrame:
 def zone_panel_effects(summary: DataFrame, zone_sets: DataFrame, study: Study) -> DataFrame:
     """Effects on tolled pickup zones against all others but boundary zones, with errors clustered by zone.
 
-    Of zones and dates, the factor with more levels is absorbed, which leaves the smaller system to solve.
+    The zones are absorbed, so there may be any number of them. The dates, which the window fixes, are regressors.
     """
     window = study.effect_window
     zone_days = kpis(_focal(summary, study, window), "pu_zone", "trip_date")
@@ -198,20 +198,14 @@ def zone_panel_effects(summary: DataFrame, zone_sets: DataFrame, study: Study) -
         .where("is_boundary IS NOT TRUE")
         .selectExpr("pu_zone", "trip_date", f"is_tolled IS TRUE AND {_after_toll(study)} AS treated", *KPI_OUTCOMES)
     )
-    zones = [str(zone) for (zone,) in panel.select("pu_zone").distinct().take(window.days)]
-    if 0 < len(zones) < window.days:
-        panel = panel.withColumn("zone_code", F.expr(f"array_position(array({', '.join(zones)}), pu_zone) - 1"))
-        absorbed, other_effects = "trip_date", Terms(len(zones), "zone_code")
-    else:
-        absorbed, other_effects = "pu_zone", _day_effects(window)
     design = Design(
         outcome="y",
         effects=Terms(1, "0", "treated"),
-        controls=[other_effects],
-        absorb=absorbed,
+        controls=[_day_effects(window)],
+        absorb="pu_zone",
         cluster="pu_zone",
         small_sample=False,
-        blocks=2,
+        wide=True,
     )
     estimates = least_squares(_stack_outcomes(panel, KPI_OUTCOMES), design, {"outcome": KPI_OUTCOMES})
     return _as_effects(estimates, study).selectExpr("outcome", "cells", "coef", "se", "effect_pct")
@@ -235,7 +229,7 @@ def route_speed_effects(trips: DataFrame, study: Study) -> DataFrame:
         controls=[_day_effects(study.effect_window), Terms(24, "hour")],
         absorb="struct(pu_zone, do_zone)",
         weight="trips",
-        blocks=8,
+        wide=True,
     )
     treated = cells.where(_after_toll(study)).groupBy("term").agg(F.sum("trips").alias("trips"))
     effects = _name_groups(_as_effects(least_squares(cells, design), study)).join(treated, "term", "left")

@@ -1,6 +1,8 @@
 """Checks on the raw files, the clean trips and the stored summary, to be read before any study is trusted."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordonlens.config import DateRange, Study
@@ -31,15 +33,16 @@ def raw_file_profile(raw: DataFrame, dataset: str) -> DataFrame:
 def repeated_trips(raw: DataFrame, dataset: str) -> DataFrame:
     """Per file: its original rows, its copies of its own rows, its copies of earlier files' rows, and their toll.
 
-    Rows are the same trip if they differ in nothing but their file. Copies are counted before the shuffle, so even a
-    trip sent a billion times reaches the window as one row per file.
+    Rows are the same trip if they differ in nothing but their file. Trips are shuffled once, each with a count per
+    file, so even one that was sent a billion times leaves every task as a single row.
     """
-    trip = list(TRIP_COLUMNS[dataset])
-    first_file = F.min("file_month").over(Window.partitionBy(*trip))
+    files = [month for (month,) in raw.select("file_month").distinct().collect()] or [date.min]
+    counts = ", ".join(f"struct(DATE '{f}' AS file_month, count_if(file_month = '{f}') AS copies)" for f in sorted(files))
     return (
-        raw.groupBy(*trip, "file_month")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("original", (F.col("file_month") == first_file).cast("bigint"))
+        raw.groupBy(*TRIP_COLUMNS[dataset])
+        .agg(F.expr(f"filter(array({counts}), file -> file.copies > 0) AS files"))
+        .selectExpr(FEE_COLUMN, "posexplode(files) AS (earlier_files, file)")
+        .selectExpr(FEE_COLUMN, "file.*", "bigint(earlier_files = 0) AS original")
         .groupBy(F.lit(dataset).alias("dataset"), "file_month")
         .agg(
             F.expr("sum(copies) AS raw_rows"),

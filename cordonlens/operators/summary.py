@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cordonlens.config import DateRange, MatchedPeriods
 from cordonlens.functions.dates import whole_months, within
+from cordonlens.functions.labels import PLATFORMS
 from cordonlens.functions.numeric import percent_change
 from cordonlens.sources.schemas import MEASURES, TAXI
 
@@ -70,6 +71,10 @@ def during(summary: DataFrame, *ranges: DateRange) -> DataFrame:
 
 
 def of_companies(summary: DataFrame, *companies: str) -> DataFrame:
+    """The rows of some companies. Single trips of platforms are also picked by licence, which reaches the scan."""
+    licences = [licence for licence, name in PLATFORMS.items() if name in companies]
+    if "licence" in summary.columns and set(companies) <= set(PLATFORMS.values()):
+        summary = summary.where(F.col("licence").isin(*licences))
     return summary.where(F.col("company").isin(*companies))
 
 

@@ -50,6 +50,7 @@ def _rideshare_columns() -> tuple[str, ...]:
         "file_month",
         "pickup_datetime AS pickup",
         f"CASE hvfhs_license_num {platforms} ELSE '{OTHER_COMPANY}' END AS company",
+        "hvfhs_license_num AS licence",
         "pulocationid AS pu_zone",
         "dolocationid AS do_zone",
         "trip_miles AS miles",
@@ -70,6 +71,7 @@ def _taxi_columns() -> tuple[str, ...]:
         "file_month",
         "tpep_pickup_datetime AS pickup",
         f"'{TAXI_COMPANY}' AS company",
+        "string(NULL) AS licence",
         "pulocationid AS pu_zone",
         "dolocationid AS do_zone",
         "trip_distance AS miles",

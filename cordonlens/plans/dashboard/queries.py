@@ -4,14 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cordonlens.config import Study
 from cordonlens.jobs import causal_study, dashboard_export, forecast_study, whole_study
-from cordonlens.operators import causal, dashboard, forecast
-from cordonlens.operators.summary import daily_totals
+from cordonlens.operators import causal, dashboard, forecast, opportunity
+from cordonlens.operators.summary import daily_totals, roll_up
 from cordonlens.plans.forecast.queries import counterfactual_daily_forecast
 from cordonlens.plans.inputs import STUDY, Inputs
-from cordonlens.plans.opportunity.queries import opportunity_grid
 from cordonlens.runtime import concurrently, materialize, scratch_folder
-from cordonlens.sources.schemas import RIDESHARE
+from cordonlens.sources.schemas import HOURLY_KEYS, RIDESHARE
 
 
 def monthly_toll_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,9 @@ def weekly_trips_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.weekly_trips_by_group(Inputs(spark, data_dir).summary(RIDESHARE), STUDY)
 
 
-def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Weekly toll-zone trips, and their forecast without the toll."""
-    return dashboard.actual_vs_forecast(counterfactual_daily_forecast(spark, data_dir), STUDY)
+    return dashboard.actual_vs_forecast(counterfactual_daily_forecast(spark, data_dir), study)
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +35,29 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.hourly_demand_profile(data.summary(RIDESHARE), data.zones.sets, STUDY)
 
 
-def _evidence(daily: DataFrame) -> DataFrame:
+def _evidence(daily: DataFrame, study: Study) -> DataFrame:
     regressions, adjusted = concurrently(
         daily.sparkSession,
         [
-            lambda: causal.kpi_effects(daily, STUDY),
-            lambda: forecast.adjusted_effects(forecast.daily_features(daily, STUDY), STUDY),
+            lambda: causal.kpi_effects(daily, study),
+            lambda: forecast.adjusted_effects(forecast.daily_features(daily, study), study),
         ],
     )
-    return dashboard.effects_panel(regressions, adjusted, STUDY)
+    return dashboard.effects_panel(regressions, adjusted, study)
 
 
-def effects_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def effects_panel(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """All the evidence on trips that enter the zone: eight regression estimates and the adjusted forecast effect."""
-    return _evidence(materialize(daily_totals(Inputs(spark, data_dir).summary_with_control(RIDESHARE))))
+    return _evidence(materialize(daily_totals(Inputs(spark, data_dir).summary_with_control(RIDESHARE))), study)
 
 
-def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_tiles(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The five headline numbers: toll paid, speed, driver pay, trips and the repositioning upside."""
-    daily = materialize(daily_totals(Inputs(spark, data_dir).summary_with_control()))
-    monthly = dashboard.monthly_toll_revenue(daily)
-    return dashboard.kpi_tiles(monthly, _evidence(daily), opportunity_grid(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    hourly = materialize(roll_up(data.summary_with_control(), *HOURLY_KEYS, "in_control"))
+    economics = opportunity.segment_economics(hourly, data.zones.segments, data.zones.segment_names, study)
+    monthly, grid = dashboard.monthly_toll_revenue(hourly), opportunity.opportunity_grid(economics, study)
+    return dashboard.kpi_tiles(monthly, _evidence(hourly, study), grid)
 
 
 def zone_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +70,17 @@ def zone_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer
 
 
-def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_dashboard(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Run the stages that the export reads and then the export, and give each output's row count."""
     data = Inputs(spark, data_dir)
     folders = data.store_summary(), data_dir, scratch_folder(spark, "results")
     stages = causal_study.write_kpi_effects, forecast_study.run
-    concurrently(spark, [partial(stage, spark, *folders, STUDY) for stage in stages])
+    concurrently(spark, [partial(stage, spark, *folders, study) for stage in stages])
     dashboard_dir = scratch_folder(spark, "dashboard")
-    tables = dashboard_export.run(spark, *folders, dashboard_dir, data.zones.segments, data.zones.segment_names, STUDY)
+    tables = dashboard_export.run(spark, *folders, dashboard_dir, data.zones.segments, data.zones.segment_names, study)
     return tables["dashboard_outputs"]
 
 
-def run_whole_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_whole_study(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Run every stage with learned clusters as the zone grouping, and give the headline tiles as written."""
-    return whole_study.run(spark, data_dir, data_dir, scratch_folder(spark, "study"), STUDY)["kpi_tiles"]
+    return whole_study.run(spark, data_dir, data_dir, scratch_folder(spark, "study"), study)["kpi_tiles"]

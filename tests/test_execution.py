@@ -8,13 +8,16 @@ from pyspark import cloudpickle
 
 from cordonlens.models.forest import Trees
 from cordonlens.operators.zones import join_zones
-from cordonlens.plans.dashboard.queries import monthly_toll_revenue, weekly_trips_by_group
+from cordonlens.plans.audits.queries import audit_repeated_trips
+from cordonlens.plans.dashboard.queries import kpi_tiles, monthly_toll_revenue, weekly_trips_by_group
 from cordonlens.plans.kpis.queries import before_after_kpis, daily_kpi_panel
 from cordonlens.runtime import concurrently, shared_folder
+from cordonlens.sources.raw_trips import TripTables
+from tests.made_up import QUICK_STUDY
 from tests.test_plain_sql import QUERIES
 
 # These store a result or fit a model first, so the plan that they return does not show their work.
-STAGED = re.compile("build_|run_|merge_|quarantine_|audit_summary|audit_one|zone_to_zone|zone_map|did_|event_")
+STAGED = re.compile("build_|run_|merge_|compact_|quarantine_|audit_summary|audit_one|zone_to_zone|zone_map|did_|event_")
 RELATIONAL = [name for name in QUERIES if not STAGED.match(name) and name != "segment_silhouette"]
 
 
@@ -36,6 +39,22 @@ def test_dates_and_validity_rules_reach_the_scan(spark, small_dir, capsys):
     assert "LessThan(trip_miles,100.0)" in plan and "LessThan(pulocationid,264)" in plan
 
 
+def test_the_focal_company_is_picked_at_the_scan(spark, small_dir, capsys):
+    assert "EqualTo(hvfhs_license_num,HV0003)" in plan_of(daily_kpi_panel(spark, small_dir), capsys, "formatted")
+
+
+def test_repeats_are_found_with_one_shuffle_of_each_dataset(spark, small_dir, capsys):
+    plan = plan_of(audit_repeated_trips(spark, small_dir), capsys)
+    assert len(re.findall("Exchange hashpartitioning.*pulocationid", plan)) == 2 and "Sort" not in plan
+
+
+def test_the_tiles_read_each_dataset_once(spark, tiny_dir, capsys, monkeypatch):
+    read, datasets = TripTables.read, []
+    monkeypatch.setattr(TripTables, "read", lambda tables, dataset: datasets.append(dataset) or read(tables, dataset))
+    assert "trips.parquet" not in plan_of(kpi_tiles(spark, tiny_dir, QUICK_STUDY), capsys, "formatted")
+    assert sorted(datasets) == ["fhvhv", "yellow"]
+
+
 def test_unused_columns_and_joins_are_dropped(spark, small_dir, capsys):
     assert "driver_pay" not in plan_of(weekly_trips_by_group(spark, small_dir), capsys, "formatted")
     assert "Join" not in plan_of(monthly_toll_revenue(spark, small_dir), capsys)

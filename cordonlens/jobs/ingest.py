@@ -87,12 +87,15 @@ class Ingest:
         return statuses | dict.fromkeys(pending, BUILT) | dict.fromkeys(failed, FAILED)
 
     def merge_late_trips(self) -> set[Unit]:
-        """Add the valid trips that came in a later month's file to their own months. Returns the files newly merged."""
+        """Add the valid trips that came in a later month's file to their own months. Returns the files newly merged.
+
+        Late trips are few, so those of all files are summed together and each month is rewritten once.
+        """
         self.store.open_for_writing()
         pending = self.raw.published(dict.fromkeys(DATASETS)) - self.store.merged_units()
-        for units in self._batches(pending):
-            trips = late_trips(self._conformed(units), self.zone_sets, self.study.limits, self.study.history.first)
-            self.store.add_late_trips(as_summary(trips), units)
+        if pending:
+            trips = late_trips(self._conformed(pending), self.zone_sets, self.study.limits, self.study.history.first)
+            self.store.add_late_trips(as_summary(trips), pending)
         return pending
 
     def report(self, statuses: dict[Unit, str]) -> DataFrame:
@@ -114,7 +117,7 @@ class Ingest:
         size = max(1, len(ordered) * self.bytes_per_write // max(1, self.raw.size_in_bytes()))
         return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
-    def _conformed(self, units: Sequence[Unit]) -> DataFrame:
+    def _conformed(self, units: Collection[Unit]) -> DataFrame:
         raw = {dataset: self.raw.read(dataset, months) for dataset, months in _by_dataset(units).items() if months}
         return conform(raw, self.study.limits)
 

@@ -31,6 +31,10 @@ class Location:
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,6 +51,9 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_file(self, name: str, text: str) -> None:
         """Make a file appear in this folder all at once. Fails if the name is taken."""
         with NewFolder(self, "_staging-") as staging:

@@ -3,12 +3,13 @@
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cordonlens.functions.dates import parse_month, whole_months, within
@@ -125,7 +126,7 @@ class MonthlyFiles(RawTrips):
             alike[schema, file.name_prefix].append(file.path)
         if not alike:
             return self._no_rows(dataset).selectExpr("*", "false AS has_fee_column")
-        return union_all(self._conformed(dataset, schema, prefix, paths) for (schema, prefix), paths in alike.items())
+        return union_all(self._scan(dataset, schema, prefix, paths) for (schema, prefix), paths in alike.items())
 
     def published(self, wanted: MonthsByDataset) -> set[Unit]:
         return {file.unit for dataset, months in wanted.items() for file in self._files_of(dataset, months)}
@@ -142,24 +143,47 @@ class MonthlyFiles(RawTrips):
         return own if months is None else [file for file in own if file.unit.month in months]
 
     def _schemas(self, dataset: str, months: Collection[date] | None = None) -> dict[_MonthlyFile, StructType]:
-        """Each month's own schema, at the cost of one Parquet footer per month."""
         wanted = self._files_of(dataset, months)
-        frames = concurrently(self.spark, [partial(self.spark.read.parquet, file.path) for file in wanted])
-        return {file: frame.schema for file, frame in zip(wanted, frames, strict=True)}
-
-    def _conformed(self, dataset: str, schema: StructType, name_prefix: str, paths: list[str]) -> DataFrame:
-        """All files of one schema in a single scan, cast to the declared columns."""
-        stored = {name.lower(): f"`{name}`" for name in schema.names}
-        month = f"left(substring_index(_metadata.file_path, '/{name_prefix}', -1), 7)"
-        return (
-            self.spark.read.schema(schema)
-            .parquet(*paths, recursiveFileLookup=True)
-            .selectExpr(
-                f"CAST({month} AS date) AS file_month",
-                *(f"try_cast({stored.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in TRIP_COLUMNS[dataset].items()),
-                f"{FEE_COLUMN in stored} AS has_fee_column",
-            )
-        )
+        return dict(zip(wanted, _read_schemas(self.spark, [file.path for file in wanted]), strict=True))
+
+    def _scan(self, dataset: str, schema: StructType, name_prefix: str, paths: list[str]) -> DataFrame:
+        month = F.expr(f"CAST(left(substring_index(_metadata.file_path, '/{name_prefix}', -1), 7) AS date)")
+        return _conformed(self.spark, dataset, schema, paths, month)
+
+
+def read_trip_files(spark: SparkSession, dataset: str, paths: Sequence[str]) -> DataFrame:
+    """Single Parquet files, whose schemas may drift, as one table of a dataset's declared columns.
+
+    A file without `file_month` needs the month, as YYYY-MM, in its name or in a folder `file_month=...`.
+    """
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    alike = defaultdict(list)
+    for path, schema in zip(literal_paths, _read_schemas(spark, literal_paths), strict=True):
+        alike[schema].append(path)
+    in_name = F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}"))
+    in_folder = F.regexp_extract("_metadata.file_path", "/file_month=([0-9-]+)/", 1)
+    no_month = F.raise_error(F.format_string("cannot tell the month of %s", "_metadata.file_name"))
+
+    def month(schema: StructType) -> Column:
+        stored = [F.col(name) for name in schema.names if name.lower() == "file_month"]
+        return F.coalesce(*(value.try_cast("date") for value in (*stored, in_folder, in_name)), no_month)
+
+    scans = [_conformed(spark, dataset, schema, own, month(schema)) for schema, own in alike.items()]
+    return union_all(scans or [literal_frame(spark, [], raw_trip_schema(dataset))])
+
+
+def _read_schemas(spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
+    """Each path's own schema, at the cost of one Parquet footer."""
+    return [frame.schema for frame in concurrently(spark, [partial(spark.read.parquet, path) for path in paths])]
+
+
+def _conformed(spark: SparkSession, dataset: str, schema: StructType, paths: list[str], month: Column) -> DataFrame:
+    """All files of one schema in a single scan, cast to the declared columns."""
+    stored = {name.lower(): f"`{name}`" for name in schema.names}
+    declared = (f"try_cast({stored.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in TRIP_COLUMNS[dataset].items())
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    has_fee = F.lit(FEE_COLUMN in stored).alias("has_fee_column")
+    return rows.select(month.alias("file_month"), *map(F.expr, declared), has_fee)
 
 
 def open_raw_trips(spark: SparkSession, folder: str) -> RawTrips:

@@ -1,6 +1,6 @@
 """The stored hourly summary, which every study reads in place of raw trips."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from cordonlens.sources.totals_table import TotalsTable
 
 _ON_TIME = "on-time"
 _LATE = "late"
-_STREAM = "stream"
+STREAM = "stream"
 
 
 class SummaryStore:
@@ -29,8 +29,11 @@ class SummaryStore:
 
     def read(self, *ranges: DateRange) -> DataFrame:
         """The whole summary, or only the units of the months that the ranges touch."""
-        if not self.table.manifest().number:
+        manifest = self.table.manifest()
+        if not manifest.number:
             raise MissingInputError(f"there is no summary in {self.table.folder}; build it first")
+        if lacking := self.table.keys.keys() - set(manifest.keys):
+            raise MissingInputError(f"the summary in {self.table.folder} was built without {', '.join(lacking)}")
         units = [Unit(dataset, month) for span in ranges for month in span.months for dataset in DATASETS]
         return self.table.read(units or None).drop("late_trips")
 
@@ -52,9 +55,9 @@ class SummaryStore:
         values = ([part.partition("=")[2] for part in name.split("/")] for name in self.table.manifest().partitions)
         return self.built_units() | {Unit(dataset, date.fromisoformat(month)) for dataset, month in values}
 
-    def open_for_writing(self, streamed: bool = False) -> None:
-        """Create the store if it is new, and make sure otherwise that it has been fed in the same way so far."""
-        if any((source == _STREAM) != streamed for source in self.table.open_for_writing().sources):
+    def open_for_writing(self) -> None:
+        """Create the store if it is new, and make sure otherwise that no stream has fed it."""
+        if any(source.startswith(STREAM) for source in self.table.open_for_writing().sources):
             raise ValueError(f"{self.table.folder} cannot be fed by both monthly files and a stream")
 
     def add_units(self, rows: DataFrame, units: Collection[Unit]) -> None:
@@ -65,9 +68,11 @@ class SummaryStore:
         """Add the late trips of the given files to the units of their pickup months."""
         self.table.add(rows.withColumn("late_trips", F.col("trips")), _file_sources(_LATE, units))
 
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch of a stream. A batch that comes again changes nothing."""
-        self.table.add(rows.withColumn("late_trips", F.lit(0)), {_STREAM: batch_id})
+    def fill_from(self, other: "SummaryStore", change: Callable[[DataFrame], DataFrame]) -> None:
+        """Fill this empty store with the changed rows of another, and take over its record of raw files."""
+        if self.table.open_for_writing().sources:
+            raise FileExistsError(f"{self.table.folder} holds a summary already")
+        self.table.add(change(other.table.read()), other.table.manifest().sources)
 
     def _files(self, kind: str) -> set[Unit]:
         entries = (name.split()[1:] for name in self.table.manifest().sources if name.startswith(kind))

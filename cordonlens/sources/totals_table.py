@@ -50,6 +50,7 @@ class TotalsTable:
         self.partition_by = partition_by
         self._manifests = self.folder / "_manifests"
         self._newest = 0
+        self._begun: list[NewFolder] = []
         self._own_writes: list[NewFolder] = []
 
     def manifest(self) -> Manifest:
@@ -63,11 +64,16 @@ class TotalsTable:
             return Manifest(0, list(self.keys), {}, {})
         return Manifest(**json.loads((self._manifests / _manifest_name(self._newest)).read_text()))
 
-    def open_for_writing(self) -> Manifest:
-        """Create the table if it is new, and make sure otherwise that it has the keys given here."""
+    def open_for_writing(self, sole_source: str | None = None) -> Manifest:
+        """Create the table if it is new, and make sure otherwise that it has the keys given here.
+
+        With `sole_source`, also make sure that nothing else has fed it.
+        """
         manifest = self.manifest()
         if manifest.keys != list(self.keys):
             raise ValueError(f"{self.folder} is keyed by {', '.join(manifest.keys)}")
+        if sole_source and (others := manifest.sources.keys() - {sole_source}):
+            raise ValueError(f"{self.folder} was fed by {min(others)}; go on with that, or use a new folder")
         if not manifest.number:
             self._commit(manifest := manifest._replace(number=1))
         return manifest
@@ -94,10 +100,23 @@ class TotalsTable:
             rows = materialize(self._totals(rows))
             partitions = rows.select(*self.partition_by).distinct().collect()
         stored = self._stored(before, partitions)
-        written = self._write(self._totals(rows.unionByName(self._read(stored)) if stored else rows))
-        if unmerged := written.keys() & before.partitions.keys() - stored.keys():
-            raise ValueError(f"rows fell outside the partitions named for them: {', '.join(sorted(unmerged))}")
-        self._commit(Manifest(before.number + 1, before.keys, before.partitions | written, before.sources | sources))
+        try:
+            written = self._write(self._totals(rows.unionByName(self._read(stored)) if stored else rows))
+            if unmerged := written.keys() & before.partitions.keys() - stored.keys():
+                raise ValueError(f"rows fell outside the partitions named for them: {', '.join(sorted(unmerged))}")
+            after = Manifest(before.number + 1, before.keys, before.partitions | written, before.sources | sources)
+            self._commit(after)
+        finally:
+            self.discard_unfinished()
+
+    def discard_unfinished(self) -> None:
+        """Remove what this object began to write and never committed, however its run was stopped."""
+        while self._begun:
+            write = self._begun.pop()
+            if write.name in self.manifest().partitions.values():
+                self._own_writes.append(write)
+            else:
+                write.discard()
 
     def discard_superseded(self, spare: int) -> None:
         """Remove this object's own writes that no partition uses any more, sparing the latest for slow readers."""
@@ -108,9 +127,18 @@ class TotalsTable:
                 self._own_writes.remove(write)
 
     def unused_folders(self) -> list[str]:
-        """Writes that were superseded or never finished. A retention job may clear them while no run is active."""
-        used = set(self.manifest().partitions.values())
-        return [f"{self.folder}/{name}" for name in self.folder.glob(f"{_WRITE_PREFIX}*") if name not in used]
+        """Writes, and partitions of writes, that were superseded or that a killed run left unfinished.
+
+        They are never read, and whoever owns the folder may clear them while no run is active.
+        """
+        current, unused = self.manifest().partitions, []
+        for name in self.folder.glob(f"{_WRITE_PREFIX}*"):
+            write = self.folder / name
+            if name in current.values():
+                unused += [f"{write}/{part}" for part in self._partitions_in(write) if current[part] != name]
+            else:
+                unused.append(str(write))
+        return unused
 
     def _stored(self, manifest: Manifest, partitions: Collection[Sequence] | None) -> dict[str, str]:
         """Those of the partitions that exist, each with the write that holds it."""
@@ -137,14 +165,13 @@ class TotalsTable:
         if self.partition_by:
             totals = totals.hint("rebalance", *self.partition_by)
         target = NewFolder(self.folder, _WRITE_PREFIX)
-        try:
-            totals.write.parquet(str(target), partitionBy=list(self.partition_by))
-        except BaseException:
-            target.discard()
-            raise
-        self._own_writes.append(target)
+        self._begun.append(target)
+        totals.write.parquet(str(target), partitionBy=list(self.partition_by))
+        return dict.fromkeys(self._partitions_in(target), target.name)
+
+    def _partitions_in(self, write: Location) -> list[str]:
         pattern = self._partition_name("*" * len(self.partition_by))
-        return dict.fromkeys(target.glob(pattern) if pattern else [""], target.name)
+        return write.glob(pattern) if pattern else [""]
 
     def _commit(self, manifest: Manifest) -> None:
         self._manifests.create_file(_manifest_name(manifest.number), json.dumps(manifest._asdict(), indent=1))

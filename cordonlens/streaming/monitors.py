@@ -6,6 +6,7 @@ is replayed after a stop is recognised and skipped. Whatever is not a plain sum,
 is derived when the result is read, and so is always consistent with everything that has arrived.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import cached_property
@@ -21,8 +22,11 @@ from cordonlens.operators.panels import Control, cohort, control_ratios
 from cordonlens.operators.summary import as_summary, kpis, of_companies
 from cordonlens.operators.trips import clean_trips, conform
 from cordonlens.operators.zones import with_control_flag, zone_directory
-from cordonlens.sources.schemas import DATASETS, MEASURES, RIDESHARE, raw_trip_schema
-from cordonlens.sources.summary_store import SummaryStore
+from cordonlens.runtime import union_all
+from cordonlens.sources.paths import Location
+from cordonlens.sources.raw_trips import read_trip_files
+from cordonlens.sources.schemas import DATASETS, MEASURES, RIDESHARE
+from cordonlens.sources.summary_store import STREAM, SummaryStore
 from cordonlens.sources.totals_table import TotalsTable
 from cordonlens.sources.zone_tables import ZoneTables
 
@@ -34,17 +38,17 @@ def _measures(*names: str) -> dict[str, str]:
     return {name: MEASURES[name] for name in names}
 
 
-def trip_stream(spark: SparkSession, folder: str, dataset: str, files_per_batch: int) -> DataFrame:
-    """A dataset's raw trips as a file stream. A file without `file_month` needs the month in its name, as YYYY-MM."""
-    named_month = F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}")).try_cast("date")
-    no_month = F.raise_error(F.format_string("cannot tell the month of %s", "_metadata.file_name"))
+def arriving_files(spark: SparkSession, landing_dir: str, dataset: str, files_per_batch: int) -> DataFrame:
+    """The paths of a dataset's new files, as a stream. Each batch then reads its files by their own schemas."""
     return (
-        spark.readStream.schema(raw_trip_schema(dataset))
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
         # By default, a file a week older than the newest one would be passed over.
         .option("maxFileAge", "36500d")
-        .parquet(folder)
-        .withColumn("file_month", F.coalesce("file_month", named_month, no_month))
+        .option("recursiveFileLookup", True)
+        .load(f"{landing_dir}/{dataset}")
+        .select(F.lit(dataset).alias("dataset"), "path")
     )
 
 
@@ -58,6 +62,7 @@ class Monitor(ABC):
         self.zones = ZoneTables(spark, zones_dir)
         self.folder = folder
         self.study = study
+        self._checkpoint = Location(spark, folder) / "_checkpoint"
 
     @property
     @abstractmethod
@@ -75,25 +80,24 @@ class Monitor(ABC):
     def start(self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that land in `<landing_dir>/<dataset>`.
 
-        With an `interval` such as "10 minutes" the stream runs until stopped; without, until it has caught up.
+        With an `interval` such as "10 minutes" the stream runs until stopped; without, until it has caught up. A
+        table that was fed under another checkpoint is refused, as there is no telling which files it holds.
         """
-        raw = {name: trip_stream(self.spark, f"{landing_dir}/{name}", name, files_per_batch) for name in self.datasets}
-        increments = self.increments(raw)
-        stored = [name for name in increments.columns if name in self.table.keys or name in self.table.measures]
+        self.table.open_for_writing(sole_source=self._source())
+        files = union_all(arriving_files(self.spark, landing_dir, name, files_per_batch) for name in self.datasets)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            increments.selectExpr(*stored)
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def add_batch(self, increments: DataFrame, batch_id: int) -> None:
-        self.table.add(increments, {"stream": batch_id})
-
-    def _on_batch(self, increments: DataFrame, batch_id: int) -> None:
-        self.add_batch(increments, batch_id)
+        writer = files.writeStream.foreachBatch(self._add_batch).option("checkpointLocation", str(self._checkpoint))
+        return writer.trigger(**trigger).start()
+
+    def _source(self) -> str:
+        """The stream's name in the table. Batches are numbered anew under each checkpoint, so it has that one's id."""
+        metadata = self._checkpoint / "metadata"
+        return f"{STREAM} {json.loads(metadata.read_text())['id'] if metadata.exists() else 'not yet started'}"
+
+    def _add_batch(self, files: DataFrame, batch_id: int) -> None:
+        paths = dict(files.groupBy("dataset").agg(F.collect_list("path")).collect())
+        raw = {name: read_trip_files(self.spark, name, paths.get(name, [])) for name in self.datasets}
+        self.table.add(self.increments(raw), {self._source(): batch_id})
         self.table.discard_superseded(spare=_BATCHES_KEPT)
 
     def _valid_trips(self, raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -104,19 +108,11 @@ class HourlySummary(Monitor):
     """The hourly summary itself. The studies read its folder just as they read one that the ingest built."""
 
     @cached_property
-    def store(self) -> SummaryStore:
-        return SummaryStore(self.spark, self.folder)
-
-    @property
     def table(self) -> TotalsTable:
-        return self.store.table
+        return SummaryStore(self.spark, self.folder).table
 
     def increments(self, raw: Mapping[str, DataFrame]) -> DataFrame:
-        return self._valid_trips(raw)
-
-    def add_batch(self, increments: DataFrame, batch_id: int) -> None:
-        self.store.open_for_writing(streamed=True)
-        self.store.add_batch(increments, batch_id)
+        return self._valid_trips(raw).withColumn("late_trips", F.lit(0))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("late_trips")

@@ -107,11 +107,25 @@ def test_a_month_without_files_gives_an_empty_summary_but_no_build_gives_an_erro
     assert work.trips() == []
 
 
-def test_a_restart_keeps_finished_units_and_ignores_the_half_written_one(work, monkeypatch):
-    for month in (JANUARY, FEBRUARY, MARCH):
+def test_a_stopped_run_discards_its_half_written_unit_and_the_restart_keeps_the_finished_one(work, monkeypatch):
+    for month in (JANUARY, FEBRUARY):
         work.publish(month, ride(month))
     with pytest.raises(KeyboardInterrupt):
         stop_before_commit(work.ingest(bytes_per_write=1), monkeypatch, commits_allowed=1).refresh()
+    assert [path.name for path in work.summary.glob("*/*/month=*")] == ["month=2025-01-01"]
+
+    files = work.stored_files()
+    assert rideshare_statuses(work.ingest().refresh()) == ["already done", "built"]
+    assert files.items() <= work.stored_files().items() and work.ingest().store.table.unused_folders() == []
+
+
+def test_what_a_killed_run_left_half_written_is_listed_and_never_read(work, monkeypatch):
+    for month in (JANUARY, FEBRUARY, MARCH):
+        work.publish(month, ride(month))
+    killed = stop_before_commit(work.ingest(bytes_per_write=1), monkeypatch, commits_allowed=1)
+    monkeypatch.setattr(killed.store.table, "discard_unfinished", lambda: None)
+    with pytest.raises(KeyboardInterrupt):
+        killed.refresh()
     (torn,) = work.summary.glob("*/*/month=2025-02-01/*.parquet")
     # Cut short on purpose, as by a machine that died while writing.
     torn.write_bytes(torn.read_bytes()[:100])
@@ -171,7 +185,8 @@ def test_late_trips_are_merged_once_even_if_the_merge_is_stopped_or_repeated(wor
         stop_before_commit(work.ingest(), monkeypatch).merge_late_trips()
     assert work.trips() == [(1, 1), (3, 1)]
 
-    assert len(work.ingest().merge_late_trips()) == 2
+    assert len(work.ingest(bytes_per_write=1).merge_late_trips()) == 2
+    assert len(list(work.summary.glob("write=*"))) == 2
     assert work.ingest().merge_late_trips() == set()
     assert work.trips() == [(1, 1), (1, 2), (3, 1)]
     merged = work.ingest().store.rows_with_late_trips().orderBy("pu_zone")
@@ -249,9 +264,10 @@ def test_a_run_discards_only_superseded_writes_of_its_own(spark, table):
     from_earlier_run = table.unused_folders()
     for position in (2, 3):
         table.add(counts(spark, 1), {"feed": position})
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 3
     table.discard_superseded(spare=1)
-    assert table.unused_folders() == from_earlier_run
+    (part_of_a_used_write,) = set(table.unused_folders()) ^ set(from_earlier_run)
+    assert part_of_a_used_write.endswith("day=2025-01-01")
     assert values(table.read().orderBy("day"), "n") == [4, 1]
 
 

@@ -3,9 +3,11 @@
 import os
 from datetime import date, datetime
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cordonlens.jobs.ingest import Ingest, build_summary
 from cordonlens.sources.schemas import DATASETS, FEE_COLUMN, RIDESHARE, TAXI
@@ -86,6 +88,26 @@ def test_a_published_file_takes_its_month_from_its_name_and_may_lack_the_fee(spa
         stream.catch_up()
 
 
+def test_files_whose_types_drift_stream_to_the_rows_of_the_batch_build(spark, tmp_path):
+    stream = Stream(spark, tmp_path, monitors.HourlySummary)
+    for pickup, drift in ((EARLY, {}), (LATE, {"airport_fee": "bigint", "PULocationID": "double"})):
+        rows = raw_frame(spark, RIDESHARE, [ride(pickup, airport_fee=2.0)]).drop("file_month")
+        drifted = rows.withColumns({name: F.col(name).cast(kind) for name, kind in drift.items()})
+        pq.write_table(drifted.toArrow(), tmp_path / "landing" / RIDESHARE / f"fhvhv_tripdata_{pickup:%Y-%m}.parquet")
+    built = build_summary(spark, str(tmp_path / "landing"), stream.zones_dir, str(tmp_path / "built")).read()
+    assert values(built, "sum_rider_cost") == [29.75, 29.75]
+    assert_same_rows(stream.catch_up(), built)
+
+
+def test_a_filled_table_refuses_a_fresh_checkpoint(spark, tmp_path):
+    stream = Stream(spark, tmp_path, monitors.TollRevenue)
+    write_rows(spark, RIDESHARE, [ride(LATE)], tmp_path / "landing" / RIDESHARE / "odd name [1] 100%.parquet")
+    assert values(stream.catch_up(), "trips") == [1]
+    copy = copytree(tmp_path / "totals", tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(ValueError, match="was fed by stream"):
+        monitors.TollRevenue(spark, stream.zones_dir, str(copy)).start(str(tmp_path / "landing"))
+
+
 def test_a_zone_is_flagged_once_its_charges_leave_its_list(spark, tmp_path):
     stream = Stream(spark, tmp_path, monitors.ZoneTollShare)
     stream.deliver(RIDESHARE, ride(LATE, pulocationid=1), ride(LATE), ride(datetime(2025, 1, 4), pulocationid=1))

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from operator import attrgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,25 @@ from cordonlens.functions.dates import month_range, parse_month
 from cordonlens.functions.numeric import rounded
 from cordonlens.jobs import (
     causal_study,
+    compaction,
     dashboard_export,
     demand_study,
+    forecast_refresh,
     forecast_study,
     ingest,
     positioning,
     quarantine,
+    regrouping,
+    reports,
     summary_audit,
     toll_zones,
     whole_study,
     zone_clustering,
 )
-from cordonlens.sources.csv_files import sort_keys
+from cordonlens.runtime import materialize
+from cordonlens.sources.csv_files import CsvReport, sort_keys
 from cordonlens.sources.paths import MissingInputError
+from cordonlens.sources.schemas import ddl
 from cordonlens.sources.zone_tables import ZoneTables
 from cordonlens.streaming import monitors
 
@@ -41,32 +48,33 @@ _MONITORS = {
     "control-ratio": monitors.DailyControlRatio,
 }
 
-# The tables that are printed when a job returns them: row order and decimals.
+_layout = attrgetter("order", "decimals", "rounding")
+
+# The tables that are printed when a job returns them: row order, decimals and, if not half to even, the rounding.
 _PRINTED = {
-    "raw_columns": ((), None),
+    "raw_columns": (("name", "type"), None),
     "raw_toll_totals": (("file_month",), 2),
     "top_tolled_zones": (("rank_no",), 3),
     "unit_status": (("month", "dataset"), 2),
     "late_trips": (("dataset", "merge_action"), None),
+    "group_moves": (("month", "company", "old_group", "new_group"), 2),
     "quarantine_balance": (("file_month", "dataset"), None),
-    "summary_units": ((), None),
-    "monthly_volumes": (("month",), 2),
+    "summary_units": (("stored",), None),
     "summary_coverage": (("month", "dataset"), None),
-    "month_audit": (("company", "-trips"), {"toll": 0, "avg_cost": 2, "mph": 1}),
-    "before_after_kpis": (
-        ("company", "trip_group"),
-        {"trips_pct": 1, "cost_pct": 1, "speed_pct": 1, "pay_hr_pct": 1, "wait_change_min": 2},
-    ),
+    "monthly_volumes": _layout(reports.SUMMARY_MONTHS),
+    "month_audit": _layout(reports.MONTH_AUDIT),
+    "before_after_kpis": _layout(reports.HEADLINE),
     "did_trips": (("term",), 3),
     "did_robustness": (("spec", "grp"), 2),
     "did_spec_comparison": (("outcome", "grp"), 2),
     "forecast_placebo": (("grp",), 1),
     "forecast_effects": (("year", "grp"), 1),
+    "monthly_effects": (("month", "grp"), 1),
     "citywide_medians": ((), 2),
     "cluster_scores": (("k",), 3),
     "cluster_profile": (("segment_id",), 2),
-    "cluster_areas": (("segment_id", "area"), None),
-    "busiest_zones": (("segment_id",), None),
+    "cluster_areas": _layout(reports.CLUSTER_AREAS),
+    "cluster_busiest_zones": _layout(reports.CLUSTER_BUSIEST_ZONES),
     "demand_fit": (("subset",), 3),
     "demand_importance": (("rank_no",), 3),
     "best_opportunities": (("rank_no",), 2),
@@ -74,7 +82,6 @@ _PRINTED = {
     "dashboard_outputs": (("extract_name",), None),
     "kpi_tiles": (("tile_order",), 2),
 }
-_PRINTED_ROWS = 500
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Tables], Sequence[str]]] = {}
 
@@ -106,6 +113,8 @@ _OPTIONS = {
     "--summary": _folder("the stored hourly summary"),
     "--results": _folder("the studies' CSV files"),
     "--output": _folder("where to write"),
+    "--routes": _folder("a summary that was built with --by-route"),
+    "--model": _folder("where the fitted model is kept"),
     "--landing": _folder("where files arrive, in one subfolder per dataset"),
     "--lookup": {"required": True, "metavar": "CSV", "help": "zone ids with their boroughs and names"},
     "--islands": {"type": int, "nargs": "+", "default": [], "metavar": "ID", "help": "zones unfit as controls"},
@@ -163,7 +172,7 @@ def _build_summary(spark: SparkSession, args: argparse.Namespace) -> Tables:
     last = args.month or args.last or f"{date.today():%Y-%m}"
     job = ingest.Ingest.at(spark, args.raw, args.zones, args.summary, args.study, args.by_route)
     statuses = job.refresh(month_range(first, last))
-    print_tables({"unit_status": job.report(statuses)})
+    print_tables({"unit_status": job.report(statuses)}, args.save)
     ingest.require_complete(statuses)
     return {}
 
@@ -177,6 +186,19 @@ def _merge_late(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {"late_trips": merged.agg(F.count("*").alias("rows"), F.sum("late_trips").alias("late_trips"))}
 
 
+@_command("compact", "--summary", "--output", "--by-route")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Publish the summary as one plain Parquet file per dataset and month."""
+    compaction.run(spark, args.summary, args.output, args.by_route)
+    return {}
+
+
+@_command("regroup", "--routes", "--zones", "--output")
+def _regroup(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Make a new hourly summary under other zone lists, without reading raw trips."""
+    return regrouping.run(spark, args.routes, args.zones, args.output)
+
+
 @_command("quarantine", "--raw", "--output")
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Set aside the raw trips that validation drops."""
@@ -195,6 +217,13 @@ def _audit_month(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return summary_audit.run_month(spark, args.summary, args.month or f"{args.study.toll_start:%Y-%m}")
 
 
+@_command("report", "--summary", "--output", "--month")
+def _report(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Write the summary's checks and the headline comparison as rounded CSV files."""
+    summary_audit.write(spark, args.summary, args.output, args.month or f"{args.study.toll_start:%Y-%m}", args.study)
+    return {}
+
+
 @_command("causal", "--summary", "--zones", "--results")
 def _causal(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Estimate the toll's effects by difference-in-differences."""
@@ -207,6 +236,12 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return forecast_study.run(spark, args.summary, args.zones, args.results, args.study)
 
 
+@_command("refresh-effects", "--summary", "--zones", "--model", "--output")
+def _refresh_effects(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Score newly summarised months with the stored no-toll model, which the first run fits."""
+    return forecast_refresh.run(spark, args.summary, args.zones, args.model, args.output, args.study)
+
+
 @_command("cluster", "--summary", "--zones", "--results", "--k")
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Group zones by how their KPIs changed."""
@@ -249,12 +284,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {}
 
 
-def print_tables(tables: Tables) -> None:
+def print_tables(tables: Tables, save_dir: str | None) -> None:
+    """Print the reports among the tables in full, and also write them to `save_dir` if there is one."""
     for name, table in tables.items():
         if name in _PRINTED:
-            order, decimals = _PRINTED[name]
+            report = CsvReport(name, ddl(dict(table.dtypes)), *_PRINTED[name])
+            table = materialize(table)
             print(name)
-            rounded(table.orderBy(*sort_keys(*order)) if order else table, decimals).show(_PRINTED_ROWS, truncate=False)
+            shown = rounded(table.orderBy(*sort_keys(*report.order)), report.decimals, report.rounding)
+            shown.show(table.count(), truncate=False)
+            if save_dir:
+                report.write(table, save_dir)
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -265,6 +305,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--study", type=study_file, default=Study(), metavar="JSON", help="settings to override")
+        command.add_argument("--save", metavar="FOLDER", help="also write the printed tables there, as CSV")
         command.set_defaults(run=run)
     args = parser.parse_args(argv)
     if getattr(args, "loss_rates", None):
@@ -279,7 +320,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"cordonlens {args.command}").getOrCreate()
     try:
-        print_tables(args.run(spark, args))
+        print_tables(args.run(spark, args), args.save)
     except (MissingInputError, ingest.IncompleteSummaryError) as error:
         log.error("%s", error)
         return 1

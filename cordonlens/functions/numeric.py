@@ -1,10 +1,13 @@
 """Arithmetic that gives null, never an error or NaN, where an operand is missing or a divisor is zero."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Decimals = int | Mapping[str, int] | None
+Rounding = Callable[[str, int], Column]
+
 
 def percent_of(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
@@ -40,10 +43,15 @@ def round_even(column: str, decimals: int) -> Column:
     return F.expr(f"rint(`{column}` * 1e{decimals}) / 1e{decimals} + 0e0")
 
 
-def rounded(frame: DataFrame, decimals: int | Mapping[str, int] | None) -> DataFrame:
-    """Round the named columns, or with a plain number every floating-point column, half to even."""
+def round_away(column: str, decimals: int) -> Column:
+    """Round half away from zero after scaling, as SQL engines do."""
+    return F.expr(f"round(`{column}` * 1e{decimals}) / 1e{decimals} + 0e0")
+
+
+def rounded(frame: DataFrame, decimals: Decimals, rule: Rounding = round_even) -> DataFrame:
+    """Round the named columns, or with a plain number every floating-point column."""
     if isinstance(decimals, int):
         decimals = {name: decimals for name, kind in frame.dtypes if kind == "double"}
     if not decimals:
         return frame
-    return frame.withColumns({name: round_even(name, places) for name, places in decimals.items()})
+    return frame.withColumns({name: rule(name, places) for name, places in decimals.items()})

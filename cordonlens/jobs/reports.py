@@ -1,5 +1,6 @@
 """Every CSV file that the jobs write: its columns, row order and decimals."""
 
+from cordonlens.functions.numeric import round_away
 from cordonlens.sources import schemas
 from cordonlens.sources.csv_files import CsvReport
 
@@ -13,6 +14,29 @@ _ECONOMICS = (
 
 ZONE_SETS = CsvReport("zone_sets", schemas.ZONE_SETS, order=("set_name", "locationid"))
 
+# The summary's checks and the headline comparison, rounded for their readers.
+SUMMARY_MONTHS = CsvReport(
+    "audit_summary_months",
+    "month string, rideshare_m double, yellow_m double, toll_m double",
+    order=("month",),
+    decimals=2,
+    rounding=round_away,
+)
+MONTH_AUDIT = CsvReport(
+    "audit_one_month",
+    "company string, trip_group string, trips bigint, toll double, avg_cost double, mph double",
+    order=("company", "-trips", "trip_group"),
+    decimals={"toll": 0, "avg_cost": 2, "mph": 1},
+    rounding=round_away,
+)
+HEADLINE = CsvReport(
+    "before_after_kpis",
+    f"company string, trip_group string, {_CHANGES}",
+    order=("company", "trip_group"),
+    decimals={"trips_pct": 1, "cost_pct": 1, "speed_pct": 1, "pay_hr_pct": 1, "wait_change_min": 2},
+    rounding=round_away,
+)
+
 # The causal study.
 BEFORE_AFTER = CsvReport(
     "before_after_kpis", f"company string, trip_group string, {_CHANGES}", order=("company", "trip_group")
@@ -71,6 +95,10 @@ ZONE_CLUSTERS = CsvReport(
     order=("locationid",),
     decimals=3,
 )
+CLUSTER_AREAS = CsvReport("cluster_areas", "cluster int, area string, zones bigint", order=("cluster", "area"))
+CLUSTER_BUSIEST_ZONES = CsvReport(
+    "cluster_busiest_zones", "cluster int, zones int, trips_2024 bigint, zone_names string", order=("cluster",)
+)
 DEMAND_FIT = CsvReport(
     "demand_fit", "subset string, zone_hours bigint, sse double, sst double, r_squared double", order=("subset",)
 )

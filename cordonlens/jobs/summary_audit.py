@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cordonlens.config import Study
 from cordonlens.functions.dates import month_range
-from cordonlens.operators import audits
+from cordonlens.jobs import reports
+from cordonlens.operators import audits, comparisons
 from cordonlens.runtime import literal_frame
+from cordonlens.sources.csv_files import CsvReport, write_reports
 from cordonlens.sources.schemas import DATASETS
 from cordonlens.sources.summary_store import SummaryStore
 
@@ -31,3 +33,17 @@ def run_month(spark: SparkSession, summary_dir: str, month: str = "2025-01") ->
     """Audit one month, given as YYYY-MM. Only that month's units are opened."""
     days = month_range(month)
     return {"month_audit": audits.plausibility(SummaryStore(spark, summary_dir).read(days), days)}
+
+
+def write(
+    spark: SparkSession, summary_dir: str, output_dir: str, month: str = "2025-01", study: Study = Study()
+) -> dict[CsvReport, DataFrame]:
+    """Write the monthly volumes, one month's audit and the headline comparison, rounded. Returns them unrounded."""
+    store = SummaryStore(spark, summary_dir)
+    tables = {
+        reports.SUMMARY_MONTHS: audits.monthly_volumes(store.read()),
+        reports.MONTH_AUDIT: run_month(spark, summary_dir, month)["month_audit"],
+        reports.HEADLINE: comparisons.before_after(store.read(*study.headline_periods), study),
+    }
+    write_reports(spark, tables, output_dir)
+    return tables

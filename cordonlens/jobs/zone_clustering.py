@@ -11,6 +11,7 @@ from cordonlens.jobs import reports
 from cordonlens.operators import segments
 from cordonlens.operators.zones import zone_directory
 from cordonlens.runtime import materialize
+from cordonlens.sources.csv_files import write_reports
 from cordonlens.sources.summary_store import SummaryStore
 from cordonlens.sources.zone_tables import ZoneTables
 
@@ -23,21 +24,27 @@ def run(
     study: Study = Study(),
     k: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Write each zone's changes and cluster. Give `k` where another number of clusters is easier to explain."""
+    """Write each zone's changes and cluster, and each cluster's areas and busiest zones, all from one fit.
+
+    Give `k` where another number of clusters is easier to explain.
+    """
     zones = ZoneTables(spark, zones_dir)
     summary = SummaryStore(spark, summary_dir).read(*study.zone_periods)
     changes = materialize(segments.zone_changes(summary, zone_directory(zones.lookup, zones.sets, study), study))
     clusters = segments.cluster_zones(changes, study, k)
-    reports.ZONE_CLUSTERS.write(clusters.zones, results_dir)
+    written = {
+        reports.CLUSTER_AREAS: segments.area_members(clusters.zones, "cluster"),
+        reports.CLUSTER_BUSIEST_ZONES: segments.members_by_volume(clusters.zones, "cluster"),
+        reports.ZONE_CLUSTERS: clusters.zones,
+    }
+    write_reports(spark, written, results_dir)
 
     grouping = segments.as_grouping(clusters.zones)
     return {
         "citywide_medians": segments.citywide_medians(changes),
         "cluster_scores": clusters.scores,
         "cluster_profile": segments.segment_profile(changes, grouping, cluster_names(grouping)),
-        "cluster_areas": segments.area_counts(changes, grouping),
-        "busiest_zones": segments.busiest_zones(changes, grouping),
-        "zone_clusters": clusters.zones,
+        **{report.name: table for report, table in written.items()},
     }
 
 

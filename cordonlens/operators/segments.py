@@ -139,27 +139,37 @@ def segment_profile(changes: DataFrame, grouping: DataFrame, names: DataFrame) -
     return with_segment_name(profile, names).selectExpr("segment_id", "segment_name", *measures)
 
 
+def area_members(members: DataFrame, by: str) -> DataFrame:
+    """The number and the ids of the zones for every group `by` and every area that occurs, empty cells included."""
+    members = materialize(members.select(by, "area", "locationid").dropna())
+    groups = members.select(by).distinct().withColumn("areas", members.agg(F.collect_set("area")).scalar())
+    cells = union_all([members, groups.selectExpr(by, "explode(areas) AS area")]).groupBy(by, "area")
+    return cells.agg(F.expr("count(locationid) AS zones"), F.expr("sort_array(collect_list(locationid)) AS zone_ids"))
+
+
 def area_counts(changes: DataFrame, grouping: DataFrame) -> DataFrame:
     """The number of zones for every segment and every area that occurs, zeros included."""
-    members = join_zones(changes, grouping, "locationid").where("area IS NOT NULL")
-    counts = materialize(members.groupBy("segment_id", "area").agg(F.count("*").alias("zones")))
-    areas = counts.agg(F.collect_set("area")).scalar()
-    zeros = counts.select("segment_id").distinct().withColumn("areas", areas)
-    zeros = zeros.selectExpr("segment_id", "explode(areas) AS area", "0L AS zones")
-    return counts.union(zeros).groupBy("segment_id", "area").agg(F.sum("zones").alias("zones"))
+    return area_members(join_zones(changes, grouping, "locationid"), "segment_id").drop("zone_ids")
 
 
-def busiest_zones(changes: DataFrame, grouping: DataFrame, count: int = 5) -> DataFrame:
-    """Per segment: its busiest zones' number, earlier trips and names, busiest first."""
-    by_volume = Window.partitionBy("segment_id").orderBy(F.desc("trips_2024"), "locationid")
+def members_by_volume(members: DataFrame, by: str, count: int = 5) -> DataFrame:
+    """Per group `by`: its busiest zones' number, earlier trips and names, and all its zones' ids, busiest first."""
+    by_volume = Window.partitionBy(by).orderBy(F.desc("trips_2024"), "locationid")
+    busiest = f"FILTER (WHERE place <= {count})"
     return (
-        join_zones(changes, grouping, "locationid")
+        members.dropna(subset=by)
         .withColumn("place", F.row_number().over(by_volume))
-        .where(F.col("place") <= count)
-        .groupBy("segment_id")
+        .groupBy(by)
         .agg(
-            F.expr("int(count(*)) AS zones"),
-            F.expr("sum(trips_2024) AS trips_2024"),
-            F.expr("array_join(sort_array(collect_list(struct(place, zone_name))).zone_name, ', ') AS zone_names"),
+            F.expr(f"int(count(*) {busiest}) AS zones"),
+            F.expr(f"sum(trips_2024) {busiest} AS trips_2024"),
+            F.expr(f"sort_array(collect_list(struct(place, zone_name)) {busiest}).zone_name AS zone_names"),
+            F.expr("sort_array(collect_list(struct(place, locationid))).locationid AS member_ids"),
         )
+        .withColumn("zone_names", F.array_join("zone_names", ", "))
     )
+
+
+def busiest_zones(changes: DataFrame, grouping: DataFrame, count: int = 5) -> DataFrame:
+    """Per segment: its busiest zones' number, earlier trips and names, busiest first."""
+    return members_by_volume(join_zones(changes, grouping, "locationid"), "segment_id", count).drop("member_ids")

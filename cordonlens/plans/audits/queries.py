@@ -1,6 +1,7 @@
 """Checks on raw files, clean trips and the stored summary."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cordonlens.functions.dates import month_range
 from cordonlens.jobs import quarantine, summary_audit
@@ -55,3 +56,21 @@ def audit_one_month(spark: SparkSession, data_dir: str, month: str = "2025-01")
     """One stored month's trips, toll, cost and speed for every company and trip group."""
     summary_dir = Inputs(spark, data_dir).store_summary(months=month_range(month))
     return summary_audit.run_month(spark, summary_dir, month)["month_audit"]
+
+
+def write_summary_reports(spark: SparkSession, data_dir: str, month: str = "2025-01") -> DataFrame:
+    """Write the summary's checks and the headline comparison, and give each number before and after rounding."""
+
+    def numbers(table: DataFrame, name: str) -> DataFrame:
+        labels = [column for column, kind in table.dtypes if kind == "string"]
+        labelled = table.withColumn("row_label", F.concat_ws("/", *labels)).drop(*labels)
+        return labelled.unpivot("row_label", None, "measure", name)
+
+    folder = scratch_folder(spark, "reports")
+    tables = summary_audit.write(spark, Inputs(spark, data_dir).store_summary(), folder, month, STUDY)
+    return union_all(
+        numbers(table, "unrounded")
+        .join(numbers(report.read(spark, folder), "shown"), ["row_label", "measure"])
+        .select(F.lit(report.name).alias("report"), "*")
+        for report, table in tables.items()
+    )

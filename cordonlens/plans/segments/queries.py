@@ -46,10 +46,24 @@ def learned_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_profile(changes, grouping, zone_clustering.cluster_names(grouping))
 
 
+def _zone_study(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
+    return zone_clustering.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)
+
+
 def run_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the zone study, and give each zone's changes with its cluster."""
-    summary_dir = Inputs(spark, data_dir).store_summary(RIDESHARE)
-    return zone_clustering.run(spark, summary_dir, data_dir, scratch_folder(spark, "results"), STUDY)["zone_clusters"]
+    return _zone_study(spark, data_dir)["zone_clusters"]
+
+
+def learned_cluster_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the zone study, and give the zones of each learned cluster in each area."""
+    return _zone_study(spark, data_dir)["cluster_areas"]
+
+
+def learned_cluster_busiest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the zone study, and give the five busiest zones of each learned cluster, from which to name it."""
+    return _zone_study(spark, data_dir)["cluster_busiest_zones"]
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

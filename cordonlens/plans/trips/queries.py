@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cordonlens.functions.dates import month_range
+from cordonlens.jobs import compaction
 from cordonlens.jobs.ingest import Ingest, build_summary
 from cordonlens.operators import distributions
 from cordonlens.operators.trips import CLEAN_COLUMNS
@@ -43,6 +44,13 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.store.rows_with_late_trips()
 
 
+def compact_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late trips into the stored summary, publish it as plain Parquet and read those files back."""
+    summary_dir = Inputs(spark, data_dir).store_summary()
+    Ingest.at(spark, data_dir, data_dir, summary_dir, STUDY).merge_late_trips()
+    return compaction.run(spark, summary_dir, scratch_folder(spark, "compacted"))
+
+
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of single trips' speed, cost and wait before and after the toll."""
     return distributions.trip_quantiles(Inputs(spark, data_dir).trips(), STUDY)

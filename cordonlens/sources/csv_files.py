@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordonlens.functions.numeric import rounded
+from cordonlens.functions.numeric import Decimals, Rounding, round_even, rounded
 from cordonlens.runtime import concurrently
 from cordonlens.sources.paths import Location, MissingInputError
 
@@ -32,7 +32,7 @@ def sort_keys(*names: str) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CsvReport:
     """A result kept as the single file `<name>.csv`, with its columns, row order and decimals.
 
@@ -43,7 +43,8 @@ class CsvReport:
     name: str
     schema: str
     order: tuple[str, ...]
-    decimals: int | None = None
+    decimals: Decimals = None
+    rounding: Rounding = round_even
 
     @property
     def file_name(self) -> str:
@@ -53,7 +54,7 @@ class CsvReport:
         """Write the report, in place of an earlier version if there is one."""
         columns = [column.split()[0] for column in self.schema.split(",")]
         rows = frame.repartition(1).sortWithinPartitions(*sort_keys(*self.order)).selectExpr(*columns)
-        writer = rounded(rows, self.decimals).write.format("csv").options(**_DIALECT)
+        writer = rounded(rows, self.decimals, self.rounding).write.format("csv").options(**_DIALECT)
         Location(frame.sparkSession, folder).publish_file(self.file_name, writer)
 
     def exists(self, spark: SparkSession, folder: str) -> bool:

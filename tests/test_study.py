@@ -2,6 +2,8 @@
 
 import json
 from contextlib import redirect_stdout
+from functools import partial
+from inspect import signature
 from io import StringIO
 from pathlib import Path
 from shutil import copy, copytree
@@ -16,6 +18,7 @@ from cordonlens.plans.effects import queries as effects
 from cordonlens.plans.forecast import queries as forecasts
 from cordonlens.plans.segments import queries as segments
 from tests.compare import as_pandas, assert_same_rows, by_sql, run_ahead
+from tests.made_up import QUICK_MODELS, QUICK_STUDY
 
 # Files with estimates: each one's folder, and the query that gives its rows straight from raw trips.
 ESTIMATES = [
@@ -42,7 +45,7 @@ def run(*arguments, expect: int = 0) -> str:
 @pytest.fixture(scope="module")
 def settings(tmp_path_factory):
     path = tmp_path_factory.mktemp("settings") / "study.json"
-    path.write_text(json.dumps({"min_zone_trips": 10, "min_same_zone_trips": 1}))
+    path.write_text(json.dumps({"min_zone_trips": 10, "min_same_zone_trips": 1, **QUICK_MODELS}))
     return "--study", path
 
 
@@ -57,8 +60,13 @@ def output(spark, small_dir, settings, tmp_path_factory):
 @pytest.fixture(scope="module")
 def result_of(spark, small_dir):
     jobs = [dashboard.run_whole_study, dashboard.export_dashboard, effects.run_causal_study, dashboard.kpi_tiles]
-    with run_ahead(spark, small_dir, jobs + [query for _, _, query in ESTIMATES]) as results:
-        yield results
+    jobs += [segments.learned_cluster_area_counts, segments.learned_cluster_busiest_zones]
+    quick = {
+        query: partial(query, study=QUICK_STUDY) if "study" in signature(query).parameters else query
+        for query in jobs + [query for _, _, query in ESTIMATES]
+    }
+    with run_ahead(spark, small_dir, quick.values()) as results:
+        yield lambda query: results(quick[query])
 
 
 def written(spark, report, folder: Path) -> pd.DataFrame:
@@ -121,6 +129,21 @@ def test_the_zone_table_holds_every_stable_zone_with_a_cluster(spark, small_dir,
     assert 3 <= zones["cluster"].nunique() == zones["cluster"].max() + 1 <= 7
 
 
+def test_the_clusters_areas_and_busiest_zones_follow_from_the_written_zone_table(spark, result_of, output):
+    zones = written(spark, reports.ZONE_CLUSTERS, output / "results")
+    areas, busiest = result_of(segments.learned_cluster_area_counts), result_of(segments.learned_cluster_busiest_zones)
+    assert_same_rows(written(spark, reports.CLUSTER_AREAS, output / "results"), areas.drop("zone_ids"))
+    assert_same_rows(written(spark, reports.CLUSTER_BUSIEST_ZONES, output / "results"), busiest.drop("member_ids"))
+    assert len(busiest) == zones["cluster"].nunique() and len(areas) == len(busiest) * zones["area"].nunique()
+    for cell in areas.to_pylist():
+        own = zones.loc[zones["cluster"].eq(cell["cluster"]) & zones["area"].eq(cell["area"]), "locationid"]
+        assert (cell["zones"], cell["zone_ids"]) == (len(own), sorted(own))
+    for row in busiest.to_pylist():
+        own = zones[zones["cluster"] == row["cluster"]].sort_values("trips_2024", ascending=False, kind="stable")
+        assert row["member_ids"] == own["locationid"].tolist() and row["trips_2024"] == own["trips_2024"][:5].sum()
+        assert row["zone_names"] == ", ".join(own["zone_name"][:5].dropna())
+
+
 def test_the_tiles_follow_from_the_written_files_and_the_learned_clusters(result_of, small_dir, output, tmp_path):
     results = output / "results"
     for name in ("rideshare_trips", "taxi_trips", "zone_lookup", "zone_sets", "segment_names"):
@@ -201,7 +224,10 @@ def test_inferred_zone_lists_feed_the_ingest_and_its_audit(spark, small_dir, set
     folders = "--raw", small_dir, "--zones", tmp_path, "--summary", summary
     assert "built" in run("build-summary", *folders, "--month", "2025-01")
     assert "entering" in run("audit-month", "--summary", summary)
-    assert "inserted" in run("merge-late", *folders)
+    assert "inserted" in run("merge-late", *folders, "--save", tmp_path / "saved")
+    run("compact", "--summary", summary, "--output", tmp_path / "plain")
+    late = pd.read_csv(tmp_path / "saved" / "late_trips.csv")["late_trips"].sum()
+    assert pd.read_parquet(tmp_path / "plain")["trips"].sum() == late + by_sql(small_dir, "build_summary_month").trips.sum()
 
 
 def test_a_malformed_month_is_refused_before_anything_runs(capsys):

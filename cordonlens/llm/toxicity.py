@@ -35,18 +35,22 @@ _FAR_COMMONER = 30
 _RECURRING = 3
 _LONGEST_VARIED = 24
 # The curve that is kept where the labels say nothing against it; its terms are those of `_evidence`.
-_PRIOR_CURVE = np.array([-1.0, 2.0, 1.0, 2.0, 0.0])
+_PRIOR_CURVE = np.array([-3.0, 1.5, 1.0, 1.0, 2.0])
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The sample holds at most `max_texts` distinct texts and about `max_bytes` of each label."""
+    """The sample holds at most `max_texts` distinct texts and `max_bytes` of each label.
+
+    The costs are those of a misjudged sentence. Toxic sentences are far rarer, so each of them counts for more.
+    """
 
     max_texts: int = 4000
     max_bytes: int = 6 << 20
     landmarks: int = 512
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 3.0
+    clean_cost: float = 3.0
+    toxic_cost: float = 12.0
     passes: int = 3
     witnesses_per_pass: int = 2500
     seed: int = 0
@@ -281,7 +285,7 @@ def _examples(vocabulary: np.ndarray, costs: np.ndarray, settings: ToxicityTrain
                 letter = random.choice(list(string.ascii_lowercase))
                 examples.append((word[:place] + letter + word[place:], 1.0, count / len(word) / 2))
     words, signs, counts = zip(*examples, strict=True)
-    return words, np.array(signs), settings.cost * np.array(counts)
+    return words, np.array(signs), np.where(np.array(signs) > 0, settings.toxic_cost, settings.clean_cost) * counts
 
 
 def _evidence(margins: np.ndarray, text: np.ndarray, n_words: np.ndarray) -> np.ndarray:

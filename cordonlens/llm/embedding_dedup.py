@@ -60,7 +60,8 @@ def embedding_duplicates(
         rows = vectors.where(usable).select(
             space.alias("space"), point.alias("point"), vector.alias("vector"), vec_id.alias("node")
         )
-        points = hold(rows.groupBy("space", "point", "vector").agg(F.min("node").alias("node"), F.count("*").alias("n")))
+        equal = rows.groupBy("space", "point", "vector")
+        points = hold(equal.agg(F.min("node").alias("node"), F.count("*").alias("n")))
         cells = hold(_in_cells(points, _pivots(points, cell_rows, max_pivots), threshold))
         found = hold(_join_cells(cells, threshold, cell_rows))
         results = store(_per_point(rows, points, found))
@@ -92,8 +93,8 @@ def _pivots(points: DataFrame, cell_rows: int, max_pivots: int) -> dict[bytes, n
     per_pivot = max(cell_rows, -(-points.count() // max_pivots))
     large = points.groupBy("space").count().where(F.col("count") > per_pivot)
     lot = F.pmod(F.xxhash64("point"), F.ceil(F.col("count") / per_pivot)).alias("lot")
-    drawn = points.join(F.broadcast(large), "space").groupBy("space", lot).agg(F.min_by("vector", "point").alias("vector"))
-    table = drawn.toArrow().sort_by("lot")
+    lots = points.join(F.broadcast(large), "space").groupBy("space", lot)
+    table = lots.agg(F.min_by("vector", "point").alias("vector")).toArrow().sort_by("lot")
     vectors = table["vector"].combine_chunks()
     return {space: _unit_vectors(vectors.take(rows)) for space, rows in _rows_by_space(table["space"])}
 
@@ -172,6 +173,7 @@ def _per_point(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFram
     copies = rows.select("point", F.col("node").alias("a")).join(points.where(F.col("n") > 1), "point")
     links = found.select("node", "root").union(copies.select("a", "node")).toDF("a", "b")
     among_copies = points.select("point", "node", (F.col("n") - 1).alias("n_links"))
-    totals = among_copies.unionByName(found.drop("root")).groupBy("point", "node").agg(F.sum("n_links").alias("n_links"))
+    counts = among_copies.unionByName(found.drop("root"))
+    totals = counts.groupBy("point", "node").agg(F.sum("n_links").alias("n_links"))
     joined = totals.join(corpus_sized(connected_components(links)), "node", "left")
     return joined.select("point", "n_links", F.coalesce("component", "node").alias("component"))

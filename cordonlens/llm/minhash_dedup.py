@@ -106,7 +106,8 @@ def _signed(texts: DataFrame, settings: MinHashing) -> DataFrame:
             offsets = offsets_of(has_words * settings.bands).astype(np.int32)
             yield batch.drop_columns("text").append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
 
-    described = texts.select("doc", F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("size"), "text")
+    digest = F.unhex(F.sha2("text", 256))
+    described = texts.select("doc", digest.alias("digest"), F.length("text").alias("size"), "text")
     return described.mapInArrow(sign, "doc long, digest binary, size int, buckets array<long>")
 
 

@@ -110,7 +110,7 @@ def mix_sources(
     blocks = {number: rows // block_rows for number, rows in streams.groupBy(stream).count().collect()}
     slots = [count if blocks.get(number) else 0 for number, count in enumerate(slots)]
     period, given = sum(slots), pfair_period(slots)
-    first_unfilled = [blocks[n] // count * period + given[n][blocks[n] % count] for n, count in enumerate(slots) if count]
+    runs_out_at = [blocks[n] // count * period + given[n][blocks[n] % count] for n, count in enumerate(slots) if count]
     turns = [(n, turn, slot, slots[n]) for n, own in enumerate(given) for turn, slot in enumerate(own)]
     timetable = literal_frame(spark, turns, "stream int, turn long, slot long, turns long")
 
@@ -123,7 +123,7 @@ def mix_sources(
             return F.call_function("div", value, match["turns"])
 
         slot = per_turn(block) * period + match["slot"]
-        selected = F.coalesce(slot < min(first_unfilled, default=0), F.lit(False))
+        selected = F.coalesce(slot < min(runs_out_at, default=0), F.lit(False))
         return {
             "share": F.coalesce(match["turns"] / max(1, period), F.lit(0.0)),
             "block": block,

@@ -17,8 +17,8 @@ class SubsequenceKernel:
     """Two words are alike by the subsequences of `length` characters that they share, their two ends included.
 
     A subsequence may skip up to `max_gap` characters, and each skipped one multiplies its weight by `decay`. So a word
-    with an inserted character keeps all its subsequences, some of them weakened. A run of one character counts once. The
-    kernel is normalised and raised to the power `degree`.
+    with an inserted character keeps all its subsequences, some of them weakened. A run of one character counts once.
+    The kernel is normalised and raised to the power `degree`.
     """
 
     length: int = 3

@@ -29,7 +29,8 @@ def deal_into_tiles(members: DataFrame, spread_by: Column, load: Column) -> Data
         members.join(materialize(layout.where(probes > 0)), "group")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(partners))
-        .select(*members.columns, block, F.least(block, partner).alias("left"), F.greatest(block, partner).alias("right"))
+        .withColumns({"left": F.least(block, partner), "right": F.greatest(block, partner)})
+        .select(*members.columns, "block", "left", "right")
     )
 
 

@@ -217,7 +217,7 @@ def _draw_sample(distinct: DataFrame, settings: ToxicityTraining) -> DataFrame:
 
 
 def _mostly_new(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """False for near copies of earlier texts with the same label, which would make their ordinary words look telling."""
+    """False for near copies of earlier texts with the same label, whose ordinary words would look telling."""
     shingles, offsets = Words.of(texts).shingles(5)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
     _, first = np.unique(shingles + toxic[text], return_index=True)

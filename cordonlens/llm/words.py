@@ -51,7 +51,7 @@ class Words:
         return np.diff(self.offsets)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all runs of `width` words, and their offsets by text. Fewer words, but not none, are one run."""
+        """The hashes of all runs of `width` words, with offsets by text. Fewer words, but not none, are one run."""
         counts = self.counts
         sizes = np.where(counts >= width, counts - width + 1, counts > 0)
         by_first_word = np.zeros(len(self.hashes), np.uint64)

@@ -83,7 +83,7 @@ def test_an_article_that_a_host_repeats_is_not_taken_for_its_template(spark):
     rows = [("http://copies.test/", page.format("Same.", n), "Title Same.") for n in range(8)]
     rows += [("http://exact.test/", page.format("Again.", 0), "Title Again.")] * 8
     rows += [(url, f"{source}<!-- {n} -->", text) for n in range(20) for url, source, text in site("unmarked", 3)[2:]]
-    assert all(row.text == row.expected for row in extract_main_text(as_frame(spark, rows + site("unmarked", 9))).collect())
+    assert extract_main_text(as_frame(spark, rows + site("unmarked", 9))).where("text != expected").collect() == []
 
 
 def test_odd_pages(spark):
@@ -96,7 +96,8 @@ def test_odd_pages(spark):
 
 
 def test_the_query_on_the_sample_pages(spark, small_dir):
-    expected = {(page.page_id, page.url, page.expected, len(page.expected)) for page in sample_pages(small_dir).itertuples()}
+    pages = sample_pages(small_dir).itertuples()
+    expected = {(page.page_id, page.url, page.expected, len(page.expected)) for page in pages}
     assert {tuple(row)[:4] for row in queries.page_texts(spark, small_dir).collect()} == expected
 
 

@@ -41,7 +41,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir):
         dropped[name], ids = ids - set(kept["doc_id"]), set(kept["doc_id"])
 
     trimmed = dropped.pop("mixing")
-    assert dropped == {"toxicity": {100}, "near_duplicates": {101, 102, 105}, "decontamination": {103}, "sharding": set()}
+    assert dropped.pop("sharding") == set()
+    assert dropped == {"toxicity": {100}, "near_duplicates": {101, 102, 105}, "decontamination": {103}}
     assert 25 <= len(trimmed) <= 35 and trimmed <= set(range(80))
     assert len(kept.merge(rows)) == len(kept) == len(ids) and not kept.duplicated(["shard", "slot"]).any()
 

@@ -19,6 +19,7 @@ from cordonlens.runtime import union_all
 
 # The centres of each number of clusters and start. One that is not placed yet is infinitely far away.
 _Starts = dict[tuple[int, int], np.ndarray]
+_TALLY = "k int, start int, cluster int, n long, sums array<long>, squares double, wait double, drawn array<double>"
 
 
 class NotConvergedError(RuntimeError):
@@ -46,8 +47,8 @@ def kmeans(points: DataFrame, key: str, features: Sequence[str], settings: Clust
             else:
                 moving[k, start] = centres
         if not moving:
-            best = {k: min(fit for fit in finished if fit[0] == k)[-1] for k in counts}
-            return union_all(points.withColumns({"k": F.lit(k), "cluster": _nearest(features, best[k])}) for k in counts)
+            labels = {k: _nearest(features, min(fit for fit in finished if fit[0] == k)[-1]) for k in counts}
+            return union_all(points.withColumns({"k": F.lit(k), "cluster": labels[k]}) for k in counts)
     raise NotConvergedError(f"{len(moving)} k-means starts had not settled after {settings.max_passes} passes")
 
 
@@ -84,11 +85,10 @@ def _one_pass(vectors: DataFrame, starts: _Starts, unit: float, settings: Cluste
 
     uniform = f"(shiftrightunsigned(xxhash64(key, start, {settings.seed}, {number}), 12) + 0.5) / pow(2, 52)"
     lots = F.expr(f"transform(sequence(1, {settings.starts}), start -> -ln({uniform})) AS lots")
-    columns = "k int, start int, cluster int, n long, sums array<long>, squares double, wait double, drawn array<double>"
     width = next(iter(starts.values())).shape[1]
     totals = (
         vectors.select("x", lots)
-        .mapInPandas(tally, columns)
+        .mapInPandas(tally, _TALLY)
         .groupBy("k", "start", "cluster")
         .agg(
             F.sum("n").alias("n"),

@@ -36,8 +36,8 @@ def repeated_trips(raw: DataFrame, dataset: str) -> DataFrame:
     Rows are the same trip if they differ in nothing but their file. Trips are shuffled once, each with a count per
     file, so even one that was sent a billion times leaves every task as a single row.
     """
-    files = [month for (month,) in raw.select("file_month").distinct().collect()] or [date.min]
-    counts = ", ".join(f"struct(DATE '{f}' AS file_month, count_if(file_month = '{f}') AS copies)" for f in sorted(files))
+    files = sorted(month for (month,) in raw.select("file_month").distinct().collect()) or [date.min]
+    counts = ", ".join(f"struct(DATE '{f}' AS file_month, count_if(file_month = '{f}') AS copies)" for f in files)
     return (
         raw.groupBy(*TRIP_COLUMNS[dataset])
         .agg(F.expr(f"filter(array({counts}), file -> file.copies > 0) AS files"))

@@ -227,7 +227,8 @@ def test_inferred_zone_lists_feed_the_ingest_and_its_audit(spark, small_dir, set
     assert "inserted" in run("merge-late", *folders, "--save", tmp_path / "saved")
     run("compact", "--summary", summary, "--output", tmp_path / "plain")
     late = pd.read_csv(tmp_path / "saved" / "late_trips.csv")["late_trips"].sum()
-    assert pd.read_parquet(tmp_path / "plain")["trips"].sum() == late + by_sql(small_dir, "build_summary_month").trips.sum()
+    on_time = by_sql(small_dir, "build_summary_month")["trips"].sum()
+    assert pd.read_parquet(tmp_path / "plain")["trips"].sum() == on_time + late
 
 
 def test_a_malformed_month_is_refused_before_anything_runs(capsys):

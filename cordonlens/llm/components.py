@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cordonlens.llm.frames import corpus_sized, temporary_tables
 from cordonlens.runtime import materialize
 
 
@@ -19,16 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    while True:
-        edges = materialize(edges.distinct())
-        ends = edges.unionByName(edges.select(low.alias("high")), allowMissingColumns=True)
-        nodes = ends.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
-        nodes = materialize(nodes.where(parent.isNotNull()))
-        if nodes.where(F.col("degree") > 1).isEmpty():
-            return nodes.select(high.alias("node"), parent.alias("component"))
-        hooked = edges.join(nodes, "high").select(F.when(low == parent, high).otherwise(low).alias("high"), "parent")
-        above = nodes.select(high.alias("parent"), parent.alias("above"))
-        edges = hooked.join(above, "parent", "left").select("high", F.coalesce("above", "parent").alias("low"))
+    handed_over = F.when(low == parent, high).otherwise(low)
+    with temporary_tables(links.sparkSession) as hold:
+        while True:
+            # A checkpoint would keep the optimizer's size estimate, which every join multiplies without bound.
+            edges = hold(edges.distinct())
+            ends = edges.unionByName(edges.select(low.alias("high")), allowMissingColumns=True)
+            nodes = ends.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+            nodes = materialize(nodes.where(parent.isNotNull()))
+            if not nodes.where(F.col("degree") > 1).count():
+                return nodes.select(high.alias("node"), parent.alias("component"))
+            hooked = edges.join(corpus_sized(nodes), "high").select(handed_over.alias("high"), "parent")
+            above = corpus_sized(nodes.select(high.alias("parent"), parent.alias("above")))
+            edges = hooked.join(above, "parent", "left").select("high", F.coalesce("above", "parent").alias("low"))
 
 
 def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -77,9 +77,7 @@ def attach(
 
 
 def corpus_sized(table: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join with texts. It grows with the corpus, so it is hashed by partition, never
-    broadcast, and the texts stream past it unsorted.
-    """
+    """Mark a join's narrow side that grows with the corpus: it is hashed by partition and never broadcast."""
     return table.hint("shuffle_hash")
 
 

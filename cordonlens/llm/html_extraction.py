@@ -11,10 +11,9 @@
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,8 @@ from xxhash import xxh3_64_intdigest
 
 from cordonlens.llm.batches import small_batches
 from cordonlens.llm.frames import attach, store, temporary_tables, text_bytes, usually_small
-from cordonlens.llm.html_pages import HEADER_WORDS, PROSE_TAGS, Block, Element, Page
+from cordonlens.llm.html_article import Template, TemplateToken, article_blocks
+from cordonlens.llm.html_pages import Page
 from cordonlens.llm.url_filter import url_host
 
 _BATCH_BYTES = 4 << 20
@@ -43,16 +43,6 @@ class Templating:
     sure_pages: int = 5
 
 
-class _Member(NamedTuple):
-    """A token's class, its place among the class's `size` tokens, its pages, and the mean text directly inside it."""
-
-    group: int
-    place: int
-    size: int
-    pages: int
-    chars: float
-
-
 def deduce_templates(
     pages: DataFrame, settings: Templating = Templating(), url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -103,7 +93,7 @@ def extract_main_text(
         for source, number in zip(sources, coded.indices.to_pylist(), strict=True):
             page = Page(source.as_py().decode(errors="replace"))
             template = _nested_classes(page.tokens, members[number])
-            texts.append(" ".join(block.text for block in _article(page, template, settings.sure_pages)))
+            texts.append(" ".join(block.text for block in article_blocks(page, template, settings.sure_pages)))
             explained.append(sum(token in template for token in page.tokens))
         columns = [pa.array(texts, pa.string()), pa.array(explained, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "template_tokens"])
@@ -137,15 +127,15 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed.rename_columns(["host", "token", *_TALLIES, "least", "greatest"]).to_batches()
 
 
-def _members(classes: list[dict]) -> dict[int, _Member]:
+def _members(classes: list[dict]) -> Template:
     return {
-        token["token"]: _Member(group, place, len(found["tokens"]), found["pages"], token["chars"])
+        token["token"]: TemplateToken(group, place, len(found["tokens"]), found["pages"], token["chars"])
         for group, found in enumerate(classes)
         for place, token in enumerate(found["tokens"])
     }
 
 
-def _nested_classes(tokens: list[int], members: dict[int, _Member]) -> dict[int, _Member]:
+def _nested_classes(tokens: list[int], members: Template) -> Template:
     """The page's tokens of valid classes: each occurrence is complete, in order, and within one slot of the others."""
     template = {token: members[token] for token in tokens if token in members}
     while True:
@@ -165,101 +155,3 @@ def _nested_classes(tokens: list[int], members: dict[int, _Member]) -> dict[int,
         if not invalid:
             return template
         template = {token: member for token, member in template.items() if member.group not in invalid}
-
-
-def _article(page: Page, template: dict[int, _Member], sure_pages: int) -> list[Block]:
-    blocks = _outside_furniture(page)
-    weights = _slot_weights(page, blocks, template)
-    for tag in ("article", "main"):
-        inside = _descendants(page, {element for element in page.elements if element.tag == tag})
-        marked = [element for element in inside if element.parent not in inside]
-        if marked and 5 * sum(weights[element] for element in marked) >= weights[page.elements[0]]:
-            blocks = [block for block in blocks if block.element in inside]
-            break
-    else:
-        blocks = [block for block in blocks if 2 * block.unlinked >= len(block.text) or block.element.tag in PROSE_TAGS]
-        slots = [block for block in blocks if block.role not in template]
-        inside = _descendants(page, {_heaviest_part(page, slots, weights)})
-        headline = next((block for block in slots if block.element.tag == "h1"), None)
-        marked, sure_pages = [page.elements[0]], 2
-        blocks = [block for block in blocks if block.element in inside or block is headline]
-    fixed = {block.role for block in blocks if block.role in template and template[block.role].pages >= sure_pages}
-    # If the pages do not differ here, the article itself is what recurs.
-    is_copied = sum(weights[element] for element in marked) < 1
-    return blocks if is_copied else [block for block in blocks if block.role not in fixed]
-
-
-def _descendants(page: Page, elements: set[Element]) -> set[Element]:
-    """The given elements and all inside them."""
-    inside = set(elements)
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _summed_upwards(page: Page, own: Counter) -> Counter:
-    """For each element, its own amount and that of all inside it."""
-    totals = own.copy()
-    for element in reversed(page.elements[1:]):
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks that no element marks as surroundings.
-
-    A mark is not believed on what holds the whole content, such as a body of class `has-sidebar`. The headline in an
-    article's own header stays.
-    """
-    sizes: Counter = Counter()
-    for block in page.blocks:
-        sizes[block.element] += block.unlinked if block.element.tag != "h1" else 0
-    sizes = _summed_upwards(page, sizes)
-    mains = _summed_upwards(page, Counter(e for e in page.elements if e.tag in ("main", "body")))
-    headlines = _summed_upwards(page, Counter(e for e in page.elements if e.tag == "h1"))
-    marked = {
-        element
-        for element in page.elements
-        if element.marks and not mains[element]
-        if element.tag == "header" or not (headlines[element] and 2 * sizes[element] > sizes[page.elements[0]])
-    }
-    in_article = _descendants(page, {element for element in page.elements if element.tag == "article"})
-    own_headers = {element for element in marked & in_article if element.marks <= HEADER_WORDS}
-    hidden, hidden_headlines = _descendants(page, marked), _descendants(page, marked - own_headers)
-    return [b for b in page.blocks if b.element not in (hidden_headlines if b.element.tag == "h1" else hidden)]
-
-
-def _slot_weights(page: Page, blocks: list[Block], template: dict[int, _Member]) -> Counter:
-    """The text in the slots under each element: the host's mean for parts of the template, else this page's."""
-    own: Counter = Counter()
-    for block in blocks:
-        container = block.element.container
-        if container.role in template:
-            own.setdefault(container, template[container.role].chars)
-        else:
-            own[container] += block.unlinked
-        if block.role in template:
-            own[container] -= block.unlinked
-    return _summed_upwards(page, +own)
-
-
-def _heaviest_part(page: Page, slots: list[Block], weights: Counter) -> Element:
-    """Descend into the container with most of the weight, but not away from paragraphs or from its like."""
-    with_prose = Counter(block.element.container for block in slots if block.element.tag in PROSE_TAGS)
-    prose = _summed_upwards(page, with_prose)
-    children = defaultdict(list)
-    for element in page.elements[1:]:
-        if element.container is element and weights[element]:
-            children[element.parent.container].append(element)
-    part = page.elements[0]
-    while children[part] and part not in with_prose:
-        rivals = [child for child in children[part] if prose[child]] or children[part]
-        heaviest = max(rivals, key=weights.get)
-        loose = weights[part] - sum(weights[child] for child in children[part])
-        has_like = sum(rival.kind == heaviest.kind for rival in rivals) > 1
-        if has_like or 2 * weights[heaviest] <= loose + sum(weights[rival] for rival in rivals):
-            break
-        part = heaviest
-    return part

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -82,10 +83,11 @@ class Page:
     """
 
     def __init__(self, source: str):
-        self.elements = [Element("html")]
+        self.root = Element("html")
+        self.elements = [self.root]
         self.blocks: list[Block] = []
         self.tokens: list[int] = []
-        self._stack = [_Open("", self.elements[0], 0)]
+        self._stack = [_Open("", self.root, 0)]
         self._open_tags: Counter = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -108,6 +110,29 @@ class Page:
         self._pop_to(1)
         self._end_block()
 
+    def tagged(self, *tags: str) -> list[Element]:
+        return [element for element in self.elements if element.tag in tags]
+
+    def within(self, elements: Iterable[Element]) -> set[Element]:
+        """The given elements and all inside them."""
+        found = set(elements)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def around(self, elements: Iterable[Element]) -> set[Element]:
+        """The given elements and all that hold one of them."""
+        return set(self.totals(Counter(elements)))
+
+    def totals(self, amounts: Counter) -> Counter:
+        """For each element, its own amount and that of all inside it."""
+        totals = amounts.copy()
+        for element in reversed(self.elements[1:]):
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
     def _add_text(self, text: str) -> None:
         if text and not self._stack[-1].muted:
             text = html.unescape(_ABSURD_REFERENCE.sub("�", text)) if "&" in text else text

@@ -21,6 +21,10 @@ LAYOUTS = {
         </div><div class=e>All rights are ours.</div>""",
     "table": """<table><tr><td><a href=/a>One</a> <a href=/b>Two</a><td><h1>{title}</h1>{body}<td>{other}
         <tr><td>Page made by hand.</table>""",
+    "talkative": """<main><div class=x><h1>{title}</h1>{body}<div class=q><h4>Sponsored</h4>{other}</div></div>
+        <div class=y><div class=z><p>{other} {other} {other} {other} {other} {other}</div>
+        <div class=z><p>{other} {other} {other} {other} {other} {other}</div></div><p>{other}</main>""",
+    "nested": "<article><h1>{title}</h1>{body}<article><p>{other}</article></article><article><p>{other}</article>",
     "notice": "<form><article><h1>{title}</h1><p>We value your privacy.</p>{body}</article><p>{other}</p></form>",
 }
 LONE_PAGES = {

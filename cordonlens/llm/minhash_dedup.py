@@ -2,10 +2,11 @@
 
 1. Sign every text with BagMinHash and hash the signature's bands into buckets. One row stands for all equal texts.
 2. Verify each bucket's members against its first. That joins a large group of copies in linear time.
-3. In buckets that are still divided, verify every member outside the largest class against all the others.
+3. In buckets that are still divided, verify every member outside the largest class against all the others. A passage
+   that very many documents share fills such buckets, so the crowded ones first lose the members that cannot match.
 
-So no candidate pair is left out unless its two documents are already connected. Verification counts the exact overlap
-of the multisets, in tiles of bounded size, and returns at most one link per document and tile.
+So a candidate pair is left out only if it is already connected or proven below the threshold. Verification counts the
+exact overlap of the multisets, in tiles of bounded size, and returns at most one link per document and tile.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from cordonlens.llm.tiles import by_tile, deal_into_tiles, tile_sides
 from cordonlens.llm.words import Words
 
 _BATCH_BYTES = 1 << 19
+# Beyond this many blocks, copying a bucket's texts into its tiles costs more than counting their shingles.
+_CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,8 @@ def _classes(texts: DataFrame, settings: MinHashing, hold: Store) -> DataFrame:
     candidates = hold(texts.join(corpus_sized(members.select("doc").distinct()), "doc", "left_semi"))
 
     classes = connected_components(_verified_links(hold(_around_leaders(members)), candidates, settings))
-    more = _verified_links(hold(_divided_buckets(members, classes, hold)), candidates, settings)
+    divided = _without_outsiders(hold(_divided_buckets(members, classes, hold)), candidates, settings, hold)
+    more = _verified_links(divided.drop("class", "members"), candidates, settings)
     return connected_components(classes.toDF("a", "b").union(more).union(copies))
 
 
@@ -134,9 +138,36 @@ def _divided_buckets(members: DataFrame, classes: DataFrame, hold: Store) -> Dat
         F.max(F.struct("n", "class"))["class"].alias("largest"),
         F.bit_xor("who").alias("group"),
         F.count("*").alias("classes"),
+        F.sum("n").alias("members"),
     )
     joined = followers.join(corpus_sized(hold(divided.where(F.col("classes") > 1))), "bucket")
-    return joined.select("group", "doc", "size", (F.col("class") != F.col("largest")).alias("probe")).distinct()
+    probe = (F.col("class") != F.col("largest")).alias("probe")
+    return joined.select("group", "members", "doc", "size", "class", probe).distinct()
+
+
+def _without_outsiders(groups: DataFrame, texts: DataFrame, settings: MinHashing, hold: Store) -> DataFrame:
+    """Drop from crowded groups the documents that share too little with all other classes in such groups together.
+
+    A document's similarity with any of them is at most the part of its weight whose shingles occur in another class.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            bags = Bags.counted(*Words.of(batch["text"]).shingles(settings.shingle_words))
+            owner = {name: batch[name].take(bags.bag) for name in ("doc", "version", "class")}
+            yield pa.record_batch(owner | {"shingle": bags.element.view(np.int64), "weight": bags.weight})
+
+    is_crowded = F.col("members") > _CROWDED_BLOCKS * settings.block_rows
+    if groups.where(is_crowded).isEmpty():
+        return groups
+    crowd = texts.join(corpus_sized(groups.where(is_crowded).select("doc", "class").distinct()), "doc")
+    schema = "doc long, version int, class long, shingle long, weight long"
+    shingles = hold(crowd.withColumn("version", F.hash("text")).mapInArrow(list_shingles, schema))
+    shared = hold(shingles.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("shared")).where("shared"))
+    weights = shingles.join(corpus_sized(shared), "shingle", "left").groupBy("doc", "version")
+    bounds = weights.agg((F.sum(F.when(F.col("shared"), F.col("weight"))) / F.sum("weight")).alias("bound"))
+    hopeful = corpus_sized(bounds.where(F.col("bound") >= settings.threshold))
+    return hold(groups.where(~is_crowded).unionByName(groups.where(is_crowded).join(hopeful, "doc", "left_semi")))
 
 
 def _verified_links(groups: DataFrame, texts: DataFrame, settings: MinHashing) -> DataFrame:

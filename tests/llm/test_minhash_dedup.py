@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cordonlens.llm import queries
+from cordonlens.llm import minhash_dedup, queries
 from cordonlens.llm.bag_minhash import Bags, signatures, weighted_jaccard
 from cordonlens.llm.batches import scramble
 from cordonlens.llm.minhash_dedup import MinHashing, drop_near_duplicates, near_duplicate_classes
@@ -67,7 +67,7 @@ def test_a_signature_does_not_depend_on_the_other_bags_of_its_batch():
     assert np.array_equal(signatures(as_bags(*weights), len(weights), 125), alone)
 
 
-@pytest.mark.parametrize("block_rows", [512, 7])
+@pytest.mark.parametrize("block_rows", [512, 2])
 def test_no_link_is_lost_in_groups_near_the_threshold(spark, block_rows):
     original, chain, passage = prose(0, 200), [prose(1, 200)], prose(2, 100)
     for seed in range(12):
@@ -79,6 +79,20 @@ def test_no_link_is_lost_in_groups_near_the_threshold(spark, block_rows):
     assert classes(near_duplicate_classes(documents(spark, texts), MinHashing(block_rows=block_rows))) == expected
 
 
+def test_a_passage_in_every_document_costs_few_comparisons_and_hides_no_copy(spark, monkeypatch):
+    deal, sizes = minhash_dedup.deal_into_tiles, []
+
+    def dealing(members, *how):
+        sizes.append(max(count for _, count in members.groupBy("group").count().collect()))
+        return deal(members, *how)
+
+    monkeypatch.setattr(minhash_dedup, "deal_into_tiles", dealing)
+    texts = [f"{prose(2, 100)} {prose(100 + n, 40)}" for n in range(200)]
+    texts += [edited(texts[n], n, 2) for n in (50, 150)]
+    assert classes(near_duplicate_classes(documents(spark, texts), MinHashing(block_rows=4))) == by_all_pairs(texts)
+    assert sizes[0] > 150 and sizes[1] <= 32
+
+
 def test_repeats_of_a_shingle_count_and_the_threshold_is_inclusive(spark):
     line, words = prose(3, 20), prose(4, 104).split()
     texts = [f"{line} " * 3, f"{line} " * 10, f"{line} " * 11, " ".join(words), " ".join(words[:84])]

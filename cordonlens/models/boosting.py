@@ -27,7 +27,8 @@ def fit_forest(training: DataFrame, features: Sequence[str], label: str, setting
     """
     spark = training.sparkSession
     dealt = _training_rows(training, features, label).repartition(settings.partitions, *features, "label")
-    rows = materialize(dealt.sortWithinPartitions(*features, "label"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    rows = materialize(assembler.transform(dealt.sortWithinPartitions(*features, "label")))
     if rows.isEmpty():
         return None
     model = GBTRegressor(
@@ -38,7 +39,7 @@ def fit_forest(training: DataFrame, features: Sequence[str], label: str, setting
         featureSubsetStrategy=str(float(settings.column_share)),
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
+    ).fit(rows)
     return Forest(spark, features, _read_trees(spark, model, settings)).covering(rows)
 
 

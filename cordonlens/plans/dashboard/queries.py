@@ -26,7 +26,7 @@ def weekly_trips_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Weekly toll-zone trips, and their forecast without the toll."""
-    return dashboard.actual_vs_forecast(counterfactual_daily_forecast(spark, data_dir), study)
+    return dashboard.actual_vs_forecast(counterfactual_daily_forecast(spark, data_dir, study), study)
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

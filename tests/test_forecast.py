@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cordonlens import Study
 from cordonlens.operators import dashboard, forecast
 from cordonlens.plans.dashboard.queries import weekly_actual_vs_forecast
 from cordonlens.plans.forecast import queries
@@ -44,7 +45,7 @@ def test_later_days_never_inform_the_fit(daily, features):
 def test_a_planted_loss_is_recovered_and_the_placebo_finds_none(features):
     trips = "round(500 * coalesce(control_trips, 1) * (grp_code + 1) * if(trip_date < '2025-01-05', 1, 0.9))"
     planted = features.withColumn("trips", F.expr(f"bigint({trips})")).withColumn("y", F.log("trips"))
-    effects = as_pandas(forecast.adjusted_effects(planted, STUDY))
+    effects = as_pandas(forecast.adjusted_effects(planted, Study()))
     assert len(effects) == 6
     assert effects["effect_pct"].between(-11.5, -8.5).all()
     assert effects["placebo_effect_pct"].abs().max() < 1

@@ -1,5 +1,7 @@
 """Connected components of links, across the cluster and inside one task."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     handed_over = F.when(low == parent, high).otherwise(low)
     with temporary_tables(links.sparkSession) as hold:
-        while True:
-            # A checkpoint would keep the optimizer's size estimate, which every join multiplies without bound.
-            edges = hold(edges.distinct())
+        # A checkpoint keeps the optimizer's size estimate, which every join multiplies. A table resets it.
+        for cut_lineage in cycle([materialize] * 4 + [hold]):
+            edges = cut_lineage(edges.distinct())
             ends = edges.unionByName(edges.select(low.alias("high")), allowMissingColumns=True)
             nodes = ends.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
             nodes = materialize(nodes.where(parent.isNotNull()))

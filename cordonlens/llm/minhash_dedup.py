@@ -23,6 +23,7 @@ from cordonlens.llm.components import connected_components, local_roots
 from cordonlens.llm.frames import Store, attach, corpus_sized, temporary_tables, text_bytes, unused_name
 from cordonlens.llm.tiles import by_tile, deal_into_tiles, tile_sides
 from cordonlens.llm.words import Words
+from cordonlens.runtime import materialize
 
 _BATCH_BYTES = 1 << 19
 # Beyond this many blocks, copying a bucket's texts into its tiles costs more than counting their shingles.
@@ -84,15 +85,14 @@ def drop_near_duplicates(
 
 def _classes(texts: DataFrame, settings: MinHashing, hold: Store) -> DataFrame:
     signed = hold(_signed(texts, settings))
-    originals = hold(signed.groupBy("digest").agg(F.min("doc").alias("original")))
-    copies = signed.join(originals, "digest").select(F.col("doc").alias("a"), F.col("original").alias("b"))
-    distinct = signed.join(corpus_sized(originals.withColumnRenamed("original", "doc")), ["digest", "doc"], "left_semi")
-    members = hold(_shared_buckets(distinct, hold))
+    originals = materialize(signed.groupBy("digest", "size", "buckets").agg(F.min("doc").alias("doc")))
+    copies = signed.select("digest", F.col("doc").alias("copy")).join(originals, "digest").select("copy", "doc")
+    members = materialize(_shared_buckets(originals))
     candidates = hold(texts.join(corpus_sized(members.select("doc").distinct()), "doc", "left_semi"))
 
-    classes = connected_components(_verified_links(hold(_around_leaders(members)), candidates, settings))
-    divided = _without_outsiders(hold(_divided_buckets(members, classes, hold)), candidates, settings, hold)
-    more = _verified_links(divided.drop("class", "members"), candidates, settings)
+    classes = connected_components(_verified_links(materialize(_around_leaders(members)), candidates, settings))
+    divided = _without_outsiders(materialize(_divided_buckets(members, classes)), candidates, settings, hold)
+    more = materialize(_verified_links(divided.drop("class", "members"), candidates, settings))
     return connected_components(classes.toDF("a", "b").union(more).union(copies))
 
 
@@ -115,11 +115,11 @@ def _signed(texts: DataFrame, settings: MinHashing) -> DataFrame:
     return described.mapInArrow(sign, "doc long, digest binary, size int, buckets array<long>")
 
 
-def _shared_buckets(signed: DataFrame, hold: Store) -> DataFrame:
+def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of the buckets that have several, with their number and the smallest, the `leader`."""
     entries = signed.select("doc", "size", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("members"))
-    return entries.join(corpus_sized(hold(buckets.where(F.col("members") > 1))), "bucket")
+    return entries.join(corpus_sized(materialize(buckets.where(F.col("members") > 1))), "bucket")
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -128,11 +128,11 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     return members.select(F.col("leader").alias("group"), "doc", "size", is_leader.alias("probe")).distinct()
 
 
-def _divided_buckets(members: DataFrame, classes: DataFrame, hold: Store) -> DataFrame:
+def _divided_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """One group per distinct bucket that may still hide a link. Its probes are those outside its largest class."""
     followers = members.where((F.col("members") > 2) & (F.col("doc") != F.col("leader")))
     followers = followers.join(corpus_sized(classes), F.col("doc") == F.col("node"), "left")
-    followers = hold(followers.select("bucket", "doc", "size", F.coalesce("component", "doc").alias("class")))
+    followers = materialize(followers.select("bucket", "doc", "size", F.coalesce("component", "doc").alias("class")))
     parts = followers.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("who"))
     divided = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "class"))["class"].alias("largest"),
@@ -140,7 +140,7 @@ def _divided_buckets(members: DataFrame, classes: DataFrame, hold: Store) -> Dat
         F.count("*").alias("classes"),
         F.sum("n").alias("members"),
     )
-    joined = followers.join(corpus_sized(hold(divided.where(F.col("classes") > 1))), "bucket")
+    joined = followers.join(corpus_sized(materialize(divided.where(F.col("classes") > 1))), "bucket")
     probe = (F.col("class") != F.col("largest")).alias("probe")
     return joined.select("group", "members", "doc", "size", "class", probe).distinct()
 

@@ -70,7 +70,7 @@ _PRINTED = {
     "forecast_placebo": (("grp",), 1),
     "forecast_effects": (("year", "grp"), 1),
     "monthly_effects": (("month", "grp"), 1),
-    "citywide_medians": ((), 2),
+    "citywide_medians": (("zones",), 2),
     "cluster_scores": (("k",), 3),
     "cluster_profile": (("segment_id",), 2),
     "cluster_areas": _layout(reports.CLUSTER_AREAS),

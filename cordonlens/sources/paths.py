@@ -31,6 +31,11 @@ class Location:
     def _hadoop(self, class_name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to a library that does not know Hadoop's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> "Location":
         return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())

@@ -81,11 +81,8 @@ class TripTables(RawTrips):
         )
 
     def published(self, wanted: MonthsByDataset) -> set[Unit]:
-        files = union_all(
-            self.read(dataset, months).selectExpr(f"'{dataset}' AS dataset", "file_month")
-            for dataset, months in wanted.items()
-        )
-        return {Unit(dataset, day.replace(day=1)) for dataset, day in files.distinct().collect()}
+        listings = [partial(self._published, dataset, months) for dataset, months in wanted.items()]
+        return set().union(*concurrently(self.spark, listings))
 
     def size_in_bytes(self) -> int:
         return sum(estimated_bytes(self.read(dataset)) for dataset in self.tables)
@@ -93,6 +90,15 @@ class TripTables(RawTrips):
     def stored_columns(self, dataset: str) -> list[tuple[str, str]]:
         return self.spark.read.parquet(self.tables[dataset]).dtypes if dataset in self.tables else []
 
+    def _published(self, dataset: str, months: Collection[date] | None) -> set[Unit]:
+        """A partitioned table's months are the names of its folders; any other table has to be scanned for them."""
+        if folders := (self.folder / TRIP_TABLES[dataset]).glob("file_month=????-??-??"):
+            days = [date.fromisoformat(name.partition("=")[2]) for name in folders]
+        else:
+            days = [day for (day,) in self.read(dataset, months).select("file_month").distinct().collect()]
+        units = {Unit(dataset, day.replace(day=1)) for day in days}
+        return {unit for unit in units if months is None or unit.month in months}
+
 
 class _MonthlyFile(NamedTuple):
     unit: Unit

@@ -13,12 +13,12 @@ from cordonlens.jobs import quarantine, summary_audit
 from cordonlens.jobs.ingest import IncompleteSummaryError, Ingest, require_complete
 from cordonlens.runtime import concurrently, literal_frame
 from cordonlens.sources.paths import MissingInputError
-from cordonlens.sources.raw_trips import MonthlyFiles
+from cordonlens.sources.raw_trips import TRIP_TABLES, MonthlyFiles, TripTables
 from cordonlens.sources.schemas import RIDESHARE
 from cordonlens.sources.summary_store import SummaryStore
 from cordonlens.sources.totals_table import TotalsTable
 from tests.compare import values
-from tests.made_up import cab, ride, write_rows, write_tables, zone_sets
+from tests.made_up import cab, raw_frame, ride, write_rows, write_tables, zone_sets
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 15, 12) for month in (1, 2, 3))
 
@@ -215,6 +215,15 @@ def test_trip_tables_give_the_same_store_in_one_write_or_many(spark, tmp_path):
     assert whole.store.read().count() == 5
 
 
+def test_a_partitioned_table_tells_its_months_without_being_read(spark, tmp_path, monkeypatch):
+    rows = raw_frame(spark, RIDESHARE, [ride(JANUARY), ride(MARCH, file_month=date(2025, 3, 17))])
+    rows.write.parquet(str(tmp_path / TRIP_TABLES[RIDESHARE]), partitionBy="file_month")
+    monkeypatch.setattr(TripTables, "read", None)
+    tables, march = TripTables(spark, str(tmp_path)), date(2025, 3, 1)
+    assert sorted(unit.month for unit in tables.published({RIDESHARE: None})) == [date(2025, 1, 1), march]
+    assert tables.published({RIDESHARE: [date(2025, 2, 1), march]}) == {(RIDESHARE, march)}
+
+
 def test_quarantine_keeps_the_whole_raw_row_and_never_overwrites(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path / "data", [ride(), ride(trip_time=0, bcf=0.77)], [cab(fare_amount=-5.0)])
     tables = quarantine.run(spark, data_dir, str(tmp_path / "quarantine"))

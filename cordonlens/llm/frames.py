@@ -69,11 +69,12 @@ def attach(
 
     `outputs` gets the matching row as a struct, which is null where there is none.
     """
-    name = unused_name(rows, "match")
-    match = F.col(name)
-    packed = table.select(F.struct(*table.columns).alias(name))
-    joined = rows.join(packed, [match[key] == value for key, value in keys.items()], "left")
-    return joined.withColumns(outputs(match)).drop(name)
+    own, match = unused_name(rows, "keys"), unused_name(rows, "match")
+    # The keys are computed before the shuffle, so that a text which only feeds them need not travel.
+    keyed = rows.withColumn(own, F.struct(*(value.alias(key) for key, value in keys.items())))
+    packed = table.select(F.struct(*table.columns).alias(match))
+    joined = keyed.join(packed, [F.col(match)[key] == F.col(own)[key] for key in keys], "left")
+    return joined.withColumns(outputs(F.col(match))).drop(own, match)
 
 
 def corpus_sized(table: DataFrame) -> DataFrame:

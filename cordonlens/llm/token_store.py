@@ -33,6 +33,7 @@ from cordonlens.llm.batches import byte_strings, offsets_of, portions, small_bat
 from cordonlens.llm.frames import Shared, text_bytes
 from cordonlens.llm.tokenizing import Encoder
 from cordonlens.runtime import literal_frame
+from cordonlens.sources.paths import Location
 
 MAGIC = b"TOKZSTD1"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("size", "<u4"), ("n_tokens", "<u4")])
@@ -185,6 +186,7 @@ def write_token_store(
     A null or empty text is the end id alone. Repeated rows are all written, those with one id in order of their text,
     and null ids come first. An empty table gives a store without shards.
     """
+    folder = Location(docs.sparkSession, folder).uri
     files = _files(folder)
     if files.get_file_info("manifest.json").is_file:
         raise FileExistsError(f"{folder} already holds a token store")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cordonlens.llm.batches import Memo, byte_strings, byte_view, owners, portions, run_heads, text_portions
+from cordonlens.llm.batches import Memo, byte_strings, byte_view, owners, portions, ranges, run_heads, text_portions
 from cordonlens.llm.frames import Shared, corpus_sized, text_bytes
 from cordonlens.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel
 from cordonlens.llm.words import Words
@@ -29,6 +29,7 @@ from cordonlens.runtime import literal_frame, materialize
 
 THRESHOLD = 0.3
 _BATCH_BYTES = 4 << 20
+_LONGEST_WORD_BYTES = 128
 # The margin of a sentence without words, and the least that any counts for.
 _HARMLESS = -1.0
 _FAR_COMMONER = 30
@@ -236,9 +237,20 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lone = is_letter[first] & ((sizes == 1) | (~is_letter[second] & (second < 0x80)))
     spaced = lone & (sizes == 2) & (second == 0x20)
     cuts = np.delete(cuts, 1 + np.flatnonzero(spaced[:-1] & lone[1:] & ~opens_text[cuts[1:-1]]))
+    cuts = _with_long_runs_cut(data, cuts)
     return byte_strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _with_long_runs_cut(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """More cuts, between characters, that turn any very long run without white space into several words."""
+    extra = (np.diff(cuts) - 1) // _LONGEST_WORD_BYTES
+    long = np.flatnonzero(extra)
+    places = np.repeat(cuts[long], extra[long]) + _LONGEST_WORD_BYTES * ranges(1, extra[long])
+    for _ in range(3):
+        places -= data[places] & 0xC0 == 0x80
+    return np.insert(cuts, np.searchsorted(cuts, places), places)
+
+
 def _spellings(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words in lower case and without signs, each piece's word, and whether it closes a sentence."""
     try:

@@ -67,7 +67,7 @@ def test_disguised_insults_are_caught(model, word):
 
 def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
     long = ". ".join(prose(5000 + n, 10) for n in range(3000))
-    texts = [None, "", " \n ...", "x" * 50_000, long, long, f"{long}. You dimwit. Such a scoundrel"]
+    texts = [None, "", " \n ...", "xé水" * 500_000, long, long, f"{long}. You dimwit. Such a scoundrel"]
     docs = with_clashing_columns(documents(spark, texts, ids=[None, 1, 2, 3, 4, 4, 5]))
     rows = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert [row.predicted for row in rows] == [0, 0, 0, 0, 0, 0, 1] and keeps_clashing_columns(rows)

@@ -119,6 +119,8 @@ class Memo:
             self._keys, self._values = [], []
         known = sum(map(len, self._keys))
         coded = pa.concat_arrays([*self._keys, strings]).dictionary_encode()
+        # The hash table was several times the size of the keys, and Arrow would keep its pages.
+        pa.default_memory_pool().release_unused()
         values = pa.concat_arrays([*self._values, self._function(coded.dictionary[known:])])
         self._keys, self._values = [coded.dictionary], [values]
         return values.take(coded.indices[known:])

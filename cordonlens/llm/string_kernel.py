@@ -81,8 +81,12 @@ class KernelMachine:
         """Minimise the squared hinge loss in the landmarks' Nyström feature space, by Newton's method."""
         eigenvalues, eigenvectors = np.linalg.eigh(np.vstack(list(landmarks.similarities(landmarks.words))))
         whitening = eigenvectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
-        features = np.vstack([block @ whitening for block in landmarks.similarities(words)])
-        weights = _squared_hinge_weights(np.column_stack((features, np.ones(len(words)))) * signs[:, None], costs)
+        features, filled = np.ones((len(words), whitening.shape[1] + 1)), 0
+        for block in landmarks.similarities(words):
+            features[filled : filled + len(block), :-1] = block @ whitening
+            filled += len(block)
+        features *= signs[:, None]
+        weights = _squared_hinge_weights(features, costs)
         return cls(landmarks, whitening @ weights[:-1], float(weights[-1]))
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
@@ -97,9 +101,11 @@ def _squared_hinge_weights(signed: np.ndarray, costs: np.ndarray) -> np.ndarray:
     weights = np.zeros(signed.shape[1])
     while True:
         inside = signed @ weights < 1
-        root = np.sqrt(costs[inside])
-        scaled = signed[inside] * root[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), scaled.T @ root) - weights
+        curvature = np.eye(len(weights))
+        for rows in np.array_split(np.flatnonzero(inside), 16):
+            scaled = signed[rows] * np.sqrt(costs[rows, None])
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, (costs * inside) @ signed) - weights
         best = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(best) >= loss(weights) * (1 - 1e-6):
             return weights

@@ -14,6 +14,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, settin
     toxic, weights = toxic[fresh], weights[fresh]
     sample = _Sentences(texts.filter(fresh), toxic)
     margins = sample.first_suspicions()
+    pa.default_memory_pool().release_unused()
     if not all(sample.witnesses(margins, label)[0].size for label in (True, False)):
         share = np.clip(weights @ toxic / max(1, weights.sum()), 1e-9, 1 - 1e-9)
         flat = np.append(np.log(share / (1 - share)), np.zeros(len(_PRIOR_CURVE) - 1))
@@ -169,18 +171,15 @@ class _Sentences:
         They are positive where that evidence is more than chance would give for any of so many candidates.
         """
         size = len(self.vocabulary)
-        pairs = np.unique(np.repeat(np.arange(len(self._toxic)), np.diff(self._offsets)) * size + self._words)
-        text, word = np.divmod(pairs, max(1, size))
-        rows, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        in_texts = np.zeros((2, size))
+        for label, (start, end) in zip(self._toxic, pairwise(self._offsets), strict=True):
+            in_texts[int(label), self._words[start:end]] += 1
+        rows, grams = np.zeros(0, np.int32), np.zeros(0, np.int64)
         for part in portions(np.ones(size), 1 << 14):
             in_part, hashes, _ = SubsequenceKernel(5, 0).features(self.vocabulary[part])
-            rows.append(in_part + part.start)
-            grams.append(hashes)
-        rows, grams = np.concatenate(rows), np.unique(np.concatenate(grams), return_inverse=True)[1]
-        clean, toxic = (
-            np.bincount(grams, np.bincount(word[self._toxic[text] == label], minlength=size)[rows])
-            for label in (False, True)
-        )
+            rows, grams = np.append(rows, in_part.astype(np.int32) + part.start), np.append(grams, hashes)
+        grams = pa.array(grams).dictionary_encode().indices.to_numpy()
+        clean, toxic = (np.bincount(grams, counts[rows]) for counts in in_texts)
         toxic_share = toxic.sum() / max(1, toxic.sum() + clean.sum())
         log_ratio = toxic * np.log(_FAR_COMMONER) - (toxic + clean) * np.log1p((_FAR_COMMONER - 1) * toxic_share)
         evidence = np.zeros(size)
@@ -219,10 +218,15 @@ def _draw_sample(distinct: DataFrame, settings: ToxicityTraining) -> DataFrame:
 
 def _mostly_new(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """False for near copies of earlier texts with the same label, whose ordinary words would look telling."""
-    shingles, offsets = Words.of(texts).shingles(5)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    _, first = np.unique(shingles + toxic[text], return_index=True)
-    return 2 * np.bincount(text[first], minlength=len(texts)) >= np.diff(offsets)
+    seen, fresh = np.array([-1]).view(np.uint64), np.ones(len(texts), bool)
+    for part in text_portions(texts, 1 << 19):
+        shingles, offsets = Words.of(texts[part]).shingles(5)
+        distinct, first = np.unique(shingles + np.repeat(toxic[part], np.diff(offsets)), return_index=True)
+        places = np.searchsorted(seen, distinct)
+        new = seen[places] != distinct
+        fresh[part] = 2 * np.bincount(owners(offsets, first[new]), minlength=len(offsets) - 1) >= np.diff(offsets)
+        seen = np.insert(seen, places[new], distinct[new])
+    return fresh
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -44,16 +44,15 @@ def fit_forest(training: DataFrame, features: Sequence[str], label: str, setting
 
 
 def fit_forest_once(training: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Forest | None:
-    """`fit_forest`, unless the shared folder still holds the model of exactly these rows and settings.
+    """`fit_forest`, unless this application has already fitted exactly these rows with these settings.
 
-    That spares a restarted study, and each further report on one model, a fit that would give the same trees.
-    `training` is read twice.
+    That spares each further report on one model a fit that would give the same trees. `training` is read twice.
     """
     spark = training.sparkSession
     checksum = F.sum(F.xxhash64("*").cast("decimal(38, 0)"))
     contents = tuple(_training_rows(training, features, label).agg(F.count("*"), checksum).first())
-    name = hashlib.sha256(repr((contents, tuple(features), settings, spark.version)).encode()).hexdigest() + ".json"
-    models = Location(spark, shared_folder(spark)) / "forests"
+    name = hashlib.sha256(repr((contents, tuple(features), settings)).encode()).hexdigest() + ".json"
+    models = Location(spark, shared_folder(spark)) / f"forests-{spark.sparkContext.applicationId}"
     if (models / name).exists():
         return Forest.from_json(spark, (models / name).read_text())
     if forest := fit_forest(training, features, label, settings):

@@ -7,7 +7,7 @@ The machine is trained on labelled sentences. Where a label is on a longer text,
 clean, and at least one of a toxic text is toxic; which ones is re-estimated as training goes on (Andrews et al., 2002).
 A logistic curve then turns the margins of all of a text's sentences into a probability.
 
-Training runs on a bounded sample. Scoring is one pass over whole texts, without a shuffle.
+Training runs on a bounded sample, in one task. Scoring is one pass over whole texts, without a shuffle.
 """
 
 import string
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cordonlens.llm.batches import Memo, byte_strings, byte_view, owners, portions, ranges, run_heads, text_portions
 from cordonlens.llm.frames import Shared, corpus_sized, text_bytes
@@ -38,6 +39,8 @@ _RECURRING = 3
 _LONGEST_VARIED = 24
 # The curve that is kept where the labels say nothing against it; its terms are those of `_evidence`.
 _PRIOR_CURVE = np.array([-3.0, 1.5, 1.0, 1.0, 2.0])
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema({"words": pa.list_(pa.string()), "coefficients": _NUMBERS, "bias": pa.float64(), "curve": _NUMBERS})
 
 
 @dataclass(frozen=True)
@@ -104,8 +107,20 @@ def train_toxicity(
     labelled = texts.select("id", "draw", F.length("text").alias("size")).join(corpus_sized(known), "id")
     distinct = labelled.where(F.col("label").isin(0, 1)).groupBy("draw", "size").agg(F.max("label").alias("label"))
     drawn = _draw_sample(materialize(distinct), settings)
-    sample = texts.join(F.broadcast(drawn), "draw").drop("id").distinct().toArrow().sort_by("draw")
-    return fit_toxicity(sample["text"], sample["label"].to_numpy() == 1, sample["weight"].to_numpy(), settings)
+    sample = texts.join(F.broadcast(drawn), "draw").drop("id").distinct()
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        model = fit_toxicity(rows["text"], rows["label"].to_numpy() == 1, rows["weight"].to_numpy(), settings)
+        parts = model.machine.landmarks.words, model.machine.coefficients, model.machine.bias, model.curve
+        return pa.table([[part] for part in parts], schema=_MODEL)
+
+    fitted = sample.groupBy().applyInArrow(fit, from_arrow_schema(_MODEL)).collect()
+    if not fitted:
+        return _constant_model(0, settings)
+    words, coefficients, bias, curve = fitted[0]
+    machine = KernelMachine(Landmarks(settings.kernel, words), np.array(coefficients), bias)
+    return ToxicityModel(machine, np.array(curve))
 
 
 def score_toxicity(
@@ -135,9 +150,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, settin
     margins = sample.first_suspicions()
     pa.default_memory_pool().release_unused()
     if not all(sample.witnesses(margins, label)[0].size for label in (True, False)):
-        share = np.clip(weights @ toxic / max(1, weights.sum()), 1e-9, 1 - 1e-9)
-        flat = np.append(np.log(share / (1 - share)), np.zeros(len(_PRIOR_CURVE) - 1))
-        return ToxicityModel(KernelMachine(Landmarks(settings.kernel, []), np.zeros(0), _HARMLESS), flat)
+        return _constant_model(weights @ toxic / max(1, weights.sum()), settings)
 
     costs = np.zeros((2, len(sample.vocabulary)))
     for _ in range(settings.passes):
@@ -153,6 +166,12 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, settin
     return ToxicityModel(machine, _fit_curve(sample.evidence(margins), toxic, weights / weights.mean()))
 
 
+def _constant_model(score: float, settings: ToxicityTraining) -> ToxicityModel:
+    score = np.clip(score, 1e-9, 1 - 1e-9)
+    flat = np.append(np.log(score / (1 - score)), np.zeros(len(_PRIOR_CURVE) - 1))
+    return ToxicityModel(KernelMachine(Landmarks(settings.kernel, []), np.zeros(0), _HARMLESS), flat)
+
+
 class _Sentences:
     """Labelled texts as the numbers of their words in a vocabulary, with the places where sentences start."""
 

@@ -5,16 +5,17 @@ verdict. Those with enough support and confidence become rules, unless a part of
 (Liu, Hsu and Ma, 1998). Each rule is indexed under its rarest token, so a URL meets only the rules that it may match.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cordonlens.llm.frames import attach, store, temporary_tables, unused_name, usually_small
+from cordonlens.llm.frames import Store, attach, store, temporary_tables, unused_name, usually_small
 from cordonlens.llm.words import ascii_lower, word_list
-from cordonlens.runtime import literal_frame
+from cordonlens.runtime import literal_frame, union_all
 
 ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -40,24 +41,27 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule must hold for `min_support` of all labelled URLs, for at least `min_count`, and for `min_confidence` of
-    those with its tokens.
+    """A rule has up to `rule_tokens` tokens. It must hold for `min_support` of all labelled URLs, for at least
+    `min_count`, and for `min_confidence` of those with its tokens.
 
-    FP-growth lists every subset of a frequent combination. To keep that finite, rules are made of the `vocabulary`
-    tokens that say most about the verdict, and a labelled URL offers the `tokens_per_url` best of its own. Matching
-    looks at all of a URL's tokens.
+    FP-growth lists every subset of a frequent combination, so it takes the URLs with up to `basket_tokens` frequent
+    tokens. The combinations in longer ones are counted one length at a time. The rules are the same either way.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.95
-    vocabulary: int = 1000
-    tokens_per_url: int = 12
+    rule_tokens: int = 4
+    basket_tokens: int = 12
+
+    def __post_init__(self):
+        if not 0 < self.min_support <= 1 or self.rule_tokens < 1:
+            raise ValueError("min_support must be above 0 and at most 1, and a rule needs at least one token")
 
 
 @dataclass(frozen=True)
 class MinedRules:
-    """The tokens that rules may use, rarest first, and the rules: `tokens`, `verdict`, `support` and `confidence`."""
+    """The tokens that the rules use, rarest first, and the rules: `tokens`, `verdict`, `support` and `confidence`."""
 
     vocabulary: list[str]
     rules: DataFrame
@@ -98,23 +102,24 @@ def listed_verdict(url: Column, sites: Sequence[SiteRule]) -> Column:
 def mine_url_rules(
     labelled: DataFrame, settings: Mining = Mining(), url_col: str = "url", verdict_col: str = "verdict"
 ) -> MinedRules:
-    """Learn rules from all rows whose verdict is `allow` or `block`; repeated rows count each time."""
-    spark = labelled.sparkSession
+    """Learn rules from all tokens of all rows whose verdict is `allow` or `block`; repeated rows count each time.
+
+    Only the frequent tokens leave the cluster. They are at most those of the mean URL divided by `min_support`.
+    """
     examples = labelled.select(url_tokens(F.col(url_col)).alias("tokens"), F.col(verdict_col).alias("verdict"))
-    with temporary_tables(spark) as hold:
+    each_token = F.explode("tokens").alias("token")
+    with temporary_tables(labelled.sparkSession) as hold:
         examples = hold(examples.where(F.col("verdict").isin(ALLOW, BLOCK)))
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-        least = max(settings.min_count, settings.min_support * total, 1)
-        counts = _telling_tokens(examples, blocked / max(1, total), least, settings.vocabulary)
+        total = examples.count()
+        least = max(settings.min_count, math.ceil(settings.min_support * total))
+        counts = dict(examples.select(each_token).groupBy("token").count().where(F.col("count") >= least).collect())
         if not counts:
-            return MinedRules([], literal_frame(spark, [], _RULES))
-        offered = F.slice(F.array_intersect(_string_array(list(counts)), "tokens"), 1, settings.tokens_per_url)
-        baskets = hold(examples.select(F.array_append(offered, F.col("verdict")).alias("items")))
-        # Half a row less keeps rounding from raising the least count.
-        frequent = FPGrowth(minSupport=(-(-least // 1) - 0.5) / total).fit(baskets).freqItemsets
-        frequent = hold(frequent.select(F.sort_array("items").alias("items"), "freq"))
+            return MinedRules([], literal_frame(labelled.sparkSession, [], _RULES))
+        baskets = hold(examples.withColumn("tokens", _among(F.col("tokens"), counts)))
+        frequent = hold(_frequent_items(baskets, total, least, settings, hold))
         rules = store(_most_general(hold(_confident_rules(frequent, total, settings.min_confidence))))
-    return MinedRules(sorted(counts, key=lambda token: (counts[token], token)), rules)
+    used = [row.token for row in rules.select(each_token).distinct().collect()]
+    return MinedRules(sorted(used, key=lambda token: (counts[token], token)), rules)
 
 
 def filter_urls(
@@ -132,9 +137,7 @@ def filter_urls(
         labelled = pages.select(url.alias("url"), listed_verdict(url, sites)["verdict"].alias("verdict"))
         mined = mine_url_rules(labelled)
     listed, known = unused_name(pages, "listed"), unused_name(pages, "known")
-    parsed = pages.withColumns(
-        {listed: listed_verdict(url, sites), known: F.array_intersect(_string_array(mined.vocabulary), url_tokens(url))}
-    )
+    parsed = pages.withColumns({listed: listed_verdict(url, sites), known: _among(url_tokens(url), mined.vocabulary)})
     unlisted = F.col(listed).isNull()
     best = store(_best_rules(parsed.where(unlisted).select(F.col(known).alias("known")).distinct(), mined))
 
@@ -159,13 +162,47 @@ def _string_array(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
 
 
-def _telling_tokens(examples: DataFrame, blocked_share: float, least: float, limit: int) -> dict[str, int]:
-    """Frequent tokens and their counts, those first whose share of blocked URLs is most surely not the usual one."""
-    each = examples.select(F.explode("tokens").alias("token"), "verdict").groupBy("token")
-    counts = each.agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
-    surprise = F.abs(F.col("blocked") - blocked_share * F.col("n")) / F.sqrt("n")
-    best = counts.where(F.col("n") >= least).orderBy(surprise.desc(), "token").limit(limit)
-    return dict(best.select("token", "n").collect())
+def _among(tokens: Column, wanted: Collection[str]) -> Column:
+    return F.sort_array(F.filter(tokens, lambda token: token.isin(*wanted)))
+
+
+def _frequent_items(baskets: DataFrame, total: int, least: int, settings: Mining, hold: Store) -> DataFrame:
+    """The frequent sets of `items`, which are tokens and at most one verdict, with their `freq` among all baskets."""
+    is_long = F.size("tokens") > settings.basket_tokens
+    items = F.when(is_long, _string_array([])).otherwise(F.array_append("tokens", F.col("verdict")))
+    # Half a row less keeps rounding from raising the least count.
+    grown = FPGrowth(minSupport=(least - 0.5) / total).fit(baskets.select(items.alias("items"))).freqItemsets
+    found = [grown.where(F.size(F.array_except("items", _string_array([ALLOW, BLOCK]))) <= settings.rule_tokens)]
+    for counts in _combinations_in_long_baskets(baskets.withColumn("long", is_long), least, settings.rule_tokens, hold):
+        found.append(counts.select("items", (F.col(ALLOW) + F.col(BLOCK)).alias("freq")))
+        found += [counts.select(F.array_append("items", each), each).toDF("items", "freq") for each in (ALLOW, BLOCK)]
+    # A set that was counted both ways lacks the long baskets in its smaller count.
+    merged = union_all(found).groupBy(F.sort_array("items").alias("items")).agg(F.max("freq").alias("freq"))
+    return merged.where(F.col("freq") >= least)
+
+
+def _combinations_in_long_baskets(baskets: DataFrame, least: int, longest: int, hold: Store) -> Iterator[DataFrame]:
+    """Length by length, the frequent `items` that any `long` basket holds, counted by verdict over all baskets.
+
+    A combination with only one verdict is not extended, since no further token can make it more telling.
+    """
+    if baskets.where("long").isEmpty():
+        return
+    by_verdict = [F.count_if(F.col("verdict") == each).alias(each) for each in (ALLOW, BLOCK)]
+    growing = hold(baskets.groupBy("tokens", "long").agg(*by_verdict))
+    growing = growing.withColumns({"items": _string_array([]), "passed": F.lit(0)})
+    later = F.posexplode(F.slice("tokens", F.col("passed") + 1, F.size("tokens"))).alias("skipped", "token")
+    step = {"items": F.array_append("items", F.col("token")), "passed": F.col("passed") + F.col("skipped") + 1}
+    sums = [F.sum(each).alias(each) for each in (ALLOW, BLOCK)]
+    for _ in range(longest):
+        extended = growing.select("*", later).withColumns(step).drop("skipped", "token")
+        counts = extended.groupBy("items").agg(F.max("long").alias("long"), *sums)
+        counts = hold(counts.where(F.col("long") & (F.greatest(ALLOW, BLOCK) >= least)))
+        yield counts
+        undecided = usually_small(counts).where(F.least(ALLOW, BLOCK) > 0)
+        if undecided.isEmpty():
+            return
+        growing = extended.join(undecided, "items", "left_semi")
 
 
 def _confident_rules(frequent: DataFrame, total: int, min_confidence: float) -> DataFrame:

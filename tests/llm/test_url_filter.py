@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pandas as pd
@@ -50,20 +51,49 @@ def mined(spark):
     return mine_url_rules(as_frame(spark, labelled_urls(500, seed=0)), SETTINGS, verdict_col="truth")
 
 
-def test_the_rules_are_the_most_general_of_all_frequent_and_confident_combinations(mined):
+def rules_by_counting(rows, settings: Mining) -> dict:
+    """The support and confidence of the most general of all frequent and confident combinations."""
     matching, right = Counter(), Counter()
-    for _, verdict, tokens in labelled_urls(500, seed=0):
-        for subset in (subset for size in (1, 2, 3) for subset in combinations(tokens, size)):
-            matching[subset] += 1
-            right[subset, verdict] += 1
-    rules = {rule: n / matching[rule[0]] for rule, n in right.items() if n >= 10 and n >= 0.9 * matching[rule[0]]}
-    expected = {
-        (tokens, verdict): confidence
+    for _, verdict, tokens in rows:
+        for size in range(1, settings.rule_tokens + 1):
+            for subset in combinations(sorted(tokens), size):
+                matching[subset] += 1
+                right[subset, verdict] += 1
+    least = max(settings.min_count, settings.min_support * len(rows))
+    rules = {rule: n / matching[rule[0]] for rule, n in right.items() if n >= least}
+    return {
+        (tokens, verdict): (right[tokens, verdict] / len(rows), confidence)
         for (tokens, verdict), confidence in rules.items()
-        if all(confidence > rules.get((fewer, verdict), 0) for fewer in combinations(tokens, len(tokens) - 1))
+        if confidence >= settings.min_confidence
+        and all(confidence > rules.get((fewer, verdict), 0) for fewer in combinations(tokens, len(tokens) - 1))
     }
+
+
+def rules_of(mined) -> dict:
+    return {(tuple(rule.tokens), rule.verdict): (rule.support, rule.confidence) for rule in mined.rules.collect()}
+
+
+def test_the_rules_are_the_most_general_of_all_frequent_and_confident_combinations(mined):
+    expected = rules_by_counting(labelled_urls(500, seed=0), SETTINGS)
     assert (("host:free", "path:spins"), "block") in expected
-    assert {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in mined.rules.collect()} == expected
+    assert rules_of(mined) == expected
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 12])
+def test_every_token_of_a_long_url_counts(spark, basket_tokens):
+    """The verdict hangs on two words together, and neither says anything alone."""
+    draw, rows = random.Random(3), []
+    for _ in range(300):
+        words = draw.sample([f"word{n}" for n in range(16)], draw.choice([2, 5, 14]))
+        pair = [word for word in ("free", "spins") if draw.random() < 0.5]
+        host = draw.choice(["news"] * 9 + ["pills"])
+        verdict = "block" if host == "pills" or (len(pair) == 1) != (draw.random() < 0.03) else "allow"
+        tokens = [f"host:{host}", *(f"path:{word}" for word in words + pair)]
+        rows.append((f"http://{host}/" + "/".join(words + pair), verdict, tokens))
+    settings = replace(SETTINGS, basket_tokens=basket_tokens)
+    expected = rules_by_counting(rows, settings)
+    assert (("host:news", "path:free", "path:spins"), "allow") in expected
+    assert rules_of(mine_url_rules(as_frame(spark, rows), settings, verdict_col="truth")) == expected
 
 
 def test_held_out_urls_are_judged_by_combinations_of_tokens(spark, mined):

@@ -14,16 +14,16 @@ class RandomOrder:
     """The rows of a frame ordered by a seeded hash of their unique, non-null key.
 
     Any run of positions in this order is a uniform sample without replacement, and it stays the same however the rows
-    are partitioned. A histogram of the hashes' leading bits tells which bucket holds a position; only that bucket is
-    then searched. `rows` is read once for the histogram and once per position asked for.
+    are partitioned. A histogram of the hashes' leading bits tells which bucket holds a position. That bucket is divided
+    by the next bits until the position is among its first `sorted_rows`, and only so many rows are ever sorted. `rows`
+    is read once per histogram and once per position asked for.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], seed: int):
-        hashed = F.xxhash64(F.lit(seed), *key)
-        self._rows = rows
-        self._place = F.struct(hashed.alias("hash"), *key)
-        self._bucket = F.shiftright(hashed, 64 - _BUCKET_BITS)
-        self._histogram = sorted(rows.groupBy(self._bucket).count().collect())
+    def __init__(self, rows: DataFrame, key: Sequence[str], seed: int, sorted_rows: int = 1 << 15):
+        self._rows, self._sorted_rows = rows, sorted_rows
+        self._hash = F.xxhash64(F.lit(seed), *key)
+        self._place = F.struct(self._hash.alias("hash"), *key)
+        self._histogram = self._count_buckets(rows, _BUCKET_BITS)
 
     def __len__(self) -> int:
         return sum(size for _, size in self._histogram)
@@ -32,8 +32,18 @@ class RandomOrder:
         """A condition that holds for exactly the first `count` rows, or for all if there are no more."""
         if not 0 < count < len(self):
             return F.lit(count > 0)
-        buckets, sizes = zip(*self._histogram)
-        position = bisect_left(list(accumulate(sizes)), count)
-        places = self._rows.where(self._bucket == buckets[position]).select(self._place.alias("place"))
-        last = places.orderBy("place").limit(count - sum(sizes[:position])).agg(F.max("place")).first()[0]
+        rows = self._rows
+        for bits in range(_BUCKET_BITS, 65, _BUCKET_BITS):
+            buckets, sizes = zip(*(self._histogram if bits == _BUCKET_BITS else self._count_buckets(rows, bits)))
+            position = bisect_left(list(accumulate(sizes)), count)
+            rows, count = rows.where(self._bucket(bits) == buckets[position]), count - sum(sizes[:position])
+            if count <= self._sorted_rows:
+                break
+        last = rows.select(self._place.alias("place")).orderBy("place").limit(count).agg(F.max("place")).first()[0]
         return self._place <= F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items()))
+
+    def _bucket(self, bits: int) -> Column:
+        return F.shiftright(self._hash, 64 - bits)
+
+    def _count_buckets(self, rows: DataFrame, bits: int) -> list:
+        return sorted(rows.groupBy(self._bucket(bits)).count().collect())

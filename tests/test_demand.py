@@ -31,9 +31,10 @@ def explained(explanations):
     return as_pandas(explanations)
 
 
-def test_a_random_order_gives_exactly_as_many_rows_as_asked(spark):
+@pytest.mark.parametrize("sorted_rows", [1, 1000])
+def test_a_random_order_gives_exactly_as_many_rows_as_asked(spark, sorted_rows):
     rows = spark.range(50_000)
-    order = RandomOrder(rows, ["id"], seed=1)
+    order = RandomOrder(rows, ["id"], seed=1, sorted_rows=sorted_rows)
     sizes = [0, 1, 12_345, 49_999, 50_000, 60_000]
     drawn = rows.select(*(F.count_if(order.among_first(size)) for size in sizes)).first()
     assert list(drawn) == [min(size, 50_000) for size in sizes]

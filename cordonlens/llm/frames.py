@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordonlens.runtime import broadcast_if_small, scratch_folder, shared_folder
+from cordonlens.runtime import broadcast_if_small, estimated_bytes, materialize, scratch_folder, shared_folder
 from cordonlens.sources.paths import Location, NewFolder
 
 # Compressed Parquet grows some tenfold in a hash table.
@@ -77,6 +77,34 @@ def attach(
     return joined.withColumns(outputs(F.col(match))).drop(own, match)
 
 
+def attach_by_common_keys(
+    rows: DataFrame, stored: DataFrame, keys: Mapping[str, Column], outputs: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """`attach` from a stored table, by keys that any share of the rows may have, such as a host.
+
+    A table that proves small is broadcast. Otherwise the rows of each key that would overfill a shuffle partition are
+    hashed into several parts, and its match is copied to each. There are fewer such keys than partitions.
+    """
+    if estimated_bytes(stored) <= STORED_BROADCAST_BYTES:
+        return attach(rows, F.broadcast(stored), keys, outputs)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, salt = F.xxhash64(*keys.values()), unused_name(rows, "salt")
+    counts = materialize(rows.groupBy(key.alias("key")).count())
+    fair_share = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / partitions)
+    hot = F.broadcast(counts.where(F.col("count") > fair_share))
+    draw = F.xxhash64(F.struct("*").cast("string"))
+
+    def own_part(match: Column) -> dict[str, Column]:
+        return {salt: F.when(match.isNull(), 0).otherwise(F.pmod(draw, F.ceil(match["count"] / fair_share)))}
+
+    def every_part(match: Column) -> dict[str, Column]:
+        return {salt: F.explode(F.sequence(F.lit(0), F.coalesce(F.ceil(match["count"] / fair_share) - 1, F.lit(0))))}
+
+    salted = attach(rows, hot, {"key": key}, own_part)
+    copies = attach(stored, hot, {"key": F.xxhash64(*keys)}, every_part)
+    return attach(salted, copies.hint("merge"), {**keys, salt: F.col(salt)}, outputs).drop(salt)
+
+
 def corpus_sized(table: DataFrame) -> DataFrame:
     """Mark a join's narrow side that grows with the corpus: it is hashed by partition and never broadcast."""
     return table.hint("shuffle_hash")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cordonlens.llm.batches import small_batches
-from cordonlens.llm.frames import attach, store, temporary_tables, text_bytes, usually_small
+from cordonlens.llm.frames import attach_by_common_keys, store, temporary_tables, text_bytes, usually_small
 from cordonlens.llm.html_article import Template, TemplateToken, article_blocks
 from cordonlens.llm.html_pages import Page
 from cordonlens.llm.url_filter import url_host
@@ -83,7 +83,7 @@ def extract_main_text(
     Null or empty HTML, or a page without an article, gives an empty text; broken HTML is read as far as it goes. A page
     without a host, or alone on it but for exact copies, has no template, and all its blocks are slots.
     """
-    templates = usually_small(deduce_templates(pages, settings, url_col, html_col))
+    templates = store(deduce_templates(pages, settings, url_col, html_col).withColumn("classes", F.to_json("classes")))
 
     @F.arrow_udf("text string, template_tokens long")
     def fill_slots(sources: pa.Array, described: pa.Array) -> pa.Array:
@@ -102,8 +102,7 @@ def extract_main_text(
         filled = fill_slots(text_bytes(html_col), match["classes"])
         return {"text": filled["text"], "template_tokens": filled["template_tokens"]}
 
-    as_text = templates.withColumn("classes", F.to_json("classes"))
-    return attach(pages, as_text, {"host": url_host(F.col(url_col))}, outputs)
+    return attach_by_common_keys(pages, templates, {"host": url_host(F.col(url_col))}, outputs)
 
 
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

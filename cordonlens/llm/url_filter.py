@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cordonlens.llm.frames import Store, attach, store, temporary_tables, unused_name, usually_small
+from cordonlens.llm.frames import Store, attach_by_common_keys, store, temporary_tables, unused_name, usually_small
 from cordonlens.llm.words import ascii_lower, word_list
 from cordonlens.runtime import literal_frame, union_all
 
@@ -151,7 +151,7 @@ def filter_urls(
             "confidence": F.when(unlisted, match["confidence"]),
         }
 
-    return attach(parsed, usually_small(best), {"known": F.col(known)}, outputs).drop(listed, known)
+    return attach_by_common_keys(parsed, best, {"known": F.col(known)}, outputs).drop(listed, known)
 
 
 def _url_part(url: Column, group: int) -> Column:

@@ -9,13 +9,14 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cordonlens.llm.batches import Memo, whole_groups
 from cordonlens.llm.components import connected_components, local_roots
-from cordonlens.llm.frames import store, temporary_tables
+from cordonlens.llm.frames import attach_by_common_keys, store, temporary_tables
 from cordonlens.llm.tiles import deal_into_tiles, tile_sides
 from cordonlens.llm.words import Words
 from cordonlens.runtime import literal_frame
@@ -80,3 +81,27 @@ def test_temporary_tables_go_and_results_stay(spark):
         passing = hold(spark.range(5))
         result = store(passing.where("id > 2"))
     assert result.count() == 2 and not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+
+
+@pytest.fixture
+def partitions_as_shuffled(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_a_key_with_half_of_the_rows_is_joined_in_several_tasks(spark, monkeypatch, partitions_as_shuffled):
+    monkeypatch.setattr("cordonlens.llm.frames.STORED_BROADCAST_BYTES", -1)
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS key"
+    rows = spark.range(4000).selectExpr("id", key, "map(1, 2) AS `a.map`", "'mine' AS _salt")
+    table = store(spark.range(3000).selectExpr("id AS key", "id + 7 AS value"))
+
+    def joined(rows):
+        return attach_by_common_keys(rows, table, {"key": F.col("key")}, lambda match: {"value": match["value"]})
+
+    found = sorted(joined(rows).withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.id)
+    assert [row.value for row in found] == [7 if n % 2 == 0 else n + 7 if 1 < n < 3000 else None for n in range(4000)]
+    assert {row["_salt"] for row in found} == {"mine"}
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 1200
+    assert joined(rows.where("id < 0")).collect() == []

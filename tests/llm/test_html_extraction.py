@@ -111,3 +111,9 @@ def test_the_templates_alone_find_the_sample_articles_when_the_markup_names_noth
     for tag, name in (("nav", "x"), ("article", "y"), ("footer", "z")):
         pages["html"] = pages["html"].str.replace(f"<{tag}>", f"<div class={name}>").str.replace(f"</{tag}>", "</div>")
     assert extract_main_text(spark.createDataFrame(pages)).where("text != expected").count() == 0
+
+
+def test_templates_too_large_to_broadcast_give_the_same_texts(spark, tiny_dir, monkeypatch):
+    expected = sorted(queries.page_texts(spark, tiny_dir).collect())
+    monkeypatch.setattr("cordonlens.llm.frames.STORED_BROADCAST_BYTES", -1)
+    assert sorted(queries.page_texts(spark, tiny_dir).collect()) == expected

@@ -128,3 +128,9 @@ def test_the_query_on_the_sample_pages(spark, small_dir):
     assert (listed["verdict"] == listed["rule"].map({site.name: site.verdict for site in queries.SITE_RULES})).all()
     assert set(unlisted["verdict"]) == {"allow", "block"}
     assert (unlisted.query("verdict == 'block'")["confidence"] >= 0.95).all()
+
+
+def test_matches_too_large_to_broadcast_give_the_same_verdicts(spark, mined, monkeypatch):
+    monkeypatch.setattr("cordonlens.llm.frames.STORED_BROADCAST_BYTES", -1)
+    rows = filter_urls(as_frame(spark, labelled_urls(200, seed=1)), mined=mined).collect()
+    assert len(rows) == 200 and all(row.verdict == row.truth for row in rows)

@@ -4,8 +4,9 @@ Each source is shuffled and cut into blocks. With share `w`, its block `j` (from
 and due before slot `ceil((j + 1) / w)`. Every slot takes the released block with the earliest deadline. After any
 number of slots `t`, each source has then had less than one block more or fewer than `w * t`.
 
-With whole-number weights the order repeats after as many slots as they add up to. Only that one period is worked out
-in sequence. Spark ranks the rows within their sources, and each row finds its slot by a join and arithmetic.
+With whole-number weights the order repeats after as many slots as they add up to. The short period of a `Mixture` is
+worked out in sequence. A table of quotas makes the whole mix one period, which the cluster works out. Spark ranks the
+rows within their sources, and each row finds its slot by a join and arithmetic.
 """
 
 import heapq
@@ -17,11 +18,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cordonlens.llm.frames import attach, unused_name
+from cordonlens.llm.frames import attach, attach_by_common_keys, corpus_sized, store, temporary_tables, unused_name
 from cordonlens.llm.ranking import shuffled_order, with_rank
+from cordonlens.llm.timetable import Cohort, pfair_timetable
 from cordonlens.runtime import literal_frame
 
-# Bounds the table of one period, and with it the number of sources; both are broadcast.
+# Bounds the table of a `Mixture`'s period, and with it the number of sources; both are broadcast.
 MAX_PERIOD = 200_000
 
 
@@ -43,24 +45,16 @@ class Mixture:
         return [int(weight * scale) for weight in exact]
 
 
-def tempered_mixture(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = 10_000, source_col: str = "source"
-) -> Mixture:
-    """Weights that rein in large sources: one with `k` times the mean number of rows weighs `k ** exponent` means.
+def tempered_mixture(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
+    """The `quota` of rows for every `source`, null included, in a mix that reins in the large ones.
 
-    Sources below the mean weigh their own size, so none of them ends the mix early. Weights are rounded down to parts
-    in `resolution`, and sources too small for a part of their own are pooled in the rest.
+    A source with `k` times the mean number of rows gets `k ** exponent` means, to the nearest row. Sources below the
+    mean keep all their rows.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    mean = sizes.agg(F.avg("count")).first()[0]
-    if mean is None:
-        return Mixture({}, rest=1)
-    quotas = sizes.select("source", F.least("count", mean * F.pow(F.col("count") / mean, exponent)).alias("quota"))
-    total = quotas.agg(F.sum(F.round("quota"))).first()[0]
-    parts = quotas.select("source", (F.round("quota") * resolution / total).alias("parts"))
-    named = dict(sorted(parts.where(F.col("source").isNotNull() & (F.col("parts") >= 1)).collect()))
-    rest = resolution - math.fsum(named.values())
-    return Mixture({source: int(share) for source, share in named.items()}, int(rest))
+    sizes = store(docs.groupBy(F.col(source_col).cast("string").alias("source")).count())
+    mean = sizes.agg(F.avg("count")).first()[0] or 1
+    quota = F.least("count", mean * F.pow(F.col("count") / mean, exponent))
+    return sizes.select("source", F.round(quota).cast("long").alias("quota"))
 
 
 def pfair_period(slots: Sequence[int]) -> list[list[int]]:
@@ -81,7 +75,7 @@ def pfair_period(slots: Sequence[int]) -> list[list[int]]:
 
 def mix_sources(
     docs: DataFrame,
-    mixture: Mixture,
+    mixture: Mixture | DataFrame,
     block_rows: int = 1,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -89,6 +83,9 @@ def mix_sources(
 ) -> DataFrame:
     """Interleave the sources, without repeating a row, until a slot falls to a source that has no full block left.
 
+    In place of weights, `mixture` can be a table with one `quota` of rows per `source`, of any size and with null as a
+    source of its own. Each source then gives exactly the full blocks within its quota, or all that it has.
+
     Adds the source's target `share`, the row's `block` within its source, that block's `release`, `deadline` and
     `slot`, the row's gapless `position` in the mix, and `selected`. Rows that the mix does not reach, and those of
     weight 0, are not selected and have no slot or position.
@@ -98,6 +95,8 @@ def mix_sources(
     """
     if block_rows < 1:
         raise ValueError("a block must have at least one row")
+    if not isinstance(mixture, Mixture):
+        return _mix_by_quotas(docs, mixture, block_rows, seed, id_col, source_col)
     spark, stream, place = docs.sparkSession, unused_name(docs, "stream"), unused_name(docs, "place")
     slots = mixture.slots()
     names = literal_frame(spark, enumerate(mixture.weights), "stream int, source string")
@@ -136,3 +135,52 @@ def mix_sources(
 
     ranked = with_rank(streams, place, F.col(stream), *shuffled_order(id_col, seed))
     return attach(ranked, F.broadcast(timetable), {"stream": F.col(stream), "turn": turn}, outputs).drop(stream, place)
+
+
+def _mix_by_quotas(
+    docs: DataFrame, quotas: DataFrame, block_rows: int, seed: int, id_col: str, source_col: str
+) -> DataFrame:
+    stream, place, key, slot = (unused_name(docs, stem) for stem in ("stream", "place", "key", "slot"))
+    streams = _quota_streams(docs, quotas, block_rows, seed, source_col)
+    sizes = sorted(streams.groupBy("turns").count().collect(), reverse=True)
+    period = sum(turns * members for turns, members in sizes)
+    timetable = pfair_timetable(docs.sparkSession, [Cohort(turns, members, period) for turns, members in sizes])
+    timetable = timetable.withColumn(key, F.struct("turns", "turn", "member"))
+    # Grouping shows Spark that the keys are unique, so it skips the join for a caller that reads no slot or position.
+    timetable = timetable.groupBy(key).agg(F.min("slot").alias(slot))
+
+    rank, turns = F.col(place)["rank"], F.col(stream)["turns"]
+    block = F.call_function("div", rank, F.lit(block_rows))
+    # With billions of rows, this product no longer fits a long.
+    elapsed = block.cast("decimal(19, 0)") * period
+    outputs = {
+        "share": F.coalesce(turns / max(1, period), F.lit(0.0)),
+        "block": block,
+        "release": F.call_function("div", elapsed, turns),
+        "deadline": F.call_function("div", elapsed + period + turns - 1, turns),
+        "slot": F.col(slot),
+        "position": F.col(slot) * block_rows + rank % block_rows,
+        "selected": F.coalesce(block < turns, F.lit(False)),
+    }
+    source = _source_key(source_col)
+    ranked = with_rank(docs, place, source, *shuffled_order(id_col, seed))
+    keyed = attach_by_common_keys(ranked, streams, {"source": source}, lambda match: {stream: match}).withColumn(
+        key, F.struct(turns.alias("turns"), block.alias("turn"), F.col(stream)["member"].alias("member"))
+    )
+    return keyed.join(corpus_sized(timetable), key, "left").withColumns(outputs).drop(stream, place, key, slot)
+
+
+def _quota_streams(docs: DataFrame, quotas: DataFrame, block_rows: int, seed: int, source_col: str) -> DataFrame:
+    """Each `source` that gives a block, its `turns`, and its number as a `member` of those with as many."""
+    sizes = docs.groupBy(_source_key(source_col).alias("source")).count()
+    wanted = quotas.where(F.col("quota") > 0).select(_source_key("source").alias("source"), F.col("quota").cast("long"))
+    turns = F.call_function("div", F.least("count", "quota"), F.lit(block_rows)).alias("turns")
+    with temporary_tables(docs.sparkSession) as hold:
+        giving = hold(sizes.join(corpus_sized(wanted), "source").select("source", turns).where(F.col("turns") > 0))
+        ranked = with_rank(giving, "place", F.col("turns"), *shuffled_order("source", seed))
+        return store(ranked.select("source", "turns", F.col("place")["rank"].alias("member")))
+
+
+def _source_key(source_col: str) -> Column:
+    """Inside a struct, null equals null in a join."""
+    return F.struct(F.col(source_col).cast("string").alias("name"))

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from cordonlens.llm import queries
 from cordonlens.llm.mixing import Mixture, mix_sources, pfair_period, tempered_mixture
+from cordonlens.runtime import literal_frame
 from tests.compare import as_pandas, assert_same_rows
 from tests.llm.made_up import keeps_clashing_columns, sourced, with_clashing_columns
 
@@ -49,6 +50,35 @@ def test_tempering_trims_a_large_source_and_is_not_held_up_by_tiny_ones(spark):
     assert kept.sum().to_dict() == pytest.approx({"hot": 800, "b": 200, "c": 190, "tiny": 1, "?": 9}, abs=2)
 
 
+def test_tiny_sources_stay_whole_in_a_large_corpus(spark):
+    sizes = {"a": 30_000, "b": 30_000, "tiny": 1, None: 2}
+    docs = sourced(spark, sizes)
+    kept = mix_sources(docs, tempered_mixture(docs)).where("selected").groupBy("source").count()
+    assert dict(kept.collect()) == {"a": 21_214, "b": 21_214, "tiny": 1, None: 2}
+
+
+def test_thousands_of_sources_each_give_their_quota_on_time(spark):
+    sizes = {"hot": 20_000} | {f"site{n}": 1 + n % 40 for n in range(2000)}
+    docs, mean = sourced(spark, sizes), sum(sizes.values()) / len(sizes)
+    quotas = {source: round(min(size, (size * mean) ** 0.5)) for source, size in sizes.items()}
+    chosen = as_pandas(mix_sources(docs, tempered_mixture(docs))).query("selected").sort_values("position")
+    assert len(chosen) == sum(quotas.values()) and chosen["source"].value_counts().to_dict() == quotas
+    assert chosen["position"].tolist() == list(range(len(chosen))) and chosen.eval("release <= slot < deadline").all()
+    had, quota = chosen.groupby("source").cumcount(), chosen["source"].map(quotas)
+    for step in (0, 1):
+        assert ((had + step) * len(chosen) - (chosen["position"] + step) * quota).abs().max() < len(chosen)
+
+
+def test_quotas_too_many_to_broadcast_are_filled_in_full_blocks(spark, monkeypatch):
+    monkeypatch.setattr("cordonlens.llm.frames.STORED_BROADCAST_BYTES", -1)
+    docs = with_clashing_columns(sourced(spark, {"a": 50, None: 9, "short": 3, "unwanted": 8}))
+    quotas = literal_frame(spark, [("a", 21), (None, 100), ("short", 3), ("absent", 8)], "source string, quota long")
+    rows = mix_sources(docs, quotas, block_rows=4).collect()
+    chosen = [row for row in rows if row.selected]
+    assert len(rows) == 70 and keeps_clashing_columns(rows)
+    assert sorted(row.position for row in chosen) == list(range(28)) and sum(row.source == "a" for row in chosen) == 20
+
+
 def test_odd_rows(spark):
     docs = sourced(spark, {"a": 10, None: 3, "other": 2}).selectExpr("nullif(doc_id % 2, 0) AS doc_id", "source")
     rows = mix_sources(with_clashing_columns(docs), Mixture({"a": 2, "absent": 5}, rest=1)).collect()

@@ -3,7 +3,8 @@
 1. Every tag and block of text is a token, named by its role in the page. Its occurrence vector says how often it is on
    each page of the host. The vector is held as sums of random numbers, one per page, so it is a partial aggregate and
    a host's pages never meet in one task.
-2. Tokens with the same vector form an equivalence class. The large and frequent classes come from the template.
+2. Tokens with the same vector form an equivalence class. The large and frequent classes come from the template. The
+   pages of a class that is rare on its host have a layout of their own, and are gone through again as if alone on it.
 3. On each page, the classes that occur in order and nest in one another are valid, and together are its template. The
    blocks between their tokens fill its slots.
 4. The article is the part of the template whose slots hold the most text across the host. Slots that the markup calls
@@ -22,10 +23,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cordonlens.llm.batches import small_batches
-from cordonlens.llm.frames import attach_by_common_keys, store, temporary_tables, text_bytes, usually_small
+from cordonlens.llm.frames import (
+    Store,
+    attach_by_common_keys,
+    store,
+    temporary_tables,
+    text_bytes,
+    unused_name,
+    usually_small,
+)
 from cordonlens.llm.html_article import Template, TemplateToken, article_blocks
 from cordonlens.llm.html_pages import Page
 from cordonlens.llm.url_filter import url_host
+from cordonlens.runtime import union_all
 
 _BATCH_BYTES = 4 << 20
 _TALLIES = ("pages", "sum_a", "sum_b", "places", "chars")
@@ -36,6 +46,7 @@ class Templating:
     """A class needs `min_tokens` tokens, and must be on two different pages and on `min_share` of its host's.
 
     Words that recur inside the article itself may be chance. They are only removed if `sure_pages` pages have them.
+    A class on that many pages but under the least share marks a layout, which gets a template of its own.
     """
 
     min_tokens: int = 2
@@ -46,32 +57,14 @@ class Templating:
 def deduce_templates(
     pages: DataFrame, settings: Templating = Templating(), url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """For each `host` that has any, its large and frequent `classes`: their `pages` and their `tokens` in order.
+    """For each `host` and `layout` that has any, its large and frequent `classes`: their `pages` and ordered `tokens`.
 
-    The least share bounds a host's row, at the tokens of its mean page divided by that share.
+    The outermost layout is named like its host, and each one within another adds a slash and a number. The least share
+    bounds a row, at the tokens of the layout's mean page divided by that share.
     """
-    hosted = pages.select(url_host(F.col(url_col)).alias("host"), text_bytes(html_col).alias("text"))
-    hosted = hosted.where(F.col("host") != "")
-    schema = ", ".join(["host string", *(f"{name} long" for name in ("token", *_TALLIES, "least", "greatest"))])
-    vectors = (
-        hosted.mapInArrow(_tally_tokens, schema)
-        .groupBy("host", "token")
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES), (F.min("least") < F.max("greatest")).alias("recurs"))
-    )
     with temporary_tables(pages.sparkSession) as hold:
-        sizes = usually_small(hold(hosted.groupBy("host").count()))
-        frequent = hold(vectors.where("recurs")).join(sizes, "host")
-        member = F.struct("places", "token", (F.col("chars") / F.col("pages")).alias("chars"))
-        classes = (
-            frequent.where(F.col("pages") >= settings.min_share * F.col("count"))
-            .groupBy("host", "pages", "sum_a", "sum_b")
-            .agg(F.sort_array(F.collect_list(member)).alias("tokens"))
-            .where(F.size("tokens") >= settings.min_tokens)
-            # End tags are negative. Text that recurs without any markup of its own is a copied article.
-            .where(F.exists("tokens", lambda token: token["token"] < 0))
-        )
-        of_host = F.sort_array(F.collect_list(F.struct("pages", "tokens"))).alias("classes")
-        return store(classes.groupBy("host").agg(of_host))
+        templates, _ = _deduce_layouts(pages, settings, url_col, html_col, hold)
+        return store(templates.select(_host_of_layout(), "layout", "classes"))
 
 
 def extract_main_text(
@@ -83,26 +76,104 @@ def extract_main_text(
     Null or empty HTML, or a page without an article, gives an empty text; broken HTML is read as far as it goes. A page
     without a host, or alone on it but for exact copies, has no template, and all its blocks are slots.
     """
-    templates = store(deduce_templates(pages, settings, url_col, html_col).withColumn("classes", F.to_json("classes")))
+    with temporary_tables(pages.sparkSession) as hold:
+        templates, moves = _deduce_layouts(pages, settings, url_col, html_col, hold)
+        layouts = store(moves.groupBy(_host_of_layout(), "page").agg(F.max("inner").alias("layout")))
+        templates = store(_with_outer_templates(templates, layouts))
 
     @F.arrow_udf("text string, template_tokens long")
     def fill_slots(sources: pa.Array, described: pa.Array) -> pa.Array:
         coded = described.fill_null("[]").dictionary_encode()
-        members = [_members(json.loads(classes)) for classes in coded.dictionary.to_pylist()]
+        members = [[_members(each["classes"]) for each in json.loads(nest)] for nest in coded.dictionary.to_pylist()]
         texts, explained = [], []
         for source, number in zip(sources, coded.indices.to_pylist(), strict=True):
             page = Page(source.as_py().decode(errors="replace"))
-            template = _nested_classes(page.tokens, members[number])
+            template = _page_template(page, members[number])
             texts.append(" ".join(block.text for block in article_blocks(page, template, settings.sure_pages)))
             explained.append(sum(token in template for token in page.tokens))
         columns = [pa.array(texts, pa.string()), pa.array(explained, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["text", "template_tokens"])
 
     def outputs(match: Column) -> dict[str, Column]:
-        filled = fill_slots(text_bytes(html_col), match["classes"])
+        filled = fill_slots(text_bytes(html_col), match["nest"])
         return {"text": filled["text"], "template_tokens": filled["template_tokens"]}
 
-    return attach_by_common_keys(pages, templates, {"host": url_host(F.col(url_col))}, outputs)
+    host, layout = url_host(F.col(url_col)), unused_name(pages, "layout")
+    if layouts.isEmpty():
+        return attach_by_common_keys(pages, templates, {"layout": host}, outputs)
+    keys = {"host": host, "page": F.xxhash64(text_bytes(html_col))}
+    placed = attach_by_common_keys(pages, layouts, keys, lambda match: {layout: F.coalesce(match["layout"], host)})
+    return attach_by_common_keys(placed, templates, {"layout": F.col(layout)}, outputs).drop(layout)
+
+
+def _deduce_layouts(
+    pages: DataFrame, settings: Templating, url_col: str, html_col: str, hold: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The `classes` of each `layout`, and every move of a `page` from a `layout` to an `inner` one.
+
+    A page follows the most widespread of its rare classes. An inner layout has under the least share of the pages of
+    the one around it, so the passes grow with the logarithm of the largest host.
+    """
+
+    @F.arrow_udf("array<long>")
+    def end_tags(sources: pa.Array) -> pa.Array:
+        parsed = (Page(source.as_py().decode(errors="replace")) for source in sources)
+        return pa.array([list({token for token in page.tokens if token < 0}) for page in parsed], pa.list_(pa.int64()))
+
+    placed = pages.select(url_host(F.col(url_col)).alias("layout"), text_bytes(html_col).alias("text"))
+    placed = placed.where(F.col("layout") != "").withColumn("page", F.xxhash64("text"))
+    frequent = F.col("pages") >= settings.min_share * F.col("count")
+    rare = ~frequent & F.col("pages").between(settings.sure_pages, F.col("count") - 1)
+    of_layout = F.sort_array(F.collect_list(F.struct("pages", "tokens"))).alias("classes")
+    inner = F.concat_ws("/", "layout", F.max(F.struct("pages", "token"))["token"]).alias("inner")
+    templates, moves = [], [placed.select("layout", "page", F.col("layout").alias("inner")).limit(0)]
+    while True:
+        classes = hold(_classes(placed, frequent | rare, settings.min_tokens, hold))
+        templates.append(classes.where(frequent).groupBy("layout").agg(of_layout))
+        marks = usually_small(classes).where(rare).select("layout", "pages", F.array_min("tokens.token").alias("token"))
+        if marks.isEmpty():
+            return union_all(templates), union_all(moves)
+        mixed = placed.join(marks, "layout", "left_semi")
+        tags = mixed.select("layout", "page", F.explode_outer(end_tags("text")).alias("token"))
+        moves.append(hold(tags.join(marks, ["layout", "token"]).groupBy("layout", "page").agg(inner)))
+        moved = placed.join(usually_small(moves[-1]), ["layout", "page"])
+        placed = moved.select(F.col("inner").alias("layout"), "text", "page")
+
+
+def _classes(placed: DataFrame, wanted: Column, min_tokens: int, hold: Store) -> DataFrame:
+    """The large classes that are `wanted` by their `pages` and the `count` of their layout's."""
+    schema = ", ".join(["layout string", *(f"{name} long" for name in ("token", *_TALLIES, "least", "greatest"))])
+    vectors = (
+        placed.select("layout", "text")
+        .mapInArrow(_tally_tokens, schema)
+        .groupBy("layout", "token")
+        .agg(*(F.sum(name).alias(name) for name in _TALLIES), (F.min("least") < F.max("greatest")).alias("recurs"))
+    )
+    sizes = usually_small(hold(placed.groupBy("layout").count()))
+    member = F.struct("places", "token", (F.col("chars") / F.col("pages")).alias("chars"))
+    return (
+        hold(vectors.where("recurs"))
+        .join(sizes, "layout")
+        .where(wanted)
+        .groupBy("layout", "count", "pages", "sum_a", "sum_b")
+        .agg(F.sort_array(F.collect_list(member)).alias("tokens"))
+        .where(F.size("tokens") >= min_tokens)
+        # End tags are negative. Text that recurs without any markup of its own is a copied article.
+        .where(F.exists("tokens", lambda token: token["token"] < 0))
+    )
+
+
+def _host_of_layout() -> Column:
+    return F.substring_index("layout", "/", 1).alias("host")
+
+
+def _with_outer_templates(templates: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each `layout`, the `nest` of the templates from its host's to its own, as JSON."""
+    steps = F.split("layout", "/")
+    around = F.explode(F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/")))
+    names = templates.select("layout").union(layouts.select("layout")).distinct().withColumn("around", around)
+    nest = F.to_json(F.sort_array(F.collect_list(F.struct("around", "classes")))).alias("nest")
+    return names.join(templates.withColumnRenamed("layout", "around"), "around").groupBy("layout").agg(nest)
 
 
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +190,11 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         number, token, count, place, held = np.array(rows, np.int64).reshape(-1, 5).T.copy()
         draw = np.array(draws, np.int64)[number]
         tallies = (np.ones_like(count), count * (draw >> 24), count * (draw & 0xFFFFFF), place, held)
-        table = pa.table([batch["host"].take(number), token, draw, *tallies], ["host", "token", "draw", *_TALLIES])
-        summed = table.group_by(["host", "token"], use_threads=False).aggregate(
+        table = pa.table([batch["layout"].take(number), token, draw, *tallies], ["layout", "token", "draw", *_TALLIES])
+        summed = table.group_by(["layout", "token"], use_threads=False).aggregate(
             [*((name, "sum") for name in _TALLIES), ("draw", "min"), ("draw", "max")]
         )
-        yield from summed.rename_columns(["host", "token", *_TALLIES, "least", "greatest"]).to_batches()
+        yield from summed.rename_columns(["layout", "token", *_TALLIES, "least", "greatest"]).to_batches()
 
 
 def _members(classes: list[dict]) -> Template:
@@ -134,6 +205,15 @@ def _members(classes: list[dict]) -> Template:
     }
 
 
+def _page_template(page: Page, nest: list[Template]) -> Template:
+    """The valid classes of the page's layouts, with slot sizes from the innermost and pages from the outermost."""
+    template: dict[int, TemplateToken] = {}
+    for members in nest:
+        for token, member in _nested_classes(page.tokens, members).items():
+            template[token] = member._replace(pages=template[token].pages) if token in template else member
+    return template
+
+
 def _nested_classes(tokens: list[int], members: Template) -> Template:
     """The page's tokens of valid classes: each occurrence is complete, in order, and within one slot of the others."""
     template = {token: members[token] for token in tokens if token in members}

@@ -76,6 +76,25 @@ def test_each_host_gives_up_its_articles(extracted, name):
     assert len(rows) == 9 and all(row.template_tokens >= 6 for row in rows)
 
 
+def test_rare_layouts_on_a_large_host_get_templates_of_their_own(spark):
+    """The copies of one article share a tag that no other page has, and still keep their text."""
+    copy = "<article><h1>Title</h1><blockquote>Same.</blockquote></article><div class=ad>{}</div>"
+    rows = site("table", 200) + site("notice", 9) + site("unmarked", 9) + site("talkative", 9)
+    rows += [("", copy.format(n), "Title Same.") for n in range(8)]
+    pages = as_frame(spark, [(f"https://large.test/{n}", source, text) for n, (_, source, text) in enumerate(rows)])
+    found = extract_main_text(with_clashing_columns(pages)).collect()
+    assert len(found) == len(rows) and keeps_clashing_columns(found)
+    assert sum(row.text != row.expected for row in found) == 0
+
+
+def test_a_rare_layout_within_a_rare_layout(spark, monkeypatch):
+    monkeypatch.setattr("cordonlens.llm.frames.STORED_BROADCAST_BYTES", -1)
+    rows = site("notice", 60) + site("table", 600)
+    rows[:5] = [(url, source.replace("</h1>", "</h1><pre>Sale</pre>"), text) for url, source, text in rows[:5]]
+    pages = as_frame(spark, [(f"https://large.test/{n}", source, text) for n, (_, source, text) in enumerate(rows)])
+    assert sum(row.text == row.expected for row in extract_main_text(pages).collect()) == len(rows)
+
+
 def test_classes_hold_the_tokens_that_occur_together(spark):
     sources = [f"<div><h2>Fixed</h2>{f'<p>{n}</p>' * (n + 1)}{'<pre>Sale</pre>' * (n % 2)}</div>" for n in range(6)]
     (template,) = deduce_templates(as_frame(spark, [("http://a.test/", source, "") for source in sources])).collect()

@@ -41,7 +41,7 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule has up to `rule_tokens` tokens. It must hold for `min_support` of all labelled URLs, for at least
+    """A rule has any number of tokens. It must hold for `min_support` of all labelled URLs, for at least
     `min_count`, and for `min_confidence` of those with its tokens.
 
     FP-growth lists every subset of a frequent combination, so it takes the URLs with up to `basket_tokens` frequent
@@ -51,12 +51,11 @@ class Mining:
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.95
-    rule_tokens: int = 4
     basket_tokens: int = 12
 
     def __post_init__(self):
-        if not 0 < self.min_support <= 1 or self.rule_tokens < 1:
-            raise ValueError("min_support must be above 0 and at most 1, and a rule needs at least one token")
+        if not 0 < self.min_support <= 1:
+            raise ValueError("min_support must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -116,8 +115,11 @@ def mine_url_rules(
         if not counts:
             return MinedRules([], literal_frame(labelled.sparkSession, [], _RULES))
         baskets = hold(examples.withColumn("tokens", _among(F.col("tokens"), counts)))
-        frequent = hold(_frequent_items(baskets, total, least, settings, hold))
-        rules = store(_most_general(hold(_confident_rules(frequent, total, settings.min_confidence))))
+        baskets = baskets.withColumn("long", F.size("tokens") > settings.basket_tokens)
+        in_long = list(_combinations_in_long_baskets(baskets, least, hold))
+        frequent = hold(_frequent_items(baskets, in_long, total, least))
+        general = _most_general(hold(_confident_rules(frequent, total, settings.min_confidence)))
+        rules = store(_without_padded(general, union_all(in_long)) if in_long else general)
     used = [row.token for row in rules.select(each_token).distinct().collect()]
     return MinedRules(sorted(used, key=lambda token: (counts[token], token)), rules)
 
@@ -166,14 +168,12 @@ def _among(tokens: Column, wanted: Collection[str]) -> Column:
     return F.sort_array(F.filter(tokens, lambda token: token.isin(*wanted)))
 
 
-def _frequent_items(baskets: DataFrame, total: int, least: int, settings: Mining, hold: Store) -> DataFrame:
+def _frequent_items(baskets: DataFrame, in_long: Sequence[DataFrame], total: int, least: int) -> DataFrame:
     """The frequent sets of `items`, which are tokens and at most one verdict, with their `freq` among all baskets."""
-    is_long = F.size("tokens") > settings.basket_tokens
-    items = F.when(is_long, _string_array([])).otherwise(F.array_append("tokens", F.col("verdict")))
+    items = F.when(F.col("long"), _string_array([])).otherwise(F.array_append("tokens", F.col("verdict")))
     # Half a row less keeps rounding from raising the least count.
-    grown = FPGrowth(minSupport=(least - 0.5) / total).fit(baskets.select(items.alias("items"))).freqItemsets
-    found = [grown.where(F.size(F.array_except("items", _string_array([ALLOW, BLOCK]))) <= settings.rule_tokens)]
-    for counts in _combinations_in_long_baskets(baskets.withColumn("long", is_long), least, settings.rule_tokens, hold):
+    found = [FPGrowth(minSupport=(least - 0.5) / total).fit(baskets.select(items.alias("items"))).freqItemsets]
+    for counts in in_long:
         found.append(counts.select("items", (F.col(ALLOW) + F.col(BLOCK)).alias("freq")))
         found += [counts.select(F.array_append("items", each), each).toDF("items", "freq") for each in (ALLOW, BLOCK)]
     # A set that was counted both ways lacks the long baskets in its smaller count.
@@ -181,10 +181,11 @@ def _frequent_items(baskets: DataFrame, total: int, least: int, settings: Mining
     return merged.where(F.col("freq") >= least)
 
 
-def _combinations_in_long_baskets(baskets: DataFrame, least: int, longest: int, hold: Store) -> Iterator[DataFrame]:
+def _combinations_in_long_baskets(baskets: DataFrame, least: int, hold: Store) -> Iterator[DataFrame]:
     """Length by length, the frequent `items` that any `long` basket holds, counted by verdict over all baskets.
 
-    A combination with only one verdict is not extended, since no further token can make it more telling.
+    A combination with only one verdict is not extended, since no further token can make it more telling. Nor is a
+    `padded` one, which matches the same URLs without one of its tokens, as all its extensions then do.
     """
     if baskets.where("long").isEmpty():
         return
@@ -194,15 +195,38 @@ def _combinations_in_long_baskets(baskets: DataFrame, least: int, longest: int,
     later = F.posexplode(F.slice("tokens", F.col("passed") + 1, F.size("tokens"))).alias("skipped", "token")
     step = {"items": F.array_append("items", F.col("token")), "passed": F.col("passed") + F.col("skipped") + 1}
     sums = [F.sum(each).alias(each) for each in (ALLOW, BLOCK)]
-    for _ in range(longest):
+    undecided = None
+    while True:
         extended = growing.select("*", later).withColumns(step).drop("skipped", "token")
         counts = extended.groupBy("items").agg(F.max("long").alias("long"), *sums)
-        counts = hold(counts.where(F.col("long") & (F.greatest(ALLOW, BLOCK) >= least)))
+        counts = hold(_mark_padded(counts.where(F.col("long") & (F.greatest(ALLOW, BLOCK) >= least)), undecided))
         yield counts
-        undecided = usually_small(counts).where(F.least(ALLOW, BLOCK) > 0)
+        undecided = usually_small(counts).where(~F.col("padded") & (F.least(ALLOW, BLOCK) > 0))
         if undecided.isEmpty():
             return
-        growing = extended.join(undecided, "items", "left_semi")
+        growing = hold(extended.join(undecided, "items", "left_semi"))
+
+
+def _mark_padded(counts: DataFrame, undecided: DataFrame | None) -> DataFrame:
+    """Add `padded`, unless leaving out any one token gives an `undecided` combination that matches more URLs."""
+    if undecided is None:
+        return counts.select("items", ALLOW, BLOCK, F.lit(False).alias("padded"))
+    matches = F.col(ALLOW) + F.col(BLOCK)
+    parents = undecided.select(F.col("items").alias("shorter"), matches.alias("bar"))
+    compared = counts.withColumn("shorter", _each_shorter("items")).join(parents, "shorter", "left")
+    padded = F.count_if(matches < F.col("bar")) < F.size("items")
+    return compared.groupBy("items", ALLOW, BLOCK).agg(padded.alias("padded"))
+
+
+def _without_padded(rules: DataFrame, in_long: DataFrame) -> DataFrame:
+    """Drop the rules that start with a padded combination: they add nothing, and their counts may lack long baskets."""
+    starts = F.explode(F.transform("tokens", lambda _, place: F.slice("tokens", 1, place + 1)))
+    padded = rules.select("tokens", starts.alias("items")).join(in_long.where("padded"), "items", "left_semi")
+    return rules.join(padded, "tokens", "left_anti")
+
+
+def _each_shorter(tokens_col: str) -> Column:
+    return F.explode(F.transform(tokens_col, lambda token: F.array_remove(tokens_col, token)))
 
 
 def _confident_rules(frequent: DataFrame, total: int, min_confidence: float) -> DataFrame:
@@ -223,9 +247,8 @@ def _confident_rules(frequent: DataFrame, total: int, min_confidence: float) ->
 
 def _most_general(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no more confident than it would be with one token fewer."""
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     parents = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("bar"))
-    needless = rules.withColumn("shorter", shorter).join(parents, ["shorter", "verdict"])
+    needless = rules.withColumn("shorter", _each_shorter("tokens")).join(parents, ["shorter", "verdict"])
     needless = needless.where(F.col("confidence") <= F.col("bar")).select("tokens", "verdict")
     return rules.join(needless, ["tokens", "verdict"], "left_anti")
 

@@ -55,10 +55,10 @@ def rules_by_counting(rows, settings: Mining) -> dict:
     """The support and confidence of the most general of all frequent and confident combinations."""
     matching, right = Counter(), Counter()
     for _, verdict, tokens in rows:
-        for size in range(1, settings.rule_tokens + 1):
-            for subset in combinations(sorted(tokens), size):
-                matching[subset] += 1
-                right[subset, verdict] += 1
+        for size in range(1, len(tokens) + 1):
+            subsets = list(combinations(sorted(tokens), size))
+            matching.update(subsets)
+            right.update((subset, verdict) for subset in subsets)
     least = max(settings.min_count, settings.min_support * len(rows))
     rules = {rule: n / matching[rule[0]] for rule, n in right.items() if n >= least}
     return {
@@ -96,6 +96,22 @@ def test_every_token_of_a_long_url_counts(spark, basket_tokens):
     assert rules_of(mine_url_rules(as_frame(spark, rows), settings, verdict_col="truth")) == expected
 
 
+@pytest.mark.parametrize("basket_tokens", [4, 12])
+def test_a_verdict_that_takes_five_tokens(spark, basket_tokens):
+    paths = [("abcde", "block"), *((words, "allow") for words in combinations("abcde", 4))]
+    rows = as_frame(spark, [("http://site/" + "/".join(words), verdict, []) for words, verdict in paths] * 5)
+    mined = mine_url_rules(rows, Mining(basket_tokens=basket_tokens), verdict_col="truth")
+    assert filter_urls(rows, mined=mined).where("verdict != truth").count() == 0
+
+
+def test_long_urls_with_both_verdicts_end_the_search_and_still_count(spark):
+    """Among the short URLs alone, `a`, `b` and `c` together would be a rule."""
+    long = "http:///a/b/c/" + "/".join(f"part{n}" for n in range(60))
+    urls = [(long, "allow"), (long, "block"), ("http:///a/b/c", "block"), ("http:///a/b", "allow")]
+    rows = as_frame(spark, [(*each, []) for each in [*urls, ("http:///c/d", "allow")]] * 5)
+    assert rules_of(mine_url_rules(rows, verdict_col="truth")) == {(("path:d",), "allow"): (0.2, 1.0)}
+
+
 def test_held_out_urls_are_judged_by_combinations_of_tokens(spark, mined):
     long = ("http://free/" + "/".join(f"step{n}" for n in range(5000)) + "/spins", "block", [])
     rows = filter_urls(as_frame(spark, [*labelled_urls(200, seed=1), long]), mined=mined).collect()

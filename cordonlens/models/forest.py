@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cordonlens.runtime import spread
+
 # By depth of tree, Gauss-Legendre points and weights that are exact for a polynomial of lower degree.
 _QUADRATURE = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in range(1, 9)}
 
@@ -64,18 +66,23 @@ class Forest:
         return json.dumps({"features": list(self.features), **arrays})
 
     def covering(self, training: DataFrame) -> "Forest":
-        """The same trees with each leaf's `cover` counted on all these rows, and not on its tree's own sample."""
+        """The same trees with each leaf's `cover` counted on all these rows, and not on its tree's own sample.
+
+        Rows with equal features end in the same leaves, so they are counted first and walk the trees as one.
+        """
         arrays = self._arrays
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             trees = Trees(*arrays.value)
             counts = np.zeros(trees.cover.shape, np.int64)
             for rows in batches:
+                copies = rows.pop("_copies").to_numpy(np.float64)
                 for tree, leaves in enumerate(_leaves(trees, rows.to_numpy(np.float64))):
-                    counts[tree] += np.bincount(leaves, minlength=counts.shape[1])
+                    counts[tree] += np.bincount(leaves, copies, counts.shape[1]).astype(np.int64)
             yield pd.DataFrame({"leaf": np.flatnonzero(counts), "rows": counts[counts > 0]})
 
-        counted = training.select(*feature_values(self.features)).mapInPandas(count, "leaf long, rows long")
+        distinct = training.groupBy(*feature_values(self.features)).agg(F.expr("count(*) AS _copies"))
+        counted = spread(distinct, *self.features).mapInPandas(count, "leaf long, rows long")
         leaves, totals = counted.groupBy("leaf").sum("rows").toArrow().columns
         cover = np.zeros(self.trees.cover.shape)
         cover.flat[leaves.to_numpy()] = totals.to_numpy()

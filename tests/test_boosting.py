@@ -11,7 +11,7 @@ import pytest
 from cordonlens import Boosting
 from cordonlens.models import boosting
 from cordonlens.models.boosting import fit_forest, fit_forest_once
-from cordonlens.models.forest import Forest
+from cordonlens.models.forest import Forest, _leaves
 from tests.compare import as_pandas
 
 FEATURES = ("hour", "size", "kind", "constant")
@@ -42,6 +42,14 @@ def forest(spark):
     return fit(spark, made_up_rows(3000, seed=1))
 
 
+@pytest.fixture
+def walked(spark, forest, monkeypatch):
+    """Counts the rows that tasks send down the trees once `forest` is fitted."""
+    total = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("cordonlens.models.forest._leaves", lambda trees, x: total.add(len(x)) or _leaves(trees, x))
+    return total
+
+
 def same_trees(first: Forest, second: Forest) -> bool:
     return all(np.array_equal(a, b) for a, b in zip(first.trees, second.trees))
 
@@ -143,3 +151,12 @@ def test_one_row_gives_a_constant_and_no_rows_give_no_model(spark):
     rows = made_up_rows(5, seed=1).assign(y=2.0)
     assert set(score(spark, fit(spark, rows[:1], replace(SETTINGS, trees=8, rate=1)), rows)["prediction"]) == {2.0}
     assert fit_forest_once(spark.createDataFrame(rows).limit(0), FEATURES, "y", SETTINGS) is None
+
+
+def test_equal_rows_all_count_in_the_cover_but_walk_the_trees_once(spark, forest, walked):
+    rows = made_up_rows(3000, seed=1)
+    covered = forest.covering(spark.createDataFrame(pd.concat([rows] * 3)))
+    assert walked.value == len(rows.drop_duplicates(list(FEATURES)))
+    one_by_one = _leaves(forest.trees, rows[list(FEATURES)].fillna(-np.inf).to_numpy(np.float32))
+    expected = [3 * np.bincount(leaves, minlength=2**SETTINGS.depth) for leaves in one_by_one]
+    assert np.array_equal(covered.trees.cover, expected)

@@ -36,22 +36,27 @@ def run(
     folders = (summary_dir, zones_dir, results_dir)
 
     ingest.build_summary(spark, raw_dir, zones_dir, summary_dir, study)
-    stages = concurrently(
+    causal, clusters = concurrently(
         spark,
         [
             lambda: causal_study.run(spark, *folders, study),
-            lambda: forecast_study.run(spark, *folders, study),
             lambda: zone_clustering.run(spark, *folders, study, k),
         ],
     )
     grouping = zone_clustering.learned_grouping(spark, results_dir)
     names = zone_clustering.cluster_names(grouping, cluster_names)
-    stages += concurrently(
+
+    def forecast_and_export() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        tables = forecast_study.run(spark, *folders, study)
+        return tables, dashboard_export.run(spark, *folders, dashboard_dir, grouping, names, study, notes)
+
+    # The forecast and the demand model each take minutes to fit and occupy few cores, so neither waits for the other.
+    (forecast, exported), demand, opportunities = concurrently(
         spark,
         [
+            forecast_and_export,
             lambda: demand_study.run(spark, *folders, study, grouping),
             lambda: positioning.run(spark, summary_dir, results_dir, grouping, names, study),
-            lambda: dashboard_export.run(spark, *folders, dashboard_dir, grouping, names, study, notes),
         ],
     )
-    return {name: table for tables in stages for name, table in tables.items()}
+    return causal | forecast | clusters | demand | opportunities | exported

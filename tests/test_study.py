@@ -7,12 +7,13 @@ from inspect import signature
 from io import StringIO
 from pathlib import Path
 from shutil import copy, copytree
+from threading import Barrier
 
 import pandas as pd
 import pytest
 
 from cordonlens.cli import main
-from cordonlens.jobs import reports
+from cordonlens.jobs import reports, whole_study
 from cordonlens.plans.dashboard import queries as dashboard
 from cordonlens.plans.effects import queries as effects
 from cordonlens.plans.forecast import queries as forecasts
@@ -235,3 +236,29 @@ def test_a_malformed_month_is_refused_before_anything_runs(capsys):
     with pytest.raises(SystemExit):
         main(["build-summary", "--raw", "x", "--zones", "x", "--summary", "x", "--month", "2025-1"])
     assert "invalid month" in capsys.readouterr().err
+
+
+def test_the_models_are_fitted_side_by_side_and_every_stage_follows_those_that_it_reads(spark, tmp_path, monkeypatch):
+    reads = {
+        "causal_study": {"ingest"},
+        "forecast_study": {"ingest"},
+        "zone_clustering": {"ingest"},
+        "demand_study": {"zone_clustering"},
+        "positioning": {"zone_clustering"},
+        "dashboard_export": {"causal_study", "forecast_study", "zone_clustering"},
+    }
+    finished, both_fitting = set(), Barrier(2, timeout=10)
+
+    def stage(name: str, *_) -> dict:
+        assert reads[name] <= finished
+        if name in ("forecast_study", "demand_study"):
+            both_fitting.wait()
+        finished.add(name)
+        return {name: None}
+
+    for name in reads:
+        monkeypatch.setattr(getattr(whole_study, name), "run", partial(stage, name))
+    monkeypatch.setattr(whole_study.ingest, "build_summary", lambda *_: finished.add("ingest"))
+    monkeypatch.setattr(whole_study.zone_clustering, "learned_grouping", lambda *_: None)
+    monkeypatch.setattr(whole_study.zone_clustering, "cluster_names", lambda *_: None)
+    assert list(whole_study.run(spark, "raw", "zones", str(tmp_path))) == list(reads)

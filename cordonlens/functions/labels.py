@@ -58,3 +58,9 @@ def time_block(hour: str) -> Column:
     """The name of the block of the day that an hour falls in."""
     branches = " ".join(f"WHEN {hour} >= {first} THEN '{name}'" for first, name, _ in reversed(TIME_BLOCKS))
     return F.expr(f"CASE {branches} END")
+
+
+def block_start(hour: str) -> Column:
+    """The first hour of the block of the day that an hour falls in."""
+    branches = " ".join(f"WHEN {hour} >= {first} THEN {first}" for first, _, _ in reversed(TIME_BLOCKS))
+    return F.expr(f"CASE {branches} END")

@@ -4,21 +4,33 @@ Riders who gave up leave no trip record, so the share lost per extra minute is a
 given for each of the study's three loss rates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordonlens.config import LossRates, Study
-from cordonlens.functions.labels import TIME_BLOCK_TITLES, relabel, time_block
+from cordonlens.functions.labels import TIME_BLOCK_TITLES, block_start, relabel, time_block
 from cordonlens.functions.numeric import clip, percent_change, sum_or_zero
 from cordonlens.functions.windows import report_rank
 from cordonlens.operators.segments import with_segment_name
-from cordonlens.operators.summary import of_companies, paired_kpis
+from cordonlens.operators.summary import of_companies, paired_kpis, roll_up
 from cordonlens.operators.zones import join_zones
 from cordonlens.runtime import literal_frame, union_all
 
 _CELL = ("segment_id", "segment_name", "time_block")
 
 
+def segment_totals(summary: DataFrame, grouping: DataFrame, *keys: str) -> DataFrame:
+    """The coarsest summary with these keys that still serves `segment_economics` under the same grouping.
+
+    The lowest zone of a segment stands for all its zones, and the first hour of a block for all its hours. Every trip
+    counts once: zones without a segment have a null `pu_zone`, and one that is listed twice merges only with its like.
+    """
+    listed = grouping.groupBy("locationid").agg(F.expr("sort_array(collect_list(struct(segment_id))) AS segments"))
+    lowest = listed.select("locationid", F.min("locationid").over(Window.partitionBy("segments")).alias("lowest_zone"))
+    rows = join_zones(summary, lowest, how="left")
+    return roll_up(rows, *keys, F.expr("lowest_zone AS pu_zone"), block_start("hour").alias("hour"))
+
+
 def segment_economics(summary: DataFrame, grouping: DataFrame, names: DataFrame, study: Study) -> DataFrame:
     """Trips, waits, margin and driver pay after the toll per segment and block of the day, with their changes."""
     rows = join_zones(of_companies(summary, study.focal_company), grouping)

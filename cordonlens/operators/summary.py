@@ -29,6 +29,7 @@ _KPI_FORMULAS = {
 }
 
 CHANGE_COLUMNS = ("trips_pct", "cost_pct", "speed_pct", "pay_hr_pct", "wait_change_min")
+DAILY_KEYS = ("month", "trip_date", "company", "trip_group", "in_control")
 
 
 def as_summary(trips: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def roll_up(summary: DataFrame, *keys: Column | str) -> DataFrame:
 
 def daily_totals(summary_with_control: DataFrame) -> DataFrame:
     """The coarsest summary that still serves the trend checks, the daily estimates and the forecast."""
-    return roll_up(summary_with_control, "month", "trip_date", "company", "trip_group", "in_control")
+    return roll_up(summary_with_control, *DAILY_KEYS)
 
 
 def during(summary: DataFrame, *ranges: DateRange) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cordonlens.config import Study
 from cordonlens.jobs import causal_study, dashboard_export, forecast_study, whole_study
 from cordonlens.operators import causal, dashboard, forecast, opportunity
-from cordonlens.operators.summary import daily_totals, roll_up
+from cordonlens.operators.summary import DAILY_KEYS, daily_totals
 from cordonlens.plans.forecast.queries import counterfactual_daily_forecast
 from cordonlens.plans.inputs import STUDY, Inputs
 from cordonlens.runtime import concurrently, materialize, scratch_folder
-from cordonlens.sources.schemas import HOURLY_KEYS, RIDESHARE
+from cordonlens.sources.schemas import RIDESHARE
 
 
 def monthly_toll_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ def effects_panel(spark: SparkSession, data_dir: str, study: Study = STUDY) -> D
 def kpi_tiles(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The five headline numbers: toll paid, speed, driver pay, trips and the repositioning upside."""
     data = Inputs(spark, data_dir)
-    hourly = materialize(roll_up(data.summary_with_control(), *HOURLY_KEYS, "in_control"))
-    economics = opportunity.segment_economics(hourly, data.zones.segments, data.zones.segment_names, study)
-    monthly, grid = dashboard.monthly_toll_revenue(hourly), opportunity.opportunity_grid(economics, study)
-    return dashboard.kpi_tiles(monthly, _evidence(hourly, study), grid)
+    totals = materialize(opportunity.segment_totals(data.summary_with_control(), data.zones.segments, *DAILY_KEYS))
+    economics = opportunity.segment_economics(totals, data.zones.segments, data.zones.segment_names, study)
+    monthly, grid = dashboard.monthly_toll_revenue(totals), opportunity.opportunity_grid(economics, study)
+    return dashboard.kpi_tiles(monthly, _evidence(totals, study), grid)
 
 
 def zone_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,13 @@ class Forest:
         return float(np.average(self.trees.value, weights=self.trees.cover, axis=1).sum())
 
     def prediction(self) -> Column:
-        """The model's output for each row."""
+        """The model's output for each row. The rows of a batch that have equal features walk the trees as one."""
         arrays = self._arrays
 
         @F.pandas_udf("double")
         def predict(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(_predict(Trees(*arrays.value), rows.to_numpy(np.float64)))
+            distinct, position = _distinct(rows)
+            return pd.Series(_predict(Trees(*arrays.value), distinct)[position])
 
         return predict(F.struct(*feature_values(self.features)))
 
@@ -115,12 +116,19 @@ class Forest:
             trees = Trees(*arrays.value)
             tables = [_shapley_table(feature, value, cover, width) for feature, _, value, cover in zip(*trees)]
             for rows in batches:
-                distinct, position = np.unique(rows.to_numpy(np.float64), axis=0, return_inverse=True)
-                yield pd.Series(list(_look_up(trees, tables, distinct)[position.ravel()]))
+                distinct, position = _distinct(rows)
+                yield pd.Series(list(_look_up(trees, tables, distinct)[position]))
 
         return explain(F.struct(*feature_values(self.features)))
 
 
+def _distinct(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows, and each row's position among them. Rows are compared as bytes, which sort faster."""
+    x = np.ascontiguousarray(rows.to_numpy(np.float64))
+    _, first, position = np.unique(x.view(f"V{x.itemsize * x.shape[1]}"), return_index=True, return_inverse=True)
+    return x[first], position.ravel()
+
+
 def _leaves(trees: Trees, x: np.ndarray) -> Iterator[np.ndarray]:
     """Tree by tree, the leaf that each row ends in."""
     cells, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]

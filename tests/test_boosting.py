@@ -160,3 +160,12 @@ def test_equal_rows_all_count_in_the_cover_but_walk_the_trees_once(spark, forest
     one_by_one = _leaves(forest.trees, rows[list(FEATURES)].fillna(-np.inf).to_numpy(np.float32))
     expected = [3 * np.bincount(leaves, minlength=2**SETTINGS.depth) for leaves in one_by_one]
     assert np.array_equal(covered.trees.cover, expected)
+
+
+def test_equal_rows_of_a_batch_are_all_scored_but_walk_the_trees_once(spark, forest, walked):
+    rows = pd.concat([made_up_rows(40, seed=9)] * 25)
+    scored = as_pandas(spark.createDataFrame(rows).coalesce(1).withColumn("prediction", forest.prediction()))
+    assert len(scored) == len(rows) and walked.value == len(rows.drop_duplicates(list(FEATURES)))
+    one_by_one = _leaves(forest.trees, scored[list(FEATURES)].fillna(-np.inf).to_numpy(np.float32))
+    expected = sum(value[leaves] for value, leaves in zip(forest.trees.value, one_by_one))
+    assert np.array_equal(scored["prediction"], expected)

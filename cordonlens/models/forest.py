@@ -14,6 +14,9 @@ from cordonlens.runtime import spread
 # By depth of tree, Gauss-Legendre points and weights that are exact for a polynomial of lower degree.
 _QUADRATURE = {depth: np.polynomial.legendre.leggauss((depth + 1) // 2) for depth in range(1, 9)}
 
+# Explaining takes several array operations per tree node, whose fixed cost a task shares among this many rows.
+_ROWS_EXPLAINED_TOGETHER = 1 << 16
+
 
 def feature_values(features: Sequence[str]) -> list[Column]:
     """Features as the trees see them: in single precision, with a missing value lower than any number.
@@ -115,13 +118,26 @@ class Forest:
         def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             trees = Trees(*arrays.value)
             tables = [_shapley_table(feature, value, cover, width) for feature, _, value, cover in zip(*trees)]
-            for rows in batches:
+            for rows in _gathered(batches, _ROWS_EXPLAINED_TOGETHER):
                 distinct, position = _distinct(rows)
                 yield pd.Series(list(_look_up(trees, tables, distinct)[position]))
 
         return explain(F.struct(*feature_values(self.features)))
 
 
+def _gathered(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The same rows in the same order, with successive batches joined until they hold `size` rows."""
+    held, count = [], 0
+    for rows in batches:
+        held.append(rows)
+        count += len(rows)
+        if count >= size:
+            yield pd.concat(held)
+            held, count = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def _distinct(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The different rows, and each row's position among them. Rows are compared as bytes, which sort faster."""
     x = np.ascontiguousarray(rows.to_numpy(np.float64))

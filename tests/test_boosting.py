@@ -11,7 +11,7 @@ import pytest
 from cordonlens import Boosting
 from cordonlens.models import boosting
 from cordonlens.models.boosting import fit_forest, fit_forest_once
-from cordonlens.models.forest import Forest, _leaves
+from cordonlens.models.forest import Forest, _leaves, _look_up
 from tests.compare import as_pandas
 
 FEATURES = ("hour", "size", "kind", "constant")
@@ -169,3 +169,20 @@ def test_equal_rows_of_a_batch_are_all_scored_but_walk_the_trees_once(spark, for
     one_by_one = _leaves(forest.trees, scored[list(FEATURES)].fillna(-np.inf).to_numpy(np.float32))
     expected = sum(value[leaves] for value, leaves in zip(forest.trees.value, one_by_one))
     assert np.array_equal(scored["prediction"], expected)
+
+
+def test_a_task_explains_several_batches_together_but_not_all_of_its_rows(spark, forest, monkeypatch):
+    looked_up = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "cordonlens.models.forest._look_up",
+        lambda trees, tables, x: looked_up.add(len(x)) or _look_up(trees, tables, x),
+    )
+
+    def explained(count: int) -> np.ndarray:
+        columns = "id % 23 AS hour", "id % 23 / 40 AS size", "id % 23 % 3 AS kind", "1 AS constant"
+        rows = spark.range(count, numPartitions=1).selectExpr("id", *columns)
+        return np.stack(as_pandas(rows.withColumn("shap", forest.shapley_values())).sort_values("id")["shap"])
+
+    many = explained(95_000)
+    assert looked_up.value == 2 * 23
+    assert np.array_equal(many, explained(23)[np.arange(95_000) % 23])
